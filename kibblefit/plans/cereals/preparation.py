@@ -33,10 +33,10 @@ def rating_quartiles_by_maker(spark: SparkSession, tables: str) -> DataFrame:
     return rated.groupBy("mfr").agg(*sketched_summary(RATING, "n_rated", _QUARTILE_ACCURACY))
 
 
-def cereal_feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
+def cereal_feature_vectors(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """Each complete cereal's twelve features as one vector; the others are quarantined with the columns at fault."""
     incomplete = all_cereals(spark, tables).where(~all_finite(*NUMERIC_COLUMNS))
-    quarantine = storage.new_folder(spark, "incomplete-cereals")
+    quarantine = quarantine or storage.new_folder(spark, "incomplete-cereals")
     incomplete.withColumn(REASON, gap_reason(NUMERIC_COLUMNS)).write.parquet(quarantine)
     complete = training_rows(spark, tables, ALL_FEATURES)
     return complete.select("cereal_id", feature_array(ALL_FEATURES).alias("features"), RATING)
