@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kibblefit.functions.scores import argmax, code_gap, cross_entropy, softmax
+from kibblefit.functions.scores import code_gap
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -25,13 +25,13 @@ def r2(label: str, prediction: str) -> Column:
     return 1.0 - F.try_divide(F.avg(squared_error(label, prediction)), F.var_pop(label))
 
 
-def classification_metrics(scores: Column, code: Column) -> list[Column]:
-    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` of raw class scores against the true class code."""
+def classification_metrics(actual: Column, predicted: Column, probabilities: Column, loss: Column) -> list[Column]:
+    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` of rows with an actual and a predicted class code."""
     return [
         F.count("*").alias("n_used"),
-        F.avg(cross_entropy(scores, code)).alias("log_loss"),
-        F.avg((argmax(scores) == code).cast("double")).alias("accuracy"),
-        F.avg(code_gap(softmax(scores), code)).alias("mse"),
+        F.avg(loss).alias("log_loss"),
+        F.avg((predicted == actual).cast("double")).alias("accuracy"),
+        F.avg(code_gap(probabilities, actual)).alias("mse"),
     ]
 
 

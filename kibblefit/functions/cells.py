@@ -1,10 +1,14 @@
 """Reading numbers out of CSV cells.
 
-The rules are stricter than a cast, which would also take padded cells, ``1d`` or ``0x1p3``.
+The rules are stricter than a cast, which would also take padded cells, ``1d`` or ``0x1p3``. Matching
+every cell against a pattern costs as much as parsing the line, so the functions take ``plain``: the name of
+a column of :func:`only_numerals`. Where that is true, a cast is strict enough by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,24 +21,32 @@ _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
 
 
-def cell_as(name: str, cell_type: str) -> Column:
+def only_numerals(names: Sequence[str]) -> Column:
+    """True where these cells together hold nothing but digits, signs and points."""
+    return F.concat_ws("", *map(quoted, names)).rlike(r"\A[0-9.+-]*+\z")
+
+
+def cell_as(name: str, cell_type: str, plain: str = "false") -> Column:
     """The text column as one of :data:`CELL_TYPES`; null where the cell is not a value of that type."""
     cell = quoted(name)
     if cell_type == "string":
         return F.col(cell)
     pattern = _DECIMAL_NUMBER if cell_type == "double" else _WHOLE_NUMBER
-    return F.expr(f"CASE WHEN {cell} RLIKE r'{pattern}' THEN try_cast({cell} AS {cell_type}) END")
+    return F.expr(f"CASE WHEN {plain} OR {cell} RLIKE r'{pattern}' THEN try_cast({cell} AS {cell_type}) END")
 
 
-def narrowest_type(name: str) -> Column:
+def narrowest_type(name: str, plain: str = "false") -> Column:
     """Place in :data:`CELL_TYPES` of the first type that holds the cell; null for a null cell."""
     cell = quoted(name)
+    whole = f"CASE WHEN NOT contains({cell}, '.') THEN try_cast({cell} AS bigint) END"
     return F.expr(
-        f"""CASE WHEN {cell} RLIKE r'{_WHOLE_NUMBER}' THEN
-                     CASE try_cast({cell} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1}
-                         WHEN true THEN 0 WHEN false THEN 1 ELSE 2 END
-                 WHEN {cell} RLIKE r'{_DECIMAL_NUMBER}' THEN 2
-                 WHEN {cell} IS NOT NULL THEN 3 END"""
+        f"""CASE WHEN {cell} IS NULL THEN NULL
+                 WHEN {cell} >= 'A' THEN if({cell} = 'NaN', 2, 3)
+                 WHEN NOT ({plain} OR {cell} RLIKE r'{_DECIMAL_NUMBER}') THEN 3
+                 WHEN {whole} >= {-(2**31)} AND {whole} < {2**31} THEN 0
+                 WHEN {whole} IS NOT NULL THEN 1
+                 WHEN try_cast({cell} AS double) IS NOT NULL THEN 2
+                 ELSE 3 END"""
     )
 
 
@@ -46,4 +58,4 @@ def is_digits(name: str, max_digits: int) -> Column:
 def cell_count(line: Column) -> Column:
     """The number of cells in a CSV line: one more than its commas outside double quotes."""
     bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"', "")).otherwise(line)
-    return F.regexp_count(bare, F.lit(",")) + 1
+    return F.size(F.split(bare, ","))

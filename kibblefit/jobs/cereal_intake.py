@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibblefit.domain import RATING, RATING_TEST_SHARE
-from kibblefit.functions.expressions import gap_reason
+from kibblefit.domain import RATING, RATING_TEST_SHARE, UNKNOWN_MARKER
+from kibblefit.functions.expressions import gap_reason, literal_array
 from kibblefit.models.moments import Moments, moments_by_part
-from kibblefit.operators.splits import SIDE, TEST, split_at_random
+from kibblefit.operators.splits import SIDE, SIDES, split_at_random
 from kibblefit.report import Report
-from kibblefit.sources.delimited import LINE_COLUMNS, cast_cells, infer_types, read_by_header
+from kibblefit.sources.delimited import LINE_COLUMNS, TypeInference, cast_cells, read_by_header
 from kibblefit.sources.lines import read_lines
 from kibblefit.sources.schemas import CEREAL_FILES
 from kibblefit.sources.triage import REASON, write_triage
@@ -21,45 +20,37 @@ from kibblefit.sources.triage import REASON, write_triage
 _PREVIEW_ROWS = 5
 
 
-@dataclass(frozen=True)
-class CerealFiles:
-    """The text cells of cereal files with their inferred types. ``numbers`` are the features and the rating."""
+def take_in(
+    spark: SparkSession, source: str, features: Sequence[str], report: Report, skip_unknown: bool = False
+) -> DataFrame:
+    """The lines with a finite rating and ``features``, from ``<report folder>/lines``.
 
-    cells: DataFrame
-    types: dict[str, str]
-    n_records: int
-    numbers: tuple[str, ...]
-
-    @classmethod
-    def read(cls, spark: SparkSession, source: str, features: Sequence[str]) -> CerealFiles:
-        numbers = (*features, RATING)
-        cells = read_by_header(read_lines(spark, source), CEREAL_FILES, ["cereal_name", *numbers])
-        columns = infer_types(cells).collect()
-        return cls(cells, {row.column_name: row.inferred_type for row in columns}, columns[0].n_records, numbers)
-
-    def typed_for_models(self) -> DataFrame:
-        """The lines with their name and numbers. A stray word makes a column text, but costs only its own line."""
-        types = {name: "double" if self.types[name] == "string" else self.types[name] for name in self.numbers}
-        return cast_cells(self.cells, {**types, RATING: "double"}).select(*LINE_COLUMNS, "cereal_name", *self.numbers)
-
-
-def take_in(spark: SparkSession, source: str, features: Sequence[str], report: Report, seed: int) -> DataFrame:
-    """The lines with a finite rating and features, each with its ``side``, from ``<report folder>/lines``.
-
-    The other data lines are in that table's quarantine. Later passes read the stored columns, not the text.
+    The other data lines are in that table's quarantine; with ``skip_unknown``, so are those that have the
+    -1 marker for a feature. The text is parsed once: types are inferred while the table is written, and
+    later passes read the stored columns. A stray word makes its column text, but costs only its own line.
     """
-    files = CerealFiles.read(spark, source, features)
-    report.preview("Input", cast_cells(files.cells, files.types).drop(*LINE_COLUMNS), _PREVIEW_ROWS)
-    checked = files.typed_for_models().withColumn(REASON, gap_reason(files.numbers))
+    numbers = (*features, RATING)
+    cells = read_by_header(read_lines(spark, source), CEREAL_FILES, ["cereal_name", *numbers])
+    inference = TypeInference(cells, CEREAL_FILES)
+    lines = cast_cells(inference.observed_cells(), dict.fromkeys(numbers, "double"))
+    if skip_unknown:
+        lines = lines.replace(UNKNOWN_MARKER, None, list(features))
+    checked = lines.select(*LINE_COLUMNS, "cereal_name", *numbers, gap_reason(numbers).alias(REASON))
     triage = write_triage(checked, f"{report.folder}/lines")
-    report.figures("Input", n_records=files.n_records, n_quarantined=triage.quarantined.count())
-    return split_lines(triage.accepted, seed)
+
+    types, n_records = inference.found()
+    report.preview("Input", cast_cells(cells, types).drop(*LINE_COLUMNS), _PREVIEW_ROWS)
+    report.figures("Input", n_records=n_records, n_quarantined=triage.quarantined.count())
+    report.lap("Read the input")
+    return triage.accepted.withColumns({name: F.col(name).cast("int") for name in features if types[name] == "int"})
 
 
-def split_lines(cereals: DataFrame, seed: int) -> DataFrame:
-    return split_at_random(cereals, "line_id", RATING_TEST_SHARE, seed)
+def split_lines(cereals: DataFrame, seed: int, validation_share: float = 0.0) -> DataFrame:
+    """Add each line's ``side``. A validation side is cut from the training lines and leaves the test lines alone."""
+    return split_at_random(cereals, "line_id", RATING_TEST_SHARE, seed, validation_share)
 
 
-def moments_of_sides(cereals: DataFrame, features: Sequence[str]) -> list[Moments]:
-    """The moments of the training side and of the test side."""
-    return moments_by_part(cereals, [*features, RATING], F.col(SIDE) == TEST, 2)
+def moments_of_sides(cereals: DataFrame, features: Sequence[str]) -> dict[str, Moments]:
+    """The moments of each side of split lines, from one pass."""
+    place = F.array_position(literal_array(SIDES, "string"), F.col(SIDE)) - 1
+    return dict(zip(SIDES, moments_by_part(cereals, [*features, RATING], place, len(SIDES)), strict=True))

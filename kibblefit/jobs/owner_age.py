@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS, AGE_TEST_SHARE, DEFAULT_SEED
-from kibblefit.functions.scores import cross_entropy
-from kibblefit.models.classifier import WEIGHT, Classifier, count_cases
+from kibblefit.models.classifier import WEIGHT, Classifier, count_cases, evaluate
 from kibblefit.models.network import NetworkSettings
 from kibblefit.operators.encoding import CodeLists
 from kibblefit.operators.splits import SIDE, TEST, TRAIN, draw_one, split_exactly
@@ -20,35 +19,44 @@ from kibblefit.sources.schemas import DOG_FILES, MISSING_WORDS
 _COLUMNS = (*AGE_INPUTS, AGE_CLASS)
 
 
-def run(spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def run(
+    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED, one_hot: bool = False
+) -> DataFrame:
     """Write ``<output>/model`` and ``<output>/predictions``, and return one prediction per line with an age class.
 
-    The code lists cover the lines of both sides, so that every test line can be scored.
+    The code lists cover the lines of both sides, so that every test line can be scored. Codes enter the
+    network as numbers or, with ``one_hot``, as unordered categories, which predicts much better.
     """
     with Report(spark, "owner-age", output) as report:
         cells = read_by_header(read_lines(spark, source), DOG_FILES, _COLUMNS, MISSING_WORDS)
         labelled = cells.where(F.col(AGE_CLASS).isNotNull()).select("line_id", *_COLUMNS)
-        dogs = split_exactly(storage.write_table(labelled, f"{report.folder}/lines"), "line_id", AGE_TEST_SHARE, seed)
+        stored = storage.write_table(labelled, f"{report.folder}/lines")
+        report.lap("Read the input")
 
+        dogs = split_exactly(stored, "line_id", AGE_TEST_SHARE, seed)
         cases = count_cases(dogs, [SIDE, *_COLUMNS])
         codes = CodeLists.fit(cases.rows, _COLUMNS, WEIGHT)
-        train = cases.alike(cases.rows.where(F.col(SIDE) == TRAIN))
-        classifier = Classifier.train(train, codes, AGE_INPUTS, AGE_CLASS, NetworkSettings(seed=seed))
+        report.lap("Split the lines and coded their values")
+
+        train = cases.bounding(cases.rows.where(F.col(SIDE) == TRAIN))
+        classifier = Classifier.train(train, codes, AGE_INPUTS, AGE_CLASS, NetworkSettings(one_hot=one_hot, seed=seed))
         classifier.save(spark, f"{report.folder}/model")
-        predictions = storage.write_table(_explained(classifier, dogs), f"{report.folder}/predictions")
+        report.lap("Trained the network")
+
+        judged = classifier.judge(classifier.predict(dogs, spread_by=["line_id"])).drop("scored")
+        predictions = storage.write_table(judged, f"{report.folder}/predictions")
         _report_on(classifier, predictions.where(F.col(SIDE) == TEST), report, seed)
+        report.lap("Stored and judged the predictions")
     return predictions.select(*_COLUMNS, "actual_code", SIDE, "probabilities", "predicted_class", "loss")
 
 
-def _explained(classifier: Classifier, dogs: DataFrame) -> DataFrame:
-    predicted = classifier.predict(dogs, spread_by=["line_id"]).withColumn("actual_code", classifier.actual_code())
-    return predicted.withColumn("loss", cross_entropy(F.col("scores"), F.col("actual_code"))).drop("scored")
-
-
 def _report_on(classifier: Classifier, test: DataFrame, report: Report, seed: int) -> None:
-    figures = classifier.evaluate(test)
+    figures, network = evaluate(test), classifier.network
     report.table("Age classes", ["code", AGE_CLASS], enumerate(classifier.classes))
-    report.figures("Split", n_train=classifier.network.n_rows if classifier.network else 0, n_test=figures.pop("n_used"))
+    report.figures("Split", n_train=network.n_rows if network else 0, n_test=figures.pop("n_used"))
+    if network:
+        losses = network.losses
+        report.figures("Training side", n_passes=len(losses) - 1, untrained_loss=losses[0], trained_loss=losses[-1])
     report.figures("Test side", **figures)
     for example in draw_one(test, "line_id", seed).drop("n_candidates").collect():
         report.figures("One test line", **example.asDict())

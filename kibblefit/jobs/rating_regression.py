@@ -3,35 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kibblefit.domain import DEFAULT_SEED, NUTRITION_FEATURES, RATING, WHAT_IF_FOOD
 from kibblefit.functions.expressions import feature_array
-from kibblefit.jobs.cereal_intake import moments_of_sides, take_in
-from kibblefit.models.linear import LinearModel, Quality, fit_linear
-from kibblefit.operators.splits import SIDE
+from kibblefit.jobs.cereal_intake import moments_of_sides, split_lines, take_in
+from kibblefit.models.linear import LinearModel, Quality, fit_linear, save_model
+from kibblefit.operators.splits import SIDE, TEST, TRAIN
 from kibblefit.report import Report
 from kibblefit.sources import storage
 
+_PREDICTIONS_SHOWN = 100
 
-def run(spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def run(
+    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED, skip_unknown: bool = False
+) -> DataFrame:
     """Write ``<output>/model.json`` and ``<output>/predictions``, and return the latter: one row per usable line."""
     with Report(spark, "rating-regression", output) as report:
-        cereals = take_in(spark, source, NUTRITION_FEATURES, report, seed)
-        model, train, test = fit_and_judge(cereals)
-        report.figures("Training side", **train._asdict())
-        report.figures("Test side", **test._asdict())
-        report.table("Model", ["term", "coefficient"], model.terms())
-        what_if = dict(zip(NUTRITION_FEATURES, WHAT_IF_FOOD, strict=True))
-        report.figures("What-if food", **what_if, predicted_rating=model.predict_one(WHAT_IF_FOOD))
-
-        storage.publish_json(spark, f"{report.folder}/model.json", model.to_document())
-        features = feature_array(NUTRITION_FEATURES).alias("features")
-        predictions = model.predict(cereals).select("cereal_name", features, RATING, SIDE, "prediction")
-        return storage.write_table(predictions, f"{report.folder}/predictions")
+        cereals = split_lines(take_in(spark, source, NUTRITION_FEATURES, report, skip_unknown), seed)
+        model, _, _ = fit_and_judge(cereals, report)
+        save_model(spark, model, f"{report.folder}/model.json")
 
-
-def fit_and_judge(cereals: DataFrame) -> tuple[LinearModel, Quality, Quality]:
-    """The least-squares fit to the training side and its quality on each side, from one pass over split rows."""
-    train, test = moments_of_sides(cereals, NUTRITION_FEATURES)
-    model = fit_linear(train)
-    return model, model.quality(train), model.quality(test)
+        features = feature_array(NUTRITION_FEATURES).alias("features")
+        predicted = model.predict(cereals).select("cereal_name", features, RATING, SIDE, "prediction")
+        predictions = storage.write_table(predicted, f"{report.folder}/predictions")
+        report.preview("Test predictions", predictions.where(F.col(SIDE) == TEST).drop(SIDE), _PREDICTIONS_SHOWN)
+        report.lap("Stored the predictions")
+    return predictions
+
+
+def fit_and_judge(cereals: DataFrame, report: Report) -> tuple[LinearModel, Quality, Quality]:
+    """The least-squares fit to the training side and its quality on each side, from one pass over split lines."""
+    sides = moments_of_sides(cereals, NUTRITION_FEATURES)
+    model = fit_linear(sides[TRAIN])
+    train, test = model.quality(sides[TRAIN]), model.quality(sides[TEST])
+    report.figures("Training side", **train._asdict())
+    report.figures("Test side", **test._asdict())
+    report.table("Model", ["term", "coefficient"], model.terms())
+    what_if = dict(zip(NUTRITION_FEATURES, WHAT_IF_FOOD, strict=True))
+    report.figures("What-if food", **what_if, predicted_rating=model.predict_one(WHAT_IF_FOOD))
+    report.lap("Fitted and judged the model")
+    return model, train, test

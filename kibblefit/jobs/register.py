@@ -30,9 +30,11 @@ def run(spark: SparkSession, source: str, output: str | None = None) -> DataFram
         n_records = data_lines(lines).count()
         report.preview("Input", dogs.drop(*LINE_COLUMNS), _PREVIEW_ROWS)
         report.figures("Input", n_records=n_records)
+        report.lap("Read the input")
 
         enriched = storage.write_table(enrich(dogs, "line_id").drop(*LINE_COLUMNS), f"{report.folder}/register")
         report.preview("Result", enriched, _PREVIEW_ROWS)
+        report.lap("Added the dog counts and stored the register")
 
         summary = summarize_counts(count_by(enriched, [DOG_COUNT], "n"), [], DOG_COUNT, "n").first()
         report.figures(f"Summary of {DOG_COUNT}", **summary.asDict())
@@ -41,6 +43,7 @@ def run(spark: SparkSession, source: str, output: str | None = None) -> DataFram
 
         shares = enriched.agg(*purebred_counts()).select(*purebred_shares(F.lit(n_records))).first()
         report.figures("Purebred dogs with an owner, against all records", **shares.asDict())
+        report.lap("Checked the stored register")
     return enriched
 
 
@@ -52,7 +55,7 @@ def read_register(lines: DataFrame) -> DataFrame:
 def enrich(dogs: DataFrame, row_key: str) -> DataFrame:
     """The dogs that have an owner: owner first, year of birth as ``gj``, and last the owner's dog count."""
     owned = rename_column(dogs, "geburtsjahr_hund", "gj").where(F.col(OWNER).isNotNull())
-    counted = attach_counts(owned, count_by(owned, [OWNER], DOG_COUNT), spread_by=[row_key])
+    counted = attach_counts(owned, {DOG_COUNT: [OWNER]}, spread_by=[row_key])
     return counted.select(OWNER, *(quoted(name) for name in counted.columns if name != OWNER))
 
 

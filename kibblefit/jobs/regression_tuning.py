@@ -6,37 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.domain import ALL_FEATURES, DEFAULT_SEED, ELASTIC_NETS, LOSSES, MAX_ITERS, REG_PARAMS
-from kibblefit.jobs.cereal_intake import moments_of_sides, take_in
+from kibblefit.jobs.cereal_intake import moments_of_sides, split_lines, take_in
+from kibblefit.models.linear import save_model
 from kibblefit.models.tuning import first_lowest, settings_grid, try_settings
 from kibblefit.operators.frames import local_frame
-from kibblefit.operators.splits import SIDE, TRAIN
+from kibblefit.operators.splits import SIDE, SIDES, TEST, TRAIN, VALIDATION
 from kibblefit.report import Report
+from kibblefit.sources.schemas import ddl
 
-_RESULT = (
-    "grid_pos int, max_iter int, loss string, reg_param double, elastic_net double, "
-    "status string, train_rmse double, test_rmse double, is_best boolean"
-)
+_SETTING = "grid_pos int, max_iter int, loss string, reg_param double, elastic_net double, status string"
 
 
-def run(spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Return one row per setting. The winner is chosen on the test side, so its test RMSE is a little optimistic."""
+def run(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+    skip_unknown: bool = False,
+    validation_share: float = 0.0,
+) -> DataFrame:
+    """Return one row per setting, and write the winner's model to ``<output>/model.json``.
+
+    A winner that is chosen on the test side has a slightly optimistic test RMSE. With a ``validation_share``
+    it is chosen on a third side of that size instead, and the result gains ``validation_rmse``.
+    """
+    judged, deciding = (SIDES, VALIDATION) if validation_share else ((TRAIN, TEST), TEST)
     with Report(spark, "regression-tuning", output) as report:
-        cereals = take_in(spark, source, ALL_FEATURES, report, seed)
-        train, test = moments_of_sides(cereals, ALL_FEATURES)
-        report.figures("Split", n_train=train.n, n_test=test.n)
+        cereals = split_lines(take_in(spark, source, ALL_FEATURES, report, skip_unknown), seed, validation_share)
+        sides = moments_of_sides(cereals, ALL_FEATURES)
+        report.figures("Split", **{f"n_{side}": sides[side].n for side in judged})
 
         grid = settings_grid(MAX_ITERS, LOSSES, REG_PARAMS, ELASTIC_NETS)
-        trials = try_settings(grid, cereals.where(F.col(SIDE) == TRAIN), train, test)
-        best = first_lowest([trial.test_rmse for trial in trials])
+        trials = try_settings(grid, cereals.where(F.col(SIDE) == TRAIN), sides[TRAIN])
+        errors = [{f"{side}_rmse": trial.model.quality(sides[side]).rmse for side in judged} for trial in trials]
+        best = first_lowest([error[f"{deciding}_rmse"] for error in errors])
+        report.lap(f"Tried {len(grid)} settings")
+
         rows = []
-        for place, (setting, train_rmse, test_rmse, failure) in enumerate(trials):
+        for place, (setting, _, failure) in enumerate(trials):
             if failure:
                 report.figures("Skipped", **setting._asdict(), reason=failure)
-            rows.append((place + 1, *setting, "failed" if failure else "ok", train_rmse, test_rmse, place == best))
-        result = local_frame(spark, rows, _RESULT)
+            rows.append((place + 1, *setting, "failed" if failure else "ok", *errors[place].values(), place == best))
+        result = local_frame(spark, rows, f"{_SETTING}, {ddl(dict.fromkeys(errors[0], 'double'))}, is_best boolean")
         report.table("Settings", result.columns, rows)
         if best is None:
-            report.note("No setting could be both fitted and tested.")
+            report.note("No setting could be both fitted and judged.")
         else:
-            report.figures("Best setting", **trials[best].setting._asdict(), test_rmse=trials[best].test_rmse)
+            report.figures("Best setting", **trials[best].setting._asdict(), **errors[best])
+            save_model(spark, trials[best].model, f"{report.folder}/model.json")
     return result

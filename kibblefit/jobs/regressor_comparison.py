@@ -9,25 +9,31 @@ from pyspark.sql import functions as F
 
 from kibblefit.domain import ALL_FEATURES, DEFAULT_SEED, RATING
 from kibblefit.functions.expressions import feature_array
-from kibblefit.jobs.cereal_intake import take_in
+from kibblefit.jobs.cereal_intake import split_lines, take_in
 from kibblefit.models.comparison import REGRESSORS, compare_predictions, fit_regressors, predict_each
 from kibblefit.models.linear import Quality
 from kibblefit.operators.frames import local_frame
 from kibblefit.operators.splits import SIDE, TEST, TRAIN
 from kibblefit.report import Report
+from kibblefit.sources import storage
 
 _RESULT = "regressor string, n_usable bigint, n_test bigint, train_rmse double, test_rmse double, test_r2 double"
+_PREDICTIONS_SHOWN = 100
 
 
-def run(spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def run(
+    spark: SparkSession, source: str, output: str | None = None, *, seed: int = DEFAULT_SEED, skip_unknown: bool = False
+) -> DataFrame:
     """Return one row per regressor. ``<output>/test_predictions`` gets the test lines with a column for each."""
     with Report(spark, "regressor-comparison", output) as report:
-        cereals = take_in(spark, source, ALL_FEATURES, report, seed)
+        cereals = split_lines(take_in(spark, source, ALL_FEATURES, report, skip_unknown), seed)
         models = fit_regressors(cereals.where(F.col(SIDE) == TRAIN), ALL_FEATURES, RATING, "line_id", seed)
-        predicted = predict_each(cereals, models)
-        predicted.where(F.col(SIDE) == TEST).select(
-            "line_id", feature_array(ALL_FEATURES).alias("features"), RATING, *REGRESSORS
-        ).write.parquet(f"{report.folder}/test_predictions")
+        report.lap(f"Trained {len(models)} regressors")
+
+        predicted, features = predict_each(cereals, models), feature_array(ALL_FEATURES).alias("features")
+        test_lines = predicted.where(F.col(SIDE) == TEST).select("line_id", features, RATING, *REGRESSORS)
+        stored = storage.write_table(test_lines, f"{report.folder}/test_predictions")
+        report.preview("Test predictions", stored, _PREDICTIONS_SHOWN)
 
         quality = defaultdict(lambda: Quality(0, None, None))
         for side, name, *figures in compare_predictions(predicted, REGRESSORS, RATING, by=[SIDE]).collect():
@@ -38,4 +44,5 @@ def run(spark: SparkSession, source: str, output: str | None = None, seed: int =
             rows.append((name, train.n_rows + test.n_rows, test.n_rows, train.rmse, test.rmse, test.r2))
         result = local_frame(spark, rows, _RESULT)
         report.table("Regressors", result.columns, rows)
+        report.lap("Judged the regressors")
     return result

@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.functions.aggregates import classification_metrics
-from kibblefit.functions.expressions import linear_combination, literal_array
+from kibblefit.functions.expressions import literal_array, quoted
 from kibblefit.functions.scores import argmax
 from kibblefit.models.network import Network, NetworkSettings, train_network
 from kibblefit.operators.encoding import CodeLists, code_column
-from kibblefit.operators.frames import Measured, local_frame, measure
-from kibblefit.operators.joins import count_by, lookup_join
+from kibblefit.operators.joins import count_by
+from kibblefit.operators.sizing import Measured, measure
 from kibblefit.sources import storage
 
 WEIGHT = "n_rows"
@@ -77,81 +76,32 @@ class Classifier:
         storage.publish(spark, path, write)
 
     def predict(self, rows: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
-        """Add the input codes, ``scored``, the raw ``scores``, ``probabilities`` and ``predicted_class``.
+        """Add the input codes, ``scored``, ``probabilities`` and ``predicted_class``.
 
         A value never seen in training sets no indicator in a one-hot network. As a number it has no
-        meaning, so there the row is not scored and the three results are null. The network runs as
-        plain column arithmetic: nothing is shuffled, and equal inputs give exactly equal results.
+        meaning, so there the row is not scored and both results are null.
         """
-        coded = self.codes.encode(rows, self.inputs, spread_by=spread_by)
+        codes = [quoted(code_column(name)) for name in self.inputs]
         if self.network is None:
-            nothing = F.lit(None).cast("array<double>")
-            scored, computed = F.lit(False), coded.withColumns({"scores": nothing, "probabilities": nothing})
+            scored, probabilities = F.lit(False), F.lit(None).cast("array<double>")
         else:
-            all_seen = F.expr(" AND ".join(f"`{code_column(name)}` IS NOT NULL" for name in self.inputs))
-            scored, computed = F.lit(True) if self.network.one_hot else all_seen, self._forward(coded, spread_by)
-        results = [F.when(scored, F.col(name)).alias(name) for name in ("scores", "probabilities")]
-        predicted = F.get(literal_array(self.classes, "string"), argmax(F.col("probabilities")))
-        return computed.select(*coded.columns, scored.alias("scored"), *results).withColumn("predicted_class", predicted)
-
-    def actual_code(self) -> Column:
-        """The code of a row's ``target``; null if it has none, or one that training never saw."""
+            all_seen = F.expr(" AND ".join(f"{code} IS NOT NULL" for code in codes))
+            scored, probabilities = F.lit(True) if self.network.one_hot else all_seen, self.network.probabilities(codes)
+        return (
+            self.codes.encode(rows, self.inputs, spread_by=spread_by)
+            .withColumns({"scored": scored, "probabilities": F.when(scored, probabilities)})
+            .withColumn("predicted_class", F.get(literal_array(self.classes, "string"), argmax(F.col("probabilities"))))
+        )
+
+    def judge(self, predicted: DataFrame) -> DataFrame:
+        """Add ``actual_code`` and ``loss`` to predicted rows; null where the ``target`` is not a class of training."""
         place = F.array_position(literal_array(self.classes, "string"), F.col(self.target))
-        return F.when(place > 0, place - 1).cast("int")
-
-    def evaluate(self, predicted: DataFrame) -> dict[str, float | None]:
-        """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` over the predicted rows with scores and a known class."""
-        coded = predicted.select("scores", self.actual_code().alias("code")).dropna()
-        return coded.agg(*classification_metrics(F.col("scores"), F.col("code"))).first().asDict()
-
-    def _forward(self, coded: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """``coded`` with ``scores`` and ``probabilities``. Each layer is one projection, with a column per unit."""
-        kept, (first, *later) = coded.columns, self.network.layers
-        if self.network.one_hot:
-            rows = self._indicator_layer(coded, first, spread_by)
-        else:
-            numbers = [f"double(coalesce(`{code_column(name)}`, 0))" for name in self.inputs]
-            rows = _dense_layer(_with_units(coded, kept, numbers), kept, first)
-        for layer in later:
-            rectified = [f"greatest({unit}, 0D)" for unit in _units(len(layer) - 1)]
-            rows = _dense_layer(_with_units(rows, kept, rectified), kept, layer)
-        units = _units(len(self.classes))
-        rows = rows.withColumn("scores", F.array(*units)).withColumn("_top", F.array_max("scores"))
-        rows = _with_units(rows, [*kept, "scores"], [f"exp({unit} - _top)" for unit in units])
-        shares = ", ".join(f"{unit} / _total" for unit in units)
-        rows = rows.withColumn("_total", F.expr(" + ".join(units)))
-        return rows.select(*kept, "scores", F.expr(f"array({shares})").alias("probabilities"))
-
-    def _indicator_layer(self, coded: DataFrame, layer: np.ndarray, spread_by: Sequence[str]) -> DataFrame:
-        """The first layer of a one-hot network: the sum of the weights that each input's code looks up."""
-        rows, n_units = coded, layer.shape[1]
-        ends = np.cumsum([self.codes.sizes[name] for name in self.inputs])
-        for number, (name, weights) in enumerate(zip(self.inputs, np.split(layer[:-1], ends[:-1]), strict=True)):
-            code = code_column(name)
-            schema = f"`{code}` int, _weights_{number} array<double>"
-            frame = local_frame(coded.sparkSession, enumerate(weights.tolist()), schema)
-            table = Measured(frame, len(weights), 2 * weights.nbytes)
-            counts = count_by(coded, [code], "_rows")
-            rows = lookup_join(rows, table, [code], spread_by=spread_by, how="left", key_counts=counts)
-        sums = [
-            f"double('{float(layer[-1, unit])!r}')"
-            + "".join(f" + coalesce(_weights_{number}[{unit}], 0D)" for number in range(len(self.inputs)))
-            for unit in range(n_units)
-        ]
-        return _with_units(rows, coded.columns, sums)
-
-
-def _units(count: int) -> list[str]:
-    return [f"_unit_{number}" for number in range(count)]
-
-
-def _with_units(rows: DataFrame, kept: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The ``kept`` columns and one unit column per SQL expression."""
-    units = (f"{value} AS {unit}" for value, unit in zip(values, _units(len(values)), strict=True))
-    return rows.select(*kept, *map(F.expr, units))
-
-
-def _dense_layer(rows: DataFrame, kept: Sequence[str], layer: np.ndarray) -> DataFrame:
-    inputs, outputs = _units(layer.shape[0] - 1), _units(layer.shape[1])
-    sums = (linear_combination(inputs, unit[:-1], unit[-1]) for unit in layer.T)
-    return rows.select(*kept, *(total.alias(name) for total, name in zip(sums, outputs, strict=True)))
+        coded = predicted.withColumn("actual_code", F.when(place > 0, place - 1).cast("int"))
+        return coded.withColumn("loss", F.abs(F.log(F.get("probabilities", "actual_code"))))
+
+
+def evaluate(judged: DataFrame) -> dict[str, float | None]:
+    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` over the rows to which :meth:`Classifier.judge` gave a loss."""
+    probabilities, loss = F.col("probabilities"), F.col("loss")
+    metrics = classification_metrics(F.col("actual_code"), argmax(probabilities), probabilities, loss)
+    return judged.where(loss.isNotNull()).agg(*metrics).first().asDict()

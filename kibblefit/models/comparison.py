@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import Protocol, TypeVar
+from typing import Protocol
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.domain import DEFAULT_SEED
@@ -17,23 +15,15 @@ from kibblefit.models.isotonic import fit_isotonic
 from kibblefit.models.linear import fit_linear
 from kibblefit.models.moments import moments_of
 from kibblefit.models.trees import BOOSTED_TREES, DECISION_TREE, RANDOM_FOREST, fit_trees, training_set
+from kibblefit.operators.concurrency import side_by_side
 
 REGRESSORS = (DECISION_TREE, BOOSTED_TREES, "gaussian_glm", "isotonic", "linear", RANDOM_FOREST)
 
-Result = TypeVar("Result")
-
 
 class Regressor(Protocol):
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame: ...
 
 
-def side_by_side(spark: SparkSession, fits: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run independent fits at once, so that the short ones fill the gaps between the stages of the long ones."""
-    with ThreadPoolExecutor(len(fits)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(fit)) for name, fit in fits.items()}
-        return {name: future.result() for name, future in running.items()}
-
-
 def fit_regressors(
     rows: DataFrame, features: Sequence[str], label: str, key: str, seed: int = DEFAULT_SEED
 ) -> dict[str, Regressor]:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from kibblefit.functions.expressions import quoted
 from kibblefit.models.linear import RANK_TOLERANCE, LinearModel, fit_linear
 from kibblefit.models.moments import Moments
-from kibblefit.operators.blocks import aggregate_blocks
-from kibblefit.operators.frames import cached
+from kibblefit.operators.blocks import aggregate_blocks, merge_tasks_for
+from kibblefit.operators.layout import cached
 
 # Residuals beyond this many sigmas count linearly instead of quadratically.
 THRESHOLD = 1.35
@@ -54,7 +54,8 @@ def fit_huber(
     with cached(rows.select(*map(quoted, moments.columns))) as table:
         while active := [search for search in searches if search.proposals and len(search.path) <= max_iter]:
             points = [point for search in active for point in search.proposals]
-            sums = aggregate_blocks(table, partial(space.loss_and_derivatives, points))
+            evaluate = partial(space.loss_and_derivatives, points)
+            sums = aggregate_blocks(table, evaluate, merge_tasks=merge_tasks_for(moments.n))
             means = iter(sums.reshape(len(points), -1) / moments.n)
             for search in active:
                 search.advance([next(means) for _ in search.proposals])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.functions.expressions import all_finite
-from kibblefit.operators.frames import measure
+from kibblefit.operators.sizing import measure
 
 _INPUT = "_isotonic_input"
 

@@ -19,6 +19,7 @@ from kibblefit.functions.aggregates import squared_error
 from kibblefit.functions.expressions import linear_combination
 from kibblefit.models.moments import Moments
 from kibblefit.operators.frames import local_frame
+from kibblefit.sources import storage
 
 INTERCEPT = "intercept"
 
@@ -43,10 +44,6 @@ class LinearModel:
     coefficients: list[float] | None = None
     intercept: float | None = None
 
-    @classmethod
-    def from_document(cls, document: dict) -> LinearModel:
-        return cls(tuple(document["features"]), document["coefficients"], document["intercept"])
-
     def to_document(self) -> dict:
         return asdict(self)
 
@@ -84,6 +81,16 @@ class LinearModel:
         return Quality(seen.n, math.sqrt(error), 1.0 - error / variance if variance else None)
 
 
+def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Store the model as the new JSON file ``path``."""
+    storage.publish_json(spark, path, model.to_document())
+
+
+def load_model(spark: SparkSession, path: str) -> LinearModel:
+    stored = storage.read_json(spark, path)
+    return LinearModel(tuple(stored["features"]), stored["coefficients"], stored["intercept"])
+
+
 def fit_linear(
     moments: Moments, reg_param: float = 0.0, elastic_net: float = 0.0, max_iter: int = 10_000
 ) -> LinearModel:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kibblefit.functions.expressions import quoted
 from kibblefit.operators.blocks import aggregate_blocks, aggregate_groups, finish_groups, merge_states
-from kibblefit.operators.frames import measure
+from kibblefit.operators.sizing import measure
 
 _PART = "_part"
 

@@ -14,17 +14,20 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kibblefit.domain import DEFAULT_SEED
-from kibblefit.operators.blocks import aggregate_blocks
-from kibblefit.operators.frames import cached, pinned, pinned_partitions
+from kibblefit.operators.blocks import aggregate_blocks, merge_tasks_for
+from kibblefit.operators.layout import cached, pinned
 
 # The parameters are sent to every task in every pass; this keeps them within 40 MB.
 MAX_PARAMETERS = 5_000_000
 
-_DIRECTLY_MERGED_PARTITIONS = 16
 _NO_LOSS = 1e-12
+# Keeps every probability above zero, and so every loss finite.
+_LEAST_EXPONENT = -700.0
 
 
 @dataclass(frozen=True)
@@ -48,10 +51,12 @@ class NetworkSettings:
 class Network:
     """Each layer is a matrix with one row per input, then a row of biases, and one column per unit.
 
-    ``losses`` is the mean training loss before the first pass and after each one.
+    ``sizes`` are the numbers of codes of the inputs, ``n_rows`` the number of training rows, and ``losses``
+    their mean loss before the first pass and after each one.
     """
 
     layers: list[np.ndarray]
+    sizes: list[int]
     one_hot: bool
     n_rows: int
     losses: list[float]
@@ -63,6 +68,34 @@ class Network:
     def to_document(self) -> dict:
         return {**vars(self), "layers": [layer.tolist() for layer in self.layers]}
 
+    def probabilities(self, codes: Sequence[str]) -> Column:
+        """One probability per class, from the columns of input codes. A null code adds nothing to the first layer."""
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(*columns: pa.Array) -> pa.Array:
+            shares = self._forward([column.fill_null(-1).to_numpy() for column in columns])
+            return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(shares), np.int32), shares.T.ravel())
+
+        return class_probabilities(*codes)
+
+    def _forward(self, codes: Sequence[np.ndarray]) -> np.ndarray:
+        """A matrix with one row per class and one column per input row.
+
+        The sums run term by term. A matrix product rounds differently at different places in a batch,
+        and equal inputs must give exactly equal results.
+        """
+        first, *later = self.layers
+        if self.one_hot:
+            weights = np.split(first[:-1], np.cumsum(self.sizes)[:-1])
+            terms = (table[code].T * (code >= 0) for table, code in zip(weights, codes, strict=True))
+        else:
+            terms = map(np.outer, first[:-1], np.maximum(codes, 0))
+        scores = sum(terms, first[-1][:, None])
+        for layer in later:
+            scores = sum(map(np.outer, layer[:-1], np.maximum(scores, 0)), layer[-1][:, None])
+        powers = np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_EXPONENT))
+        return powers / sum(powers)
+
 
 def train_network(
     cases: DataFrame, n_cases: int, sizes: Sequence[int], n_classes: int, settings: NetworkSettings
@@ -75,11 +108,9 @@ def train_network(
     n_parameters = sum((n_in + 1) * n_out for n_in, n_out in pairwise(widths))
     if n_parameters > MAX_PARAMETERS:
         raise ValueError(f"layers of {widths} need {n_parameters} parameters; the most is {MAX_PARAMETERS}")
-    n_partitions = pinned_partitions(n_cases)
-    merge_tasks = _DIRECTLY_MERGED_PARTITIONS if n_partitions > _DIRECTLY_MERGED_PARTITIONS else None
 
     with cached(pinned(cases, cases.columns[:-1], n_cases)) as table:
-        sum_over_cases = partial(aggregate_blocks, table, merge_tasks=merge_tasks)
+        sum_over_cases = partial(aggregate_blocks, table, merge_tasks=merge_tasks_for(n_cases))
         totals = sum_over_cases(partial(_class_and_code_totals, n_classes))
         if totals is None:
             return None
@@ -97,7 +128,7 @@ def train_network(
             return float(sums[0] / n_rows), (sums[1:] + decay * parameters) / n_rows
 
         parameters, losses = _descend(loss_and_gradient, shape.untrained(per_class, settings.seed), settings)
-    return Network(shape.on_plain_codes(parameters), settings.one_hot, int(n_rows), losses)
+    return Network(shape.on_plain_codes(parameters), list(sizes), settings.one_hot, int(n_rows), losses)
 
 
 @dataclass(frozen=True)

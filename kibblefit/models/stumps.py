@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kibblefit.operators.frames import measure, stack_columns
+from kibblefit.operators.frames import stack_columns
 from kibblefit.operators.running import running_totals
+from kibblefit.operators.sizing import measure
 
 # Gains that differ by less than floating-point error are ties.
 _TIE = 1e-12

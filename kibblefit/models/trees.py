@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kibblefit.domain import DEFAULT_SEED
 from kibblefit.functions.expressions import all_finite
-from kibblefit.operators.frames import cached, pinned
+from kibblefit.operators.layout import cached, pinned
 from kibblefit.sources import storage
 
 DECISION_TREE = "decision_tree"

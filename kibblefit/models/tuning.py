@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from kibblefit.models.huber import fit_huber
-from kibblefit.models.linear import fit_linear, has_dependent_features
+from kibblefit.models.linear import LinearModel, fit_linear, has_dependent_features
 from kibblefit.models.moments import Moments
 from kibblefit.sources import storage
 
@@ -27,11 +27,10 @@ class Setting(NamedTuple):
 
 
 class Trial(NamedTuple):
-    """What came of a setting: its two errors, or why it could not be fitted."""
+    """What came of a setting: its model, or an unfitted one and the reason."""
 
     setting: Setting
-    train_rmse: float | None = None
-    test_rmse: float | None = None
+    model: LinearModel
     failure: str | None = None
 
 
@@ -42,8 +41,8 @@ def settings_grid(
     return list(itertools.starmap(Setting, itertools.product(max_iters, losses, reg_params, elastic_nets)))
 
 
-def try_settings(settings: Sequence[Setting], train_rows: DataFrame, train: Moments, test: Moments) -> list[Trial]:
-    """One trial per setting, in order. A setting that cannot be fitted fails alone."""
+def try_settings(settings: Sequence[Setting], train_rows: DataFrame, train: Moments) -> list[Trial]:
+    """One trial per setting on ``train_rows``, whose moments are ``train``. A setting that cannot be fitted fails alone."""
     failures = {setting: _obstacle(setting, train) for setting in settings}
     robust = [setting for setting in settings if setting.loss == "huber" and not failures[setting]]
     most_iterations = max((setting.max_iter for setting in robust), default=0)
@@ -51,12 +50,10 @@ def try_settings(settings: Sequence[Setting], train_rows: DataFrame, train: Mome
 
     def trial(setting: Setting) -> Trial:
         if failures[setting]:
-            return Trial(setting, failure=failures[setting])
+            return Trial(setting, LinearModel(train.features), failures[setting])
         if setting.loss == "huber":
-            model = paths[setting.reg_param][: setting.max_iter + 1][-1].model
-        else:
-            model = fit_linear(train, setting.reg_param, setting.elastic_net, setting.max_iter)
-        return Trial(setting, model.quality(train).rmse, model.quality(test).rmse)
+            return Trial(setting, paths[setting.reg_param][: setting.max_iter + 1][-1].model)
+        return Trial(setting, fit_linear(train, setting.reg_param, setting.elastic_net, setting.max_iter))
 
     return [trial(setting) for setting in settings]
 

@@ -32,6 +32,8 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 MAX_TASKS = 16_384
 
 _STATE = StructField("state", BinaryType())
+_MERGE_TASKS = 16
+_DIRECTLY_MERGED_ROWS = 16_000_000
 _ROWS_GROUPED_AT_ONCE = 200_000
 _GROUPS_HELD_AT_ONCE = 20_000
 
@@ -53,6 +55,11 @@ def aggregate_blocks(
     return _collect(partials, merge)
 
 
+def merge_tasks_for(n_rows: int) -> int | None:
+    """The ``merge_tasks`` for a table of that many rows; a small one has too few partial results to need any."""
+    return _MERGE_TASKS if n_rows > _DIRECTLY_MERGED_ROWS else None
+
+
 def aggregate_groups(rows: DataFrame, summarise: Summarise, merge: Merge = np.add) -> DataFrame:
     """Like :func:`aggregate_blocks` per value of the first column: one row of that key and its ``state``.
 

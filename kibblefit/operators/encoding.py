@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibblefit.operators.frames import Measured, measure, stack_columns
+from kibblefit.functions.expressions import quoted
+from kibblefit.operators.frames import stack_columns
 from kibblefit.operators.joins import count_by, lookup_join
-from kibblefit.operators.running import number_in_order
+from kibblefit.operators.running import number_in_order, running_totals
+from kibblefit.operators.sizing import Measured, measure
 from kibblefit.sources import storage
 
 _SCHEMA = "column_name string, code int, category string, n_rows bigint"
@@ -39,7 +41,7 @@ class CodeLists:
         values = _measure_lists(cells.groupBy("column_name", "value").agg(n_rows.alias("n_rows")), columns)
         coded = number_in_order(values, ["column_name"], "value", "code")
         table = coded.rows.selectExpr("column_name", "int(code) AS code", "value AS category", "n_rows")
-        return cls(values.alike(table), values.figures)
+        return cls(values.bounding(table), values.figures)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> CodeLists:
@@ -73,7 +75,7 @@ class CodeLists:
             keys = pairs.columns[:1]
             joined = lookup_join(
                 joined,
-                self.table.alike(pairs),
+                self.table.bounding(pairs),
                 keys,
                 spread_by=spread_by,
                 how="left",
@@ -84,10 +86,26 @@ class CodeLists:
 
 
 def encode_key(rows: DataFrame, key: str, name: str, *, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``name``, the sorted code of a number or text ``key`` that may have as many values as there are rows."""
-    counts = measure(count_by(rows, [key], "_rows"))
-    codes = number_in_order(counts, [], key, name).rows.select(key, name)
-    return lookup_join(rows, codes, [key], spread_by=spread_by, match_nulls=True, key_counts=counts.rows)
+    """Add ``name``, the sorted code of a whole-number ``key`` that may have as many values as there are rows.
+
+    The keys in use are gathered as bits, 64 neighbours to a word. A key's code is the number of set bits
+    before its own, so the list that is ordered and joined back is up to 64 times shorter than that of the keys.
+    """
+    number = f"bigint({quoted(key)})"
+    bit = f"int({number} & 63)"
+    placed = rows.withColumn("_word", F.expr(f"shiftright({number}, 6)"))
+    words = measure(
+        placed.groupBy("_word")
+        .agg(F.expr(f"coalesce(bit_or(shiftleft(1L, {bit})), 0L)").alias("_bits"), F.count("*").alias("_rows"))
+        .withColumn("_keys", F.bit_count("_bits"))
+    )
+    ranked = running_totals(words, [], "_word", ["_keys"]).select("_word", "_bits", "_keys_before")
+    word_counts = words.rows.select("_word", "_rows")
+    joined = lookup_join(
+        placed, words.bounding(ranked), ["_word"], spread_by=spread_by, match_nulls=True, key_counts=word_counts
+    )
+    code = F.expr(f"_keys_before + coalesce(bit_count(_bits & ~shiftleft(-1L, {bit})), 0)")
+    return joined.withColumn(name, code).drop(*ranked.columns)
 
 
 def _measure_lists(lists: DataFrame, columns: Sequence[str]) -> Measured:

@@ -1,88 +1,15 @@
-"""Small helpers on whole DataFrames: measuring, building and reshaping them."""
+"""Small helpers that build, filter and reshape whole DataFrames."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, NumericType, StructType
+from pyspark.sql.types import StructType
 
 from kibblefit.functions.expressions import all_finite, quoted
-from kibblefit.session import broadcast_bytes
-from kibblefit.sources import storage
-
-_FIELD_BYTES = 8
-_MAX_PINNED_PARTITIONS = 100_000
-
-
-@dataclass(frozen=True)
-class Measured:
-    """Rows whose size is known rather than estimated, so that an operator can safely choose a plan by it."""
-
-    rows: DataFrame
-    n_rows: int
-    n_bytes: int
-    figures: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.n_bytes <= broadcast_bytes(self.rows.sparkSession)
-
-    def alike(self, rows: DataFrame) -> Measured:
-        """Size bound for ``rows``, made from these by dropping rows or columns and adding fixed-width ones."""
-        added = len(set(rows.columns) - set(self.rows.columns))
-        return Measured(rows, self.n_rows, self.n_bytes + added * _FIELD_BYTES * self.n_rows)
-
-
-def measure(rows: DataFrame, **figures: Column) -> Measured:
-    """Compute ``rows`` once into a reliable checkpoint, taking its size and any aggregates on the way."""
-    storage.shared_folder(rows.sparkSession)
-    widths = [str(_FIELD_BYTES * (len(rows.columns) + 1))] + [
-        f"coalesce(octet_length(string({quoted(column.name)})), 0L)"
-        for column in rows.schema
-        if not isinstance(column.dataType, (NumericType, BooleanType))
-    ]
-    observation = Observation()
-    stored = rows.observe(
-        observation,
-        F.count("*").alias("_rows"),
-        F.expr(f"coalesce(sum({' + '.join(widths)}), 0)").alias("_bytes"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    ).checkpoint()
-    observed = dict(observation.get)
-    return Measured(stored, observed.pop("_rows"), observed.pop("_bytes"), observed)
-
-
-def pinned_partitions(n_rows: int) -> int:
-    """A million rows per partition, but a handful of partitions even for a small table."""
-    few, many = min(math.ceil(n_rows / 10_000), 8), math.ceil(n_rows / 1_000_000)
-    return min(max(few, many, 1), _MAX_PINNED_PARTITIONS)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of the block. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def pinned(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """``rows`` in a layout that depends only on their keys and their number.
-
-    Training draws its random numbers and adds up its sums partition by partition. In this layout it
-    gives the same model on any cluster, however the input is stored, and after any retry.
-    """
-    return rows.repartition(pinned_partitions(n_rows), *key).sortWithinPartitions(*key)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:

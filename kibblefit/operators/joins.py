@@ -6,12 +6,14 @@ aggregate on the same key, which is the shape of every "count per key, joined ba
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kibblefit.operators.frames import Measured
+from kibblefit.operators.concurrency import side_by_side
+from kibblefit.operators.sizing import Measured, measure
 from kibblefit.session import hot_key_rows
 
 # The list of hot keys is broadcast, at two numbers per key. A key that misses the list is joined
@@ -42,7 +44,8 @@ def lookup_join(
     table rows of those keys are repeated, once per piece. Nothing depends on row order, so a
     retried task sends every row where it went before.
 
-    ``how`` is ``inner`` or ``left``. ``key_counts`` is :func:`count_by` of ``rows``, if it is at hand.
+    ``how`` is ``inner`` or ``left``. ``key_counts`` is :func:`count_by` of ``rows``, if it is at hand;
+    it need hold only the frequent keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -65,10 +68,30 @@ def lookup_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values(), *helpers)
 
 
-def attach_counts(rows: DataFrame, counts: DataFrame | Measured, *, spread_by: Sequence[str]) -> DataFrame:
-    """Give every row the size of its group, from :func:`count_by` of the same rows. Null keys match each other."""
-    table = _rows_of(counts)
-    return lookup_join(rows, counts, table.columns[:-1], spread_by=spread_by, match_nulls=True, key_counts=table)
+def attach_counts(rows: DataFrame, groups: Mapping[str, Sequence[str]], *, spread_by: Sequence[str]) -> DataFrame:
+    """For each name in ``groups``, add the number of rows with the same values in its columns. Null equals null.
+
+    Only the keys that occur more than once are joined back, and any other row gets 1. Where most keys
+    are rare, as owners are, that leaves a fraction of the counts to move.
+    """
+
+    def repeated_keys(name: str) -> Measured:
+        has_null = F.array_contains(F.array(*map(F.isnull, groups[name])), True)
+        return measure(count_by(rows, groups[name], name).where(F.col(name) > 1), with_null=F.count_if(has_null))
+
+    repeated = side_by_side(rows.sparkSession, {name: partial(repeated_keys, name) for name in groups})
+    counted = rows
+    for name, counts in repeated.items():
+        counted = lookup_join(
+            counted,
+            counts,
+            groups[name],
+            spread_by=spread_by,
+            how="left",
+            match_nulls=counts.figures["with_null"] > 0,
+            key_counts=counts.rows,
+        )
+    return counted.fillna(1, list(groups))
 
 
 def _rows_of(side: DataFrame | Measured) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibblefit.operators.blocks import MAX_TASKS
-from kibblefit.operators.frames import measure
 from kibblefit.operators.joins import count_by
+from kibblefit.operators.sizing import measure
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()) -> DataFrame:

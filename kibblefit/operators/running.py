@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kibblefit.functions.expressions import count_at_most
-from kibblefit.operators.frames import Measured
+from kibblefit.operators.sizing import Measured
 from kibblefit.session import sort_range_rows
 
 _MAX_RANGES = 20_000
@@ -49,17 +49,17 @@ def running_totals(table: Measured, by: Sequence[str], order: str, amounts: Sequ
 
 def number_in_order(table: Measured, by: Sequence[str], order: str, name: str) -> Measured:
     """Number the rows of each group from 0, without gaps, in ascending ``order`` with null last."""
-    ones = table.alike(table.rows.withColumn("_one", F.lit(1)))
+    ones = table.bounding(table.rows.withColumn("_one", F.lit(1)))
     numbered = running_totals(ones, by, order, ["_one"])
-    return table.alike(numbered.select(*table.rows.columns, F.col("_one_before").alias(name)))
+    return table.bounding(numbered.select(*table.rows.columns, F.col("_one_before").alias(name)))
 
 
 def _range_of(table: Measured, by: Sequence[str], order: str, n_ranges: int) -> Column:
     """The number of the value range that a row falls in. The cuts only balance the work; any would be right."""
-    one_in = max(table.n_rows // (n_ranges * _SAMPLES_PER_RANGE), 1)
     value = F.col(order)
-    drawn = table.rows.where(value.isNotNull() & (F.pmod(F.xxhash64(*by, order), F.lit(one_in)) == 0))
-    cuts = sorted(row[0] for row in drawn.select(order).collect())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    share = min(n_ranges * _SAMPLES_PER_RANGE / table.n_rows, 1.0)
+    drawn = table.rows.select(order).where(value.isNotNull()).sample(share, seed=0)
+    cuts = sorted(row[0] for row in drawn.collect())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
     value_type = table.rows.schema[order].dataType.simpleString()
     return F.when(value.isNull(), len(cuts)).otherwise(count_at_most(cuts, value, value_type))
 

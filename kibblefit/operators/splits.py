@@ -17,16 +17,24 @@ from kibblefit.session import sort_range_rows
 
 SIDE = "side"
 TRAIN = "train"
+VALIDATION = "validation"
 TEST = "test"
+SIDES = (TRAIN, VALIDATION, TEST)
 
 _LUCK_BITS = 63
 _BITS_PER_PASS = 12
 
 
-def split_at_random(rows: DataFrame, key: str, test_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``side``: each row is ``test`` with chance ``test_share``, on its own, and else ``train``."""
-    _check_share(test_share)
-    return _with_side(rows, _luck(key, seed, "split") <= int(test_share * 2**_LUCK_BITS) - 1)
+def split_at_random(
+    rows: DataFrame, key: str, test_share: float, seed: int = DEFAULT_SEED, validation_share: float = 0.0
+) -> DataFrame:
+    """Add ``side``: each row on its own is ``test`` or ``validation`` with the given chances, and else ``train``."""
+    for share in (test_share, validation_share, test_share + validation_share):
+        _check_share(share)
+    luck = _luck(key, seed, "split")
+    last_test, last_held_back = (int(share * 2**_LUCK_BITS) - 1 for share in (test_share, test_share + validation_share))
+    side = F.when(luck <= last_test, TEST).when(luck <= last_held_back, VALIDATION).otherwise(TRAIN)
+    return rows.withColumn(SIDE, side)
 
 
 def split_exactly(rows: DataFrame, key: str, test_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -86,4 +94,4 @@ def _with_side(rows: DataFrame, is_test: Column) -> DataFrame:
 
 def _check_share(share: float) -> None:
     if not 0 <= share <= 1:
-        raise ValueError(f"the test share must lie between 0 and 1, not {share}")
+        raise ValueError(f"a share of the rows must lie between 0 and 1, not {share}")

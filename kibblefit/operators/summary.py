@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from kibblefit.functions.aggregates import QUARTILES
 from kibblefit.functions.expressions import all_finite
-from kibblefit.operators.frames import local_frame, measure, stack_columns
+from kibblefit.operators.frames import local_frame, stack_columns
 from kibblefit.operators.joins import count_by
 from kibblefit.operators.running import running_totals
+from kibblefit.operators.sizing import measure
 
 
 def summarize_counts(counts: DataFrame, by: Sequence[str], value: str, count: str) -> DataFrame:

@@ -7,7 +7,15 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibblefit.domain import ALL_FEATURES, ELASTIC_NETS, MIN_MAKER_ROWS, NUMERIC_COLUMNS, NUTRITION_FEATURES, RATING, REG_PARAMS
+from kibblefit.domain import (
+    ALL_FEATURES,
+    ELASTIC_NETS,
+    MIN_MAKER_ROWS,
+    NUMERIC_COLUMNS,
+    NUTRITION_FEATURES,
+    RATING,
+    REG_PARAMS,
+)
 from kibblefit.functions.expressions import all_finite
 from kibblefit.models.huber import fit_huber
 from kibblefit.models.linear import LinearModel, coefficient_table, fit_linear, glm_summary, penalised_error

@@ -49,7 +49,7 @@ def best_model_per_maker(spark: SparkSession, tables: str) -> DataFrame:
 def _beside_ratings(spark: SparkSession, tables: str, log: DataFrame, how: str) -> DataFrame:
     """The estimates in ``log``, once each, with the maker and rating of their cereal if that has a finite one."""
     return lookup_join(
-        log.dropDuplicates(["estimate_id"]),
+        log.select("estimate_id", "cereal_id", "model_name", "prediction").distinct(),
         training_rows(spark, tables, features=[]).select("cereal_id", "mfr", RATING),
         ["cereal_id"],
         spread_by=["estimate_id"],

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kibblefit.domain import ALL_FEATURES, NUMERIC_COLUMNS, RATING
 from kibblefit.functions.expressions import all_finite
 from kibblefit.models import trees
-from kibblefit.models.comparison import side_by_side
 from kibblefit.models.isotonic import fit_isotonic
 from kibblefit.models.stumps import best_splits
 from kibblefit.models.tuning import first_lowest
-from kibblefit.operators.frames import local_frame, measure
+from kibblefit.operators.concurrency import side_by_side
+from kibblefit.operators.frames import local_frame
+from kibblefit.operators.sizing import measure
 from kibblefit.plans.cereals.inputs import all_cereals, holdout_rows, new_recipes, training_rows
 from kibblefit.sources import storage
 

@@ -38,7 +38,8 @@ def cereal_csv_load(spark: SparkSession, tables: str) -> DataFrame:
 def cereal_csv_inferred_load(spark: SparkSession, tables: str) -> DataFrame:
     """Every data line of the cereal files, each column with the narrowest type that holds all of its cells."""
     cells = delimited.read_by_header(_lines(spark, tables, "cereal_csv_lines"), CEREAL_FILES)
-    types = dict(delimited.infer_types(cells).select("column_name", "inferred_type").collect())
+    schema = delimited.TypeInference(cells, CEREAL_FILES).table()
+    types = dict(schema.select("column_name", "inferred_type").collect())
     return delimited.cast_cells(cells, types).drop("line_text")
 
 
@@ -46,9 +47,9 @@ def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
     """For every column of the dog files and the cereal files, the type that all its cells fit and their number."""
     schemas = []
     for file_set, (table, layout) in _FILE_SETS.items():
-        lines = _lines(spark, tables, table)
-        columns = delimited.infer_types(delimited.split_cells(lines, delimited.read_header(lines, layout)))
-        schemas.append(columns.select(F.lit(file_set).alias("file_set"), "*").drop("n_records"))
+        header, records = delimited.header_and_records(_lines(spark, tables, table), layout)
+        columns = delimited.TypeInference(delimited.split_cells(records, header), layout).table()
+        schemas.append(columns.select(F.lit(file_set).alias("file_set"), "*"))
     return reduce(DataFrame.union, schemas)
 
 

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibblefit.domain import DEFAULT_SEED, NUTRITION_FEATURES, RATING, WHAT_IF_FOOD
-from kibblefit.jobs import cereal_intake, owner_age, rating_regression, register, regression_tuning, regressor_comparison
-from kibblefit.operators.frames import complete_rows, local_frame
+from kibblefit.domain import DEFAULT_SEED, NUTRITION_FEATURES, RATING_TEST_SHARE, WHAT_IF_FOOD
+from kibblefit.jobs import (
+    cereal_intake,
+    owner_age,
+    rating_regression,
+    register,
+    regression_tuning,
+    regressor_comparison,
+)
+from kibblefit.operators.frames import local_frame
+from kibblefit.report import Report
 from kibblefit.sources.lines import read_lines
 from kibblefit.sources.tables import table_path
 
@@ -28,9 +36,9 @@ def rating_regression_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def rating_regression_report(spark: SparkSession, tables: str) -> DataFrame:
     """The regression job's figures as one row: model, quality on both sides and the what-if food's rating."""
-    files = cereal_intake.CerealFiles.read(spark, table_path(tables, "cereal_csv_lines"), NUTRITION_FEATURES)
-    usable = complete_rows(files.typed_for_models(), [*NUTRITION_FEATURES, RATING])
-    model, train, test = rating_regression.fit_and_judge(cereal_intake.split_lines(usable, DEFAULT_SEED))
+    with Report(spark, "rating-report") as report:
+        usable = cereal_intake.take_in(spark, table_path(tables, "cereal_csv_lines"), NUTRITION_FEATURES, report)
+        model, train, test = rating_regression.fit_and_judge(cereal_intake.split_lines(usable, DEFAULT_SEED), report)
     sizes = (train.n_rows + test.n_rows, train.n_rows, test.n_rows)
     quality = (train.rmse, train.r2, test.rmse, test.r2)
     return local_frame(
@@ -51,6 +59,11 @@ def regression_tuning_job(spark: SparkSession, tables: str) -> DataFrame:
     return regression_tuning.run(spark, table_path(tables, "cereal_csv_lines"))
 
 
+def validated_tuning_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The same ninety settings on a 60/20/20 split: chosen on the validation side, so that the test error is honest."""
+    return regression_tuning.run(spark, table_path(tables, "cereal_csv_lines"), validation_share=RATING_TEST_SHARE)
+
+
 def owner_age_network_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every register line with an age class, its side of a 75/25 split, and the network's prediction and loss."""
     return owner_age.run(spark, table_path(tables, "dog_csv_lines"))

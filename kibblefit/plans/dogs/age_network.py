@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS
-from kibblefit.models.classifier import Classifier
+from kibblefit.models.classifier import Classifier, evaluate
 from kibblefit.models.network import NetworkSettings
 from kibblefit.operators.frames import local_frame
 from kibblefit.operators.joins import count_by
@@ -44,12 +44,12 @@ def age_network_one_hot(spark: SparkSession, tables: str) -> DataFrame:
     """Every arrival's class probabilities from a network that takes breeds and sex as unordered categories."""
     with Report(spark, "one-hot-network") as report:
         classifier = Classifier.fit(all_dogs(spark, tables), AGE_INPUTS, AGE_CLASS, NetworkSettings(one_hot=True))
-        arrivals = new_dogs(spark, tables).select("arrival_id", *AGE_INPUTS, AGE_CLASS)
-        predicted = classifier.predict(arrivals, spread_by=["arrival_id"])
-        kept = predicted.select("arrival_id", AGE_CLASS, "scores", "probabilities", "predicted_class")
+        arrivals = new_dogs(spark, tables, [*AGE_INPUTS, AGE_CLASS])
+        judged = classifier.judge(classifier.predict(arrivals, spread_by=["arrival_id"]))
+        kept = judged.select("arrival_id", AGE_CLASS, "probabilities", "predicted_class", "actual_code", "loss")
         stored = storage.write_table(kept, f"{report.folder}/predictions")
-        report.figures("Arrivals of a known class", **classifier.evaluate(stored))
-    return stored.drop("scores").withColumnRenamed(AGE_CLASS, "actual_class")
+        report.figures("Arrivals of a known class", **evaluate(stored))
+    return stored.drop("actual_code", "loss").withColumnRenamed(AGE_CLASS, "actual_class")
 
 
 def predict_missing_owner_age(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,6 @@ def labelled_dogs(spark: SparkSession, tables: str) -> DataFrame:
     return all_dogs(spark, tables).where(F.col(AGE_CLASS).isNotNull())
 
 
-def new_dogs(spark: SparkSession, tables: str) -> DataFrame:
-    """The arrivals, each once however often it was delivered."""
-    return read_table(spark, tables, "dog_arrivals").dropDuplicates(["arrival_id"])
+def new_dogs(spark: SparkSession, tables: str, columns: Sequence[str]) -> DataFrame:
+    """The id and ``columns`` of every arrival, once however often it was delivered: its copies are all alike."""
+    return read_table(spark, tables, "dog_arrivals").select("arrival_id", *columns).distinct()

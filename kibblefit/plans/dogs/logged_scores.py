@@ -48,8 +48,9 @@ def explain_age_scores(spark: SparkSession, tables: str) -> DataFrame:
 def age_score_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Each logged network's cross-entropy, accuracy and mean squared gap between class code and probabilities."""
     logged, classes = _logged_predictions(spark, tables)
-    coded = classes.encode(logged, [AGE_CLASS], spread_by=["score_id"])
-    return coded.groupBy("model_name").agg(*classification_metrics(F.col("scores"), F.col(_CODE)))
+    scores, actual = F.col("scores"), F.col(_CODE)
+    metrics = classification_metrics(actual, argmax(scores), softmax(scores), cross_entropy(scores, actual))
+    return classes.encode(logged, [AGE_CLASS], spread_by=["score_id"]).groupBy("model_name").agg(*metrics)
 
 
 def age_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:

@@ -53,6 +53,6 @@ def owner_dense_codes(spark: SparkSession, tables: str) -> DataFrame:
 def encode_new_dogs(spark: SparkSession, tables: str) -> DataFrame:
     """Every arrival's input codes by the register's code lists, and how many of its values those lists lack."""
     codes = CodeLists.fit(labelled_dogs(spark, tables), AGE_INPUTS)
-    coded = codes.encode(new_dogs(spark, tables).select("arrival_id", *AGE_INPUTS), AGE_INPUTS, spread_by=["arrival_id"])
+    coded = codes.encode(new_dogs(spark, tables, AGE_INPUTS), AGE_INPUTS, spread_by=["arrival_id"])
     n_unseen = sum(F.col(code_column(name)).isNull().cast("int") for name in AGE_INPUTS)
     return coded.drop(*AGE_INPUTS).withColumn("n_unseen", n_unseen)

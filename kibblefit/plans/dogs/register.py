@@ -9,10 +9,10 @@ from kibblefit.domain import AGE_CLASS, DOG_COUNT, OWNER, REPORTED_BREEDS
 from kibblefit.functions.breeds import pure_breed, purebred_counts, purebred_shares
 from kibblefit.functions.expressions import percent
 from kibblefit.jobs.register import enrich
-from kibblefit.operators.frames import measure
 from kibblefit.operators.joins import attach_counts, count_by
 from kibblefit.operators.profile import profile_columns
 from kibblefit.operators.ranking import frequent_keys, top_rows
+from kibblefit.operators.sizing import measure
 from kibblefit.operators.summary import summarize_counts
 from kibblefit.plans.dogs.inputs import all_dogs, labelled_dogs, owned_dogs
 
@@ -39,14 +39,8 @@ def owner_count_joinback(spark: SparkSession, tables: str) -> DataFrame:
 
 def group_counts_attached(spark: SparkSession, tables: str) -> DataFrame:
     """Every dog with the number of dogs that share its owner, its breed, and both; a missing value is a group too."""
-    dogs = counted = all_dogs(spark, tables).select("entry_id", OWNER, "rasse1")
-    for counts in (
-        count_by(dogs, [OWNER], "n_same_owner"),
-        measure(count_by(dogs, ["rasse1"], "n_same_breed")),
-        count_by(dogs, [OWNER, "rasse1"], "n_same_both"),
-    ):
-        counted = attach_counts(counted, counts, spread_by=["entry_id"])
-    return counted
+    groups = {"n_same_owner": [OWNER], "n_same_breed": ["rasse1"], "n_same_both": [OWNER, "rasse1"]}
+    return attach_counts(all_dogs(spark, tables).select("entry_id", OWNER, "rasse1"), groups, spread_by=["entry_id"])
 
 
 def owner_count_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,9 +79,12 @@ def purebred_share_by_household_size(spark: SparkSession, tables: str) -> DataFr
 
 def top_breeds_by_age_class(spark: SparkSession, tables: str, n_breeds: int = 5) -> DataFrame:
     """The five most kept pure breeds of each age class, with their share of all that class's dogs."""
-    counts = count_by(labelled_dogs(spark, tables).withColumn("breed", pure_breed()), [AGE_CLASS, "breed"], "n_purebred")
-    class_sizes = count_by(labelled_dogs(spark, tables), [AGE_CLASS], "n_dogs")
-    top = top_rows(counts.dropna(subset="breed"), [F.desc("n_purebred"), F.asc("breed")], n_breeds, by=[AGE_CLASS])
+    dogs = labelled_dogs(spark, tables).withColumn("breed", pure_breed())
+    counts = count_by(dogs, [AGE_CLASS, "breed"], "n_purebred")
+    class_sizes = counts.groupBy(AGE_CLASS).agg(F.sum("n_purebred").alias("n_dogs"))
+    # Mixed breeds are ranked last and dropped afterwards, so that both uses of the counts share one scan.
+    order = [F.col("breed").isNull(), F.desc("n_purebred"), F.asc("breed")]
+    top = top_rows(counts, order, n_breeds, by=[AGE_CLASS]).dropna(subset="breed")
     share = percent(F.col("n_purebred"), F.col("n_dogs")).alias("purebred_pct")
     return top.join(class_sizes, AGE_CLASS).select(AGE_CLASS, "place", "breed", "n_purebred", share)
 

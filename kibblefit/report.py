@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
@@ -27,6 +28,7 @@ class Report:
         self.folder = folder or storage.new_folder(spark, job)
         self._spark = spark
         self._sections: list[str] = []
+        self._lap_start = time.monotonic()
         self.note(f"{job}: writing to {self.folder}")
 
     def __enter__(self) -> Report:
@@ -41,6 +43,12 @@ class Report:
         _LOG.info("%s", text)
         self._sections.append(text)
 
+    def lap(self, step: str) -> None:
+        """Note that ``step`` is done, and the time since the step before."""
+        now = time.monotonic()
+        self.note(f"{step} in {now - self._lap_start:.1f} s.")
+        self._lap_start = now
+
     def figures(self, title: str, **figures: object) -> None:
         self.note(f"{title}: " + ", ".join(f"{name}={value}" for name, value in figures.items()))
 

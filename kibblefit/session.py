@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.kibblefit.hotKeyRows"
 SORT_RANGE_ROWS = "spark.kibblefit.sortRangeRows"
-BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_BYTES = "spark.kibblefit.broadcastBytes"
+AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark then drops the checkpoint files of DataFrames that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +40,14 @@ def sort_range_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """Spark's own limit on broadcast tables, in bytes; negative when broadcasting is switched off."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(BROADCAST_BYTES).strip().lower()).groups()
-    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    """The largest measured table that is broadcast; negative if the session switches broadcast joins off.
+
+    Spark's own limit is lower because it is applied to estimates, which can be far off.
+    """
+    if spark.conf.get(AUTO_BROADCAST).strip().startswith("-"):
+        return -1
+    limit = spark.conf.get(BROADCAST_BYTES, "32m")
+    size = re.fullmatch(r"(\d+)([kmg]?)b?", limit.strip().lower())
+    if size is None:
+        raise ValueError(f"{BROADCAST_BYTES} must be a size such as 32m, not {limit!r}")
+    return int(size[1]) * 1024 ** "bkmg".index(size[2] or "b")

@@ -1,6 +1,6 @@
 """From CSV lines to columns: by header, with inferred types, or against a declared layout.
 
-Every line is parsed on its own, so a file of any size spreads over the whole cluster and nothing is shuffled.
+Every line is parsed on its own, so a file of any size spreads over the whole cluster.
 """
 
 from __future__ import annotations
@@ -8,11 +8,12 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kibblefit.functions.cells import CELL_TYPES, cell_as, cell_count, is_digits, narrowest_type
+from kibblefit.functions.cells import CELL_TYPES, cell_as, cell_count, is_digits, narrowest_type, only_numerals
 from kibblefit.functions.expressions import literal_array, quoted
+from kibblefit.operators.layout import spread_out
 from kibblefit.sources.schemas import MISSING_WORDS, CsvLayout, column_name
 from kibblefit.sources.triage import REASON
 
@@ -20,6 +21,7 @@ LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
 # The most digits that always fit the type.
 _SAFE_DIGITS = {"int": 9, "bigint": 18}
+_PLAIN = "_only_numerals"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -27,76 +29,101 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_header") & ~_is_blank()).drop("is_header")
 
 
-def read_header(lines: DataFrame, layout: CsvLayout) -> tuple[str, ...]:
-    """The header that all the files share; the layout's if there are no files."""
-    first, last = lines.where("is_header").agg(F.min("line_text"), F.max("line_text")).first()
-    if first != last:
-        raise ValueError(f"the files have different headers: {first!r} and {last!r}")
-    return layout.header if first is None else tuple(next(csv.reader([first])))
+def header_and_records(lines: DataFrame, layout: CsvLayout) -> tuple[tuple[str, ...], DataFrame]:
+    """The header names of the files, or the layout's if there are no files, and their data lines.
+
+    Only one header is fetched. The others are compared with it as the data lines are read, which then
+    fails with the name of a file whose header differs.
+    """
+    found = lines.where("is_header").select("line_text").first()
+    header = ",".join(layout.header) if found is None else found.line_text
+    complaint = F.format_string("the files have different headers: %s does not start with %s", "file_name", F.lit(header))
+    is_record = F.when(~F.col("is_header"), ~_is_blank()).when(F.col("line_text") != header, F.raise_error(complaint))
+    return tuple(next(csv.reader([header]))), spread_out(lines, "line_id").where(is_record).drop("is_header")
 
 
-def split_cells(lines: DataFrame, columns: Sequence[str], missing_words: Sequence[str] = ()) -> DataFrame:
-    """The data lines, with one text column per cell.
+def split_cells(records: DataFrame, columns: Sequence[str], missing_words: Sequence[str] = ()) -> DataFrame:
+    """Data lines with one text column per cell.
 
     Cells may be quoted and are not trimmed. Empty and absent cells and ``missing_words`` become null;
     surplus cells are dropped.
     """
     if len({*columns, *LINE_COLUMNS}) < len(columns) + len(LINE_COLUMNS):
         raise ValueError(f"column names must differ from each other and from {LINE_COLUMNS}: {list(columns)}")
-    rows = data_lines(lines)
     # Spark's line parser takes U+FFFF for the end of the line and spills the rest into the next row.
     # A line never holds a line feed, so that character stands in for it during parsing.
-    text = F.expr(r"replace(line_text, '\uFFFF', '\n')")
+    text = F.expr(r"replace(line_text, '￿', '\n')")
     parsed = F.from_csv(text, ", ".join(f"{quoted(name)} string" for name in columns), {"escape": '"'})
-    cells = {name: F.expr(rf"replace({quoted(name)}, '\n', '\uFFFF')") for name in columns}
+    cells = {name: F.expr(rf"replace({quoted(name)}, '\n', '￿')") for name in columns}
     if missing_words:
         words = literal_array(missing_words, "string")
         cells = {name: F.when(~F.array_contains(words, F.col(quoted(name))), cell) for name, cell in cells.items()}
-    return _with_fields(rows, parsed, columns).withColumns(cells)
+    return _with_fields(records, parsed, columns).withColumns(cells)
 
 
 def read_by_header(
     lines: DataFrame, layout: CsvLayout, required: Sequence[str] = (), missing_words: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`split_cells` under the files' own header, which may order or add columns as it likes."""
-    columns = [column_name(name) for name in read_header(lines, layout)]
+    header, records = header_and_records(lines, layout)
+    columns = [column_name(name) for name in header]
     absent = [name for name in required if name not in columns]
     if absent:
         raise ValueError(f"the header lacks {', '.join(absent)}; it has {', '.join(columns)}")
-    return split_cells(lines, columns, missing_words)
-
-
-def cell_columns(cells: DataFrame) -> list[str]:
-    return [name for name in cells.columns if name not in LINE_COLUMNS]
+    return split_cells(records, columns, missing_words)
 
 
 def cast_cells(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give text columns their types leniently: a cell that does not fit becomes null and its line stays."""
-    numbers = {name: cell_as(name, cell_type) for name, cell_type in types.items() if cell_type != "string"}
-    typed = F.struct(*(number.alias(name) for name, number in numbers.items()))
-    return _with_fields(cells, typed, list(numbers)).select(*map(quoted, cells.columns)) if numbers else cells
+    numbers = [name for name, cell_type in types.items() if cell_type != "string"]
+    if not numbers:
+        return cells
+    typed = F.struct(*(cell_as(name, types[name], _PLAIN).alias(name) for name in numbers))
+    return _with_fields(cells.withColumn(_PLAIN, only_numerals(numbers)), typed, numbers).select(*map(quoted, cells.columns))
 
 
-def infer_types(cells: DataFrame) -> DataFrame:
-    """One row per cell column: the narrowest type that holds all its cells, and how many there are.
+class TypeInference:
+    """Finds, for each cell column, the narrowest type that holds every one of its cells.
 
-    Columns: ``column_no``, ``column_name``, ``inferred_type``, ``n_filled`` and ``n_records``.
+    ``layout`` only says where numbers are likely, which makes the search faster; it does not affect the result.
     """
-    columns = cell_columns(cells)
-    figures = cells.agg(
-        F.array(*(F.max(narrowest_type(name)) for name in columns)).alias("widest"),
-        F.array(*(F.count(quoted(name)) for name in columns)).alias("filled"),
-        F.count("*").alias("n_records"),
-    )
-    place = F.col("place")
-    widest = F.get(literal_array(CELL_TYPES, "string"), F.get("widest", place))
-    return figures.select("*", F.posexplode("filled").alias("place", "n_filled")).select(
-        (place + 1).alias("column_no"),
-        F.get(literal_array(columns, "string"), place).alias("column_name"),
-        F.coalesce(widest, F.lit("string")).alias("inferred_type"),
-        "n_filled",
-        "n_records",
-    )
+
+    def __init__(self, cells: DataFrame, layout: CsvLayout):
+        self._columns = [name for name in cells.columns if name not in LINE_COLUMNS]
+        likely = [name for name in self._columns if layout.types.get(column_name(name), "string") != "string"]
+        self._cells = cells.withColumn(_PLAIN, only_numerals(likely))
+        places = (narrowest_type(name, _PLAIN) if name in likely else narrowest_type(name) for name in self._columns)
+        type_names = literal_array(CELL_TYPES, "string")
+        widest = F.array(*map(F.max, places))
+        self._figures = [
+            F.transform(widest, lambda place: F.coalesce(F.get(type_names, place), F.lit("string"))).alias("types"),
+            F.array(*(F.count(quoted(name)) for name in self._columns)).alias("filled"),
+            F.count("*").alias("n_records"),
+        ]
+        self._observation = Observation()
+
+    def table(self) -> DataFrame:
+        """One row per column, from a pass of its own: ``column_no``, ``column_name``, ``inferred_type``, ``n_filled``."""
+        place = F.col("place")
+        return (
+            self._cells.agg(*self._figures)
+            .select("types", F.posexplode("filled").alias("place", "n_filled"))
+            .select(
+                (place + 1).alias("column_no"),
+                F.get(literal_array(self._columns, "string"), place).alias("column_name"),
+                F.get("types", place).alias("inferred_type"),
+                "n_filled",
+            )
+        )
+
+    def observed_cells(self) -> DataFrame:
+        """The cells, for a job that reads them all anyway. Once it has run, :meth:`found` has the result."""
+        return self._cells.observe(self._observation, *self._figures).drop(_PLAIN)
+
+    def found(self) -> tuple[dict[str, str], int]:
+        """The type of each column and the number of records."""
+        figures = self._observation.get
+        return dict(zip(self._columns, figures["types"], strict=True)), figures["n_records"]
 
 
 def read_strictly(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -104,7 +131,7 @@ def read_strictly(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     A line must have exactly the layout's cells, and a whole-number cell must be missing or plain digits.
     """
-    header = read_header(lines, layout)
+    header, records = header_and_records(lines, layout)
     if header != layout.header:
         raise ValueError(f"expected the header {','.join(layout.header)} but found {','.join(header)}")
     width = len(header)
@@ -116,7 +143,7 @@ def read_strictly(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         elif cell_type == "double":
             unreadable = F.col(quoted(name)).isNotNull() & cell_as(name, cell_type).isNull()
             faults.append(F.when(unreadable, f"{name} is not a number"))
-    checked = split_cells(lines, list(layout.types), MISSING_WORDS).withColumn(REASON, F.concat_ws("; ", *faults))
+    checked = split_cells(records, list(layout.types), MISSING_WORDS).withColumn(REASON, F.concat_ws("; ", *faults))
     return cast_cells(checked, layout.types).withColumn(REASON, F.nullif(F.col(REASON), F.lit("")))
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibblefit.operators.frames import measure
 from kibblefit.operators.joins import lookup_join
 from kibblefit.operators.running import running_totals
+from kibblefit.operators.sizing import measure
 from kibblefit.sources import storage
 from kibblefit.sources.schemas import LINES
 
@@ -53,7 +53,7 @@ def _receive_files(spark: SparkSession, path: str) -> DataFrame:
     landed = storage.write_table(scan, storage.new_folder(spark, "received-lines"))
     blocks = measure(landed.groupBy("block").agg(F.min("position").alias("start"), F.count("*").alias("lines")))
     offsets = running_totals(blocks, by=[], order="block", amounts=["lines"]).select("block", "start", "lines_before")
-    return lookup_join(landed, blocks.alike(offsets), ["block"], spread_by=["position"]).selectExpr(
+    return lookup_join(landed, blocks.bounding(offsets), ["block"], spread_by=["position"]).selectExpr(
         "lines_before + position - start + 1 AS line_id",
         "file_name",
         "opens_file AND position = start AS is_header",

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from kibblefit.domain import NUMERIC_COLUMNS, NUTRITION_FEATURES, RATING
 from kibblefit.functions.aggregates import QUARTILES, sketched_summary, squared_error
 from kibblefit.functions.expressions import all_finite, feature_array, gap_reason
-from kibblefit.models.linear import LinearModel, coefficient_table, fit_linear
+from kibblefit.models.linear import coefficient_table, fit_linear, load_model, save_model
 from kibblefit.models.moments import Moments, moments_of
-from kibblefit.operators.frames import complete_rows, measure, stack_columns
+from kibblefit.operators.frames import complete_rows, stack_columns
 from kibblefit.operators.joins import lookup_join
+from kibblefit.operators.sizing import measured_in_cache
 from kibblefit.sources import storage
-from kibblefit.sources.delimited import cast_cells, split_cells
+from kibblefit.sources.delimited import cast_cells, data_lines, split_cells
 from kibblefit.sources.schemas import CEREAL_FILES, ddl
 from kibblefit.sources.triage import REASON, Triage, read_triage, triage_writer
 from kibblefit.streaming.feeds import first_deliveries
@@ -45,7 +46,7 @@ class CsvIngest(StreamJob):
         )
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        typed = cast_cells(split_cells(feed, list(self._TYPES)), self._TYPES)
+        typed = cast_cells(split_cells(data_lines(feed), list(self._TYPES)), self._TYPES)
         return triage_writer(typed.withColumn(REASON, gap_reason(NUMERIC_COLUMNS)), f"{self.folder}/cereals")
 
 
@@ -88,10 +89,10 @@ class SubmissionScores(StreamJob):
         return self.stored().accepted.drop("features")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        def fitted() -> dict:
-            return fit_linear(_rated_moments(self._cereals)).to_document()
-
-        model = LinearModel.from_document(storage.stored_json(self.spark, f"{self.folder}/model.json", fitted))
+        path = f"{self.folder}/model.json"
+        if not storage.exists(self.spark, path):
+            save_model(self.spark, fit_linear(_rated_moments(self._cereals)), path)
+        model = load_model(self.spark, path)
         complete = all_finite(*model.features)
         scored = feed.select(
             _ID,
@@ -164,16 +165,21 @@ class DailyEstimateErrors(StreamJob):
         return once_per_batch(first_deliveries(estimates, "estimate_id"), self.table.has, self._store)
 
     def _store(self, estimates: DataFrame, batch: int) -> None:
-        """Add a batch to the sums of the days it touches. Joining here, not in the stream, lets a hot cereal be split."""
-        rated = lookup_join(measure(estimates), self._ratings, ["cereal_id"], spread_by=["estimate_id"])
-        error = squared_error(RATING, "prediction")
-        added = rated.select(*self._KEY, F.lit(1).alias("n_used"), error.alias("squared_error"), F.lit(True).alias("new"))
-        sums = (
-            added.unionByName(self.table.read(), allowMissingColumns=True)
-            .groupBy(*self._KEY)
-            .agg(*(F.sum(name).alias(name) for name in ("n_used", "squared_error")), F.bool_or("new").alias("touched"))
-        )
-        self.table.add(sums.where("touched"), batch)
+        """Add a batch to the sums of the days it touches.
+
+        The join is made here and not in the stream, where its plan would be fixed: a small batch is sent
+        to the cereals, and a large one has its popular cereals split.
+        """
+        with measured_in_cache(estimates) as measured:
+            rated = lookup_join(measured, self._ratings, ["cereal_id"], spread_by=["estimate_id"])
+            amounts = {"n_used": F.lit(1), "squared_error": squared_error(RATING, "prediction")}
+            added = rated.withColumns(amounts).select(*self._KEY, *amounts, F.lit(True).alias("is_new"))
+            sums = (
+                added.unionByName(self.table.read(), allowMissingColumns=True)
+                .groupBy(*self._KEY)
+                .agg(*(F.sum(name).alias(name) for name in amounts), F.bool_or("is_new").alias("is_touched"))
+            )
+            self.table.add(sums.where("is_touched"), batch)
 
 
 def _rated_moments(cereals: DataFrame) -> Moments:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS, DOG_COUNT, OWNER, REPORTED_BREEDS
 from kibblefit.functions.breeds import BREED_COLUMNS, purebred_counts, purebred_shares
 from kibblefit.models.classifier import Classifier
+from kibblefit.operators.sizing import measured_in_cache
 from kibblefit.sources import storage
 from kibblefit.streaming.feeds import first_deliveries
 from kibblefit.streaming.job import StreamJob, once_per_batch
@@ -77,6 +78,7 @@ class AgePredictions(StreamJob):
         classifier = Classifier.load(self.spark, path)
 
         def store(arrivals: DataFrame, batch: int) -> None:
-            self.table.add(classifier.predict(arrivals.checkpoint(), spread_by=[_ID]), batch)
+            with measured_in_cache(arrivals):
+                self.table.add(classifier.predict(arrivals, spread_by=[_ID]), batch)
 
         return once_per_batch(first_deliveries(feed.select(_ID, *AGE_INPUTS), _ID), self.table.has, store)

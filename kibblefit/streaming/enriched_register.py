@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.domain import DOG_COUNT, OWNER
-from kibblefit.operators.frames import measure
 from kibblefit.operators.joins import attach_counts, count_by, lookup_join
-from kibblefit.streaming.tables import KeyedTable
+from kibblefit.operators.sizing import Measured, measured_in_cache
+from kibblefit.streaming.tables import GroupedTable
 
-_KEY = ["origin", "origin_id"]
+_DOG = ["origin", "origin_id"]
 _SCHEMA = f"origin string, origin_id bigint, {OWNER} bigint, rasse1 string, gj string, {DOG_COUNT} bigint"
 
 
@@ -20,12 +20,13 @@ class EnrichedRegister:
     """One row per dog with an owner, known by its ``origin`` (``register`` or ``arrival``) and ``origin_id``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self.table = GroupedTable(spark, path, _SCHEMA, [OWNER], _DOG)
 
     def start_from(self, register: DataFrame) -> None:
         """Write the starting table, unless it is there already."""
         if not self.table.batches():
-            self.table.add(_counted(_owned_dogs(register, "register", "entry_id")), 0)
+            dogs = _owned_dogs(register, "register", "entry_id")
+            self.table.add(attach_counts(dogs, {DOG_COUNT: [OWNER]}, spread_by=_DOG), 0)
 
     def merge(self, arrivals: DataFrame) -> None:
         """Insert the arrivals that are not stored yet and rewrite only their owners' rows, in one atomic step.
@@ -35,16 +36,12 @@ class EnrichedRegister:
         batches = self.table.batches()
         if not batches:
             raise RuntimeError("there is no starting table to merge into")
-        stored = self.table.versions()
-        dogs = _owned_dogs(arrivals, "arrival", "arrival_id").dropDuplicates(["origin_id"])
-        new = measure(dogs.join(stored.where("origin = 'arrival'").select("origin_id"), "origin_id", "left_anti"))
-        if not new.n_rows:
-            return
-        owners = new.alike(new.rows.select(OWNER).distinct())
-        older = lookup_join(stored.select(*dogs.columns), owners, [OWNER], spread_by=_KEY)
-        if len(batches) > 1:
-            older = older.dropDuplicates(_KEY)
-        self.table.add(_counted(older.unionByName(new.rows).checkpoint()), batches[-1] + 1)
+        stored = self.table.versions().select(*self.table.columns)
+        merged_before = stored.where(F.col("origin") == "arrival").select("origin_id")
+        dogs = _owned_dogs(arrivals, "arrival", "arrival_id")
+        with measured_in_cache(_unmerged(dogs, merged_before)) as new:
+            if new.n_rows:
+                self.table.add(_with_new_counts(stored, new), batches[-1] + 1)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -71,5 +68,28 @@ def _owned_dogs(dogs: DataFrame, origin: str, id_column: str) -> DataFrame:
     )
 
 
-def _counted(dogs: DataFrame) -> DataFrame:
-    return attach_counts(dogs, count_by(dogs, [OWNER], DOG_COUNT), spread_by=_KEY)
+def _unmerged(dogs: DataFrame, merged_before: DataFrame) -> DataFrame:
+    """Each dog once, unless its id is among those merged before.
+
+    This is an outer join because Spark would move an anti join ahead of the removal of copies, and all
+    the copies of a much repeated message would then meet in one task.
+    """
+    marked = dogs.distinct().join(merged_before.withColumn("_is_stored", F.lit(True)), "origin_id", "left")
+    return marked.where(F.col("_is_stored").isNull()).select(*dogs.columns)
+
+
+def _with_new_counts(stored: DataFrame, new: Measured) -> DataFrame:
+    """The new dogs and the current rows of their owners, each with the owner's count after the batch.
+
+    ``stored`` may hold replaced rows too. Counts only grow, so an owner's current rows are those with the highest.
+    """
+    added = count_by(new.rows, [OWNER], "_added")
+    of_these_owners = lookup_join(stored, new.bounding(added), [OWNER], spread_by=_DOG)
+    before = of_these_owners.groupBy(OWNER).agg(F.max(DOG_COUNT).alias("_before"))
+    owners = added.join(before, OWNER, "left").fillna(0, "_before")
+    candidates = stored.unionByName(new.rows, allowMissingColumns=True)
+    return (
+        lookup_join(candidates, new.bounding(owners), [OWNER], spread_by=_DOG)
+        .where(F.col(DOG_COUNT).isNull() | (F.col(DOG_COUNT) == F.col("_before")))
+        .withColumn(DOG_COUNT, F.col("_before") + F.col("_added"))
+    )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kibblefit.operators.frames import local_frame
+from kibblefit.operators.joins import lookup_join
+from kibblefit.operators.sizing import measure
 from kibblefit.sources import storage
 
 _BATCH = "batch"
@@ -54,7 +56,7 @@ class KeyedTable(AppendTable):
         self.key = list(key)
 
     def add(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace ``rows``, one per key."""
+        """Store ``rows`` in place of what their keys held before."""
         if batch and batch % FULL_COPY_EVERY == 0:
             rows = self._latest(self.versions().unionByName(rows.select(*self.columns, F.lit(batch).alias(_BATCH))))
         super().add(rows, batch)
@@ -76,3 +78,21 @@ class KeyedTable(AppendTable):
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [F.max_by(name, _BATCH).alias(name) for name in self.columns if name not in self.key]
         return versions.groupBy(*self.key).agg(*values).select(*self.columns)
+
+
+class GroupedTable(KeyedTable):
+    """A keyed table with any number of rows per key: a batch replaces all the rows of each key that it holds.
+
+    The key is never null, and the columns ``row_id`` tell its rows apart.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], row_id: Sequence[str]):
+        super().__init__(spark, path, schema, key)
+        self._row_id = list(row_id)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """Only the keys of the later batches are grouped. While they are few, the bulk of the rows does not move."""
+        later = versions.where(F.col(_BATCH) > min(self._live_batches(), default=0))
+        replaced = measure(later.groupBy(*self.key).agg(F.max(_BATCH).alias("_latest")))
+        marked = lookup_join(versions, replaced, self.key, spread_by=self._row_id, how="left")
+        return marked.where(F.col(_BATCH) == F.coalesce("_latest", _BATCH)).select(*self.columns)

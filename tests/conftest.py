@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from kibblefit.session import BROADCAST_BYTES, HOT_KEY_ROWS, SORT_RANGE_ROWS, build_session
+from kibblefit.session import AUTO_BROADCAST, HOT_KEY_ROWS, SORT_RANGE_ROWS, build_session
 from tests.support.sessions import settings
 from tests.support.tables import awkward_rows, write_tables
 
@@ -45,5 +45,5 @@ def tables(request):
 @pytest.fixture
 def large_scale_plans(spark):
     """Make small tables take the plans meant for huge ones: no broadcasts, split keys, many sort ranges."""
-    with settings(spark, {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "10", SORT_RANGE_ROWS: "7"}):
+    with settings(spark, {AUTO_BROADCAST: "-1", HOT_KEY_ROWS: "10", SORT_RANGE_ROWS: "7"}):
         yield

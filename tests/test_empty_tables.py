@@ -15,6 +15,7 @@ ROWS_WITHOUT_RECORDS = {
     "rating_regression_report": 1,
     "regression_tuning_job": 90,
     "regressor_comparison_job": 6,
+    "validated_tuning_job": 90,
 }
 
 

@@ -106,9 +106,9 @@ def test_a_setting_that_cannot_be_fitted_fails_alone(spark, small_tables):
     rows = training_rows(spark, small_tables, ALL_FEATURES)
     moments = moments_of(rows, NUMERIC_COLUMNS)
     grid = tuning.settings_grid([5], ["squaredError", "hinge"], [-1.0, 1.0], [0.5])
-    trials = tuning.try_settings(grid, rows, moments, moments)
+    trials = tuning.try_settings(grid, rows, moments)
     assert [trial.failure is None for trial in trials] == [False, True, False, False]
-    assert tuning.first_lowest([trial.test_rmse for trial in trials]) == 1
+    assert tuning.first_lowest([trial.model.quality(moments).rmse for trial in trials]) == 1
 
 
 def test_the_first_of_equal_errors_wins():

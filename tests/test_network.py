@@ -7,7 +7,7 @@ from pytest import approx
 
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS
 from kibblefit.models import network
-from kibblefit.models.classifier import Classifier
+from kibblefit.models.classifier import Classifier, evaluate
 from kibblefit.models.network import NetworkSettings
 from kibblefit.plans.dogs import age_network
 from kibblefit.plans.dogs.inputs import all_dogs
@@ -41,7 +41,7 @@ def test_it_learns_what_no_linear_model_can(spark, one_hot):
     cases = [(a, b, "same" if a == b else "different") for a in ("x", None) for b in ("x", None)] * 500
     rows = spark.createDataFrame(cases, "a string, b string, verdict string")
     classifier = Classifier.fit(rows, ["a", "b"], "verdict", NetworkSettings(one_hot=one_hot, max_passes=30))
-    figures = classifier.evaluate(classifier.predict(rows, spread_by=["a"]))
+    figures = evaluate(classifier.judge(classifier.predict(rows, spread_by=["a"])))
     assert figures["accuracy"] == 1 and figures["log_loss"] == approx(classifier.network.losses[-1], abs=1e-9)
     assert len(classifier.network.losses) <= 31
 

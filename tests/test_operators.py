@@ -6,10 +6,11 @@ from pytest import approx
 
 from kibblefit.operators import blocks, joins
 from kibblefit.operators.encoding import CodeLists
-from kibblefit.operators.frames import measure, rename_column
-from kibblefit.operators.joins import attach_counts, count_by, lookup_join
+from kibblefit.operators.frames import rename_column
+from kibblefit.operators.joins import attach_counts, lookup_join
 from kibblefit.operators.ranking import frequent_keys
 from kibblefit.operators.running import number_in_order, running_totals
+from kibblefit.operators.sizing import measure
 from kibblefit.plans.cereals.preparation import rating_quartiles_by_maker
 from kibblefit.plans.dogs.register import distinct_owners_by_breed
 from kibblefit.session import BROADCAST_BYTES, broadcast_bytes
@@ -30,7 +31,7 @@ def largest_partition_share(rows):
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, large_scale_plans, hot_key):
     rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
     with settings(spark, FIXED_PARTITIONS):
-        counted = attach_counts(rows, count_by(rows, ["key"], "n"), spread_by=["id"])
+        counted = attach_counts(rows, {"n": ["key"]}, spread_by=["id"])
         assert largest_partition_share(counted) < 0.08
     assert dict(counted.groupBy("n").count().collect()) == {10_000: 10_000, 1: 20_000}
 

@@ -4,6 +4,7 @@ import gzip
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from kibblefit.domain import NUMERIC_COLUMNS
 from kibblefit.plans.cereals.preparation import cereal_feature_vectors
@@ -46,14 +47,17 @@ def test_inferred_load_equals_sparks_inferring_reader(spark, small_tables, tmp_p
     assert_same_rows(ours.collect(), theirs.collect())
 
 
-def test_one_cell_decides_a_columns_type(spark, tmp_path):
+@pytest.mark.parametrize("declared", ["string", "int"])
+def test_one_cell_decides_a_columns_type(spark, tmp_path, declared):
     expected = {
         "-2147483648": "int", "+007": "int", "2147483648": "bigint", "9223372036854775808": "double", "1.": "double",
         "-.5E-3": "double", "NaN": "double", "NA": "string", "1 ": "string", "1d": "string", ".": "string",
+        "71-80": "string", "1.2.3": "string", "-": "string", "1e3": "double", "Infinity": "string", "0x1p3": "string",
     }
     header = ",".join(f"c{number}" for number in range(len(expected) + 1))
+    layout = CsvLayout(dict.fromkeys(header.split(","), declared))
     lines = lines_of(spark, tmp_path, a=f"{header}\n{'1,' * len(expected)}\n", b=f"{header}\n{','.join(expected)}\n")
-    inferred = delimited.infer_types(delimited.read_by_header(lines, DOG_FILES)).collect()
+    inferred = delimited.TypeInference(delimited.read_by_header(lines, layout), layout).table().collect()
     assert [(row.inferred_type, row.n_filled) for row in inferred] == [*((t, 2) for t in expected.values()), ("string", 0)]
 
 
@@ -69,10 +73,13 @@ def test_lines_are_numbered_alike_however_files_are_cut(spark, tmp_path, large_s
         assert lines == [(number, *line) for number, line in enumerate(expected, start=1)]
 
 
-@pytest.mark.parametrize(
-    "files, complaint",
-    [({"a": "K,V\n", "b": "V,K\n"}, "different headers"), ({"a": "K,k\n"}, "must differ"), ({"a": "V\n"}, "lacks k")],
-)
+def test_files_with_different_headers_cannot_be_read(spark, tmp_path):
+    cells = delimited.read_by_header(lines_of(spark, tmp_path, a="K,V\n", b="V,K\n"), DOG_FILES)
+    with pytest.raises(SparkRuntimeException, match="different headers: [ab].csv"):
+        cells.count()
+
+
+@pytest.mark.parametrize("files, complaint", [({"a": "K,k\n"}, "must differ"), ({"a": "V\n"}, "lacks k")])
 def test_unusable_headers_are_refused(spark, tmp_path, files, complaint):
     with pytest.raises(ValueError, match=complaint):
         delimited.read_by_header(lines_of(spark, tmp_path, **files), DOG_FILES, required=["k"])
