@@ -20,6 +20,14 @@ JOBS = {
     "owner-age": owner_age,
 }
 
+# A job offers those of these options that its ``run`` function takes.
+_JOB_OPTIONS = {
+    "seed": {"type": int, "help": "seed of the split and of training"},
+    "skip_unknown": {"action": "store_true", "help": "set lines with a feature of -1 (unknown) aside"},
+    "validation_share": {"type": float, "help": "choose the winner on a further side with this share of the lines"},
+    "one_hot": {"action": "store_true", "help": "take breeds and sex as unordered categories, not as numbers"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Wrong or missing arguments print the usage and exit with status 2 before Spark starts."""
@@ -35,7 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         elif options.command == "query":
             _run_query(parser, options)
         else:
-            JOBS[options.command].run(build_session(), options.input, options.output)
+            chosen = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS}
+            JOBS[options.command].run(build_session(), options.input, options.output, **chosen)
     finally:
         log.removeHandler(handler)
 
@@ -47,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         command.add_argument("input", help="a CSV file, folder or glob, or a .parquet table of received lines")
         command.add_argument("--output", help="new folder for tables and report (default: in spark.checkpoint.dir)")
+        for name, described in _JOB_OPTIONS.items():
+            if name in inspect.signature(job.run).parameters:
+                command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **described)
     commands.add_parser("list", help="List the named queries.")
     query = commands.add_parser("query", help="Run a named query.")
     query.add_argument("name", help="one of the names that 'list' prints")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from kibblefit.sources.triage import REASON, write_triage
 _PREVIEW_ROWS = 5
 
 
+class Side(NamedTuple):
+    rows: DataFrame
+    moments: Moments
+
+
 def take_in(
     spark: SparkSession, source: str, features: Sequence[str], report: Report, skip_unknown: bool = False
 ) -> DataFrame:
@@ -50,7 +56,8 @@ def split_lines(cereals: DataFrame, seed: int, validation_share: float = 0.0) ->
     return split_at_random(cereals, "line_id", RATING_TEST_SHARE, seed, validation_share)
 
 
-def moments_of_sides(cereals: DataFrame, features: Sequence[str]) -> dict[str, Moments]:
-    """The moments of each side of split lines, from one pass."""
+def sides_of(cereals: DataFrame, features: Sequence[str]) -> dict[str, Side]:
+    """Each side of split lines with its moments, from one pass."""
     place = F.array_position(literal_array(SIDES, "string"), F.col(SIDE)) - 1
-    return dict(zip(SIDES, moments_by_part(cereals, [*features, RATING], place, len(SIDES)), strict=True))
+    moments = moments_by_part(cereals, [*features, RATING], place, len(SIDES))
+    return {name: Side(cereals.where(F.col(SIDE) == name), own) for name, own in zip(SIDES, moments, strict=True)}

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kibblefit.domain import DEFAULT_SEED, NUTRITION_FEATURES, RATING, WHAT_IF_FOOD
 from kibblefit.functions.expressions import feature_array
-from kibblefit.jobs.cereal_intake import moments_of_sides, split_lines, take_in
-from kibblefit.models.linear import LinearModel, Quality, fit_linear, save_model
+from kibblefit.jobs.cereal_intake import sides_of, split_lines, take_in
+from kibblefit.models.linear import LinearModel, Quality, fit_linear, qualities, save_model
 from kibblefit.operators.splits import SIDE, TEST, TRAIN
 from kibblefit.report import Report
 from kibblefit.sources import storage
@@ -35,9 +35,9 @@ def run(
 
 def fit_and_judge(cereals: DataFrame, report: Report) -> tuple[LinearModel, Quality, Quality]:
     """The least-squares fit to the training side and its quality on each side, from one pass over split lines."""
-    sides = moments_of_sides(cereals, NUTRITION_FEATURES)
-    model = fit_linear(sides[TRAIN])
-    train, test = model.quality(sides[TRAIN]), model.quality(sides[TEST])
+    sides = sides_of(cereals, NUTRITION_FEATURES)
+    model = fit_linear(sides[TRAIN].moments)
+    train, test = (qualities([model], *sides[name])[0] for name in (TRAIN, TEST))
     report.figures("Training side", **train._asdict())
     report.figures("Test side", **test._asdict())
     report.table("Model", ["term", "coefficient"], model.terms())

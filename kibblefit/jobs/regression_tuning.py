@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kibblefit.domain import ALL_FEATURES, DEFAULT_SEED, ELASTIC_NETS, LOSSES, MAX_ITERS, REG_PARAMS
-from kibblefit.jobs.cereal_intake import moments_of_sides, split_lines, take_in
-from kibblefit.models.linear import save_model
+from kibblefit.jobs.cereal_intake import sides_of, split_lines, take_in
+from kibblefit.models.linear import qualities, save_model
 from kibblefit.models.tuning import first_lowest, settings_grid, try_settings
 from kibblefit.operators.frames import local_frame
-from kibblefit.operators.splits import SIDE, SIDES, TEST, TRAIN, VALIDATION
+from kibblefit.operators.splits import SIDES, TEST, TRAIN, VALIDATION
 from kibblefit.report import Report
 from kibblefit.sources.schemas import ddl
 
@@ -34,12 +33,13 @@ def run(
     judged, deciding = (SIDES, VALIDATION) if validation_share else ((TRAIN, TEST), TEST)
     with Report(spark, "regression-tuning", output) as report:
         cereals = split_lines(take_in(spark, source, ALL_FEATURES, report, skip_unknown), seed, validation_share)
-        sides = moments_of_sides(cereals, ALL_FEATURES)
-        report.figures("Split", **{f"n_{side}": sides[side].n for side in judged})
+        sides = sides_of(cereals, ALL_FEATURES)
+        report.figures("Split", **{f"n_{side}": sides[side].moments.n for side in judged})
 
         grid = settings_grid(MAX_ITERS, LOSSES, REG_PARAMS, ELASTIC_NETS)
-        trials = try_settings(grid, cereals.where(F.col(SIDE) == TRAIN), sides[TRAIN])
-        errors = [{f"{side}_rmse": trial.model.quality(sides[side]).rmse for side in judged} for trial in trials]
+        trials = try_settings(grid, *sides[TRAIN])
+        by_side = {side: qualities([trial.model for trial in trials], *sides[side]) for side in judged}
+        errors = [{f"{side}_rmse": by_side[side][place].rmse for side in judged} for place in range(len(grid))]
         best = first_lowest([error[f"{deciding}_rmse"] for error in errors])
         report.lap(f"Tried {len(grid)} settings")
 

@@ -27,7 +27,7 @@ def count_cases(rows: DataFrame, columns: Sequence[str]) -> Measured:
 
 @dataclass(frozen=True)
 class Classifier:
-    """``classes`` are the values of ``target`` in code order. ``network`` is None if there was nothing to learn from."""
+    """``classes`` are the values of ``target`` in code order. ``network`` is None without training rows."""
 
     inputs: tuple[str, ...]
     target: str
@@ -54,7 +54,7 @@ class Classifier:
         coded = codes.encode(cases.rows, columns, spread_by=columns).select(*map(code_column, columns), WEIGHT)
         sizes = [codes.sizes[column] for column in inputs]
         network = train_network(coded, cases.n_rows, sizes, codes.sizes[target], settings)
-        classes = [category for _, category in sorted(codes.of(target).select("code", "category").collect())]
+        classes = [category for _, category in sorted(codes.lists[target].rows.select("code", "category").collect())]
         return cls(tuple(inputs), target, classes, codes, network)
 
     @classmethod
@@ -101,7 +101,7 @@ class Classifier:
 
 
 def evaluate(judged: DataFrame) -> dict[str, float | None]:
-    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` over the rows to which :meth:`Classifier.judge` gave a loss."""
+    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` over the rows with a loss from :meth:`Classifier.judge`."""
     probabilities, loss = F.col("probabilities"), F.col("loss")
     metrics = classification_metrics(F.col("actual_code"), argmax(probabilities), probabilities, loss)
     return judged.where(loss.isNotNull()).agg(*metrics).first().asDict()

@@ -32,7 +32,8 @@ def fit_regressors(
     A Gaussian GLM with identity link is the least-squares fit, so one solution stands for both.
     """
     with training_set(rows, features, label, key) as training:
-        fits = {kind: partial(fit_trees, training, kind, seed) for kind in (BOOSTED_TREES, RANDOM_FOREST, DECISION_TREE)}
+        tree_kinds = (BOOSTED_TREES, RANDOM_FOREST, DECISION_TREE)
+        fits = {kind: partial(fit_trees, training, kind, seed) for kind in tree_kinds}
         fits["isotonic"] = partial(fit_isotonic, rows, features[0], label)
         fits["linear"] = lambda: fit_linear(moments_of(rows, [*features, label]))
         models = side_by_side(rows.sparkSession, fits)

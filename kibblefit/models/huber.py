@@ -54,8 +54,8 @@ def fit_huber(
     with cached(rows.select(*map(quoted, moments.columns))) as table:
         while active := [search for search in searches if search.proposals and len(search.path) <= max_iter]:
             points = [point for search in active for point in search.proposals]
-            evaluate = partial(space.loss_and_derivatives, points)
-            sums = aggregate_blocks(table, evaluate, merge_tasks=merge_tasks_for(moments.n))
+            merge_tasks = merge_tasks_for(moments.n, sum(2 * len(point) ** 2 for point in points))
+            sums = aggregate_blocks(table, partial(space.loss_and_derivatives, points), merge_tasks=merge_tasks)
             means = iter(sums.reshape(len(points), -1) / moments.n)
             for search in active:
                 search.advance([next(means) for _ in search.proposals])

@@ -15,8 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibblefit.functions.aggregates import squared_error
-from kibblefit.functions.expressions import linear_combination
+from kibblefit.functions.expressions import linear_combination, quoted
 from kibblefit.models.moments import Moments
 from kibblefit.operators.frames import local_frame
 from kibblefit.sources import storage
@@ -119,6 +118,22 @@ def fit_linear(
     return LinearModel(moments.features, coefficients.tolist(), float(intercept))
 
 
+def qualities(models: Sequence[LinearModel], rows: DataFrame, moments: Moments) -> list[Quality]:
+    """The quality of each model on ``rows``, from their ``moments``.
+
+    The error of a nearly perfect fit drowns in the floating-point error of the moments, as happens when
+    the label was itself computed from the features. Only then are the rows read, once for all such fits.
+    """
+    found = [model.quality(moments) for model in models]
+    unresolved = [place for place, quality in enumerate(found) if (quality.r2 or 0.0) > 1 - _NEARLY_PERFECT]
+    if unresolved:
+        label, variance = F.col(quoted(moments.columns[-1])), float(moments.spread[-1]) ** 2
+        errors = rows.agg(*(F.avg((label - models[place].prediction()) ** 2) for place in unresolved)).first()
+        for place, error in zip(unresolved, errors, strict=True):
+            found[place] = Quality(moments.n, math.sqrt(error), 1.0 - error / variance)
+    return found
+
+
 def penalised_error(model: LinearModel, moments: Moments, reg_param: float, elastic_net: float) -> float:
     """The objective of :func:`fit_linear` at a model fitted on these moments."""
     weights, label_spread = moments.spread[:-1] * model.coefficients, moments.spread[-1]
@@ -143,18 +158,15 @@ def has_dependent_features(moments: Moments) -> bool:
 def glm_summary(rows: DataFrame, moments: Moments) -> list[tuple[str, float, float, float | None, float]]:
     """Term, coefficient, standard error, t value and dispersion of the Gaussian model with identity link.
 
-    ``moments`` are those of ``rows``, which are read only if the fit is nearly perfect. The list is
-    empty if the fit is not unique or leaves no degree of freedom.
+    ``moments`` are those of ``rows``. The list is empty if the fit is not unique or leaves no degree of freedom.
     """
     freedom = moments.n - len(moments.columns)
     varying, correlation, _ = _standardised(moments)
     if freedom <= 0 or len(varying) < len(moments.features) or has_dependent_features(moments):
         return []
     model = fit_linear(moments)
-    error = model.quality(moments).rmse ** 2
-    if error < _NEARLY_PERFECT * moments.spread[-1] ** 2:
-        error = model.predict(rows).agg(F.avg(squared_error(moments.columns[-1], "prediction"))).first()[0]
-    dispersion = error * moments.n / freedom
+    (quality,) = qualities([model], rows, moments)
+    dispersion = quality.rmse**2 * moments.n / freedom
     spread, mean = moments.spread[:-1], moments.mean[:-1]
     inverse = np.linalg.inv(correlation) / np.outer(spread, spread) / moments.n
     std_errors = np.sqrt(dispersion * np.append(np.diag(inverse), 1 / moments.n + mean @ inverse @ mean))

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from kibblefit.domain import DEFAULT_SEED
 from kibblefit.operators.blocks import aggregate_blocks, merge_tasks_for
 from kibblefit.operators.layout import cached, pinned
+from kibblefit.sources import storage
 
 # The parameters are sent to every task in every pass; this keeps them within 40 MB.
 MAX_PARAMETERS = 5_000_000
 
+_FIRST_STEP = 0.03
+_STEP_BOUNDS = (1e-6, 1.0)
 _NO_LOSS = 1e-12
 # Keeps every probability above zero, and so every loss finite.
 _LEAST_EXPONENT = -700.0
@@ -34,8 +37,9 @@ _LEAST_EXPONENT = -700.0
 class NetworkSettings:
     """``one_hot`` gives every value an indicator of its own; otherwise a code enters as a number.
 
-    Training ends once ``patience`` passes together improve the loss by less than the share ``tolerance``.
-    ``indicator_decay`` pulls an indicator's weights to zero, so that a rare value cannot be learnt by heart.
+    Training ends once the loss has moved by less than the share ``tolerance`` for ``patience`` passes, or
+    has only jittered for three times as long. ``one_hot_decay`` pulls a one-hot network's weights to zero,
+    against the summed loss of all rows, so that a rare value cannot be learnt by heart.
     """
 
     hidden: tuple[int, ...] = (10, 8)
@@ -43,7 +47,7 @@ class NetworkSettings:
     max_passes: int = 1000
     tolerance: float = 1e-3
     patience: int = 3
-    indicator_decay: float = 10.0
+    one_hot_decay: float = 20.0
     seed: int = DEFAULT_SEED
 
 
@@ -109,8 +113,10 @@ def train_network(
     if n_parameters > MAX_PARAMETERS:
         raise ValueError(f"layers of {widths} need {n_parameters} parameters; the most is {MAX_PARAMETERS}")
 
-    with cached(pinned(cases, cases.columns[:-1], n_cases)) as table:
-        sum_over_cases = partial(aggregate_blocks, table, merge_tasks=merge_tasks_for(n_cases))
+    storage.shared_folder(cases.sparkSession)
+    # The checkpoint keeps the plan of a pass short, and a lost executor costs only a reread of its cases.
+    with cached(pinned(cases, cases.columns[:-1], n_cases).checkpoint()) as table:
+        sum_over_cases = partial(aggregate_blocks, table, merge_tasks=merge_tasks_for(n_cases, n_parameters))
         totals = sum_over_cases(partial(_class_and_code_totals, n_classes))
         if totals is None:
             return None
@@ -121,13 +127,18 @@ def train_network(
         shape = _Shape(widths, np.cumsum([0, *sizes[:-1]]) if settings.one_hot else None, centre, spread)
         decay = np.zeros(n_parameters)
         if settings.one_hot:
-            shape.layers(decay)[0][:-1] = settings.indicator_decay
+            for layer in shape.layers(decay):
+                layer[:-1] = settings.one_hot_decay / n_rows
 
         def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = sum_over_cases(partial(shape.loss_and_gradient, parameters))
-            return float(sums[0] / n_rows), (sums[1:] + decay * parameters) / n_rows
-
-        parameters, losses = _descend(loss_and_gradient, shape.untrained(per_class, settings.seed), settings)
+            sent = cases.sparkSession.sparkContext.broadcast(parameters)
+            try:
+                sums = sum_over_cases(lambda block: shape.loss_and_gradient(sent.value, block))
+            finally:
+                sent.destroy()
+            return float(sums[0] / n_rows), sums[1:] / n_rows
+
+        parameters, losses = _descend(loss_and_gradient, shape.untrained(per_class, settings.seed), decay, settings)
     return Network(shape.on_plain_codes(parameters), list(sizes), settings.one_hot, int(n_rows), losses)
 
 
@@ -206,6 +217,7 @@ def _class_and_code_totals(n_classes: int, block: np.ndarray) -> np.ndarray:
 def _descend(
     loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]],
     parameters: np.ndarray,
+    decay: np.ndarray,
     settings: NetworkSettings,
 ) -> tuple[np.ndarray, list[float]]:
     """Resilient backpropagation (iRprop-; Igel and Hüsken, 2000), the full-batch form of RMSprop.
@@ -213,22 +225,27 @@ def _descend(
     Every parameter has its own step, which grows while its gradient keeps its sign and halves when the
     sign flips. That takes one pass per update and has no learning rate to tune.
     """
-    loss, gradient = loss_and_gradient(parameters)
-    losses, steps, heading = [loss], np.full(len(parameters), 0.03), np.zeros(len(parameters))
-    while len(losses) <= settings.max_passes and not _has_settled(losses, settings):
-        agreement = np.sign(gradient) * heading
-        steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1e-6, 1.0)
-        heading = np.where(agreement < 0, 0.0, np.sign(gradient))
-        parameters = parameters - heading * steps
+    steps, heading = np.full(len(parameters), _FIRST_STEP), np.zeros(len(parameters))
+    losses, objectives = [], []
+    while True:
         loss, gradient = loss_and_gradient(parameters)
         losses.append(loss)
-    return parameters, losses
+        objectives.append(loss + decay @ parameters**2 / 2)
+        if len(losses) > settings.max_passes or _has_settled(objectives, settings):
+            return parameters, losses
+        uphill = np.sign(gradient + decay * parameters)
+        agreement = uphill * heading
+        steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), *_STEP_BOUNDS)
+        heading = np.where(agreement < 0, 0.0, uphill)
+        parameters = parameters - heading * steps
 
 
-def _has_settled(losses: Sequence[float], settings: NetworkSettings) -> bool:
-    """Whether the loss is gone, or has fallen and now hardly moves in either direction."""
-    if losses[-1] <= _NO_LOSS:
+def _has_settled(objectives: Sequence[float], settings: NetworkSettings) -> bool:
+    """Whether the objective is gone, or has fallen and now stays level or only jitters."""
+    latest = objectives[-1]
+    if latest <= _NO_LOSS:
         return True
-    recent = losses[-settings.patience - 1 :]
-    is_level = max(recent) - min(recent) <= settings.tolerance * losses[-1]
-    return len(recent) > settings.patience and is_level and losses[-1] < losses[0]
+    slack, short, long = settings.tolerance * latest, settings.patience + 1, 3 * settings.patience
+    is_level = len(objectives) >= short and np.ptp(objectives[-short:]) <= slack
+    is_stuck = len(objectives) > long and min(objectives[:-long]) - min(objectives[-long:]) <= slack
+    return latest < objectives[0] and (is_level or is_stuck)

@@ -42,7 +42,7 @@ def settings_grid(
 
 
 def try_settings(settings: Sequence[Setting], train_rows: DataFrame, train: Moments) -> list[Trial]:
-    """One trial per setting on ``train_rows``, whose moments are ``train``. A setting that cannot be fitted fails alone."""
+    """One trial per setting on ``train_rows``, whose moments are ``train``. An impossible setting fails alone."""
     failures = {setting: _obstacle(setting, train) for setting in settings}
     robust = [setting for setting in settings if setting.loss == "huber" and not failures[setting]]
     most_iterations = max((setting.max_iter for setting in robust), default=0)

@@ -8,6 +8,7 @@ As with any Spark aggregate, only those partial results leave a task.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
@@ -21,6 +22,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 import kibblefit
 from kibblefit.operators.frames import arrow_table
+from kibblefit.operators.layout import pinned_partitions
 
 # Task code travels with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(kibblefit)
@@ -32,8 +34,9 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 MAX_TASKS = 16_384
 
 _STATE = StructField("state", BinaryType())
-_MERGE_TASKS = 16
-_DIRECTLY_MERGED_ROWS = 16_000_000
+_DIRECTLY_MERGED_NUMBERS = 1_000_000
+_PARTIALS_PER_MERGE_TASK = 64
+_MAX_MERGE_TASKS = 16
 _ROWS_GROUPED_AT_ONCE = 200_000
 _GROUPS_HELD_AT_ONCE = 20_000
 
@@ -55,9 +58,12 @@ def aggregate_blocks(
     return _collect(partials, merge)
 
 
-def merge_tasks_for(n_rows: int) -> int | None:
-    """The ``merge_tasks`` for a table of that many rows; a small one has too few partial results to need any."""
-    return _MERGE_TASKS if n_rows > _DIRECTLY_MERGED_ROWS else None
+def merge_tasks_for(n_rows: int, n_numbers: int) -> int | None:
+    """The ``merge_tasks`` for a table of ``n_rows`` and vectors of ``n_numbers``; none while the partials are few."""
+    n_partials = pinned_partitions(n_rows)
+    if n_partials * n_numbers <= _DIRECTLY_MERGED_NUMBERS:
+        return None
+    return min(math.ceil(n_partials / _PARTIALS_PER_MERGE_TASK), _MAX_MERGE_TASKS)
 
 
 def aggregate_groups(rows: DataFrame, summarise: Summarise, merge: Merge = np.add) -> DataFrame:

@@ -6,8 +6,8 @@ their measured size allows it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from kibblefit.functions.expressions import quoted
 from kibblefit.operators.frames import stack_columns
 from kibblefit.operators.joins import count_by, lookup_join
 from kibblefit.operators.running import number_in_order, running_totals
-from kibblefit.operators.sizing import Measured, measure
+from kibblefit.operators.sizing import Measured, measure, row_bytes
 from kibblefit.sources import storage
 
 _SCHEMA = "column_name string, code int, category string, n_rows bigint"
@@ -28,10 +28,13 @@ def code_column(column: str) -> str:
 
 @dataclass(frozen=True)
 class CodeLists:
-    """The codes of several text columns: a table of ``column_name``, ``code``, ``category`` and ``n_rows``."""
+    """The codes of several text columns.
 
-    table: Measured
-    sizes: dict[str, int]
+    ``table`` has ``column_name``, ``code``, ``category`` and ``n_rows``; ``lists`` has each column's part of it.
+    """
+
+    table: DataFrame
+    lists: dict[str, Measured]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> CodeLists:
@@ -41,46 +44,47 @@ class CodeLists:
         values = _measure_lists(cells.groupBy("column_name", "value").agg(n_rows.alias("n_rows")), columns)
         coded = number_in_order(values, ["column_name"], "value", "code")
         table = coded.rows.selectExpr("column_name", "int(code) AS code", "value AS category", "n_rows")
-        return cls(values.bounding(table), values.figures)
+        return cls._sized_like(values, table, columns)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> CodeLists:
-        table = _measure_lists(spark.read.schema(_SCHEMA).parquet(path), columns)
-        return cls(table, table.figures)
+        stored = _measure_lists(spark.read.schema(_SCHEMA).parquet(path), columns)
+        return cls._sized_like(stored, stored.rows, columns)
+
+    @classmethod
+    def _sized_like(cls, measured: Measured, table: DataFrame, columns: Sequence[str]) -> CodeLists:
+        """Each list gets its own size, so that one long list does not keep the short ones from being broadcast."""
+        lists = {}
+        for name in columns:
+            codes = table.where(F.col("column_name") == name).select("category", "code")
+            lists[name] = Measured(codes, measured.figures[f"rows of {name}"], measured.figures[f"bytes of {name}"])
+        return cls(table, lists)
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of codes of each column."""
+        return {name: codes.n_rows for name, codes in self.lists.items()}
 
     def save(self, path: str) -> DataFrame:
         """Write the lists as a new table and return its rows."""
-        return storage.write_table(self.table.rows, path)
-
-    def of(self, column: str) -> DataFrame:
-        """The code list of one column."""
-        if column not in self.sizes:
-            raise KeyError(f"no codes were fitted for {column}")
-        return self.table.rows.where(F.col("column_name") == column)
+        return storage.write_table(self.table, path)
 
     def encode(self, rows: DataFrame, columns: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
         """Add ``<column>_code`` for each column; null where the value, null included, has no code."""
-        lists = [self.of(name).select("category", "code").toDF(name, code_column(name)) for name in columns]
-        return self._look_up(rows, lists, spread_by)
+        return self._look_up(rows, {name: name for name in columns}, spread_by)
 
     def decode(self, rows: DataFrame, columns: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
         """The reverse: add each column from its ``<column>_code``; null where the code stands for nothing."""
-        lists = [self.of(name).select("code", "category").toDF(code_column(name), name) for name in columns]
-        return self._look_up(rows, lists, spread_by)
+        return self._look_up(rows, {name: code_column(name) for name in columns}, spread_by)
 
-    def _look_up(self, rows: DataFrame, lists: Sequence[DataFrame], spread_by: Sequence[str]) -> DataFrame:
-        """Left-join each two-column list on its first column."""
+    def _look_up(self, rows: DataFrame, keys: Mapping[str, str], spread_by: Sequence[str]) -> DataFrame:
+        """Left-join each column's list on its key, which is either the column or its code."""
         joined = rows
-        for pairs in lists:
-            keys = pairs.columns[:1]
+        for name, key in keys.items():
+            pairs = replace(self.lists[name], rows=self.lists[name].rows.toDF(name, code_column(name)))
+            counts = None if pairs.fits_broadcast else count_by(rows, [key], "_rows")
             joined = lookup_join(
-                joined,
-                self.table.bounding(pairs),
-                keys,
-                spread_by=spread_by,
-                how="left",
-                match_nulls=True,
-                key_counts=None if self.table.fits_broadcast else count_by(rows, keys, "_rows"),
+                joined, pairs, [key], spread_by=spread_by, how="left", match_nulls=True, key_counts=counts
             )
         return joined
 
@@ -109,4 +113,10 @@ def encode_key(rows: DataFrame, key: str, name: str, *, spread_by: Sequence[str]
 
 
 def _measure_lists(lists: DataFrame, columns: Sequence[str]) -> Measured:
-    return measure(lists, **{column: F.count_if(F.col("column_name") == column) for column in columns})
+    """Measure all the lists in one pass; the figures are ``rows of <column>`` and ``bytes of <column>``."""
+    figures, width = {}, row_bytes(lists)
+    for name in columns:
+        is_listed = F.col("column_name") == name
+        figures[f"rows of {name}"] = F.count_if(is_listed)
+        figures[f"bytes of {name}"] = F.coalesce(F.sum(F.when(is_listed, width)), F.lit(0))
+    return measure(lists, **figures)

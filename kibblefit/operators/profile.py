@@ -7,31 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kibblefit.functions.expressions import all_finite
+from kibblefit.functions.expressions import all_finite, literal_array, quoted
 from kibblefit.operators.frames import local_frame, stack_columns
 from kibblefit.operators.joins import count_by
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column its place and type, the row count, and the exact numbers of nulls and of different values."""
-    values = count_by(stack_columns(rows, rows.columns, "string"), ["column_name", "value"], "n")
-    schema = local_frame(
-        rows.sparkSession,
-        [(place, name, column_type, 0) for place, (name, column_type) in enumerate(rows.dtypes, start=1)],
-        "column_no int, column_name string, column_type string, n bigint",
-    )
-    return (
-        values.unionByName(schema, allowMissingColumns=True)
-        .groupBy("column_name")
+def profile_columns(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Per column its place and type, the row count, and the exact numbers of nulls and of different values.
+
+    The table's ``key`` is known never to repeat, so its values are counted without being shuffled.
+    """
+    cells = rows.withColumn(key, F.when(F.col(quoted(key)).isNotNull(), "")) if key else rows
+    values = count_by(stack_columns(cells, rows.columns, "string"), ["column_name", "value"], "n")
+    every_column = local_frame(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, n bigint")
+    name, is_null = F.col("column_name"), F.col("value").isNull()
+    place = F.array_position(literal_array(rows.columns, "string"), name).cast("int")
+    types = literal_array([column_type for _, column_type in rows.dtypes], "string")
+    figures = (
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(name)
         .agg(
-            F.max("column_no").alias("column_no"),
             F.sum("n").alias("n_rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
-            F.count("value").alias("n_distinct"),
+            F.sum(F.when(is_null, F.col("n"))).alias("n_null"),
+            F.sum(F.when(is_null, 0).when(name == F.lit(key), F.col("n")).otherwise(1)).alias("n_distinct"),
         )
-        .join(schema.select("column_name", "column_type"), "column_name")
-        .select("column_no", "column_name", "column_type", "n_rows", "n_null", "n_distinct")
     )
+    column_type = F.element_at(types, place).alias("column_type")
+    return figures.select(place.alias("column_no"), name, column_type, "n_rows", "n_null", "n_distinct")
 
 
 def audit_numbers(rows: DataFrame, columns: Sequence[str], marker: float) -> DataFrame:

@@ -58,11 +58,14 @@ def measured_in_cache(rows: DataFrame) -> Iterator[Measured]:
         yield Measured(rows, *rows.agg(*_size_of(rows)).first())
 
 
-def _size_of(rows: DataFrame) -> list[Column]:
-    """Aggregates for the number of rows and their bytes in Spark's row format."""
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of each row in Spark's row format."""
     lengths = (f"coalesce(octet_length(string({quoted(name)})), 0L)" for name in _variable_width(rows))
-    width = " + ".join([str(_fixed_bytes(rows)), *lengths])
-    return [F.count("*").alias("_rows"), F.expr(f"coalesce(sum({width}), 0)").alias("_bytes")]
+    return F.expr(" + ".join([str(_fixed_bytes(rows)), *lengths]))
+
+
+def _size_of(rows: DataFrame) -> list[Column]:
+    return [F.count("*").alias("_rows"), F.coalesce(F.sum(row_bytes(rows)), F.lit(0)).alias("_bytes")]
 
 
 def _fixed_bytes(rows: DataFrame) -> int:

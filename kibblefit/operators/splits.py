@@ -32,7 +32,8 @@ def split_at_random(
     for share in (test_share, validation_share, test_share + validation_share):
         _check_share(share)
     luck = _luck(key, seed, "split")
-    last_test, last_held_back = (int(share * 2**_LUCK_BITS) - 1 for share in (test_share, test_share + validation_share))
+    last_test = int(test_share * 2**_LUCK_BITS) - 1
+    last_held_back = int((test_share + validation_share) * 2**_LUCK_BITS) - 1
     side = F.when(luck <= last_test, TEST).when(luck <= last_held_back, VALIDATION).otherwise(TRAIN)
     return rows.withColumn(SIDE, side)
 

@@ -1 +1,5 @@
-"""Queries over the cereals, submitted recipes and logged rating estimates."""
+"""Queries over the cereals, submitted recipes and logged rating estimates.
+
+Models train on the listed cereals that are complete: finite in the rating and in every feature of the model.
+The complete, rated submissions are the hold-out.
+"""

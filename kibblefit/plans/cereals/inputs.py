@@ -21,14 +21,19 @@ def training_rows(spark: SparkSession, tables: str, features: Sequence[str]) ->
     return complete_rows(all_cereals(spark, tables), [*features, RATING])
 
 
-def new_recipes(spark: SparkSession, tables: str, complete_in: Sequence[str] = ()) -> DataFrame:
-    """The submissions that are finite in ``complete_in``, each once however often it was delivered."""
-    return complete_rows(read_table(spark, tables, "cereal_submissions"), complete_in).dropDuplicates(["submission_id"])
+def submissions(spark: SparkSession, tables: str) -> DataFrame:
+    """The new recipes as delivered, repeated deliveries included."""
+    return read_table(spark, tables, "cereal_submissions")
+
+
+def once_each(recipes: DataFrame) -> DataFrame:
+    """One row per submission. Scoring comes before this step, so that the features need not be shuffled."""
+    return recipes.dropDuplicates(["submission_id"])
 
 
 def holdout_rows(spark: SparkSession, tables: str, features: Sequence[str]) -> DataFrame:
     """The rated submissions with finite ``features``: rows that no model was trained on."""
-    return new_recipes(spark, tables, [*features, RATING])
+    return once_each(complete_rows(submissions(spark, tables), [*features, RATING]))
 
 
 def training_moments(spark: SparkSession, tables: str, features: Sequence[str]) -> Moments:

@@ -18,45 +18,69 @@ from kibblefit.domain import (
 )
 from kibblefit.functions.expressions import all_finite
 from kibblefit.models.huber import fit_huber
-from kibblefit.models.linear import LinearModel, coefficient_table, fit_linear, glm_summary, penalised_error
+from kibblefit.models.linear import LinearModel, coefficient_table, fit_linear, glm_summary, penalised_error, qualities
 from kibblefit.models.moments import Moments, moments_by_group, moments_of
 from kibblefit.operators.frames import local_frame
 from kibblefit.operators.ranking import top_rows
-from kibblefit.plans.cereals.inputs import new_recipes, training_and_holdout_moments, training_moments, training_rows
+from kibblefit.plans.cereals.inputs import (
+    holdout_rows,
+    once_each,
+    submissions,
+    training_and_holdout_moments,
+    training_moments,
+    training_rows,
+)
 
 _PENALTIES = tuple(reg_param for reg_param in REG_PARAMS if reg_param)
 _L1_SHARES = tuple(share for share in ELASTIC_NETS if share)
 
 
 def linear_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    """The least-squares coefficients of the rating on the eleven nutrition features."""
+    """The least-squares coefficients of the rating on the eleven nutrition features.
+
+    One row per feature, in the column's own units, and one for the intercept; no rows without complete cereals.
+    """
     return coefficient_table(spark, training_moments(spark, tables, NUTRITION_FEATURES))
 
 
 def linear_holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """RMSE and r2 of the linear model on the cereals it was fitted to and on the rated new recipes."""
+    """RMSE and r2 of the linear model on the cereals it was fitted to and on the rated new recipes.
+
+    r2 is against each side's own mean rating. It may be negative, and is null if all ratings are equal.
+    """
     train, holdout = training_and_holdout_moments(spark, tables, NUTRITION_FEATURES)
     model = fit_linear(train)
-    sides = [("train", *model.quality(train)), ("holdout", *model.quality(holdout))]
+    (on_training,) = qualities([model], training_rows(spark, tables, NUTRITION_FEATURES), train)
+    (on_holdout,) = qualities([model], holdout_rows(spark, tables, NUTRITION_FEATURES), holdout)
+    sides = [("train", *on_training), ("holdout", *on_holdout)]
     return local_frame(spark, sides, "side string, n_rows bigint, rmse double, r2 double")
 
 
 def score_what_if_recipes(spark: SparkSession, tables: str) -> DataFrame:
-    """Every new recipe's predicted rating, and how many of its features lie outside the range seen in training."""
+    """Every new recipe's predicted rating, and how many of its features lie outside the range seen in training.
+
+    A prediction is not clipped, and deserves less trust the higher ``n_outside`` is. Both are null for an
+    incomplete recipe.
+    """
     train = training_moments(spark, tables, NUTRITION_FEATURES)
     model = fit_linear(train)
     ranges = zip(train.features, train.low[:-1].tolist(), train.high[:-1].tolist(), strict=True)
     n_outside = sum((~F.col(name).between(low, high)).cast("int") for name, low, high in ranges)
     can_score = all_finite(*NUTRITION_FEATURES) & F.lit(model.is_fitted)
-    return new_recipes(spark, tables).select(
+    scored = submissions(spark, tables).select(
         "submission_id",
         F.when(can_score, model.prediction()).alias("prediction"),
         F.when(can_score, n_outside).alias("n_outside"),
     )
+    return once_each(scored)
 
 
 def largest_residuals(spark: SparkSession, tables: str, n_cereals: int = 100) -> DataFrame:
-    """The hundred cereals whose rating the linear model misses most."""
+    """The hundred cereals whose rating the linear model misses most.
+
+    These are the ratings to inspect for errors. ``residual`` is rating minus prediction; ties go to the lower
+    id.
+    """
     model = fit_linear(training_moments(spark, tables, NUTRITION_FEATURES))
     cereals = model.predict(training_rows(spark, tables, NUTRITION_FEATURES)).select(
         "cereal_id", "cereal_name", RATING, "prediction", (F.col(RATING) - F.col("prediction")).alias("residual")
@@ -66,14 +90,20 @@ def largest_residuals(spark: SparkSession, tables: str, n_cereals: int = 100) ->
 
 
 def ridge_coefficients(spark: SparkSession, tables: str) -> DataFrame:
-    """The coefficients of all twelve features under each ridge penalty, to show how they shrink."""
+    """The coefficients of all twelve features under each ridge penalty, to show how they shrink.
+
+    The penalty applies to standardised coefficients, so the units of a feature do not affect the predictions.
+    """
     train = training_moments(spark, tables, ALL_FEATURES)
     terms = [(reg_param, *term) for reg_param in _PENALTIES for term in fit_linear(train, reg_param).terms()]
     return local_frame(spark, terms, "reg_param double, term string, coefficient double")
 
 
 def elastic_net_fits(spark: SparkSession, tables: str) -> DataFrame:
-    """Converged lasso and elastic-net fits, to show which features drop out."""
+    """Converged lasso and elastic-net fits, to show which features drop out.
+
+    A dropped feature's coefficient is exactly 0. ``objective`` is the penalised error that the fit minimises.
+    """
     train = training_moments(spark, tables, ALL_FEATURES)
     fits = []
     for penalty in itertools.product(_PENALTIES, _L1_SHARES):
@@ -90,7 +120,10 @@ def elastic_net_fits(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def huber_fits(spark: SparkSession, tables: str) -> DataFrame:
-    """Converged fits with Huber loss under each penalty, on which wild ratings pull less."""
+    """Converged fits with Huber loss under each penalty, on which wild ratings pull less.
+
+    ``sigma`` is the fitted scale of the residuals; beyond 1.35 times that, a residual counts only linearly.
+    """
     cereals = training_rows(spark, tables, ALL_FEATURES)
     train = moments_of(cereals, NUMERIC_COLUMNS)
     fits = [
@@ -100,19 +133,28 @@ def huber_fits(spark: SparkSession, tables: str) -> DataFrame:
     return local_frame(
         spark,
         fits,
-        "reg_param double, n_train bigint, intercept double, coefficients array<double>, sigma double, objective double",
+        "reg_param double, n_train bigint, intercept double, coefficients array<double>, sigma double, "
+        "objective double",
     )
 
 
 def gaussian_glm_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """The Gaussian generalised linear model's coefficients with their standard errors and t values."""
+    """The Gaussian generalised linear model's coefficients with their standard errors and t values.
+
+    There are no rows if the fit is not unique or the cereals are too few to estimate an error.
+    """
     cereals = training_rows(spark, tables, ALL_FEATURES)
     terms = glm_summary(cereals, moments_of(cereals, NUMERIC_COLUMNS))
-    return local_frame(spark, terms, "term string, coefficient double, std_error double, t_value double, dispersion double")
+    schema = "term string, coefficient double, std_error double, t_value double, dispersion double"
+    return local_frame(spark, terms, schema)
 
 
 def linear_fit_per_maker(spark: SparkSession, tables: str) -> DataFrame:
-    """A linear model for every maker with enough cereals, and its error beside the common model's on that maker."""
+    """A linear model for every maker with enough cereals, and its error beside the common model's on that maker.
+
+    A maker with fewer than thirty complete cereals has only the common model's error. A feature that is
+    constant within a maker gets the coefficient 0.
+    """
     cereals = training_rows(spark, tables, NUTRITION_FEATURES)
     makers = moments_by_group([cereals], "mfr", [*NUTRITION_FEATURES, RATING]).stored()
     common = fit_linear(makers.total()[0])

@@ -17,7 +17,10 @@ _EQUAL_RMSE_SHARE = 1e-9
 
 
 def estimate_metrics_by_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Each logged model's RMSE and r2, and how many of its estimates could and could not be judged."""
+    """Each logged model's RMSE and r2, and how many of its estimates could and could not be judged.
+
+    An estimate is judged if it is finite and its cereal has a finite rating. Repeated deliveries count once.
+    """
     estimates = _beside_ratings(spark, tables, read_table(spark, tables, "rating_estimates"), "left")
     return (
         estimates.withColumn(RATING, F.when(all_finite("prediction"), F.col(RATING)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from functools import partial, reduce
-from operator import add
+from operator import add, itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,15 @@ from kibblefit.models.comparison import REGRESSORS, compare_predictions, fit_reg
 from kibblefit.models.linear import Quality, fit_linear
 from kibblefit.models.moments import Moments, moments_by_group, moments_by_part
 from kibblefit.models.tuning import best_ridge, first_lowest, resumable_search
-from kibblefit.operators.frames import local_frame
+from kibblefit.operators.frames import complete_rows, local_frame
 from kibblefit.operators.splits import assign_folds
-from kibblefit.plans.cereals.inputs import holdout_rows, new_recipes, training_and_holdout_moments, training_rows
+from kibblefit.plans.cereals.inputs import (
+    holdout_rows,
+    once_each,
+    submissions,
+    training_and_holdout_moments,
+    training_rows,
+)
 from kibblefit.report import Report
 from kibblefit.sources import storage
 
@@ -34,7 +40,11 @@ _EQUAL_RMSE = 1e-6
 
 
 def best_regressor_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Every complete new recipe's rating by whichever of the six regressors does best on the rated ones."""
+    """Every complete new recipe's rating by whichever of the six regressors does best on the rated ones.
+
+    All six train on the listed cereals, and their hold-out errors go to the report. Of practically equal errors
+    the first listed wins. Without a rated recipe there is no winner and there are no rows.
+    """
     with Report(spark, "best-regressor") as report:
         models = fit_regressors(training_rows(spark, tables, ALL_FEATURES), ALL_FEATURES, RATING, "cereal_id")
         predicted = predict_each(holdout_rows(spark, tables, ALL_FEATURES), models)
@@ -45,19 +55,23 @@ def best_regressor_predictions(spark: SparkSession, tables: str) -> DataFrame:
     if best is None:
         return local_frame(spark, [], "submission_id bigint, regressor string, prediction double")
     winner = results[best].regressor
-    scored = models[winner].predict(new_recipes(spark, tables, ALL_FEATURES))
-    return scored.select("submission_id", F.lit(winner).alias("regressor"), "prediction")
+    scored = models[winner].predict(complete_rows(submissions(spark, tables), ALL_FEATURES))
+    return once_each(scored).select("submission_id", F.lit(winner).alias("regressor"), "prediction")
 
 
 def penalty_search_resumable(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """Hold-out errors of the nine penalty settings. Given its ``state`` folder again, a stopped search carries on."""
+    """Hold-out errors of the nine penalty settings. Given its ``state`` folder again, a stopped search carries on.
+
+    Each setting's result is stored once, as soon as it is known. The first with the lowest hold-out error is
+    best.
+    """
     search = resumable_search(
         spark,
         state or storage.new_folder(spark, "penalty-search"),
         list(itertools.product(REG_PARAMS, ELASTIC_NETS)),
         partial(training_and_holdout_moments, spark, tables, ALL_FEATURES),
     )
-    results = [(found["reg_param"], found["elastic_net"], found["train_rmse"], found["holdout_rmse"]) for found in search]
+    results = list(map(itemgetter("reg_param", "elastic_net", "train_rmse", "holdout_rmse"), search))
     best = first_lowest([holdout_rmse for *_, holdout_rmse in results])
     return local_frame(
         spark,
@@ -80,18 +94,27 @@ def best_penalty_per_maker(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cross_validated_predictions(spark: SparkSession, tables: str, n_folds: int = 5) -> DataFrame:
-    """Every cereal's fold, and its rating as predicted by the linear model fitted to the other four folds."""
+    """Every cereal's fold, and its rating as predicted by the linear model fitted to the other four folds.
+
+    Every cereal is tested once, so the error does not hang on one lucky split. Each fold's RMSE and r2 go to
+    the report.
+    """
     cereals = assign_folds(training_rows(spark, tables, NUTRITION_FEATURES), "cereal_id", n_folds)
     folds = dict(enumerate(moments_by_part(cereals, [*NUTRITION_FEATURES, RATING], F.col("fold") - 1, n_folds), 1))
     models = {fold: fit_linear(reduce(add, (folds[other] for other in folds if other != fold))) for fold in folds}
     with Report(spark, "cross-validation") as report:
-        report.table("Folds", ["fold", *Quality._fields], [(fold, *models[fold].quality(folds[fold])) for fold in folds])
+        qualities = [(fold, *models[fold].quality(folds[fold])) for fold in folds]
+        report.table("Folds", ["fold", *Quality._fields], qualities)
     prediction = F.coalesce(*(F.when(F.col("fold") == fold, model.prediction()) for fold, model in models.items()))
     return cereals.select("cereal_id", RATING, "fold", prediction.alias("prediction"))
 
 
 def feature_ablation(spark: SparkSession, tables: str) -> DataFrame:
-    """Training and hold-out error of the linear model with all twelve features, and without each one in turn."""
+    """Training and hold-out error of the linear model with all twelve features, and without each one in turn.
+
+    The rise in error is what that feature adds. All thirteen fits use the same rows; ``none`` leaves nothing
+    out.
+    """
     train, holdout = training_and_holdout_moments(spark, tables, ALL_FEATURES)
     errors = []
     for left_out in ("none", *ALL_FEATURES):
@@ -101,7 +124,10 @@ def feature_ablation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def missing_marker_effect(spark: SparkSession, tables: str) -> DataFrame:
-    """The linear model with the -1 marker taken as a number and with marked rows left out, judged on clean recipes."""
+    """The linear model with the -1 marker taken as a number and with marked rows left out, judged on clean recipes.
+
+    The data writes -1 for an unknown amount, and a model that takes it for a number is bent by it.
+    """
     columns = [*NUTRITION_FEATURES, RATING]
     is_marked = F.array_contains(feature_array(NUTRITION_FEATURES), float(UNKNOWN_MARKER))
     cereals = training_rows(spark, tables, NUTRITION_FEATURES).select(*columns, is_marked.cast("int").alias("part"))
@@ -111,6 +137,5 @@ def missing_marker_effect(spark: SparkSession, tables: str) -> DataFrame:
     for treatment, train in (("as_number", clean + marked), ("as_missing", clean)):
         model = fit_linear(train)
         fits.append((treatment, train.n, model.intercept, model.coefficients, model.quality(holdout).rmse))
-    return local_frame(
-        spark, fits, "treatment string, n_train bigint, intercept double, coefficients array<double>, holdout_rmse double"
-    )
+    schema = "treatment string, n_train bigint, intercept double, coefficients array<double>, holdout_rmse double"
+    return local_frame(spark, fits, schema)

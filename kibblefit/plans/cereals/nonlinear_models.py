@@ -16,7 +16,7 @@ from kibblefit.models.tuning import first_lowest
 from kibblefit.operators.concurrency import side_by_side
 from kibblefit.operators.frames import local_frame
 from kibblefit.operators.sizing import measure
-from kibblefit.plans.cereals.inputs import all_cereals, holdout_rows, new_recipes, training_rows
+from kibblefit.plans.cereals.inputs import all_cereals, holdout_rows, once_each, submissions, training_rows
 from kibblefit.sources import storage
 
 
@@ -27,18 +27,28 @@ def isotonic_rating_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def isotonic_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Every new recipe's rating as that curve predicts it from calories alone."""
+    """Every new recipe's rating as that curve predicts it from calories alone.
+
+    The curve runs straight between the calories it has seen and stays level beyond them.
+    """
     curve = fit_isotonic(all_cereals(spark, tables), "calories", RATING)
-    return curve.predict(new_recipes(spark, tables).select("submission_id", "calories"))
+    return curve.predict(once_each(submissions(spark, tables)).select("submission_id", "calories"))
 
 
 def best_split_per_feature(spark: SparkSession, tables: str) -> DataFrame:
-    """For every feature, the one threshold that explains the rating best."""
+    """For every feature, the one threshold that explains the rating best.
+
+    Every midpoint between neighbouring values is tried. ``gain`` is the fall in the rating's variance.
+    """
     return best_splits(training_rows(spark, tables, ALL_FEATURES), ALL_FEATURES, RATING)
 
 
 def decision_tree_nodes(spark: SparkSession, tables: str) -> DataFrame:
-    """Train and store the depth-5 rating tree, and list its nodes as readable rules."""
+    """Train and store the depth-5 rating tree, and list its nodes as readable rules.
+
+    The root is node 1. Node ``i`` sends rows at or below its threshold to ``2i`` and the others to ``2i + 1``;
+    a leaf has no feature.
+    """
     with _training_set(spark, tables) as training:
         tree = trees.fit_trees(training, trees.DECISION_TREE)
     nodes = trees.publish_tree(spark, tree, storage.new_folder(spark, "rating-tree"))
@@ -96,4 +106,4 @@ def _score_new_recipes(spark: SparkSession, tables: str, kind: str) -> DataFrame
     with _training_set(spark, tables) as training:
         model = trees.fit_trees(training, kind)
     scored = all_finite(*ALL_FEATURES).alias("scored")
-    return model.predict(new_recipes(spark, tables)).select("submission_id", scored, "prediction")
+    return once_each(model.predict(submissions(spark, tables)).select("submission_id", scored, "prediction"))

@@ -18,12 +18,18 @@ _QUARTILE_ACCURACY = 20_000
 
 
 def cereal_feature_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per numeric column, its gaps and -1 markers, and the rows that a regression loses to it alone."""
+    """Per numeric column, its gaps and -1 markers, and the rows that a regression loses to it alone.
+
+    Nulls, non-finite values, markers and good values add up to the number of cereals.
+    """
     return audit_numbers(all_cereals(spark, tables), NUMERIC_COLUMNS, UNKNOWN_MARKER)
 
 
 def cereal_numeric_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Count, mean, standard deviation, extremes and exact quartiles of every numeric column."""
+    """Count, mean, standard deviation, extremes and exact quartiles of every numeric column.
+
+    Each column is summarised over its own finite values. A quartile is one of the values, never interpolated.
+    """
     return summarize_columns(all_cereals(spark, tables), NUMERIC_COLUMNS)
 
 
@@ -34,7 +40,10 @@ def rating_quartiles_by_maker(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cereal_feature_vectors(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
-    """Each complete cereal's twelve features as one vector; the others are quarantined with the columns at fault."""
+    """Each complete cereal's twelve features as one vector; the others are quarantined with the columns at fault.
+
+    The quarantine is a new table at ``quarantine``, by default in the shared folder.
+    """
     incomplete = all_cereals(spark, tables).where(~all_finite(*NUMERIC_COLUMNS))
     quarantine = quarantine or storage.new_folder(spark, "incomplete-cereals")
     incomplete.withColumn(REASON, gap_reason(NUMERIC_COLUMNS)).write.parquet(quarantine)

@@ -22,7 +22,11 @@ def dog_csv_text_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dog_csv_typed_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the register files as a typed table; malformed lines go to its quarantine with their reason."""
+    """Store the register files as a typed table; malformed lines go to its quarantine with their reason.
+
+    A line must have exactly ten cells, and its owner and year of birth must be digits or missing. Cells such as
+    ``NA`` and ``null`` count as missing. The accepted rows are returned from the stored table.
+    """
     checked = delimited.read_strictly(_lines(spark, tables, "dog_csv_lines"), DOG_FILES)
     return write_triage(checked, storage.new_folder(spark, "typed-dogs")).accepted.drop("line_id")
 
@@ -44,7 +48,11 @@ def cereal_csv_inferred_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
-    """For every column of the dog files and the cereal files, the type that all its cells fit and their number."""
+    """For every column of the dog files and the cereal files, the type that all its cells fit and their number.
+
+    The type is the first of ``int``, ``bigint``, ``double`` and ``string`` that holds every filled cell of
+    every file, so a single stray word makes a column text.
+    """
     schemas = []
     for file_set, (table, layout) in _FILE_SETS.items():
         header, records = delimited.header_and_records(_lines(spark, tables, table), layout)
@@ -54,7 +62,10 @@ def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def csv_line_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Per delivered file, its data lines and the blank, short and long lines that a lenient read would hide."""
+    """Per delivered file, its data lines and the blank, short and long lines that a lenient read would hide.
+
+    Headers are not counted. A line is short or long by its commas outside double quotes.
+    """
     audits = (
         delimited.audit_lines(_lines(spark, tables, table), layout).select(F.lit(file_set).alias("file_set"), "*")
         for file_set, (table, layout) in _FILE_SETS.items()

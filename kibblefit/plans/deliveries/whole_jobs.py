@@ -20,22 +20,37 @@ from kibblefit.sources.tables import table_path
 
 
 def dog_register_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Every register line that has an owner, as text, with that owner's dog count; checked, stored and reported on."""
+    """Every register line that has an owner, as text, with that owner's dog count; checked, stored and reported on.
+
+    Owners are compared as text, so spaces and leading zeros make different owners. The year of birth is renamed
+    to ``gj`` and the count is ``anzahl``. Lines entered twice stay and count twice.
+    """
     return register.run(spark, table_path(tables, "dog_csv_lines"))
 
 
 def dog_register_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The register job's figures as one row: record counts, mean dogs per owner and two purebred shares."""
+    """The register job's figures as one row: record counts, mean dogs per owner and two purebred shares.
+
+    The mean is taken per dog, and the query fails if it is below 1. Purebred dogs count only if they have an
+    owner, but their percentage is of all records.
+    """
     return register.register_figures(register.read_register(read_lines(spark, table_path(tables, "dog_csv_lines"))))
 
 
 def rating_regression_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Every usable cereal line with its side of an 80/20 split and the rating that the linear model predicts."""
+    """Every usable cereal line with its side of an 80/20 split and the rating that the linear model predicts.
+
+    A line is usable if its rating and eleven nutrition features are finite numbers; the others are quarantined.
+    The model sees only the training side, and predictions are not clipped to the rating scale.
+    """
     return rating_regression.run(spark, table_path(tables, "cereal_csv_lines"))
 
 
 def rating_regression_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The regression job's figures as one row: model, quality on both sides and the what-if food's rating."""
+    """The regression job's figures as one row: model, quality on both sides and the what-if food's rating.
+
+    The what-if food is a steak, to show what the model makes of something far from any cereal.
+    """
     with Report(spark, "rating-report") as report:
         usable = cereal_intake.take_in(spark, table_path(tables, "cereal_csv_lines"), NUTRITION_FEATURES, report)
         model, train, test = rating_regression.fit_and_judge(cereal_intake.split_lines(usable, DEFAULT_SEED), report)
@@ -50,12 +65,20 @@ def rating_regression_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def regressor_comparison_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Training and test error of six kinds of rating regressor on one split of the cereal lines."""
+    """Training and test error of six kinds of rating regressor on one split of the cereal lines.
+
+    The six are a decision tree, boosted trees, a random forest, a Gaussian GLM, plain least squares and a
+    non-decreasing curve over calories. Their predictions for the test lines are stored.
+    """
     return regressor_comparison.run(spark, table_path(tables, "cereal_csv_lines"))
 
 
 def regression_tuning_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The errors of ninety linear-regression settings, with those that fail and the best one marked."""
+    """The errors of ninety linear-regression settings, with those that fail and the best one marked.
+
+    The settings combine five iteration limits, two losses, three penalties and three L1 shares. Huber loss has
+    no L1 penalty, so thirty of them fail and have null errors. The first with the lowest test RMSE wins.
+    """
     return regression_tuning.run(spark, table_path(tables, "cereal_csv_lines"))
 
 
@@ -65,5 +88,9 @@ def validated_tuning_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def owner_age_network_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Every register line with an age class, its side of a 75/25 split, and the network's prediction and loss."""
+    """Every register line with an age class, its side of a 75/25 split, and the network's prediction and loss.
+
+    Breeds and sex enter the network as sorted codes. Cells such as ``NA`` and ``null`` count as missing, which
+    is a category of its own. ``probabilities`` follow the sorted order of the age classes.
+    """
     return owner_age.run(spark, table_path(tables, "dog_csv_lines"))

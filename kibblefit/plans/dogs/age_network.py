@@ -16,7 +16,10 @@ from kibblefit.sources import storage
 
 
 def age_frequency_baseline(spark: SparkSession, tables: str) -> DataFrame:
-    """Per combination of inputs, the commonest age class and the lowest loss that any classifier could reach there."""
+    """Per combination of inputs, the commonest age class and the lowest loss that any classifier could reach there.
+
+    ``least_loss`` is the entropy of the combination's age classes. Equally common classes are ranked by name.
+    """
     n, n_dogs = F.col("n"), F.sum("n")
     entropy = F.log(n_dogs) - F.sum(n * F.log(n)) / n_dogs
     return (
@@ -32,7 +35,10 @@ def age_frequency_baseline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def age_network_training_curve(spark: SparkSession, tables: str) -> DataFrame:
-    """The network's mean loss over all labelled dogs before training and after every pass."""
+    """The network's mean loss over all labelled dogs before training and after every pass.
+
+    The curve ends where training stopped paying, after a thousand passes at the latest.
+    """
     classifier = Classifier.fit(all_dogs(spark, tables), AGE_INPUTS, AGE_CLASS)
     network = classifier.network
     losses = network.losses if network else []
@@ -41,7 +47,11 @@ def age_network_training_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def age_network_one_hot(spark: SparkSession, tables: str) -> DataFrame:
-    """Every arrival's class probabilities from a network that takes breeds and sex as unordered categories."""
+    """Every arrival's class probabilities from a network that takes breeds and sex as unordered categories.
+
+    The network is trained on the register alone; a value that it never saw adds nothing to a prediction. Loss
+    and accuracy on the arrivals with a known age class go to the report.
+    """
     with Report(spark, "one-hot-network") as report:
         classifier = Classifier.fit(all_dogs(spark, tables), AGE_INPUTS, AGE_CLASS, NetworkSettings(one_hot=True))
         arrivals = new_dogs(spark, tables, [*AGE_INPUTS, AGE_CLASS])
@@ -53,7 +63,10 @@ def age_network_one_hot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def predict_missing_owner_age(spark: SparkSession, tables: str) -> DataFrame:
-    """Every dog with the network's class probabilities and its age class, predicted where the register has none."""
+    """Every dog with the network's class probabilities and its age class, predicted where the register has none.
+
+    A dog with a breed or sex that no labelled dog has is not ``scored``, and its age class stays missing.
+    """
     dogs = all_dogs(spark, tables).select("entry_id", *AGE_INPUTS, AGE_CLASS)
     predicted = Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS).predict(dogs, spread_by=["entry_id"])
     filled = F.coalesce(AGE_CLASS, "predicted_class").alias("filled_class")

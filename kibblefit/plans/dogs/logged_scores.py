@@ -1,4 +1,8 @@
-"""Reading and judging the raw class scores that age networks in use elsewhere have logged."""
+"""Reading and judging the raw class scores that age networks in use elsewhere have logged.
+
+The scores are logits, in the sorted order of the register's age classes. A logged row is judged once however
+often it was delivered, and only if it has one finite score per class and its dog has an age class.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,10 @@ _CODE = code_column(AGE_CLASS)
 
 
 def softmax_probabilities(spark: SparkSession, tables: str) -> DataFrame:
-    """Every logged score array as probabilities and the most likely class; null if a score is missing or not finite."""
+    """Every logged score array as probabilities and the most likely class; null if a score is missing or not finite.
+
+    The result is finite however large the scores are. The first of equal scores is the most likely.
+    """
     scores = F.col("scores")
     return (
         read_table(spark, tables, "age_scores")
@@ -29,7 +36,10 @@ def softmax_probabilities(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def explain_age_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Every usable logged prediction with the dog's inputs, the actual and predicted class, confidence and loss."""
+    """Every usable logged prediction with the dog's inputs, the actual and predicted class, confidence and loss.
+
+    ``confidence`` is the predicted class's probability and ``loss`` the cross-entropy of the actual class.
+    """
     logged, classes = _logged_predictions(spark, tables)
     scores = F.col("scores")
     judged = classes.encode(logged, [AGE_CLASS], spread_by=["score_id"]).select(
@@ -54,7 +64,10 @@ def age_score_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def age_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    """For each logged network and actual class, how often it predicts each class, as a count and a percentage."""
+    """For each logged network and actual class, how often it predicts each class, as a count and a percentage.
+
+    The percentages of one network and one actual class add up to 100.
+    """
     logged, classes = _logged_predictions(spark, tables)
     pairs = logged.select("model_name", F.col(AGE_CLASS).alias("actual_class"), argmax(F.col("scores")).alias(_CODE))
     cells = classes.decode(count_by(pairs, pairs.columns, "n_used"), [AGE_CLASS], spread_by=pairs.columns)

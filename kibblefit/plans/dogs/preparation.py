@@ -26,19 +26,26 @@ def random_labelled_dog(spark: SparkSession, tables: str, seed: int = DEFAULT_SE
 
 
 def dog_category_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
-    """Store the sorted code lists of the network's inputs and target, with each value's number of labelled dogs."""
+    """Store the sorted code lists of the network's inputs and target, with each value's number of labelled dogs.
+
+    Codes run from 0 in code point order, with null last if it occurs. Values that only unlabelled dogs have get
+    no code.
+    """
     codes = CodeLists.fit(labelled_dogs(spark, tables), _CODED)
     return codes.save(storage.new_folder(spark, "code-lists")).withColumnRenamed("n_rows", "n_dogs")
 
 
 def dog_category_codes(spark: SparkSession, tables: str) -> DataFrame:
-    """Every labelled dog as the network sees it: three input codes and the target code."""
+    """Every labelled dog as the network sees it: three input codes and the target code.
+
+    Each column is coded on its own, from 0 in code point order with null last, so no code is null.
+    """
     dogs = labelled_dogs(spark, tables).select("entry_id", *_CODED)
     return CodeLists.fit(dogs, _CODED).encode(dogs, _CODED, spread_by=["entry_id"]).drop(*_CODED)
 
 
 def dog_codes_decoded(spark: SparkSession, tables: str) -> DataFrame:
-    """Every combination of codes among the labelled dogs, its number of dogs, and the values that the codes stand for."""
+    """Every combination of codes among the labelled dogs, its number of dogs, and the values behind the codes."""
     cases = count_cases(labelled_dogs(spark, tables), _CODED).rows
     codes, code_columns = CodeLists.fit(cases, _CODED, WEIGHT), [code_column(name) for name in _CODED]
     coded = codes.encode(cases, _CODED, spread_by=_CODED).select(*code_columns, F.col(WEIGHT).alias("n_dogs"))
@@ -51,7 +58,10 @@ def owner_dense_codes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def encode_new_dogs(spark: SparkSession, tables: str) -> DataFrame:
-    """Every arrival's input codes by the register's code lists, and how many of its values those lists lack."""
+    """Every arrival's input codes by the register's code lists, and how many of its values those lists lack.
+
+    An unknown value gets a null code. Arrivals never change the lists, so a trained network stays valid.
+    """
     codes = CodeLists.fit(labelled_dogs(spark, tables), AGE_INPUTS)
     coded = codes.encode(new_dogs(spark, tables, AGE_INPUTS), AGE_INPUTS, spread_by=["arrival_id"])
     n_unseen = sum(F.col(code_column(name)).isNull().cast("int") for name in AGE_INPUTS)

@@ -19,7 +19,7 @@ from kibblefit.plans.dogs.inputs import all_dogs, labelled_dogs, owned_dogs
 
 def dog_register_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Each register column's type and its numbers of rows, nulls and different values."""
-    return profile_columns(all_dogs(spark, tables))
+    return profile_columns(all_dogs(spark, tables), key="entry_id")
 
 
 def dog_register_preview(spark: SparkSession, tables: str, n_rows: int = 20) -> DataFrame:
@@ -33,7 +33,11 @@ def dogs_per_owner(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def owner_count_joinback(spark: SparkSession, tables: str) -> DataFrame:
-    """Every dog that has an owner, with that owner's number of dogs."""
+    """Every dog that has an owner, with that owner's number of dogs.
+
+    The year of birth is renamed to ``gj`` and the count is ``anzahl``. A shelter's rows stay spread over the
+    cluster, however many they are.
+    """
     return enrich(all_dogs(spark, tables), "entry_id")
 
 
@@ -44,7 +48,10 @@ def group_counts_attached(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def owner_count_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Summary of the owner's dog count, taken per dog rather than per owner; its mean cannot be below 1."""
+    """Summary of the owner's dog count, taken per dog rather than per owner; its mean cannot be below 1.
+
+    One row: count, mean, sample standard deviation, extremes and quartiles, all exact.
+    """
     summary = summarize_counts(_household_sizes(spark, tables), [], DOG_COUNT, "n_dogs")
     return summary.withColumnRenamed("n_values", "n_dogs")
 
@@ -57,7 +64,10 @@ def household_size_distribution(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def purebred_shares_all_breeds(spark: SparkSession, tables: str) -> DataFrame:
-    """For every breed, the dogs that name it, the purebred ones, and their share of the whole register."""
+    """For every breed, the dogs that name it, the purebred ones, and their share of the whole register.
+
+    A dog is purebred if it names exactly one breed, first or second, and that breed has no mixed-breed mark.
+    """
     dogs = all_dogs(spark, tables)
     breeds = F.array("rasse1", F.nullif(F.col("rasse2"), F.col("rasse1")))
     return (
@@ -78,7 +88,10 @@ def purebred_share_by_household_size(spark: SparkSession, tables: str) -> DataFr
 
 
 def top_breeds_by_age_class(spark: SparkSession, tables: str, n_breeds: int = 5) -> DataFrame:
-    """The five most kept pure breeds of each age class, with their share of all that class's dogs."""
+    """The five most kept pure breeds of each age class, with their share of all that class's dogs.
+
+    This is the relation that the age network is meant to learn. Equally common breeds are ranked by name.
+    """
     dogs = labelled_dogs(spark, tables).withColumn("breed", pure_breed())
     counts = count_by(dogs, [AGE_CLASS, "breed"], "n_purebred")
     class_sizes = counts.groupBy(AGE_CLASS).agg(F.sum("n_purebred").alias("n_dogs"))
@@ -96,7 +109,10 @@ def distinct_owners_by_breed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def frequent_owners(spark: SparkSession, tables: str, share: float = 0.001) -> DataFrame:
-    """The shelters and breeders that hold at least a thousandth of all owned dogs, with their counts."""
+    """The shelters and breeders that hold at least a thousandth of all owned dogs, with their counts.
+
+    These few owners dominate any summary that is taken per dog. The counts are exact.
+    """
     return frequent_keys(all_dogs(spark, tables), OWNER, share).toDF(OWNER, DOG_COUNT, "n_owned")
 
 

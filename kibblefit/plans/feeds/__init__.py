@@ -1,5 +1,7 @@
 """Queries that work a feed off incrementally.
 
-Each takes an optional ``state`` folder. Called again with the same one, it handles only what has arrived
+A message counts once however often or late it is delivered, and neither batch boundaries nor restarts change a result.
+
+Each query takes an optional ``state`` folder. Called again with the same one, it handles only what has arrived
 since, or what a failed call left undone; without one it starts afresh in the shared folder.
 """

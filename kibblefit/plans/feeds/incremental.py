@@ -14,7 +14,10 @@ from kibblefit.streaming.feeds import stream_lines, stream_table
 
 
 def stream_csv_ingest(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """Ingest cereal CSV deliveries into a model-ready table; per file, its stored and quarantined lines."""
+    """Ingest cereal CSV deliveries into a model-ready table; per file, its stored and quarantined lines.
+
+    A line is stored if its rating and twelve features are finite numbers.
+    """
     return CsvIngest(spark, state).catch_up(stream_lines(spark, table_path(tables, "cereal_csv_lines"), CEREAL_FILES))
 
 
@@ -23,8 +26,14 @@ def stream_dogs_per_owner(spark: SparkSession, tables: str, state: str | None =
     return OwnerCounts(spark, state).catch_up(stream_table(spark, tables, "dog_arrivals"))
 
 
-def enriched_register_upsert(spark: SparkSession, tables: str, state: str | None = None, n_batches: int = 2) -> DataFrame:
-    """The register with dog counts, after the arrivals were merged into it batch by batch in the order sent."""
+def enriched_register_upsert(
+    spark: SparkSession, tables: str, state: str | None = None, n_batches: int = 2
+) -> DataFrame:
+    """The register with dog counts, after the arrivals were merged into it batch by batch in the order sent.
+
+    Each batch inserts its new dogs and updates ``anzahl`` on all their owners' rows, and changes nothing if it
+    is applied again. The result equals a rebuild from scratch. Dogs without an owner are left out.
+    """
     register = EnrichedRegister(spark, state or storage.new_folder(spark, "enriched-register"))
     register.start_from(read_table(spark, tables, "dog_register"))
     for batch in batches_by_time(read_table(spark, tables, "dog_arrivals"), "sent_at", n_batches):
@@ -33,34 +42,53 @@ def enriched_register_upsert(spark: SparkSession, tables: str, state: str | None
 
 
 def stream_purebred_share_daily(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """The reported breeds' purebred shares of each day's registrations, late messages included."""
+    """The reported breeds' purebred shares of each day's registrations, late messages included.
+
+    A late message corrects the day it belongs to; one without a time of registration is ignored.
+    """
     return DailyPurebredShares(spark, state).catch_up(stream_table(spark, tables, "dog_arrivals"))
 
 
 def stream_feature_summary(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """A running summary of every numeric column of the incoming recipes, to notice drift from the training data."""
+    """A running summary of every numeric column of the incoming recipes, to notice drift from the training data.
+
+    Quartiles are approximate, to a thousandth of the values in rank; the other figures are exact.
+    """
     return FeatureSummary(spark, state).catch_up(stream_table(spark, tables, "cereal_submissions"))
 
 
 def stream_score_submissions(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """Each incoming complete recipe's rating by a stored linear model, exactly once."""
+    """Each incoming complete recipe's rating by a stored linear model, exactly once.
+
+    The model is fitted at the first start and reused after every restart. Incomplete recipes are quarantined.
+    """
     job = SubmissionScores(spark, read_table(spark, tables, "cereals"), state)
     return job.catch_up(stream_table(spark, tables, "cereal_submissions"))
 
 
 def stream_linear_refit(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """The linear model's coefficients, updated with every batch of rated recipes without rereading earlier rows."""
+    """The linear model's coefficients, updated with every batch of rated recipes without rereading earlier rows.
+
+    The result equals a fit from scratch on the cereals and all rated recipes. Every batch publishes its model.
+    """
     job = LinearRefit(spark, read_table(spark, tables, "cereals"), state)
     return job.catch_up(stream_table(spark, tables, "cereal_submissions"))
 
 
 def stream_estimate_error_daily(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """Each deployed rating model's RMSE per day, from its stream of logged predictions."""
+    """Each deployed rating model's RMSE per day, from its stream of logged predictions.
+
+    An estimate counts if it has a time, is finite, and its cereal has a finite rating.
+    """
     job = DailyEstimateErrors(spark, read_table(spark, tables, "cereals"), state)
     return job.catch_up(stream_table(spark, tables, "rating_estimates"))
 
 
 def stream_age_predictions(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
-    """The owner's predicted age class for each incoming registration, by a stored network and its code lists."""
+    """The owner's predicted age class for each incoming registration, by a stored network and its code lists.
+
+    The network is trained at the first start and reused after every restart. A dog with a value that it never
+    saw is not ``scored``.
+    """
     job = AgePredictions(spark, read_table(spark, tables, "dog_register"), state)
     return job.catch_up(stream_table(spark, tables, "dog_arrivals"))

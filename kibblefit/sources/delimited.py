@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from kibblefit.functions.cells import CELL_TYPES, cell_as, cell_count, is_digits, narrowest_type, only_numerals
 from kibblefit.functions.expressions import literal_array, quoted
-from kibblefit.operators.layout import spread_out
 from kibblefit.sources.schemas import MISSING_WORDS, CsvLayout, column_name
 from kibblefit.sources.triage import REASON
 
@@ -37,9 +36,9 @@ def header_and_records(lines: DataFrame, layout: CsvLayout) -> tuple[tuple[str,
     """
     found = lines.where("is_header").select("line_text").first()
     header = ",".join(layout.header) if found is None else found.line_text
-    complaint = F.format_string("the files have different headers: %s does not start with %s", "file_name", F.lit(header))
+    complaint = F.format_string("the files have different headers: %s does not have %s", "file_name", F.lit(header))
     is_record = F.when(~F.col("is_header"), ~_is_blank()).when(F.col("line_text") != header, F.raise_error(complaint))
-    return tuple(next(csv.reader([header]))), spread_out(lines, "line_id").where(is_record).drop("is_header")
+    return tuple(next(csv.reader([header]))), lines.where(is_record).drop("is_header")
 
 
 def split_cells(records: DataFrame, columns: Sequence[str], missing_words: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +78,8 @@ def cast_cells(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
     if not numbers:
         return cells
     typed = F.struct(*(cell_as(name, types[name], _PLAIN).alias(name) for name in numbers))
-    return _with_fields(cells.withColumn(_PLAIN, only_numerals(numbers)), typed, numbers).select(*map(quoted, cells.columns))
+    checked = cells.withColumn(_PLAIN, only_numerals(numbers))
+    return _with_fields(checked, typed, numbers).select(*map(quoted, cells.columns))
 
 
 class TypeInference:
@@ -103,7 +103,7 @@ class TypeInference:
         self._observation = Observation()
 
     def table(self) -> DataFrame:
-        """One row per column, from a pass of its own: ``column_no``, ``column_name``, ``inferred_type``, ``n_filled``."""
+        """``column_no``, ``column_name``, ``inferred_type`` and ``n_filled`` of each column, from one pass."""
         place = F.col("place")
         return (
             self._cells.agg(*self._figures)

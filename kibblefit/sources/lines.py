@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.operators.joins import lookup_join
+from kibblefit.operators.layout import spread_out
 from kibblefit.operators.running import running_totals
 from kibblefit.operators.sizing import measure
 from kibblefit.sources import storage
@@ -23,7 +24,7 @@ def is_line_table(path: str) -> bool:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a ``.parquet`` table of received lines, or else of a CSV file, folder or glob."""
     if is_line_table(path):
-        return from_line_table(spark.read.schema(LINES).parquet(path))
+        return from_line_table(spread_out(spark.read.schema(LINES).parquet(path), "line_id"))
     return _receive_files(spark, path)
 
 
@@ -41,19 +42,22 @@ def _receive_files(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of text files from 1, in order of path, however Spark cuts the files into blocks.
 
     The lines are landed in shared storage first: a second scan of the files might cut them
-    differently, for instance after executors were lost.
+    differently, for instance after executors were lost. Each block's offset is then looked up by the hash
+    of its name, which keeps that table small enough to broadcast for a million blocks.
     """
     scan = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        F.concat_ws(" ", "_metadata.file_path", F.lpad("_metadata.file_block_start", 20, "0")).alias("block"),
         (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
     landed = storage.write_table(scan, storage.new_folder(spark, "received-lines"))
     blocks = measure(landed.groupBy("block").agg(F.min("position").alias("start"), F.count("*").alias("lines")))
-    offsets = running_totals(blocks, by=[], order="block", amounts=["lines"]).select("block", "start", "lines_before")
-    return lookup_join(landed, blocks.bounding(offsets), ["block"], spread_by=["position"]).selectExpr(
+    block_hash = F.xxhash64("block").alias("block_hash")
+    offsets = running_totals(blocks, [], "block", ["lines"]).select(block_hash, "start", "lines_before")
+    lines = spread_out(landed, "position").select("*", block_hash)
+    return lookup_join(lines, blocks.bounding(offsets), ["block_hash"], spread_by=["position"]).selectExpr(
         "lines_before + position - start + 1 AS line_id",
         "file_name",
         "opens_file AND position = start AS is_header",

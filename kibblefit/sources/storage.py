@@ -104,6 +104,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what ``folder`` holds, without hidden entries; empty if there is no such folder."""
     file_system, location = _locate(spark, folder)

@@ -42,7 +42,9 @@ class CsvIngest(StreamJob):
             stored.quarantined.select("file_name", REASON), allowMissingColumns=True
         )
         return lines.groupBy("file_name").agg(
-            F.count(RATING).alias("n_stored"), F.count(REASON).alias("n_quarantined"), F.avg(RATING).alias("mean_rating")
+            F.count(RATING).alias("n_stored"),
+            F.count(REASON).alias("n_quarantined"),
+            F.avg(RATING).alias("mean_rating"),
         )
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS, DOG_COUNT, OWNER, REPORTED_BREEDS
 from kibblefit.functions.breeds import BREED_COLUMNS, purebred_counts, purebred_shares
 from kibblefit.models.classifier import Classifier
-from kibblefit.operators.sizing import measured_in_cache
+from kibblefit.operators.layout import cached
 from kibblefit.sources import storage
 from kibblefit.streaming.feeds import first_deliveries
 from kibblefit.streaming.job import StreamJob, once_per_batch
@@ -50,16 +50,17 @@ class DailyPurebredShares(StreamJob):
         return self.table.read().select("registered_on", "n_dogs", *purebred_shares(F.col("n_dogs")))
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        registered = F.col("registered_at")
-        dated = feed.where(registered.isNotNull()).select(_ID, registered.cast("date").alias("registered_on"), *BREED_COLUMNS)
-        days = first_deliveries(dated, _ID).groupBy("registered_on").agg(F.count("*").alias("n_dogs"), *purebred_counts())
+        day = F.col("registered_at").cast("date").alias("registered_on")
+        dogs = first_deliveries(feed.dropna(subset="registered_at").select(_ID, day, *BREED_COLUMNS), _ID)
+        days = dogs.groupBy("registered_on").agg(F.count("*").alias("n_dogs"), *purebred_counts())
         return once_per_batch(days, self.table.has, self.table.add)
 
 
 class AgePredictions(StreamJob):
     """The predicted age class of every arrival's owner, in ``<folder>/predictions``.
 
-    The network is trained on ``register`` at the first start only. Every start scores with the copy in ``<folder>/model``.
+    The network is trained on ``register`` at the first start only. Every start scores with the copy in
+    ``<folder>/model``.
     """
 
     def __init__(self, spark: SparkSession, register: DataFrame, folder: str | None = None):
@@ -78,7 +79,7 @@ class AgePredictions(StreamJob):
         classifier = Classifier.load(self.spark, path)
 
         def store(arrivals: DataFrame, batch: int) -> None:
-            with measured_in_cache(arrivals):
+            with cached(arrivals):
                 self.table.add(classifier.predict(arrivals, spread_by=[_ID]), batch)
 
         return once_per_batch(first_deliveries(feed.select(_ID, *AGE_INPUTS), _ID), self.table.has, store)

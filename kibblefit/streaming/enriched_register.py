@@ -36,12 +36,14 @@ class EnrichedRegister:
         batches = self.table.batches()
         if not batches:
             raise RuntimeError("there is no starting table to merge into")
-        stored = self.table.versions().select(*self.table.columns)
+        stored = self.table.versions()
         merged_before = stored.where(F.col("origin") == "arrival").select("origin_id")
         dogs = _owned_dogs(arrivals, "arrival", "arrival_id")
         with measured_in_cache(_unmerged(dogs, merged_before)) as new:
-            if new.n_rows:
-                self.table.add(_with_new_counts(stored, new), batches[-1] + 1)
+            if not new.n_rows:
+                return
+            with measured_in_cache(_owner_counts(stored, new)) as owners:
+                self.table.add(_recounted(stored, new.rows, owners), batches[-1] + 1)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -78,18 +80,24 @@ def _unmerged(dogs: DataFrame, merged_before: DataFrame) -> DataFrame:
     return marked.where(F.col("_is_stored").isNull()).select(*dogs.columns)
 
 
-def _with_new_counts(stored: DataFrame, new: Measured) -> DataFrame:
-    """The new dogs and the current rows of their owners, each with the owner's count after the batch.
+def _owner_counts(stored: DataFrame, new: Measured) -> DataFrame:
+    """The owners of the new dogs, with their counts ``_before`` and ``_after`` the batch.
 
-    ``stored`` may hold replaced rows too. Counts only grow, so an owner's current rows are those with the highest.
+    ``stored`` may hold replaced rows too. Counts only grow, so an owner's highest is the current one.
     """
-    added = count_by(new.rows, [OWNER], "_added")
-    of_these_owners = lookup_join(stored, new.bounding(added), [OWNER], spread_by=_DOG)
-    before = of_these_owners.groupBy(OWNER).agg(F.max(DOG_COUNT).alias("_before"))
-    owners = added.join(before, OWNER, "left").fillna(0, "_before")
-    candidates = stored.unionByName(new.rows, allowMissingColumns=True)
+    added = new.bounding(count_by(new.rows, [OWNER], "_added"))
+    if added.fits_broadcast:
+        stored = stored.join(F.broadcast(added.rows), OWNER, "left_semi")
+    before = stored.groupBy(OWNER).agg(F.max(DOG_COUNT).alias("_before"))
+    owners = added.rows.join(before, OWNER, "left").fillna(0, "_before")
+    return owners.select(OWNER, "_before", (F.col("_before") + F.col("_added")).alias("_after"))
+
+
+def _recounted(stored: DataFrame, new: DataFrame, owners: Measured) -> DataFrame:
+    """The new dogs and the current rows of their owners, each with the owner's count after the batch."""
+    dogs = stored.unionByName(new, allowMissingColumns=True)
     return (
-        lookup_join(candidates, new.bounding(owners), [OWNER], spread_by=_DOG)
+        lookup_join(dogs, owners, [OWNER], spread_by=_DOG, key_counts=owners.rows.select(OWNER, "_after"))
         .where(F.col(DOG_COUNT).isNull() | (F.col(DOG_COUNT) == F.col("_before")))
-        .withColumn(DOG_COUNT, F.col("_before") + F.col("_added"))
+        .withColumn(DOG_COUNT, F.col("_after"))
     )

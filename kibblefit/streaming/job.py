@@ -72,7 +72,7 @@ def once_per_batch(
 
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block. A query copies them as it starts."""
+    """Apply the settings that the session leaves open, within the block. A query copies them as it starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -14,9 +14,12 @@ from kibblefit.operators.sizing import measure
 from kibblefit.sources import storage
 
 _BATCH = "batch"
+_FULL_COPY_MARK = "_FULL_COPY"
 
-# Every so many batches a keyed table stores all its rows, so that no reader needs the batches before.
+# A keyed table stores all its rows after this many batches at the latest, so that no reader needs those before.
 FULL_COPY_EVERY = 32
+# From this many batches on, it does so as soon as the changes outweigh the last full copy.
+EARLIEST_FULL_COPY = 4
 
 
 class AppendTable:
@@ -57,25 +60,45 @@ class KeyedTable(AppendTable):
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` in place of what their keys held before."""
-        if batch and batch % FULL_COPY_EVERY == 0:
-            rows = self._latest(self.versions().unionByName(rows.select(*self.columns, F.lit(batch).alias(_BATCH))))
-        super().add(rows, batch)
+        live = self.live_batches()
+        if not self._is_due_for_full_copy(live):
+            super().add(rows, batch)
+            return
+        versions = self._rows_of(live).unionByName(rows.select(*self.columns, F.lit(batch).alias(_BATCH)))
+
+        def write(folder: str) -> None:
+            self._latest(versions, live[0]).write.parquet(folder)
+            storage.publish_text(self._spark, f"{folder}/{_FULL_COPY_MARK}", "")
+
+        storage.publish(self._spark, self._partition(batch), write)
 
     def read(self) -> DataFrame:
-        batches = self._live_batches()
-        rows = self._rows_of(batches)
-        return self._latest(rows) if len(batches) > 1 else rows.drop(_BATCH)
+        live = self.live_batches()
+        versions = self._rows_of(live)
+        return self._latest(versions, live[0]) if len(live) > 1 else versions.drop(_BATCH)
 
     def versions(self) -> DataFrame:
-        """The current rows along with some that they replaced, and their ``batch``: cheaper than :meth:`read`."""
-        return self._rows_of(self._live_batches())
+        """The current rows along with some that they replaced: cheaper than :meth:`read`."""
+        return self._rows_of(self.live_batches()).drop(_BATCH)
 
-    def _live_batches(self) -> list[int]:
+    def live_batches(self) -> list[int]:
+        """The last full copy and the batches since. Earlier ones are never read again and may be archived."""
         batches = self.batches()
-        last_full_copy = max((batch for batch in batches if batch % FULL_COPY_EVERY == 0), default=0)
-        return [batch for batch in batches if batch >= last_full_copy]
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
+        for place in reversed(range(1, len(batches))):
+            if storage.exists(self._spark, f"{self._partition(batches[place])}/{_FULL_COPY_MARK}"):
+                return batches[place:]
+        return batches
+
+    def _is_due_for_full_copy(self, live: Sequence[int]) -> bool:
+        if len(live) >= FULL_COPY_EVERY:
+            return True
+        if len(live) < EARLIEST_FULL_COPY:
+            return False
+        full_copy, *changes = (storage.size_of(self._spark, self._partition(batch)) for batch in live)
+        return sum(changes) > full_copy
+
+    def _latest(self, versions: DataFrame, full_copy: int) -> DataFrame:
+        """The current rows among ``versions``, whose first batch is ``full_copy``."""
         values = [F.max_by(name, _BATCH).alias(name) for name in self.columns if name not in self.key]
         return versions.groupBy(*self.key).agg(*values).select(*self.columns)
 
@@ -90,9 +113,9 @@ class GroupedTable(KeyedTable):
         super().__init__(spark, path, schema, key)
         self._row_id = list(row_id)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _latest(self, versions: DataFrame, full_copy: int) -> DataFrame:
         """Only the keys of the later batches are grouped. While they are few, the bulk of the rows does not move."""
-        later = versions.where(F.col(_BATCH) > min(self._live_batches(), default=0))
+        later = versions.where(F.col(_BATCH) > full_copy)
         replaced = measure(later.groupBy(*self.key).agg(F.max(_BATCH).alias("_latest")))
         marked = lookup_join(versions, replaced, self.key, spread_by=self._row_id, how="left")
         return marked.where(F.col(_BATCH) == F.coalesce("_latest", _BATCH)).select(*self.columns)

@@ -10,7 +10,8 @@ from tests.support.tables import awkward_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4"})
+    """Four cores, and a second attempt for a task that fails."""
+    session = build_session("local[4,2]", {"spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -46,7 +46,8 @@ def usable_cereal_lines(tables, features):
         return float(text) if text and re.fullmatch(r"[0-9eE.+-]+", text) else None
 
     numbers = [*features, "rating"]
-    typed = [{**row, **{name: number(row[name]) for name in numbers}} for row in csv_records(tables, "cereal_csv_lines")]
+    records = csv_records(tables, "cereal_csv_lines")
+    typed = [{**row, **{name: number(row[name]) for name in numbers}} for row in records]
     return [row for row in typed if is_finite(row, numbers)]
 
 
@@ -56,7 +57,8 @@ def least_squares(x, y, reg_param=0.0):
     coefficients = np.zeros(x.shape[1])
     if np.ptp(y) > 0 and varying.any():
         spread = x.std(axis=0)[varying]
-        design = np.vstack([(x - x.mean(axis=0))[:, varying] / spread, np.eye(len(spread)) * math.sqrt(len(y) * reg_param / y.std())])
+        penalty = np.eye(len(spread)) * math.sqrt(len(y) * reg_param / y.std())
+        design = np.vstack([(x - x.mean(axis=0))[:, varying] / spread, penalty])
         target = np.append(y - y.mean(), np.zeros(len(spread)))
         coefficients[varying] = np.linalg.lstsq(design, target, rcond=1e-9)[0] / spread
     return coefficients, y.mean() - x.mean(axis=0) @ coefficients

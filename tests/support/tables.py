@@ -54,7 +54,9 @@ def awkward_rows():
 
 def _dog(rng, breeds=BREEDS):
     return {
-        "halter_id": rng.choice([SHELTER, rng.randrange(-5, 120), rng.choice([None, 0, 2**63 - 1, rng.getrandbits(40)])]),
+        "halter_id": rng.choice(
+            [SHELTER, rng.randrange(-5, 120), rng.choice([None, 0, 2**63 - 1, rng.getrandbits(40)])]
+        ),
         "alter_halter": rng.choice([*AGE_CLASSES, None]),
         "rasse1": rng.choice([*breeds, None, None]),
         "rasse1_mischling": rng.choice([None, None, None, "Mischling", ""]),
@@ -145,7 +147,8 @@ def _csv_lines(rng, layout, record):
             text = ",".join(rng.choice([cells] * 20 + [cells[:4], cells[:-1], [*cells, ""], [*cells, "0", "0"]]))
             texts += rng.choice([[text]] * 20 + [[text, text], [text, ""], ["  ", text], [text, ",,"]])
         for line_no, text in enumerate(texts, start=1):
-            lines.append({"line_id": len(lines) + 1, "file_name": file_name, "line_no": line_no, "line_text": text + ending})
+            line = {"file_name": file_name, "line_no": line_no, "line_text": text + ending}
+            lines.append({"line_id": len(lines) + 1, **line})
     return lines
 
 

@@ -1,3 +1,5 @@
+from unittest.mock import create_autospec
+
 import pytest
 
 from kibblefit.cli import JOBS, main
@@ -19,6 +21,22 @@ def test_a_job_prints_its_report(spark, small_tables, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/out/predictions").count() > 0
 
 
+@pytest.mark.parametrize(
+    "arguments, expected",
+    [
+        (["register"], {}),
+        (["owner-age", "--one-hot", "--seed", "3"], {"one_hot": True, "seed": 3}),
+        (["regressor-comparison", "--skip-unknown"], {"skip_unknown": True}),
+        (["regression-tuning", "--validation-share", "0.1"], {"validation_share": 0.1}),
+    ],
+)
+def test_a_job_gets_just_the_options_that_were_given(spark, monkeypatch, arguments, expected):
+    run = create_autospec(JOBS[arguments[0]].run)
+    monkeypatch.setattr(JOBS[arguments[0]], "run", run)
+    main([*arguments, "in.csv"])
+    run.assert_called_once_with(spark, "in.csv", None, **expected)
+
+
 def test_a_query_writes_its_result(spark, small_tables, tmp_path):
     main(["query", "dog_register_preview", small_tables, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 20

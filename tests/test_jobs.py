@@ -2,14 +2,18 @@
 
 import itertools
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pytest import approx
 
-from kibblefit.domain import AGE_CLASS, AGE_INPUTS, ALL_FEATURES, NUTRITION_FEATURES, WHAT_IF_FOOD
+from kibblefit.domain import AGE_CLASS, AGE_INPUTS, ALL_FEATURES, DEFAULT_SEED, NUTRITION_FEATURES, WHAT_IF_FOOD
 from kibblefit.jobs import owner_age, rating_regression, register, regression_tuning, regressor_comparison
+from kibblefit.jobs.cereal_intake import split_lines
+from kibblefit.models.linear import load_model
+from kibblefit.operators.splits import SIDES
 from kibblefit.plans.deliveries import whole_jobs
 from kibblefit.sources.schemas import MISSING_WORDS
 from tests.support import brute_force as brute
@@ -17,8 +21,9 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows, write_csv_files
 
 
-def run(spark, job, source, output):
-    return job.run(spark, source, str(output)).collect(), (output / "report.txt").read_text(encoding="utf-8")
+def run(spark, job, source, output, **options):
+    rows = job.run(spark, source, str(output), **options).collect()
+    return rows, (output / "report.txt").read_text(encoding="utf-8")
 
 
 def test_register_job_gives_the_same_from_real_files(spark, awkward_tables, tmp_path):
@@ -70,6 +75,27 @@ def test_regression_job_and_its_figures(spark, tables, tmp_path):
         assert part in report
 
 
+def test_unknown_markers_can_be_set_aside(spark, awkward_tables, tmp_path):
+    rows, _ = run(spark, rating_regression, f"{awkward_tables}/cereal_csv_lines.parquet", tmp_path, skip_unknown=True)
+    x, y = brute.xy(brute.usable_cereal_lines(awkward_tables, NUTRITION_FEATURES), NUTRITION_FEATURES)
+    clean = (x != -1).all(axis=1)
+    assert not clean.all()
+    assert_same_rows([(row.features, row.rating) for row in rows], zip(x[clean].tolist(), y[clean].tolist()))
+
+
+def test_ratings_computed_from_the_features_leave_only_their_last_digit_as_error(spark, tmp_path):
+    # A made-up file whose ratings are a formula of the features, written with six decimals.
+    random = np.random.default_rng(0)
+    x, weights = random.integers(0, 200, (80, len(NUTRITION_FEATURES))), random.normal(size=len(NUTRITION_FEATURES))
+    lines = [",".join(["Oats", *map(str, row), f"{row @ weights + 50:.6f}"]) for row in x]
+    (tmp_path / "in.csv").write_text("\r\n".join([",".join(["name", *NUTRITION_FEATURES, "rating"]), *lines]))
+    rows, report = run(spark, rating_regression, f"{tmp_path}/in.csv", tmp_path / "out")
+    assert load_model(spark, f"{tmp_path}/out/model.json").coefficients == approx(weights, abs=1e-7)
+    for side, reported in zip(("train", "test"), re.findall(r"rmse=([^,]+)", report), strict=True):
+        residuals = [row.rating - row.prediction for row in rows if row.side == side]
+        assert float(reported) == approx(brute.rmse(residuals, 0), rel=1e-6, abs=0)
+
+
 def test_comparison_job(spark, medium_tables, tmp_path):
     rows, _ = run(spark, regressor_comparison, f"{medium_tables}/cereal_csv_lines.parquet", tmp_path)
     x, y = brute.xy(brute.usable_cereal_lines(medium_tables, ALL_FEATURES), ALL_FEATURES)
@@ -104,6 +130,21 @@ def test_tuning_job(spark, tables, tmp_path):
     assert [row for row in rows if row.is_best] == [min(fitted, key=lambda row: row.test_rmse)]
 
 
+def test_tuning_on_a_validation_side_leaves_the_test_side_unseen(spark, tables, tmp_path):
+    rows, _ = run(spark, regression_tuning, f"{tables}/cereal_csv_lines.parquet", tmp_path, validation_share=0.2)
+    assert_same_rows(rows, whole_jobs.validated_tuning_job(spark, tables).collect())
+    (best,) = [row for row in rows if row.is_best]
+    assert best == min((row for row in rows if row.status == "ok"), key=lambda row: row.validation_rmse)
+
+    lines = split_lines(spark.read.parquet(f"{tmp_path}/lines/status=accepted"), DEFAULT_SEED, 0.2).collect()
+    assert len(lines) == len(brute.usable_cereal_lines(tables, ALL_FEATURES))
+    sides = [brute.xy([line for line in lines if line.side == side], ALL_FEATURES) for side in SIDES]
+    winner = load_model(spark, f"{tmp_path}/model.json")
+    for row, fit in ((rows[0], brute.least_squares(*sides[0])), (best, (winner.coefficients, winner.intercept))):
+        errors = [brute.rmse(brute.predict(fit, x), y) for x, y in sides]
+        assert [row.train_rmse, row.validation_rmse, row.test_rmse] == approx(errors)
+
+
 def test_owner_age_job(spark, tables, tmp_path):
     rows, report = run(spark, owner_age, f"{tables}/dog_csv_lines.parquet", tmp_path)
     columns = (*AGE_INPUTS, AGE_CLASS)

@@ -95,7 +95,8 @@ def test_elastic_net_meets_the_conditions_for_a_minimum(spark, tables):
         assert residuals.mean() == approx(0, abs=1e-9)
         assert pull[kept] == approx(l1 * np.sign(weights[kept])) and np.all(np.abs(pull[~kept]) <= l1)
         assert fit.n_nonzero == kept.sum() < len(ALL_FEATURES)
-        assert fit.objective == approx(np.mean(residuals**2) / 2 + l1 * np.abs(weights).sum() + l2 * weights @ weights / 2)
+        penalty = l1 * np.abs(weights).sum() + l2 * weights @ weights / 2
+        assert fit.objective == approx(np.mean(residuals**2) / 2 + penalty)
 
 
 @pytest.mark.parametrize("reg_param, elastic_net", [(0.0, 0.0), (1.0, 0.0), (0.5, 0.5), (1.0, 1.0)])
@@ -119,7 +120,8 @@ def test_huber_fits_cannot_be_improved(spark, tables):
 
 @pytest.mark.parametrize("reg_param", [0.0, 0.5])
 def test_huber_reaches_the_mllib_optimum_in_few_passes(assembled, reg_param):
-    theirs = LinearRegression(labelCol="rating", loss="huber", regParam=reg_param, maxIter=500, tol=1e-12).fit(assembled)
+    estimator = LinearRegression(labelCol="rating", loss="huber", regParam=reg_param, maxIter=500, tol=1e-12)
+    theirs = estimator.fit(assembled)
     path = fit_huber(assembled, moments_of(assembled, NUMERIC_COLUMNS), [reg_param])[reg_param]
     ours = [*path[-1].model.coefficients, path[-1].model.intercept, path[-1].sigma]
     assert ours == approx([*theirs.coefficients, theirs.intercept, theirs.scale], abs=0.02)

@@ -9,9 +9,11 @@ from kibblefit.domain import AGE_CLASS, AGE_INPUTS
 from kibblefit.models import network
 from kibblefit.models.classifier import Classifier, evaluate
 from kibblefit.models.network import NetworkSettings
+from kibblefit.operators import blocks
 from kibblefit.plans.dogs import age_network
 from kibblefit.plans.dogs.inputs import all_dogs
 from tests.support import brute_force as brute
+from tests.support.sessions import settings
 from tests.support.tables import read_rows
 
 
@@ -27,7 +29,8 @@ def inputs_of(dog):
 def test_the_gradient_is_the_slope_of_the_loss(one_hot):
     random = np.random.default_rng(0)
     block = np.column_stack([random.integers(0, 4, (40, 2)), random.integers(0, 3, 40), random.uniform(1, 9, 40)])
-    shape = network._Shape((8 if one_hot else 2, 5, 4, 3), np.array([0, 4]) if one_hot else None, np.ones(2), np.ones(2))
+    n_inputs, first_indicator = (8, np.array([0, 4])) if one_hot else (2, None)
+    shape = network._Shape((n_inputs, 5, 4, 3), first_indicator, np.ones(2), np.ones(2))
     parameters = shape.untrained(np.ones(3), seed=1)
     slopes = [
         (shape.loss_and_gradient(parameters + nudge, block)[0] - shape.loss_and_gradient(parameters - nudge, block)[0])
@@ -46,6 +49,20 @@ def test_it_learns_what_no_linear_model_can(spark, one_hot):
     assert len(classifier.network.losses) <= 31
 
 
+@pytest.mark.parametrize(
+    "losses, settled",
+    [
+        ([2.0, 1.9, 1.8, 1.7, 1.6], False),
+        ([2.0, 1.5, 1.5001, 1.5, 1.4999], True),
+        ([2.0] * 20, False),
+        ([2.0, *[1.5, 1.51] * 3], False),
+        ([2.0, *[1.5, 1.51] * 5], True),
+    ],
+)
+def test_training_ends_once_the_loss_has_fallen_and_falls_no_further(losses, settled):
+    assert network._has_settled(losses, NetworkSettings()) == settled
+
+
 def test_training_curve(spark, medium_tables):
     dogs = labelled(medium_tables)
     codes = brute.code_lists(dogs)
@@ -96,13 +113,33 @@ def test_layout_storage_and_join_plan_change_no_prediction(spark, awkward_tables
     def predictions(classifier):
         return sorted(classifier.predict(dogs, spread_by=["entry_id"]).select("entry_id", "probabilities").collect())
 
-    dogs, settings = all_dogs(spark, awkward_tables), NetworkSettings(one_hot=one_hot, max_passes=3)
-    expected = predictions(Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, settings))
+    dogs, chosen = all_dogs(spark, awkward_tables), NetworkSettings(one_hot=one_hot, max_passes=3)
+    expected = predictions(Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, chosen))
     request.getfixturevalue("large_scale_plans")
-    Classifier.fit(dogs.repartition(5), AGE_INPUTS, AGE_CLASS, settings).save(spark, f"{tmp_path}/model")
+    Classifier.fit(dogs.repartition(5), AGE_INPUTS, AGE_CLASS, chosen).save(spark, f"{tmp_path}/model")
     assert predictions(Classifier.load(spark, f"{tmp_path}/model")) == expected
 
 
+@pytest.mark.parametrize("one_hot", [False, True])
+def test_a_prediction_does_not_depend_on_the_rows_beside_it(spark, one_hot):
+    random = np.random.default_rng(0)
+    layers = [random.normal(size=shape) for shape in ((8 if one_hot else 2, 10), (11, 8), (9, 9))]
+    predicted = network.Network(layers, [7], one_hot, 0, []).probabilities(["code"])
+    found = set()
+    for batch_size in ("1", "13", "1000"):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+            rows = spark.range(200).selectExpr("int(id % 7) AS code").select("code", predicted)
+            found |= {(code, *probabilities) for code, probabilities in rows.collect()}
+    assert len(found) == 7
+
+
+def test_gradients_merged_on_the_executors_train_the_same_network(spark, awkward_tables, monkeypatch):
+    dogs, chosen = all_dogs(spark, awkward_tables), NetworkSettings(one_hot=True, max_passes=3)
+    expected = Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, chosen).network.losses
+    monkeypatch.setattr(blocks, "_DIRECTLY_MERGED_NUMBERS", 0)
+    assert Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, chosen).network.losses == approx(expected)
+
+
 def test_a_single_class_is_certain(spark):
     rows = spark.createDataFrame([("x", "only"), ("y", "only"), ("unseen", None)], "a string, verdict string")
     predicted = Classifier.fit(rows, ["a"], "verdict").predict(rows, spread_by=["a"])

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from kibblefit.operators import blocks, joins
-from kibblefit.operators.encoding import CodeLists
+from kibblefit.operators.encoding import CodeLists, encode_key
 from kibblefit.operators.frames import rename_column
 from kibblefit.operators.joins import attach_counts, lookup_join
+from kibblefit.operators.profile import profile_columns
 from kibblefit.operators.ranking import frequent_keys
 from kibblefit.operators.running import number_in_order, running_totals
-from kibblefit.operators.sizing import measure
+from kibblefit.operators.sizing import measure, measured_in_cache
 from kibblefit.plans.cereals.preparation import rating_quartiles_by_maker
 from kibblefit.plans.dogs.register import distinct_owners_by_breed
-from kibblefit.session import BROADCAST_BYTES, broadcast_bytes
+from kibblefit.session import AUTO_BROADCAST, BROADCAST_BYTES, broadcast_bytes
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import plan_of, settings
@@ -41,7 +42,8 @@ def test_lookup_is_a_plain_join_even_when_hot_keys_overflow_their_list(spark, la
     monkeypatch.setattr(joins, "_MAX_HOT_KEYS", 2)
     rows = spark.range(500).selectExpr("nullif(id % 7, 3) AS key", "id")
     table = spark.range(2, 20).selectExpr("nullif(id, 19) AS key", "id * 10 AS value")
-    assert_same_rows(lookup_join(rows, table, ["key"], spread_by=["id"], how=how).collect(), rows.join(table, "key", how).collect())
+    joined = lookup_join(rows, table, ["key"], spread_by=["id"], how=how)
+    assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
 def test_a_table_is_broadcast_by_its_measured_bytes_not_its_rows(spark):
@@ -53,13 +55,31 @@ def test_a_table_is_broadcast_by_its_measured_bytes_not_its_rows(spark):
         assert "_piece" in plan_of(lookup_join(spark.range(99), measure(long), ["id"], spread_by=["id"]))
 
 
+def test_nothing_is_broadcast_in_a_session_that_forbids_it(spark):
+    with settings(spark, {AUTO_BROADCAST: "-1"}):
+        assert not measure(spark.range(0)).fits_broadcast
+    with settings(spark, {BROADCAST_BYTES: "plenty"}), pytest.raises(ValueError, match="such as 32m"):
+        broadcast_bytes(spark)
+
+
+def test_measuring_in_the_cache_gives_the_same_size_and_frees_the_cache(spark):
+    rows = spark.range(50).selectExpr("id", "repeat('x', int(id)) AS text")
+    stored = measure(rows)
+    with measured_in_cache(rows) as held:
+        assert (held.n_rows, held.n_bytes) == (stored.n_rows, stored.n_bytes) and rows.is_cached
+    assert not rows.is_cached
+    for derived in (rows.selectExpr("id", "id * 2 AS twice"), rows.selectExpr("text", "1 AS one")):
+        assert stored.bounding(derived).n_bytes >= measure(derived).n_bytes
+
+
 def test_running_totals_over_many_ranges(spark, large_scale_plans):
     values = [*range(-50, 50), None]
     rows = [(group, value, place) for group in ("a", None) for place, value in enumerate(values)]
     table = measure(spark.createDataFrame(rows, "group string, value int, amount int"))
     totals = running_totals(table, ["group"], "value", ["amount"])
     expected = [(*row, sum(range(row[2])), sum(range(101)), values[row[2] - 1]) for row in rows]
-    assert_same_rows(totals.select(*table.rows.columns, "amount_before", "amount_total", "previous_value").collect(), expected)
+    found = totals.select(*table.rows.columns, "amount_before", "amount_total", "previous_value")
+    assert_same_rows(found.collect(), expected)
 
 
 def test_numbering_clustered_keys_does_not_fall_to_one_task(spark, large_scale_plans):
@@ -78,6 +98,39 @@ def test_codes_are_sorted_with_null_last_and_decode_back(spark):
     assert_same_rows(codes.decode(coded, ["letter"], spread_by=["id"]).drop("letter_code").collect(), rows.collect())
 
 
+def test_a_short_code_list_is_broadcast_beside_a_long_one(spark):
+    rows = spark.range(1000).selectExpr("id", "lpad(id, 4, '0') AS many", "string(id % 2) AS few")
+    with settings(spark, {BROADCAST_BYTES: "4k"}):
+        codes = CodeLists.fit(rows, ["many", "few"])
+        assert codes.lists["few"].fits_broadcast and not codes.lists["many"].fits_broadcast
+        coded = codes.encode(rows, ["many", "few"], spread_by=["id"]).select("id", "many_code", "few_code")
+    assert sorted(coded.collect()) == [(number, number, number % 2) for number in range(1000)]
+
+
+@pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
+def test_key_codes_follow_the_order_across_word_edges_and_extremes(spark, request, plans):
+    request.getfixturevalue(plans)
+    keys = [-(2**63), -(2**63) + 63, *range(-130, 130), 191, 2**40, 2**63 - 64, 2**63 - 1, None]
+    rows = spark.createDataFrame([(key, code) for code, key in enumerate(keys)] * 2, "key bigint, expected int")
+    coded = encode_key(rows, "key", "code", spread_by=["expected"]).collect()
+    assert len(coded) == 2 * len(keys) and all(row.code == row.expected for row in coded)
+
+
+@pytest.mark.parametrize("n_null", [0, 1, 2])
+def test_null_is_a_group_however_few_rows_have_it(spark, n_null):
+    keys = [("a", 1), ("a", 1), ("a", 2), ("b", 2), *[(None, 1)] * n_null]
+    rows = spark.createDataFrame(keys, "letter string, number int")
+    counted = attach_counts(rows, {"n_letter": ["letter"], "n_both": rows.columns}, spread_by=rows.columns)
+    letters = Counter(letter for letter, _ in keys)
+    assert_same_rows(counted.collect(), [(*key, letters[key[0]], keys.count(key)) for key in keys])
+
+
+def test_a_profile_is_the_same_with_and_without_a_declared_key(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, ""), (None, None)], "id int, letter string")
+    expected = [(1, "id", "int", 4, 1, 3), (2, "letter", "string", 4, 1, 2)]
+    assert sorted(profile_columns(rows).collect()) == sorted(profile_columns(rows, key="id").collect()) == expected
+
+
 def test_a_key_right_at_the_threshold_is_frequent(spark):
     keys = spark.range(0, 100_000, numPartitions=7).selectExpr(
         "CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 1000 = 1 AND id > 1 THEN -2 ELSE id END AS key"

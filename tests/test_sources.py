@@ -58,7 +58,8 @@ def test_one_cell_decides_a_columns_type(spark, tmp_path, declared):
     layout = CsvLayout(dict.fromkeys(header.split(","), declared))
     lines = lines_of(spark, tmp_path, a=f"{header}\n{'1,' * len(expected)}\n", b=f"{header}\n{','.join(expected)}\n")
     inferred = delimited.TypeInference(delimited.read_by_header(lines, layout), layout).table().collect()
-    assert [(row.inferred_type, row.n_filled) for row in inferred] == [*((t, 2) for t in expected.values()), ("string", 0)]
+    assert [row.inferred_type for row in inferred] == [*expected.values(), "string"]
+    assert [row.n_filled for row in inferred] == [2] * len(expected) + [0]
 
 
 def test_lines_are_numbered_alike_however_files_are_cut(spark, tmp_path, large_scale_plans):

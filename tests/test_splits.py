@@ -20,6 +20,16 @@ def test_random_split_is_about_a_fifth_of_any_subset(spark, tables):
         assert abs(n_test(subset) - len(subset) / 5) <= 2 * math.sqrt(len(subset))
 
 
+def test_a_validation_side_is_cut_from_the_training_side_alone(spark):
+    two_way = dict(split_at_random(spark.range(5000), "id", 0.2).collect())
+    three_way = dict(split_at_random(spark.range(5000), "id", 0.2, validation_share=0.3).collect())
+    moves = Counter((side, three_way[key]) for key, side in two_way.items())
+    assert set(moves) == {("test", "test"), ("train", "train"), ("train", "validation")}
+    assert abs(moves["train", "validation"] - 1500) <= 2 * math.sqrt(5000)
+    with pytest.raises(ValueError):
+        split_at_random(spark.range(1), "id", 0.6, validation_share=0.6)
+
+
 def test_exact_split_is_a_quarter_and_fair_to_any_subset(spark, tables):
     rows = sorted(dog_exact_split(spark, tables).collect())
     dogs = [(dog["entry_id"], dog["alter_halter"]) for dog in read_rows(tables, "dog_register")]

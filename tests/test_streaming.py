@@ -111,7 +111,8 @@ def test_a_watching_job_picks_up_new_files(spark, awkward_tables, tmp_path):
 
 
 def test_feature_summary(spark, tables, tmp_path):
-    summaries = Replay(spark, tables, "cereal_submissions", tmp_path).run_with_restarts(incremental.stream_feature_summary)
+    replay = Replay(spark, tables, "cereal_submissions", tmp_path)
+    summaries = replay.run_with_restarts(incremental.stream_feature_summary)
     recipes = brute.once(read_rows(tables, "cereal_submissions"))
     assert sorted(summary.column_name for summary in summaries) == sorted(NUMERIC_COLUMNS)
     for name, *summary in summaries:
@@ -143,7 +144,8 @@ def test_ages_are_predicted_by_the_stored_network(spark, medium_tables, tmp_path
     replay = Replay(spark, medium_tables, "dog_arrivals", tmp_path)
     result = replay.run_with_restarts(incremental.stream_age_predictions, lambda: replay.clear("dog_register"))
     train = [dog for dog in read_rows(medium_tables, "dog_register") if dog[AGE_CLASS] is not None]
-    codes, arrivals = brute.code_lists(train), {dog["arrival_id"]: dog for dog in read_rows(medium_tables, "dog_arrivals")}
+    codes = brute.code_lists(train)
+    arrivals = {dog["arrival_id"]: dog for dog in read_rows(medium_tables, "dog_arrivals")}
     assert sorted(row.arrival_id for row in result) == sorted(arrivals)
     judged, losses = [], []
     for row in result:
@@ -164,6 +166,25 @@ def test_real_csv_files_are_ingested_like_their_lines(spark, awkward_tables, tmp
     assert all(line.line_text and line.reason for line in job.stored().quarantined.collect())
 
 
+def test_a_merge_writes_only_the_rows_of_the_owners_it_touches(spark, tmp_path):
+    def dogs(id_column, owners, first_id=0):
+        schema = f"{id_column} bigint, halter_id bigint, rasse1 string, geburtsjahr_hund string"
+        return spark.createDataFrame([(*dog, None, None) for dog in enumerate(owners, first_id)], schema)
+
+    def counts(rows):
+        return sorted(map(tuple, rows.select("halter_id", "anzahl").collect()))
+
+    register = EnrichedRegister(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="no starting table"):
+        register.merge(dogs("arrival_id", [1]))
+    register.start_from(dogs("entry_id", [1, 1, 2, 3, None]))
+    register.merge(dogs("arrival_id", [1, 4, None]))
+    register.merge(dogs("arrival_id", [4, 2], first_id=10))
+    assert counts(spark.read.parquet(f"{tmp_path}/batch=1")) == [(1, 3)] * 3 + [(4, 1)]
+    assert counts(spark.read.parquet(f"{tmp_path}/batch=2")) == [(2, 2)] * 2 + [(4, 2)] * 2
+    assert counts(register.read()) == [(1, 3)] * 3 + [(2, 2)] * 2 + [(3, 1)] + [(4, 2)] * 2
+
+
 def test_upsert_ignores_batch_boundaries_and_repeats(spark, awkward_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "FULL_COPY_EVERY", 2)
     register, arrivals = EnrichedRegister(spark, str(tmp_path)), read_table(spark, awkward_tables, "dog_arrivals")
@@ -176,6 +197,24 @@ def test_upsert_ignores_batch_boundaries_and_repeats(spark, awkward_tables, tmp_
     assert not any("batch=1" in file for file in register.read().inputFiles())
 
 
+def test_a_table_sheds_replaced_rows_once_they_outweigh_the_rest(spark, tmp_path):
+    table = stored_tables.KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"])
+    expected, live = {}, []
+    for batch, n_changed in enumerate([20_000, 1, 1, 1, 1, 15_000, 15_000, 1, 1]):
+        table.add(spark.range(n_changed).selectExpr("id", f"{batch} AS version"), batch)
+        expected.update(dict.fromkeys(range(n_changed), batch))
+        live.append(table.live_batches()[0])
+    assert live == [0] * 7 + [7] * 2
+    assert dict(table.read().collect()) == expected and table.versions().count() == 20_001
+
+
+def test_a_stream_carries_on_across_full_copies(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "FULL_COPY_EVERY", 1)
+    query = incremental.stream_dogs_per_owner
+    result = Replay(spark, awkward_tables, "dog_arrivals", tmp_path).run_with_restarts(query)
+    assert_same_rows(result, stated_result(query, awkward_tables))
+
+
 def test_time_batches_follow_each_other_and_cover_the_feed(spark, small_tables):
     arrivals = read_table(spark, small_tables, "dog_arrivals").select("sent_at")
     batches = [sorted(batch.collect()) for batch in batches_by_time(arrivals, "sent_at", 3)]
