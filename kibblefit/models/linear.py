@@ -178,6 +178,9 @@ def glm_summary(rows: DataFrame, moments: Moments) -> list[tuple[str, float, flo
 
 def _standardised(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the features that vary, their correlations, and their covariances with the label per unit spread."""
+    overflowed = [name for name, spread in zip(moments.columns, moments.spread, strict=True) if not np.isfinite(spread)]
+    if overflowed:
+        raise OverflowError(f"some values of {', '.join(overflowed)} are not finite, or too large to be squared")
     varying = np.flatnonzero(moments.spread[:-1])
     spread, covariance = moments.spread[varying], moments.scatter / max(moments.n, 1)
     return varying, covariance[np.ix_(varying, varying)] / np.outer(spread, spread), covariance[varying, -1] / spread

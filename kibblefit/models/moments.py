@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.functions.expressions import quoted
-from kibblefit.operators.blocks import aggregate_blocks, aggregate_groups, finish_groups, merge_states
+from kibblefit.operators.blocks import aggregate_blocks, aggregate_groups, finish_groups, merge_states, merge_tasks_for
 from kibblefit.operators.sizing import measure
 
 _PART = "_part"
@@ -141,7 +141,8 @@ def moments_by_part(rows: DataFrame, columns: Sequence[str], part: Column, n_par
     """Moments for each value of ``part``, a number from 0 or a condition, from one scan and without a shuffle."""
     parts = _Parts(tuple(columns), n_parts)
     numbered = rows.select(*map(quoted, columns), part.cast("int"))
-    return parts.unpack(aggregate_blocks(numbered, parts.summarise, parts.merge))
+    merge_tasks = merge_tasks_for(None, n_parts * len(columns) * (len(columns) + 3))
+    return parts.unpack(aggregate_blocks(numbered, parts.summarise, parts.merge, merge_tasks))
 
 
 def moments_of_each(tables: Sequence[DataFrame], columns: Sequence[str]) -> list[Moments]:

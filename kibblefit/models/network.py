@@ -85,7 +85,7 @@ class Network:
     def _forward(self, codes: Sequence[np.ndarray]) -> np.ndarray:
         """A matrix with one row per class and one column per input row.
 
-        The sums run term by term. A matrix product rounds differently at different places in a batch,
+        The sums run term by term. The last digits of a matrix product vary with the place in a batch,
         and equal inputs must give exactly equal results.
         """
         first, *later = self.layers

@@ -35,6 +35,7 @@ MAX_TASKS = 16_384
 
 _STATE = StructField("state", BinaryType())
 _DIRECTLY_MERGED_NUMBERS = 1_000_000
+_SAFELY_FETCHED_NUMBERS = 16_000_000
 _PARTIALS_PER_MERGE_TASK = 64
 _MAX_MERGE_TASKS = 16
 _ROWS_GROUPED_AT_ONCE = 200_000
@@ -58,8 +59,13 @@ def aggregate_blocks(
     return _collect(partials, merge)
 
 
-def merge_tasks_for(n_rows: int, n_numbers: int) -> int | None:
-    """The ``merge_tasks`` for a table of ``n_rows`` and vectors of ``n_numbers``; none while the partials are few."""
+def merge_tasks_for(n_rows: int | None, n_numbers: int) -> int | None:
+    """The ``merge_tasks`` for a table of ``n_rows`` and vectors of ``n_numbers``; none while the partials are few.
+
+    A table of unknown size goes without only if even :data:`MAX_TASKS` partial results could be fetched safely.
+    """
+    if n_rows is None:
+        return None if MAX_TASKS * n_numbers <= _SAFELY_FETCHED_NUMBERS else _MAX_MERGE_TASKS
     n_partials = pinned_partitions(n_rows)
     if n_partials * n_numbers <= _DIRECTLY_MERGED_NUMBERS:
         return None

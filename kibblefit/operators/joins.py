@@ -42,7 +42,8 @@ def lookup_join(
     A side that is :class:`Measured` and small enough is broadcast. Otherwise the rows of each hot key
     are dealt into pieces by a hash of ``spread_by`` (columns that tell rows apart), and only the
     table rows of those keys are repeated, once per piece. Nothing depends on row order, so a
-    retried task sends every row where it went before.
+    retried task sends every row where it went before. If a task's share of a measured table fits in
+    memory, the rows are spared the sort of a merge join.
 
     ``how`` is ``inner`` or ``left``. ``key_counts`` is :func:`count_by` of ``rows``, if it is at hand;
     it need hold only the frequent keys.
@@ -59,6 +60,8 @@ def lookup_join(
         hot = _hot_keys(count_by(left, keys, "_rows") if key_counts is None else key_counts, keys)
         left = _with_pieces(left, hot, keys).withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.col("_piece")))
         right = _with_pieces(right, hot, keys).withColumn("_piece", F.expr("explode(sequence(0L, _piece - 1))"))
+        if isinstance(table, Measured) and table.fits_hash_join:
+            right = right.hint("shuffle_hash")
         on, helpers = [*keys, "_piece"], ["_piece"]
     renamed = {name: f"_looked_up_{name}" for name in on}
     equal = [

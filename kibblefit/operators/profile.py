@@ -18,22 +18,26 @@ def profile_columns(rows: DataFrame, key: str | None = None) -> DataFrame:
     The table's ``key`` is known never to repeat, so its values are counted without being shuffled.
     """
     cells = rows.withColumn(key, F.when(F.col(quoted(key)).isNotNull(), "")) if key else rows
-    values = count_by(stack_columns(cells, rows.columns, "string"), ["column_name", "value"], "n")
+    filled = stack_columns(cells, rows.columns, "string").dropna(subset="value")
+    values = count_by(filled, ["column_name", "value"], "n")
     every_column = local_frame(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, n bigint")
-    name, is_null = F.col("column_name"), F.col("value").isNull()
-    place = F.array_position(literal_array(rows.columns, "string"), name).cast("int")
-    types = literal_array([column_type for _, column_type in rows.dtypes], "string")
     figures = (
         values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(name)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(is_null, F.col("n"))).alias("n_null"),
-            F.sum(F.when(is_null, 0).when(name == F.lit(key), F.col("n")).otherwise(1)).alias("n_distinct"),
-        )
+        .groupBy("column_name")
+        .agg(F.sum("n").alias("n_filled"), F.count("value").alias("n_values"))
+        .withColumn("n_rows", rows.agg(F.count("*")).scalar())
+    )
+    name = F.col("column_name")
+    place = F.array_position(literal_array(rows.columns, "string"), name).cast("int")
+    types = literal_array([column_type for _, column_type in rows.dtypes], "string")
+    return figures.select(
+        place.alias("column_no"),
+        name,
+        F.element_at(types, place).alias("column_type"),
+        "n_rows",
+        (F.col("n_rows") - F.col("n_filled")).alias("n_null"),
+        F.when(name == F.lit(key), F.col("n_filled")).otherwise(F.col("n_values")).alias("n_distinct"),
     )
-    column_type = F.element_at(types, place).alias("column_type")
-    return figures.select(place.alias("column_no"), name, column_type, "n_rows", "n_null", "n_distinct")
 
 
 def audit_numbers(rows: DataFrame, columns: Sequence[str], marker: float) -> DataFrame:

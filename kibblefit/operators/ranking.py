@@ -12,6 +12,16 @@ from kibblefit.operators.joins import count_by
 from kibblefit.operators.sizing import measure
 
 
+def first_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest ``key``, which is unique and never null.
+
+    They are found from the key column alone. The filter that then fetches them reaches the scan, which skips
+    the other columns of every row group that holds none of them.
+    """
+    lowest = rows.select(key).orderBy(key).take(n)
+    return rows.where(F.col(key) <= F.lit(lowest[-1][0] if lowest else None)).orderBy(key).limit(n)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1. Each task passes on only its own first ``n``."""
     if not by:

@@ -17,6 +17,7 @@ from kibblefit.session import broadcast_bytes
 from kibblefit.sources import storage
 
 _FIELD_BYTES = 8
+_HASHED_BYTES_PER_TASK = 64 * 1024**2
 _FIXED_WIDTH = (NumericType, BooleanType, DateType)
 
 
@@ -33,6 +34,12 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= broadcast_bytes(self.rows.sparkSession)
 
+    @property
+    def fits_hash_join(self) -> bool:
+        """Whether each task of a shuffle join can hold its share of the rows, which must have different keys."""
+        n_tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.n_bytes <= n_tasks * _HASHED_BYTES_PER_TASK
+
     def bounding(self, rows: DataFrame) -> Measured:
         """Bounds for ``rows`` that are made from these by dropping rows or columns and adding fixed-width ones."""
         n_added = len(set(rows.columns) - set(self.rows.columns))

@@ -69,10 +69,12 @@ def assign_folds(rows: DataFrame, key: str, n_folds: int, seed: int = DEFAULT_SE
 
 
 def draw_one(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One random row, or none of none, with ``n_candidates``, the number of rows it was drawn from."""
-    drawn = F.min_by(F.struct("*"), _luck(key, seed, "draw"))
-    found = rows.agg(drawn.alias("drawn"), F.count("*").alias("n_candidates"))
-    return found.where(F.col("n_candidates") > 0).select("drawn.*", "n_candidates")
+    """One random row, or none of none, with ``n_candidates``, the number of rows it was drawn from.
+
+    The draw reads only the key; the row is then fetched by a filter that reaches the scan.
+    """
+    drawn, n_candidates = rows.agg(F.min_by(key, _luck(key, seed, "draw")), F.count("*")).first()
+    return rows.where(F.col(key) == F.lit(drawn)).withColumn("n_candidates", F.lit(n_candidates).cast("bigint"))
 
 
 def _luck(key: str, seed: int, purpose: str) -> Column:

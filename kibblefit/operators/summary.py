@@ -1,4 +1,4 @@
-"""Exact eight-figure summaries: count, mean, standard deviation, extremes and quartiles.
+"""Exact summaries of distributions (count, mean, standard deviation, extremes, quartiles) and comparisons of two.
 
 Rows are first reduced to a count per distinct value, so a value that fills a third of the table is
 one row, and the quartiles are read off running totals of those counts.
@@ -48,3 +48,26 @@ def summarize_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         rows.sparkSession, [(name, None, 0) for name in columns], "column_name string, value double, n bigint"
     )
     return summarize_counts(counts.union(every_column), ["column_name"], "value", "n")
+
+
+def compare_columns(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column with finite values, their number and mean in both tables, and the ``distance`` between them.
+
+    That is the Kolmogorov-Smirnov statistic: the largest gap between the tables' shares of values up to any
+    point. It runs from 0 for the same distribution to 1 for no overlap, and is null if a table has no values.
+    """
+    cells = [stack_columns(rows, columns, "double").where(all_finite("value")) for rows in (old, new)]
+    both = cells[0].withColumn("side", F.lit("old")).union(cells[1].withColumn("side", F.lit("new")))
+    sides = {"old": "n_old", "new": "n_new"}
+    per_side = (F.count_if(F.col("side") == side).alias(n) for side, n in sides.items())
+    counts = measure(both.groupBy("column_name", "value").agg(*per_side))
+    old_share, new_share = (F.try_divide(F.col(f"{n}_before") + F.col(n), f"{n}_total") for n in sides.values())
+    return (
+        running_totals(counts, ["column_name"], "value", list(sides.values()))
+        .groupBy("column_name")
+        .agg(
+            *(F.sum(n).alias(n) for n in sides.values()),
+            *(F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"mean_{s}") for s, n in sides.items()),
+            F.max(F.abs(old_share - new_share)).alias("distance"),
+        )
+    )

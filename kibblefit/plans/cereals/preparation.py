@@ -9,8 +9,8 @@ from kibblefit.functions.aggregates import sketched_summary
 from kibblefit.functions.expressions import all_finite, feature_array, gap_reason
 from kibblefit.operators.profile import audit_numbers
 from kibblefit.operators.splits import split_at_random
-from kibblefit.operators.summary import summarize_columns
-from kibblefit.plans.cereals.inputs import all_cereals, training_rows
+from kibblefit.operators.summary import compare_columns, summarize_columns
+from kibblefit.plans.cereals.inputs import all_cereals, once_each, submissions, training_rows
 from kibblefit.sources import storage
 from kibblefit.sources.triage import REASON
 
@@ -33,6 +33,14 @@ def cereal_numeric_summary(spark: SparkSession, tables: str) -> DataFrame:
     return summarize_columns(all_cereals(spark, tables), NUMERIC_COLUMNS)
 
 
+def recipe_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each numeric column of the new recipes has moved from the listed cereals that the models learnt from.
+
+    ``distance`` runs from 0 for the same distribution to 1 for no overlap. A high one calls for retraining.
+    """
+    return compare_columns(all_cereals(spark, tables), once_each(submissions(spark, tables)), NUMERIC_COLUMNS)
+
+
 def rating_quartiles_by_maker(spark: SparkSession, tables: str) -> DataFrame:
     """Summary of each maker's ratings. Quartiles come from a mergeable sketch, so a huge maker costs no more."""
     rated = training_rows(spark, tables, features=[])

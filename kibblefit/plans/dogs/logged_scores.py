@@ -81,6 +81,24 @@ def age_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def age_score_calibration(spark: SparkSession, tables: str, n_bands: int = 10) -> DataFrame:
+    """Whether each logged network's confidence can be believed: its mean against the accuracy, band by band.
+
+    Band 0 holds the predictions with a confidence below a tenth, and band 9 those from nine tenths.
+    """
+    logged, classes = _logged_predictions(spark, tables)
+    scores = F.col("scores")
+    judged = classes.encode(logged, [AGE_CLASS], spread_by=["score_id"]).select(
+        "model_name", top_probability(scores).alias("confidence"), (argmax(scores) == F.col(_CODE)).alias("is_right")
+    )
+    band = F.least(F.floor(n_bands * F.col("confidence")), F.lit(n_bands - 1)).cast("int").alias("band")
+    return judged.groupBy("model_name", band).agg(
+        F.count("*").alias("n_used"),
+        F.avg("confidence").alias("confidence"),
+        F.avg(F.col("is_right").cast("double")).alias("accuracy"),
+    )
+
+
 def _logged_predictions(spark: SparkSession, tables: str) -> tuple[DataFrame, CodeLists]:
     """The logged rows with one finite score per class, once each, beside their labelled dog; and the classes."""
     dogs = labelled_dogs(spark, tables).select("entry_id", *AGE_INPUTS, AGE_CLASS)

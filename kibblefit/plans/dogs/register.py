@@ -11,7 +11,7 @@ from kibblefit.functions.expressions import percent
 from kibblefit.jobs.register import enrich
 from kibblefit.operators.joins import attach_counts, count_by
 from kibblefit.operators.profile import profile_columns
-from kibblefit.operators.ranking import frequent_keys, top_rows
+from kibblefit.operators.ranking import first_rows, frequent_keys, top_rows
 from kibblefit.operators.sizing import measure
 from kibblefit.operators.summary import summarize_counts
 from kibblefit.plans.dogs.inputs import all_dogs, labelled_dogs, owned_dogs
@@ -24,7 +24,7 @@ def dog_register_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def dog_register_preview(spark: SparkSession, tables: str, n_rows: int = 20) -> DataFrame:
     """The twenty earliest entries, a preview that does not depend on how the table is stored."""
-    return all_dogs(spark, tables).orderBy("entry_id").limit(n_rows)
+    return first_rows(all_dogs(spark, tables), "entry_id", n_rows)
 
 
 def dogs_per_owner(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,6 +38,17 @@ def empty_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **headers)
 
 
+@pytest.fixture(scope="session")
+def blank_tables(spark, tmp_path_factory):
+    """Rows that are null wherever they may be: they have their id and, in a feed, the time they were sent."""
+    blank = {
+        name: [{column: row.get(column) for column in (next(iter(row)), "sent_at")} for row in rows[:20]]
+        for name, rows in awkward_rows().items()
+        if not name.endswith("csv_lines")
+    }
+    return write_tables(tmp_path_factory.mktemp("blank"), **blank)
+
+
 @pytest.fixture(params=["medium_tables", "awkward_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)

@@ -12,7 +12,7 @@ from pytest import approx
 from kibblefit.domain import ALL_FEATURES, NUMERIC_COLUMNS, NUTRITION_FEATURES
 from kibblefit.models.huber import fit_huber
 from kibblefit.models.linear import fit_linear, glm_summary
-from kibblefit.models.moments import moments_of
+from kibblefit.models.moments import Moments, moments_by_part, moments_of
 from kibblefit.plans.cereals import linear_models
 from kibblefit.plans.cereals.inputs import training_rows
 from tests.support import brute_force as brute
@@ -175,6 +175,19 @@ def test_a_large_offset_costs_no_precision(spark):
     assert fit_linear(moments_of(rows.repartition(7), names)).coefficients == approx([1.5, -2.0])
 
 
+def test_a_column_that_cannot_be_squared_is_named(spark):
+    rows, names = frame(spark, np.array([[1.0, 1e300], [2.0, 0.0], [4.0, 1.0]]), np.arange(3.0))
+    with pytest.raises(OverflowError, match="values of x1 are"):
+        fit_linear(moments_of(rows.coalesce(1), names))
+
+
+def test_moments_of_many_parts_are_those_of_each_part(spark):
+    rows = spark.range(0, 3000, numPartitions=5).selectExpr("id", "id * id % 17 AS y")
+    values = np.array(rows.collect(), dtype=float)
+    for number, part in enumerate(moments_by_part(rows, rows.columns, rows.id % 150, 150)):
+        assert part.pack() == approx(Moments.of_block(rows.columns, values[number::150]).pack(), abs=1e-6)
+
+
 def test_fit_per_maker(spark, tables):
     makers, common = defaultdict(list), plain_fit(tables)
     for row in brute.training(tables, NUTRITION_FEATURES):

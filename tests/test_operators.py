@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from kibblefit.operators import blocks, joins
+from kibblefit.operators import blocks, joins, sizing
 from kibblefit.operators.encoding import CodeLists, encode_key
 from kibblefit.operators.frames import rename_column
 from kibblefit.operators.joins import attach_counts, lookup_join
@@ -55,6 +55,15 @@ def test_a_table_is_broadcast_by_its_measured_bytes_not_its_rows(spark):
         assert "_piece" in plan_of(lookup_join(spark.range(99), measure(long), ["id"], spread_by=["id"]))
 
 
+def test_a_table_too_large_for_the_tasks_memory_is_merge_joined(spark, large_scale_plans, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, -1, id DIV 2) AS key")
+    hashed = attach_counts(rows, {"n": ["key"]}, spread_by=["id"])
+    monkeypatch.setattr(sizing, "_HASHED_BYTES_PER_TASK", 100)
+    merged = attach_counts(rows, {"n": ["key"]}, spread_by=["id"])
+    assert "ShuffledHashJoin" in plan_of(hashed) and "SortMergeJoin" in plan_of(merged)
+    assert sorted(hashed.collect()) == sorted(merged.collect())
+
+
 def test_nothing_is_broadcast_in_a_session_that_forbids_it(spark):
     with settings(spark, {AUTO_BROADCAST: "-1"}):
         assert not measure(spark.range(0)).fits_broadcast

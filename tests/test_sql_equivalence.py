@@ -28,3 +28,8 @@ def test_with_the_plans_for_huge_tables(spark, awkward_tables, large_scale_plans
 @pytest.mark.parametrize("name", STATED)
 def test_without_records(spark, empty_tables, name):
     check(spark, name, empty_tables)
+
+
+@pytest.mark.parametrize("name", [name for name, query in STATED.items() if "deliveries" not in query.__module__])
+def test_with_nothing_but_ids(spark, blank_tables, name):
+    check(spark, name, blank_tables)
