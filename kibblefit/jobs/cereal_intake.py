@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kibblefit.domain import RATING, RATING_TEST_SHARE, UNKNOWN_MARKER
 from kibblefit.functions.expressions import gap_reason, literal_array
 from kibblefit.models.moments import Moments, moments_by_part
+from kibblefit.operators.frames import complete_rows
 from kibblefit.operators.splits import SIDE, SIDES, split_at_random
 from kibblefit.report import Report
 from kibblefit.sources.delimited import LINE_COLUMNS, TypeInference, cast_cells, read_by_header
@@ -48,7 +49,16 @@ def take_in(
     report.preview("Input", cast_cells(cells, types).drop(*LINE_COLUMNS), _PREVIEW_ROWS)
     report.figures("Input", n_records=n_records, n_quarantined=triage.quarantined.count())
     report.lap("Read the input")
-    return triage.accepted.withColumns({name: F.col(name).cast("int") for name in features if types[name] == "int"})
+    return triage.accepted.withColumns({name: F.col(name).cast(_number_type(types[name])) for name in features})
+
+
+def usable_lines(spark: SparkSession, source: str, features: Sequence[str]) -> DataFrame:
+    """The lines of :func:`take_in` straight from the text, for a caller that reads them once and stores nothing."""
+    numbers = (*features, RATING)
+    cells = read_by_header(read_lines(spark, source), CEREAL_FILES, numbers)
+    types = TypeInference(cells, CEREAL_FILES).types()
+    typed = cast_cells(cells, {**{name: _number_type(types[name]) for name in features}, RATING: "double"})
+    return complete_rows(typed, numbers)
 
 
 def split_lines(cereals: DataFrame, seed: int, validation_share: float = 0.0) -> DataFrame:
@@ -61,3 +71,7 @@ def sides_of(cereals: DataFrame, features: Sequence[str]) -> dict[str, Side]:
     place = F.array_position(literal_array(SIDES, "string"), F.col(SIDE)) - 1
     moments = moments_by_part(cereals, [*features, RATING], place, len(SIDES))
     return {name: Side(cereals.where(F.col(SIDE) == name), own) for name, own in zip(SIDES, moments, strict=True)}
+
+
+def _number_type(inferred: str) -> str:
+    return "int" if inferred == "int" else "double"

@@ -24,7 +24,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread_out(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan out by a unique ``key`` if it would leave most cores idle; any larger input is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def pinned_partitions(n_rows: int) -> int:

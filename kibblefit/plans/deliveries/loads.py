@@ -42,8 +42,7 @@ def cereal_csv_load(spark: SparkSession, tables: str) -> DataFrame:
 def cereal_csv_inferred_load(spark: SparkSession, tables: str) -> DataFrame:
     """Every data line of the cereal files, each column with the narrowest type that holds all of its cells."""
     cells = delimited.read_by_header(_lines(spark, tables, "cereal_csv_lines"), CEREAL_FILES)
-    schema = delimited.TypeInference(cells, CEREAL_FILES).table()
-    types = dict(schema.select("column_name", "inferred_type").collect())
+    types = delimited.TypeInference(cells, CEREAL_FILES).types()
     return delimited.cast_cells(cells, types).drop("line_text")
 
 

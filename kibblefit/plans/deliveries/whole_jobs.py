@@ -52,7 +52,7 @@ def rating_regression_report(spark: SparkSession, tables: str) -> DataFrame:
     The what-if food is a steak, to show what the model makes of something far from any cereal.
     """
     with Report(spark, "rating-report") as report:
-        usable = cereal_intake.take_in(spark, table_path(tables, "cereal_csv_lines"), NUTRITION_FEATURES, report)
+        usable = cereal_intake.usable_lines(spark, table_path(tables, "cereal_csv_lines"), NUTRITION_FEATURES)
         model, train, test = rating_regression.fit_and_judge(cereal_intake.split_lines(usable, DEFAULT_SEED), report)
     sizes = (train.n_rows + test.n_rows, train.n_rows, test.n_rows)
     quality = (train.rmse, train.r2, test.rmse, test.r2)

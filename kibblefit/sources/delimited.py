@@ -116,6 +116,10 @@ class TypeInference:
             )
         )
 
+    def types(self) -> dict[str, str]:
+        """The type of each column, from one pass."""
+        return dict(self.table().select("column_name", "inferred_type").collect())
+
     def observed_cells(self) -> DataFrame:
         """The cells, for a job that reads them all anyway. Once it has run, :meth:`found` has the result."""
         return self._cells.observe(self._observation, *self._figures).drop(_PLAIN)

@@ -38,8 +38,8 @@ class EnrichedRegister:
             raise RuntimeError("there is no starting table to merge into")
         stored = self.table.versions()
         merged_before = stored.where(F.col("origin") == "arrival").select("origin_id")
-        dogs = _owned_dogs(arrivals, "arrival", "arrival_id")
-        with measured_in_cache(_unmerged(dogs, merged_before)) as new:
+        dogs = _owned_dogs(arrivals, "arrival", "arrival_id").distinct()
+        with measured_in_cache(dogs.join(merged_before, "origin_id", "left_anti")) as new:
             if not new.n_rows:
                 return
             with measured_in_cache(_owner_counts(stored, new)) as owners:
@@ -70,16 +70,6 @@ def _owned_dogs(dogs: DataFrame, origin: str, id_column: str) -> DataFrame:
     )
 
 
-def _unmerged(dogs: DataFrame, merged_before: DataFrame) -> DataFrame:
-    """Each dog once, unless its id is among those merged before.
-
-    This is an outer join because Spark would move an anti join ahead of the removal of copies, and all
-    the copies of a much repeated message would then meet in one task.
-    """
-    marked = dogs.distinct().join(merged_before.withColumn("_is_stored", F.lit(True)), "origin_id", "left")
-    return marked.where(F.col("_is_stored").isNull()).select(*dogs.columns)
-
-
 def _owner_counts(stored: DataFrame, new: Measured) -> DataFrame:
     """The owners of the new dogs, with their counts ``_before`` and ``_after`` the batch.
 
