@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.llm import production
-from kibblefit.llm.corpus import read_documents
+from kibblefit.llm.corpus import read_corpus_table, read_documents
 from kibblefit.llm.exact_copies import find_exact_copies
+from kibblefit.llm.jaccard import jaccard_components
+from kibblefit.llm.near_vectors import near_vector_components
 from kibblefit.llm.prefix_counts import longest_prefix_within, prefix_token_counts, total_tokens
+from kibblefit.llm.repeats import remove_repeats
 from kibblefit.llm.tokenizing import read_tokenizer
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -20,6 +23,27 @@ def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     return find_exact_copies(read_documents(spark, tables)).drop("text_key")
 
 
+def repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses when all strings of 200 bytes that occur twice are cut, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, tables), length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, its group and number of links at a Jaccard similarity of 0.85 over four-word shingles."""
+    return jaccard_components(read_documents(spark, tables), words=4, threshold=0.85).drop("kept", "text_key")
+
+
+def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """For every embedding, its group and number of links at a cosine of 0.95, and whether it stays."""
+    return near_vector_components(read_corpus_table(spark, tables, "embeddings"), threshold=0.95)
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document, with its place in a training sequence and a checksum of its token ids."""
     return production.packing_manifest(read_documents(spark, tables))
