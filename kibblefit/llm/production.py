@@ -5,14 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kibblefit.llm.corpus import held_out
+from kibblefit.llm.mixing import document_profiles, mix_to_targets
 from kibblefit.llm.packing import pack_documents
+from kibblefit.llm.quality import QualityModel
 from kibblefit.llm.tokenizing import read_tokenizer
 
+MIN_QUALITY = 0.3
+
+# Each category's share of the mixture goes as the square root of its tokens, which holds back the dominant ones.
+MIXTURE_TARGETS = {"topic": 0.5, "lang": 0.5, "source": 0.5}
+MIXTURE_TOKEN_SHARE = 0.5
+
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 2
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Trusts the documents labelled good, takes all as unlabelled text, and sees nothing of the held-out ones."""
+    return QualityModel.fit(docs.where(~held_out()), trusted=labels.where(F.col("quality") == 1))
+
+
+def mixture(docs: DataFrame) -> DataFrame:
+    """The profile of each of ``docs``, with its probability and whether it is kept."""
+    profiles = document_profiles(docs, read_tokenizer(TRAINING_TOKENIZER))
+    return mix_to_targets(profiles, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with the CRC-32 of its ids in the place of the ids."""
     return pack_documents(

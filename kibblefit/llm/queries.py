@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.llm import production
-from kibblefit.llm.corpus import read_corpus_table, read_documents
+from kibblefit.llm.corpus import held_out, read_corpus_table, read_documents
 from kibblefit.llm.exact_copies import find_exact_copies
 from kibblefit.llm.jaccard import jaccard_components
+from kibblefit.llm.language import LanguageModel
 from kibblefit.llm.near_vectors import near_vector_components
+from kibblefit.llm.pii import PATTERN_KINDS, fit_tagger, personal_data
 from kibblefit.llm.prefix_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from kibblefit.llm.repeats import remove_repeats
 from kibblefit.llm.tokenizing import read_tokenizer
@@ -18,6 +20,40 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
 
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, the count and a digest of its pattern matches, and all its spans as ``kind:start:end``."""
+    docs = read_documents(spark, tables)
+    found = docs.select("doc_id", personal_data("text", fit_tagger(docs)).alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality score and verdict, from a model that has not seen the held-out fifth."""
+    docs = read_documents(spark, tables)
+    model = production.quality_model(docs, read_corpus_table(spark, tables, "labels"))
+    scored = docs.select("doc_id", held_out(), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= production.MIN_QUALITY).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeliest language and its probability, from a network that has not seen the held-out fifth."""
+    docs = read_documents(spark, tables)
+    identified = docs.select("doc_id", LanguageModel.fit(docs.where(~held_out())).identify("text").alias("best"))
+    return identified.select("doc_id", held_out(), F.col("best.lang").alias("lang_pred"), "best.score")
+
+
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the size of its group of identical texts and the one of them that stays."""
     return find_exact_copies(read_documents(spark, tables)).drop("text_key")
@@ -44,6 +80,11 @@ def near_vector_groups(spark: SparkSession, tables: str) -> DataFrame:
     return near_vector_components(read_corpus_table(spark, tables, "embeddings"), threshold=0.95)
 
 
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's source, language, topic and tokens, its calibrated probability, and whether it was drawn."""
+    return production.mixture(read_documents(spark, tables)).drop("text_key")
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document, with its place in a training sequence and a checksum of its token ids."""
     return production.packing_manifest(read_documents(spark, tables))
