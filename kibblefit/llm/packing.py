@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kibblefit.functions.expressions import literal_array
 from kibblefit.llm.batches import Batches, Columns, map_batches, offsets_of, ranges, text_blocks
 from kibblefit.llm.corpus import stored, texts_of
-from kibblefit.llm.tokenizing import id_table, spaced_words
+from kibblefit.llm.tokenizing import id_table, per_worker, spaced_words
 from kibblefit.operators.joins import count_by, lookup_join
 from kibblefit.operators.sizing import measure
 from kibblefit.session import broadcast_bytes, sort_range_rows
@@ -88,12 +88,11 @@ def assemble_sequences(packed: DataFrame, *, capacity: int, pad_id: int = 0) ->
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, longest: int, end_id: int) -> DataFrame:
     """Each document's ids in pieces of ``longest`` and a rest: doc_id, start, length, ids, doc_tokens."""
+    table = per_worker(docs.sparkSession, id_table, tokenizer)
 
     def cut_task(batches: Batches) -> Iterator[Columns]:
-        table = None
         for block in text_blocks(batches):
-            table = table or id_table(tokenizer)
-            ids, offsets = table.spell(spaced_words(block["text"]))
+            ids, offsets = table().spell(spaced_words(block["text"]))
             ids, doc_tokens = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // longest)
             doc = np.repeat(np.arange(len(block)), n_pieces)

@@ -1,4 +1,4 @@
-"""Tokenizing at the speed of a table lookup: each distinct word is worked out once in a task."""
+"""Tokenizing at the speed of a table lookup: each distinct word is worked out once in a worker."""
 
 from __future__ import annotations
 
@@ -8,17 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from kibblefit.llm.batches import Words, bytes_of
 
-_CACHED_BYTES = 64 * 1024**2
+_CACHED_BYTES = 128 * 1024**2
 _BYTES_PER_ENTRY = 160
 
 # The second-to-last UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-_PROBE = "It's 12 o'clock.\n\nTwo  spaces,\ta tab \n and an é! "
+_PROBE = "It's 12 o'clock.\n\nTwo  spaces,\ta tab \n and\nan é! "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -30,13 +31,20 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 def spaced_words(texts: pa.Array) -> Words:
-    """The texts cut, with nothing left out, wherever ASCII white space follows something that is no space."""
+    """The texts cut, with nothing left out, at places that no token reaches across.
+
+    Those are where ASCII white space follows something that is no space, between such a line feed and a letter,
+    and between a letter and a comma or full stop. Only ASCII letters count.
+    """
     data, offsets = bytes_of(texts)
-    is_space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    is_letter = (data | 0x20) - np.uint8(ord("a")) <= ord("z") - ord("a")
     is_cut = np.zeros(len(data) + 1, bool)
     np.greater(is_space[1:], is_space[:-1], out=is_cut[1:-1])
     after_wide = np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80))
     is_cut[after_wide[np.isin(data[after_wide], _WIDE_SPACE_BYTES)] + 2] = False
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -45,27 +53,46 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 class WordTable:
-    """Remembers, in bounded memory, the 32-bit integers that ``work_out`` gives for each of a list of words."""
+    """Remembers the 32-bit integers that ``work_out`` gives for each of a list of words.
+
+    When its memory is full it forgets the words that it met last, since the frequent ones turn up early.
+    """
 
-    def __init__(self, work_out: Callable[[list[str]], Iterable[bytes]]):
-        self._work_out = work_out
+    def __init__(self, work_out: Callable[[list[str]], Iterable[bytes]], max_bytes: int = _CACHED_BYTES):
+        self._work_out, self._max_bytes = work_out, max_bytes
         self._known: dict[str, bytes] = {}
         self._n_bytes = 0
 
     def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all the words end to end, and the offsets of the texts in them."""
-        if self._n_bytes > _CACHED_BYTES:
-            self._known, self._n_bytes = {}, 0
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         entries = list(map(self._known.get, distinct))
         missing = [index for index, entry in enumerate(entries) if entry is None]
         for index, entry in zip(missing, self._work_out([distinct[index] for index in missing]), strict=True):
             entries[index] = self._known[distinct[index]] = entry
             self._n_bytes += _BYTES_PER_ENTRY + len(distinct[index]) + len(entry)
+        while self._n_bytes > self._max_bytes:
+            self._n_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._known.popitem()))
         data, offsets = bytes_of(pa.array(entries, pa.large_binary()).take(words.codes))
         return data.view(np.int32), offsets[words.offsets] // 4
 
 
+def per_worker(spark: SparkSession, make: Callable[[str], WordTable], definition: str) -> Callable[[], WordTable]:
+    """For use in tasks: a function that gives ``make(definition)``, made once in each Python worker.
+
+    The table is kept in the worker's own copy of a broadcast, so one task's words serve the next, and Spark lets go
+    of it with the job. It is only a cache: a new worker gives the same results.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def table() -> WordTable:
+        if "table" not in shared.value:
+            shared.value["table"] = make(shared.value["definition"])
+        return shared.value["table"]
+
+    return table
+
+
 def id_table(definition: str) -> WordTable:
     """The token ids of :func:`spaced_words`, without added special tokens, truncation or padding.
 
@@ -84,7 +111,7 @@ def id_table(definition: str) -> WordTable:
             yield from (ids[start:end] for start, end in zip(cuts, cuts[1:]))
 
     table = WordTable(encode)
-    by_words, _ = table.spell(spaced_words(pa.array([_PROBE])))
-    if by_words.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if table.spell(spaced_words(pa.array([probe])))[0].tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError("this tokenizer does not encode a text word by word")
     return table
