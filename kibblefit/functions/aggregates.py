@@ -26,11 +26,11 @@ def r2(label: str, prediction: str) -> Column:
 
 
 def classification_metrics(actual: Column, predicted: Column, probabilities: Column, loss: Column) -> list[Column]:
-    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` of rows with an actual and a predicted class code."""
+    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` from class codes; a row that lacks either code is a miss."""
     return [
         F.count("*").alias("n_used"),
         F.avg(loss).alias("log_loss"),
-        F.avg((predicted == actual).cast("double")).alias("accuracy"),
+        F.avg(F.when(predicted == actual, 1.0).otherwise(0.0)).alias("accuracy"),
         F.avg(code_gap(probabilities, actual)).alias("mse"),
     ]
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS, AGE_TEST_SHARE, DEFAULT_SEED
-from kibblefit.models.classifier import WEIGHT, Classifier, count_cases, evaluate
+from kibblefit.models.classifier import WEIGHT, Classifier, count_cases
 from kibblefit.models.network import NetworkSettings
-from kibblefit.operators.encoding import CodeLists
+from kibblefit.operators.encoding import CodeLists, code_column
 from kibblefit.operators.splits import SIDE, TEST, TRAIN, draw_one, split_exactly
 from kibblefit.report import Report
 from kibblefit.sources import storage
@@ -17,6 +17,7 @@ from kibblefit.sources.lines import read_lines
 from kibblefit.sources.schemas import DOG_FILES, MISSING_WORDS
 
 _COLUMNS = (*AGE_INPUTS, AGE_CLASS)
+_PREVIEW_ROWS = 5
 
 
 def run(
@@ -36,10 +37,15 @@ def run(
         dogs = split_exactly(stored, "line_id", AGE_TEST_SHARE, seed)
         cases = count_cases(dogs, [SIDE, *_COLUMNS])
         codes = CodeLists.fit(cases.rows, _COLUMNS, WEIGHT)
+        settings = NetworkSettings(one_hot=one_hot, seed=seed)
+        coded = codes.encode(stored, _COLUMNS, spread_by=["line_id"]).select(*map(code_column, _COLUMNS))
+        report.preview("Coded lines", coded, _PREVIEW_ROWS)
+        n_features, *_, n_classes = settings.widths([codes.sizes[name] for name in AGE_INPUTS], codes.sizes[AGE_CLASS])
+        report.figures("Network", n_features=n_features, n_classes=n_classes)
         report.lap("Split the lines and coded their values")
 
         train = cases.bounding(cases.rows.where(F.col(SIDE) == TRAIN))
-        classifier = Classifier.train(train, codes, AGE_INPUTS, AGE_CLASS, NetworkSettings(one_hot=one_hot, seed=seed))
+        classifier = Classifier.train(train, codes, AGE_INPUTS, AGE_CLASS, settings)
         classifier.save(spark, f"{report.folder}/model")
         report.lap("Trained the network")
 
@@ -51,11 +57,12 @@ def run(
 
 
 def _report_on(classifier: Classifier, test: DataFrame, report: Report, seed: int) -> None:
-    figures, network = evaluate(test), classifier.network
+    figures, network = classifier.evaluate(test), classifier.network
     report.table("Age classes", ["code", AGE_CLASS], enumerate(classifier.classes))
     report.figures("Split", n_train=network.n_rows if network else 0, n_test=figures.pop("n_used"))
     if network:
         losses = network.losses
+        report.table("Loss after each pass", ["pass", "loss"], enumerate(losses))
         report.figures("Training side", n_passes=len(losses) - 1, untrained_loss=losses[0], trained_loss=losses[-1])
     report.figures("Test side", **figures)
     for example in draw_one(test, "line_id", seed).drop("n_candidates").collect():

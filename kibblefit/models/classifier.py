@@ -12,13 +12,17 @@ from kibblefit.functions.aggregates import classification_metrics
 from kibblefit.functions.expressions import literal_array, quoted
 from kibblefit.functions.scores import argmax
 from kibblefit.models.network import Network, NetworkSettings, train_network
+from kibblefit.models.wide_network import WideNetwork, train_wide_network
 from kibblefit.operators.encoding import CodeLists, code_column
-from kibblefit.operators.joins import count_by
+from kibblefit.operators.joins import count_by, lookup_join
 from kibblefit.operators.sizing import Measured, measure
+from kibblefit.session import BROADCAST_BYTES, sendable_bytes
 from kibblefit.sources import storage
 
 WEIGHT = "n_rows"
 
+_PARAMETER_BYTES = 8
+
 
 def count_cases(rows: DataFrame, columns: Sequence[str]) -> Measured:
     """The distinct combinations of ``columns``, each with its number of rows: all that training needs of a table."""
@@ -33,7 +37,7 @@ class Classifier:
     target: str
     classes: list[str]
     codes: CodeLists
-    network: Network | None
+    network: Network | WideNetwork | None
 
     @classmethod
     def fit(
@@ -49,11 +53,19 @@ class Classifier:
     def train(
         cls, cases: Measured, codes: CodeLists, inputs: Sequence[str], target: str, settings: NetworkSettings
     ) -> Classifier:
-        """Train on :func:`count_cases` of labelled rows, with ``codes`` that cover at least those rows."""
-        columns = [*inputs, target]
+        """Train on :func:`count_cases` of labelled rows, with ``codes`` that cover at least those rows.
+
+        The inputs may have any number of values: one-hot weights too large to send to every task are joined as a
+        table. The classes must be few enough to send, since every prediction lists them all.
+        """
+        columns, limit = [*inputs, target], sendable_bytes(cases.rows.sparkSession)
+        if codes.lists[target].n_bytes > limit:
+            raise ValueError(f"the {codes.sizes[target]} classes of {target} take more than {BROADCAST_BYTES}")
         coded = codes.encode(cases.rows, columns, spread_by=columns).select(*map(code_column, columns), WEIGHT)
         sizes = [codes.sizes[column] for column in inputs]
-        network = train_network(coded, cases.n_rows, sizes, codes.sizes[target], settings)
+        is_wide = settings.one_hot and settings.n_parameters(sizes, codes.sizes[target]) * _PARAMETER_BYTES > limit
+        train = train_wide_network if is_wide else train_network
+        network = train(coded, cases.n_rows, sizes, codes.sizes[target], settings)
         classes = [category for _, category in sorted(codes.lists[target].rows.select("code", "category").collect())]
         return cls(tuple(inputs), target, classes, codes, network)
 
@@ -62,16 +74,21 @@ class Classifier:
         stored = storage.read_json(spark, f"{path}/network.json")
         codes = CodeLists.load(spark, f"{path}/code_lists", [*stored["inputs"], stored["target"]])
         network = stored["network"] and Network.from_document(stored["network"])
+        if storage.exists(spark, f"{path}/first_layer"):
+            network = WideNetwork(spark.read.parquet(f"{path}/first_layer"), network)
         return cls(tuple(stored["inputs"]), stored["target"], stored["classes"], codes, network)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store network and code lists at the new ``path``, both or neither."""
-        network = self.network and self.network.to_document()
+        is_wide = isinstance(self.network, WideNetwork)
+        network = self.network and (self.network.head if is_wide else self.network).to_document()
         document = {"inputs": self.inputs, "target": self.target, "classes": self.classes, "network": network}
 
         def write(folder: str) -> None:
             self.codes.save(f"{folder}/code_lists")
             storage.publish_json(spark, f"{folder}/network.json", document)
+            if is_wide:
+                storage.write_table(self.network.first_layer, f"{folder}/first_layer")
 
         storage.publish(spark, path, write)
 
@@ -80,18 +97,23 @@ class Classifier:
 
         A value never seen in training sets no indicator in a one-hot network. As a number it has no
         meaning, so there the row is not scored and both results are null.
+
+        Each different combination of inputs is scored once and joined back, so ``rows`` are read twice.
         """
-        codes = [quoted(code_column(name)) for name in self.inputs]
+        combinations = count_cases(rows, self.inputs).rows
+        scored = measure(self.predict_row_by_row(combinations.drop(WEIGHT), spread_by=self.inputs))
+        return lookup_join(rows, scored, self.inputs, spread_by=spread_by, match_nulls=True, key_counts=combinations)
+
+    def predict_row_by_row(self, rows: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+        """The same as :meth:`predict` from one read that stores nothing, which suits the batches of a stream."""
+        coded = self.codes.encode(rows, self.inputs, spread_by=spread_by)
         if self.network is None:
-            scored, probabilities = F.lit(False), F.lit(None).cast("array<double>")
+            scored = coded.withColumn("probabilities", F.lit(None).cast("array<double>"))
         else:
-            all_seen = F.expr(" AND ".join(f"{code} IS NOT NULL" for code in codes))
-            scored, probabilities = F.lit(True) if self.network.one_hot else all_seen, self.network.probabilities(codes)
-        return (
-            self.codes.encode(rows, self.inputs, spread_by=spread_by)
-            .withColumns({"scored": scored, "probabilities": F.when(scored, probabilities)})
-            .withColumn("predicted_class", F.get(literal_array(self.classes, "string"), argmax(F.col("probabilities"))))
-        )
+            scored = self.network.score(coded, [quoted(code_column(name)) for name in self.inputs], spread_by)
+        probabilities = F.col("probabilities")
+        likeliest = F.get(literal_array(self.classes, "string"), argmax(probabilities))
+        return scored.withColumns({"scored": probabilities.isNotNull(), "predicted_class": likeliest})
 
     def judge(self, predicted: DataFrame) -> DataFrame:
         """Add ``actual_code`` and ``loss`` to predicted rows; null where the ``target`` is not a class of training."""
@@ -99,9 +121,13 @@ class Classifier:
         coded = predicted.withColumn("actual_code", F.when(place > 0, place - 1).cast("int"))
         return coded.withColumn("loss", F.abs(F.log(F.get("probabilities", "actual_code"))))
 
+    def evaluate(self, judged: DataFrame) -> dict[str, float | None]:
+        """``n_used``, ``log_loss``, ``accuracy``, ``mse`` and ``n_without_loss`` of the labelled rows from :meth:`judge`.
 
-def evaluate(judged: DataFrame) -> dict[str, float | None]:
-    """``n_used``, ``log_loss``, ``accuracy`` and ``mse`` over the rows with a loss from :meth:`Classifier.judge`."""
-    probabilities, loss = F.col("probabilities"), F.col("loss")
-    metrics = classification_metrics(F.col("actual_code"), argmax(probabilities), probabilities, loss)
-    return judged.where(loss.isNotNull()).agg(*metrics).first().asDict()
+        A row of a class that training never saw, or one that is not scored, is a miss. It has no loss, so it is
+        left out of ``log_loss`` and ``mse`` only.
+        """
+        probabilities, loss = F.col("probabilities"), F.col("loss")
+        metrics = classification_metrics(F.col("actual_code"), argmax(probabilities), probabilities, loss)
+        labelled = judged.where(F.col(self.target).isNotNull())
+        return labelled.agg(*metrics, F.count_if(loss.isNull()).alias("n_without_loss")).first().asDict()

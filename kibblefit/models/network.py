@@ -8,10 +8,11 @@ training takes. MLlib's perceptron takes no weights and would read every row in
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +20,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.domain import DEFAULT_SEED
-from kibblefit.operators.blocks import aggregate_blocks, merge_tasks_for
+from kibblefit.models.descent import Pass, damped_passes, resilient_passes, run_until_settled
+from kibblefit.operators.blocks import aggregate_blocks, merge_tasks_for, rows_as_lists
 from kibblefit.operators.layout import cached, pinned
 from kibblefit.sources import storage
 
-# The parameters are sent to every task in every pass; this keeps them within 40 MB.
-MAX_PARAMETERS = 5_000_000
-
-_FIRST_STEP = 0.03
-_STEP_BOUNDS = (1e-6, 1.0)
-_NO_LOSS = 1e-12
+# Up to this many parameters, a matrix of their second moments costs less than the passes that it saves.
+_FEW_PARAMETERS = 600
 # Keeps every probability above zero, and so every loss finite.
 _LEAST_EXPONENT = -700.0
+# The constants of the SplitMix64 generator.
+_SPLITMIX = ((0x9E3779B97F4A7C15, 30), (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31))
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """``one_hot`` gives every value an indicator of its own; otherwise a code enters as a number.
 
-    Training ends once the loss has moved by less than the share ``tolerance`` for ``patience`` passes, or
-    has only jittered for three times as long. ``one_hot_decay`` pulls a one-hot network's weights to zero,
-    against the summed loss of all rows, so that a rare value cannot be learnt by heart.
+    Training ends once ``patience`` passes together have lowered the best loss by no more than the share
+    ``tolerance``. ``one_hot_decay`` pulls a one-hot network's weights to zero, against the summed loss of all
+    rows, so that a rare value cannot be learnt by heart.
     """
 
     hidden: tuple[int, ...] = (10, 8)
     one_hot: bool = False
     max_passes: int = 1000
-    tolerance: float = 1e-3
-    patience: int = 3
+    tolerance: float = 2e-5
+    patience: int = 20
     one_hot_decay: float = 20.0
     seed: int = DEFAULT_SEED
 
+    def widths(self, sizes: Sequence[int], n_classes: int) -> tuple[int, ...]:
+        """The number of features for inputs with ``sizes`` codes, then the units of each layer."""
+        return (sum(sizes) if self.one_hot else len(sizes), *self.hidden, n_classes)
+
+    def n_parameters(self, sizes: Sequence[int], n_classes: int) -> int:
+        return sum((n_in + 1) * n_out for n_in, n_out in pairwise(self.widths(sizes, n_classes)))
+
+    def run(self, passes: Iterator[Pass]) -> tuple[Any, list[float]]:
+        return run_until_settled(passes, self.max_passes, self.tolerance, self.patience)
+
 
 @dataclass(frozen=True)
 class Network:
@@ -72,13 +82,18 @@ class Network:
     def to_document(self) -> dict:
         return {**vars(self), "layers": [layer.tolist() for layer in self.layers]}
 
+    def score(self, rows: DataFrame, codes: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+        """Add ``probabilities``. A null code sets no indicator; as a number it has no meaning, and gives null."""
+        all_seen = F.expr(" AND ".join(f"{code} IS NOT NULL" for code in codes))
+        return rows.withColumn("probabilities", F.when(all_seen | F.lit(self.one_hot), self.probabilities(codes)))
+
     def probabilities(self, codes: Sequence[str]) -> Column:
         """One probability per class, from the columns of input codes. A null code adds nothing to the first layer."""
 
         @F.arrow_udf("array<double>")
         def class_probabilities(*columns: pa.Array) -> pa.Array:
-            shares = self._forward([column.fill_null(-1).to_numpy() for column in columns])
-            return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(shares), np.int32), shares.T.ravel())
+            absent = -1 if self.one_hot else 0
+            return rows_as_lists(self._forward([column.fill_null(absent).to_numpy() for column in columns]).T)
 
         return class_probabilities(*codes)
 
@@ -93,7 +108,7 @@ class Network:
             weights = np.split(first[:-1], np.cumsum(self.sizes)[:-1])
             terms = (table[code].T * (code >= 0) for table, code in zip(weights, codes, strict=True))
         else:
-            terms = map(np.outer, first[:-1], np.maximum(codes, 0))
+            terms = map(np.outer, first[:-1], codes)
         scores = sum(terms, first[-1][:, None])
         for layer in later:
             scores = sum(map(np.outer, layer[:-1], np.maximum(scores, 0)), layer[-1][:, None])
@@ -108,42 +123,55 @@ def train_network(
 
     ``sizes`` are the numbers of codes of the inputs. Every pass is one Spark job that sums the exact gradient.
     """
-    widths = (sum(sizes) if settings.one_hot else len(sizes), *settings.hidden, n_classes)
-    n_parameters = sum((n_in + 1) * n_out for n_in, n_out in pairwise(widths))
-    if n_parameters > MAX_PARAMETERS:
-        raise ValueError(f"layers of {widths} need {n_parameters} parameters; the most is {MAX_PARAMETERS}")
+    n_parameters = settings.n_parameters(sizes, n_classes)
+    with_curvature = not settings.one_hot and n_parameters <= _FEW_PARAMETERS
+    merge_tasks = merge_tasks_for(n_cases, n_parameters**2 // 2 if with_curvature else n_parameters)
 
     storage.shared_folder(cases.sparkSession)
     # The checkpoint keeps the plan of a pass short, and a lost executor costs only a reread of its cases.
     with cached(pinned(cases, cases.columns[:-1], n_cases).checkpoint()) as table:
-        sum_over_cases = partial(aggregate_blocks, table, merge_tasks=merge_tasks_for(n_cases, n_parameters))
-        totals = sum_over_cases(partial(_class_and_code_totals, n_classes))
+        totals = aggregate_blocks(table, partial(class_and_code_totals, n_classes), merge_tasks=merge_tasks)
         if totals is None:
             return None
-        per_class, code_sums, square_sums = np.split(totals, [n_classes, n_classes + len(sizes)])
+        shape, per_class = Shape.for_totals(totals, sizes, settings), totals[:n_classes]
         n_rows = per_class.sum()
-        centre = code_sums / n_rows
-        spread = np.sqrt(np.maximum(square_sums / n_rows - centre**2, 0.25))
-        shape = _Shape(widths, np.cumsum([0, *sizes[:-1]]) if settings.one_hot else None, centre, spread)
-        decay = np.zeros(n_parameters)
-        if settings.one_hot:
-            for layer in shape.layers(decay):
-                layer[:-1] = settings.one_hot_decay / n_rows
-
-        def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            sent = cases.sparkSession.sparkContext.broadcast(parameters)
-            try:
-                sums = sum_over_cases(lambda block: shape.loss_and_gradient(sent.value, block))
-            finally:
-                sent.destroy()
-            return float(sums[0] / n_rows), sums[1:] / n_rows
-
-        parameters, losses = _descend(loss_and_gradient, shape.untrained(per_class, settings.seed), decay, settings)
+
+        def means(parameters: np.ndarray) -> np.ndarray:
+            summarise = partial(shape.loss_and_gradient, parameters, with_curvature=with_curvature)
+            return aggregate_blocks(table, summarise, merge_tasks=merge_tasks) / n_rows
+
+        start = shape.untrained(per_class, settings.seed)
+        decay = shape.decay(settings.one_hot * settings.one_hot_decay / n_rows)
+        passes = damped_passes(means, start) if with_curvature else resilient_passes(means, start, decay)
+        parameters, losses = settings.run(passes)
     return Network(shape.on_plain_codes(parameters), list(sizes), settings.one_hot, int(n_rows), losses)
 
 
+def class_and_code_totals(n_classes: int, block: np.ndarray) -> np.ndarray:
+    """Over a block of cases: the rows of each class, then the sums of each input's codes and of their squares."""
+    codes, weight = block[:, :-2], block[:, -1]
+    return np.concatenate([np.bincount(block[:, -2].astype(int), weight, n_classes), weight @ codes, weight @ codes**2])
+
+
+def indicator_weights(indicators: np.ndarray, n_indicators: int, n_units: int, seed: int) -> np.ndarray:
+    """Untrained first-layer weights. Each is a hash of its place, so any task can draw any of them."""
+    bits = (indicators[:, None] * n_units + np.arange(n_units)).astype(np.uint64) + np.uint64((seed << 40) % 2**64)
+    for factor, shift in _SPLITMIX:
+        bits *= np.uint64(factor)
+        bits ^= bits >> np.uint64(shift)
+    return (bits / 2.0**63 - 1) * math.sqrt(6 / n_indicators)
+
+
+class Backward(NamedTuple):
+    """A block's summed loss and, for each layer, the cases' inputs and the slopes of that loss at its units."""
+
+    loss: float
+    inputs: list[np.ndarray]
+    errors: list[np.ndarray]
+
+
 @dataclass(frozen=True)
-class _Shape:
+class Shape:
     """How a flat parameter vector makes a network. ``first_indicator`` is None if codes enter as numbers."""
 
     widths: tuple[int, ...]
@@ -151,6 +179,15 @@ class _Shape:
     centre: np.ndarray
     spread: np.ndarray
 
+    @classmethod
+    def for_totals(cls, totals: np.ndarray, sizes: Sequence[int], settings: NetworkSettings) -> Shape:
+        """The shape for cases with these :func:`class_and_code_totals`."""
+        per_class, code_sums, square_sums = np.split(totals, [-2 * len(sizes), -len(sizes)])
+        centre = code_sums / per_class.sum()
+        spread = np.sqrt(np.maximum(square_sums / per_class.sum() - centre**2, 0.25))
+        first_indicator = np.cumsum([0, *sizes[:-1]]) if settings.one_hot else None
+        return cls(settings.widths(sizes, len(per_class)), first_indicator, centre, spread)
+
     def layers(self, parameters: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in pairwise(self.widths)])
         pieces = np.split(parameters, ends[:-1])
@@ -158,47 +195,56 @@ class _Shape:
 
     def untrained(self, per_class: np.ndarray, seed: int) -> np.ndarray:
         """He initialisation, with units that start out active and outputs that start near the class shares."""
-        random = np.random.default_rng(seed)
-        layers = [random.normal(0, math.sqrt(2 / n_in), (n_in + 1, n_out)) for n_in, n_out in pairwise(self.widths)]
+        random, ((n_inputs, n_units), *later) = np.random.default_rng(seed), pairwise(self.widths)
+        layers = [indicator_weights(np.arange(n_inputs + 1), n_inputs, n_units, seed)]
+        layers += [random.normal(0, math.sqrt(2 / n_in), (n_in + 1, n_out)) for n_in, n_out in later]
         for layer in layers:
             layer[-1] = 0.5
         layers[-1] *= 0.3
         layers[-1][-1] = np.log((per_class + 1) / (per_class + 1).sum())
         return np.concatenate([layer.ravel() for layer in layers])
 
-    def loss_and_gradient(self, parameters: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """The summed cross-entropy of a block of cases, followed by its gradient."""
+    def decay(self, pull: float) -> np.ndarray:
+        """``pull`` for each parameter that is a weight, and 0 for each bias."""
+        return np.concatenate([np.repeat([pull, 0.0], [n_in * n_out, n_out]) for n_in, n_out in pairwise(self.widths)])
+
+    def backpropagate(self, parameters: np.ndarray, block: np.ndarray) -> Backward:
+        """The cross-entropy of a block of cases, traced back. One-hot inputs are given as their indicators."""
         codes, actual, weight = block[:, :-2], (np.arange(len(block)), block[:, -2].astype(int)), block[:, -1]
         first, *later = self.layers(parameters)
         if self.first_indicator is None:
-            inputs = (codes - self.centre) / self.spread
-            scores = inputs @ first[:-1] + first[-1]
+            inputs = [(codes - self.centre) / self.spread]
+            scores = inputs[0] @ first[:-1] + first[-1]
         else:
-            indicators = (codes.astype(int) + self.first_indicator).T
-            scores = first[indicators].sum(axis=0) + first[-1]
-        activations = []
+            inputs = [codes.astype(int) + self.first_indicator]
+            scores = first[inputs[0].T].sum(axis=0) + first[-1]
         for layer in later:
-            activations.append(np.maximum(scores, 0))
-            scores = activations[-1] @ layer[:-1] + layer[-1]
+            inputs.append(np.maximum(scores, 0))
+            scores = inputs[-1] @ layer[:-1] + layer[-1]
         scores -= scores.max(axis=1, keepdims=True)
         powers = np.exp(scores)
         total = powers.sum(axis=1)
+        errors = [powers * (weight / total)[:, None]]
+        errors[0][actual] -= weight
+        for layer, activation in zip(reversed(later), reversed(inputs)):
+            errors.insert(0, errors[0] @ layer[:-1].T * (activation > 0))
+        return Backward(weight @ (np.log(total) - scores[actual]), inputs, errors)
 
-        result = np.zeros(len(parameters) + 1)
-        result[0] = weight @ (np.log(total) - scores[actual])
-        first_slope, *later_slopes = self.layers(result[1:])
-        error = powers * (weight / total)[:, None]
-        error[actual] -= weight
-        for layer, slope, activation in reversed(list(zip(later, later_slopes, activations, strict=True))):
-            slope[:-1], slope[-1] = activation.T @ error, error.sum(axis=0)
-            error = error @ layer[:-1].T * (activation > 0)
-        first_slope[-1] = error.sum(axis=0)
-        if self.first_indicator is None:
-            first_slope[:-1] = inputs.T @ error
-        else:
-            for unit, column in enumerate(error.T):
-                first_slope[:-1, unit] = sum(np.bincount(set_by, column, self.widths[0]) for set_by in indicators)
-        return result
+    def loss_and_gradient(self, parameters: np.ndarray, block: np.ndarray, with_curvature: bool = False) -> np.ndarray:
+        """The summed cross-entropy of a block of cases, followed by its gradient.
+
+        ``with_curvature``, for numeric codes, appends the upper triangle of the empirical Fisher matrix.
+        """
+        loss, inputs, errors = self.backpropagate(parameters, block)
+        parts = [[loss]]
+        for depth, (fed, error) in enumerate(zip(inputs, errors, strict=True)):
+            if depth or self.first_indicator is None:
+                slopes = fed.T @ error
+            else:
+                per_unit = [np.bincount(fed.ravel(), np.repeat(unit, fed.shape[1]), self.widths[0]) for unit in error.T]
+                slopes = np.column_stack(per_unit)
+            parts += [slopes.ravel(), error.sum(axis=0)]
+        return np.concatenate([*parts, _fisher_triangle(inputs, errors, block[:, -1]) if with_curvature else []])
 
     def on_plain_codes(self, parameters: np.ndarray) -> list[np.ndarray]:
         """The layers, with the centring and scaling of numeric codes folded into the first."""
@@ -209,43 +255,11 @@ class _Shape:
         return layers
 
 
-def _class_and_code_totals(n_classes: int, block: np.ndarray) -> np.ndarray:
-    codes, weight = block[:, :-2], block[:, -1]
-    return np.concatenate([np.bincount(block[:, -2].astype(int), weight, n_classes), weight @ codes, weight @ codes**2])
-
-
-def _descend(
-    loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    parameters: np.ndarray,
-    decay: np.ndarray,
-    settings: NetworkSettings,
-) -> tuple[np.ndarray, list[float]]:
-    """Resilient backpropagation (iRprop-; Igel and Hüsken, 2000), the full-batch form of RMSprop.
-
-    Every parameter has its own step, which grows while its gradient keeps its sign and halves when the
-    sign flips. That takes one pass per update and has no learning rate to tune.
-    """
-    steps, heading = np.full(len(parameters), _FIRST_STEP), np.zeros(len(parameters))
-    losses, objectives = [], []
-    while True:
-        loss, gradient = loss_and_gradient(parameters)
-        losses.append(loss)
-        objectives.append(loss + decay @ parameters**2 / 2)
-        if len(losses) > settings.max_passes or _has_settled(objectives, settings):
-            return parameters, losses
-        uphill = np.sign(gradient + decay * parameters)
-        agreement = uphill * heading
-        steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), *_STEP_BOUNDS)
-        heading = np.where(agreement < 0, 0.0, uphill)
-        parameters = parameters - heading * steps
-
-
-def _has_settled(objectives: Sequence[float], settings: NetworkSettings) -> bool:
-    """Whether the objective is gone, or has fallen and now stays level or only jitters."""
-    latest = objectives[-1]
-    if latest <= _NO_LOSS:
-        return True
-    slack, short, long = settings.tolerance * latest, settings.patience + 1, 3 * settings.patience
-    is_level = len(objectives) >= short and np.ptp(objectives[-short:]) <= slack
-    is_stuck = len(objectives) > long and min(objectives[:-long]) - min(objectives[-long:]) <= slack
-    return latest < objectives[0] and (is_level or is_stuck)
+def _fisher_triangle(inputs: list[np.ndarray], errors: list[np.ndarray], weight: np.ndarray) -> np.ndarray:
+    """The summed outer products of the rows' gradients. Single precision will do, as they only steer the step."""
+    gradients = []
+    for fed, error in zip(inputs, errors, strict=True):
+        with_bias = (np.vstack([fed.T, np.ones(len(fed))]) / np.sqrt(weight)).astype(np.float32, order="C")
+        gradients.append((with_bias[:, None] * error.T.astype(np.float32, order="C")).reshape(-1, len(fed)))
+    by_case = np.vstack(gradients)
+    return (by_case @ by_case.T)[np.triu_indices(len(by_case))]

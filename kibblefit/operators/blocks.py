@@ -124,6 +124,11 @@ def finish_groups(states: DataFrame, finish: Callable[[Any, np.ndarray], Sequenc
     return states.mapInArrow(finish_task, fields)
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    """A list array with one list for each row of the matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def _collect(partials: DataFrame, merge: Merge) -> np.ndarray | None:
     states = [np.frombuffer(row.state) for row in partials.collect()]
     return reduce(merge, states) if states else None

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType
 
 from kibblefit.functions.expressions import quoted
 from kibblefit.operators.layout import cached
@@ -59,16 +59,23 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
 
 
 @contextmanager
-def measured_in_cache(rows: DataFrame) -> Iterator[Measured]:
+def measured_in_cache(rows: DataFrame, **figures: Column) -> Iterator[Measured]:
     """Like :func:`measure` for the length of a block. It leaves no files, which suits work that repeats forever."""
     with cached(rows):
-        yield Measured(rows, *rows.agg(*_size_of(rows)).first())
+        n_rows, n_bytes, *found = rows.agg(*_size_of(rows), *figures.values()).first()
+        yield Measured(rows, n_rows, n_bytes, dict(zip(figures, found, strict=True)))
 
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size of each row in Spark's row format."""
-    lengths = (f"coalesce(octet_length(string({quoted(name)})), 0L)" for name in _variable_width(rows))
-    return F.expr(" + ".join([str(_fixed_bytes(rows)), *lengths]))
+    lengths = (_variable_bytes(quoted(name), rows.schema[name].dataType) for name in _variable_width(rows))
+    return F.expr(" + ".join([str(_fixed_bytes(rows)), *(f"coalesce({length}, 0L)" for length in lengths)]))
+
+
+def _variable_bytes(column: str, data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, _FIXED_WIDTH):
+        return f"{_FIELD_BYTES}L * (array_size({column}) + 2)"
+    return f"octet_length(string({column}))"
 
 
 def _size_of(rows: DataFrame) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS
-from kibblefit.models.classifier import Classifier, evaluate
+from kibblefit.models.classifier import Classifier
 from kibblefit.models.network import NetworkSettings
 from kibblefit.operators.frames import local_frame
 from kibblefit.operators.joins import count_by
@@ -50,7 +50,7 @@ def age_network_one_hot(spark: SparkSession, tables: str) -> DataFrame:
     """Every arrival's class probabilities from a network that takes breeds and sex as unordered categories.
 
     The network is trained on the register alone; a value that it never saw adds nothing to a prediction. Loss
-    and accuracy on the arrivals with a known age class go to the report.
+    and accuracy on the arrivals with an age class go to the report; a class that training never saw is a miss.
     """
     with Report(spark, "one-hot-network") as report:
         classifier = Classifier.fit(all_dogs(spark, tables), AGE_INPUTS, AGE_CLASS, NetworkSettings(one_hot=True))
@@ -58,7 +58,7 @@ def age_network_one_hot(spark: SparkSession, tables: str) -> DataFrame:
         judged = classifier.judge(classifier.predict(arrivals, spread_by=["arrival_id"]))
         kept = judged.select("arrival_id", AGE_CLASS, "probabilities", "predicted_class", "actual_code", "loss")
         stored = storage.write_table(kept, f"{report.folder}/predictions")
-        report.figures("Arrivals of a known class", **evaluate(stored))
+        report.figures("Labelled arrivals", **classifier.evaluate(stored))
     return stored.drop("actual_code", "loss").withColumnRenamed(AGE_CLASS, "actual_class")
 
 

@@ -44,8 +44,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
     Spark's own limit is lower because it is applied to estimates, which can be far off.
     """
-    if spark.conf.get(AUTO_BROADCAST).strip().startswith("-"):
-        return -1
+    return -1 if spark.conf.get(AUTO_BROADCAST).strip().startswith("-") else sendable_bytes(spark)
+
+
+def sendable_bytes(spark: SparkSession) -> int:
+    """The largest table or model that may be fetched whole and sent to every task."""
     limit = spark.conf.get(BROADCAST_BYTES, "32m")
     size = re.fullmatch(r"(\d+)([kmg]?)b?", limit.strip().lower())
     if size is None:

@@ -80,6 +80,6 @@ class AgePredictions(StreamJob):
 
         def store(arrivals: DataFrame, batch: int) -> None:
             with cached(arrivals):
-                self.table.add(classifier.predict(arrivals, spread_by=[_ID]), batch)
+                self.table.add(classifier.predict_row_by_row(arrivals, spread_by=[_ID]), batch)
 
         return once_per_batch(first_deliveries(feed.select(_ID, *AGE_INPUTS), _ID), self.table.has, store)

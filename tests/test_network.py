@@ -1,3 +1,4 @@
+import functools
 import math
 from collections import Counter
 
@@ -6,14 +7,17 @@ import pytest
 from pytest import approx
 
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS
-from kibblefit.models import network
-from kibblefit.models.classifier import Classifier, evaluate
+from kibblefit.models import descent, network
+from kibblefit.models.classifier import Classifier
 from kibblefit.models.network import NetworkSettings
+from kibblefit.models.wide_network import WideNetwork
 from kibblefit.operators import blocks
 from kibblefit.plans.dogs import age_network
-from kibblefit.plans.dogs.inputs import all_dogs
+from kibblefit.plans.dogs.inputs import all_dogs, new_dogs
+from kibblefit.session import BROADCAST_BYTES
 from tests.support import brute_force as brute
-from tests.support.sessions import settings
+from tests.support.compare import assert_same_rows
+from tests.support.sessions import plan_of, settings
 from tests.support.tables import read_rows
 
 
@@ -30,7 +34,7 @@ def test_the_gradient_is_the_slope_of_the_loss(one_hot):
     random = np.random.default_rng(0)
     block = np.column_stack([random.integers(0, 4, (40, 2)), random.integers(0, 3, 40), random.uniform(1, 9, 40)])
     n_inputs, first_indicator = (8, np.array([0, 4])) if one_hot else (2, None)
-    shape = network._Shape((n_inputs, 5, 4, 3), first_indicator, np.ones(2), np.ones(2))
+    shape = network.Shape((n_inputs, 5, 4, 3), first_indicator, np.ones(2), np.ones(2))
     parameters = shape.untrained(np.ones(3), seed=1)
     slopes = [
         (shape.loss_and_gradient(parameters + nudge, block)[0] - shape.loss_and_gradient(parameters - nudge, block)[0])
@@ -44,7 +48,7 @@ def test_it_learns_what_no_linear_model_can(spark, one_hot):
     cases = [(a, b, "same" if a == b else "different") for a in ("x", None) for b in ("x", None)] * 500
     rows = spark.createDataFrame(cases, "a string, b string, verdict string")
     classifier = Classifier.fit(rows, ["a", "b"], "verdict", NetworkSettings(one_hot=one_hot, max_passes=30))
-    figures = evaluate(classifier.judge(classifier.predict(rows, spread_by=["a"])))
+    figures = classifier.evaluate(classifier.judge(classifier.predict(rows, spread_by=["a"])))
     assert figures["accuracy"] == 1 and figures["log_loss"] == approx(classifier.network.losses[-1], abs=1e-9)
     assert len(classifier.network.losses) <= 31
 
@@ -53,14 +57,37 @@ def test_it_learns_what_no_linear_model_can(spark, one_hot):
     "losses, settled",
     [
         ([2.0, 1.9, 1.8, 1.7, 1.6], False),
-        ([2.0, 1.5, 1.5001, 1.5, 1.4999], True),
-        ([2.0] * 20, False),
-        ([2.0, *[1.5, 1.51] * 3], False),
-        ([2.0, *[1.5, 1.51] * 5], True),
+        ([2.0, 1.5, 1.5001, 1.5, 1.4999], False),
+        ([2.0, *np.linspace(1.5, 1.499, 40)], False),
+        ([2.0] * 40, False),
+        ([2.0, *[1.5, 1.51] * 9], False),
+        ([2.0, *[1.5, 1.51] * 11], True),
     ],
 )
 def test_training_ends_once_the_loss_has_fallen_and_falls_no_further(losses, settled):
-    assert network._has_settled(losses, NetworkSettings()) == settled
+    assert descent.has_settled(losses, NetworkSettings.tolerance, NetworkSettings.patience) == settled
+
+
+@pytest.mark.parametrize("one_hot", [False, True])
+def test_stopping_early_loses_next_to_nothing_against_all_passes(spark, medium_tables, monkeypatch, one_hot):
+    # The sums of a pass are taken here, over the collected cases, because a thousand Spark jobs would take minutes.
+    collected = functools.cache(lambda cases: cases.toPandas().to_numpy(float))
+    monkeypatch.setattr(network, "aggregate_blocks", lambda cases, summarise, **_: summarise(collected(cases)))
+    stopped, full = (
+        Classifier.fit(all_dogs(spark, medium_tables), AGE_INPUTS, AGE_CLASS, chosen).network.losses
+        for chosen in (NetworkSettings(one_hot=one_hot), NetworkSettings(one_hot=one_hot, patience=1000))
+    )
+    assert stopped[-1] <= 1.002 * full[-1]
+
+
+def test_curvature_gets_as_far_as_a_thousand_first_order_passes(spark, medium_tables, monkeypatch):
+    dogs = all_dogs(spark, medium_tables)
+    damped = Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS).network.losses
+    collected = functools.cache(lambda cases: cases.toPandas().to_numpy(float))
+    monkeypatch.setattr(network, "aggregate_blocks", lambda cases, summarise, **_: summarise(collected(cases)))
+    monkeypatch.setattr(network, "_FEW_PARAMETERS", 0)
+    resilient = Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, NetworkSettings(patience=1000)).network.losses
+    assert len(damped) < 200 < len(resilient) == 1001 and damped[-1] <= 1.002 * resilient[-1]
 
 
 def test_training_curve(spark, medium_tables):
@@ -146,6 +173,37 @@ def test_a_single_class_is_certain(spark):
     assert dict(predicted.select("a", "probabilities").collect()) == {"x": [1.0], "y": [1.0], "unseen": None}
 
 
-def test_a_network_too_large_to_send_to_tasks_is_refused(spark):
-    with pytest.raises(ValueError, match="parameters"):
-        network.train_network(spark.range(0), 0, [10**7], 9, NetworkSettings(one_hot=True))
+def test_weights_too_large_to_send_are_joined_and_predict_the_same(spark, awkward_tables, tmp_path):
+    def predictions(classifier):
+        return classifier.predict(arrivals, spread_by=["arrival_id"]).select("arrival_id", "probabilities").collect()
+
+    dogs, chosen = all_dogs(spark, awkward_tables), NetworkSettings(one_hot=True, max_passes=3)
+    arrivals = new_dogs(spark, awkward_tables, AGE_INPUTS)
+    sent = Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, chosen)
+    with settings(spark, {BROADCAST_BYTES: "1k"}):
+        Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, chosen).save(spark, f"{tmp_path}/model")
+    joined = Classifier.load(spark, f"{tmp_path}/model")
+    assert isinstance(joined.network, WideNetwork) and joined.network.losses == approx(sent.network.losses)
+    assert_same_rows(predictions(joined), predictions(sent))
+
+
+def test_classes_too_many_to_list_in_a_prediction_are_refused(spark):
+    rows = spark.range(100).selectExpr("'x' AS a", "string(id) AS verdict")
+    with settings(spark, {BROADCAST_BYTES: "1k"}), pytest.raises(ValueError, match="100 classes of verdict"):
+        Classifier.fit(rows, ["a"], "verdict")
+
+
+def test_a_class_that_training_never_saw_is_a_miss(spark):
+    schema = "a string, verdict string"
+    classifier = Classifier.fit(spark.createDataFrame([("x", "old")], schema), ["a"], "verdict")
+    rows = spark.createDataFrame([("x", "old")] * 5 + [("x", "new")] * 5 + [("x", None)], schema)
+    figures = classifier.evaluate(classifier.judge(classifier.predict(rows, spread_by=["a"])))
+    assert figures == {"n_used": 10, "accuracy": 0.5, "n_without_loss": 5, "log_loss": 0, "mse": 1}
+
+
+def test_scoring_a_table_sends_none_of_its_rows_through_python(spark, small_tables):
+    dogs = all_dogs(spark, small_tables)
+    classifier = Classifier.fit(dogs, AGE_INPUTS, AGE_CLASS, NetworkSettings(max_passes=2))
+    joined, direct = (f(dogs, spread_by=["entry_id"]) for f in (classifier.predict, classifier.predict_row_by_row))
+    assert "Python" not in plan_of(joined) and "Python" in plan_of(direct)
+    assert sorted(joined.collect()) == sorted(direct.collect())
