@@ -25,8 +25,8 @@ INTERCEPT = "intercept"
 # Directions of the correlation matrix weaker than this, against its strongest, are floating-point noise.
 RANK_TOLERANCE = 1e-12
 _CONVERGED = 1e-12
-# Below this share of unexplained variance, moments no longer resolve the residuals.
-_NEARLY_PERFECT = 1e-6
+# Moments no longer resolve an error below this share of the spread of the label or of a feature's term.
+_NEARLY_PERFECT = 1e-3
 
 
 class Quality(NamedTuple):
@@ -73,11 +73,22 @@ class LinearModel:
         if not self.is_fitted or not moments.n:
             return Quality(moments.n, None, None)
         seen = moments.only(self.features)
-        to_residual = np.append(np.negative(self.coefficients), 1.0)
-        bias = float(to_residual @ seen.mean) - self.intercept
-        error = max(float(to_residual @ seen.scatter @ to_residual), 0.0) / seen.n + bias**2
-        variance = float(seen.scatter[-1, -1]) / seen.n
-        return Quality(seen.n, math.sqrt(error), 1.0 - error / variance if variance else None)
+        terms = self._term_spreads(seen)
+        size = float(np.abs(terms).max()) or 1.0
+        scattered = size * math.sqrt(max(terms / size @ _correlations(seen) @ (terms / size), 0.0))
+        rmse = math.hypot(scattered, seen.mean[-1] - np.dot(self.coefficients, seen.mean[:-1]) - self.intercept)
+        return _quality(seen, rmse)
+
+    def is_resolved_by(self, moments: Moments) -> bool:
+        """Whether :meth:`quality` stands clear of the rounding in the terms that cancel to give it."""
+        if not self.is_fitted or not moments.n:
+            return True
+        size = np.abs(self._term_spreads(moments.only(self.features))).max()
+        return bool(self.quality(moments).rmse >= _NEARLY_PERFECT * size)
+
+    def _term_spreads(self, moments: Moments) -> np.ndarray:
+        """The signed standard deviation of each term of the residual: the features', then the label's."""
+        return np.append(np.negative(self.coefficients), 1.0) * moments.spread
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
@@ -125,12 +136,12 @@ def qualities(models: Sequence[LinearModel], rows: DataFrame, moments: Moments)
     the label was itself computed from the features. Only then are the rows read, once for all such fits.
     """
     found = [model.quality(moments) for model in models]
-    unresolved = [place for place, quality in enumerate(found) if (quality.r2 or 0.0) > 1 - _NEARLY_PERFECT]
+    unresolved = [place for place, model in enumerate(models) if not model.is_resolved_by(moments)]
     if unresolved:
-        label, variance = F.col(quoted(moments.columns[-1])), float(moments.spread[-1]) ** 2
-        errors = rows.agg(*(F.avg((label - models[place].prediction()) ** 2) for place in unresolved)).first()
+        label, unit = F.col(quoted(moments.columns[-1])), float(moments.units[-1])
+        errors = rows.agg(*(F.avg(((label - models[place].prediction()) / unit) ** 2) for place in unresolved)).first()
         for place, error in zip(unresolved, errors, strict=True):
-            found[place] = Quality(moments.n, math.sqrt(error), 1.0 - error / variance)
+            found[place] = _quality(moments, math.sqrt(error) * unit)
     return found
 
 
@@ -166,10 +177,11 @@ def glm_summary(rows: DataFrame, moments: Moments) -> list[tuple[str, float, flo
         return []
     model = fit_linear(moments)
     (quality,) = qualities([model], rows, moments)
-    dispersion = quality.rmse**2 * moments.n / freedom
-    spread, mean = moments.spread[:-1], moments.mean[:-1]
-    inverse = np.linalg.inv(correlation) / np.outer(spread, spread) / moments.n
-    std_errors = np.sqrt(dispersion * np.append(np.diag(inverse), 1 / moments.n + mean @ inverse @ mean))
+    deviation = quality.rmse * math.sqrt(moments.n / freedom)
+    dispersion, spread, inverse = deviation * deviation, moments.spread[:-1], np.linalg.inv(correlation)
+    centre = moments.mean[:-1] / spread
+    per_deviation = np.append(np.sqrt(np.diag(inverse)) / spread, math.sqrt(1 + centre @ inverse @ centre))
+    std_errors = deviation / math.sqrt(moments.n) * per_deviation
     return [
         (term, value, std_error, value / std_error if std_error else None, dispersion)
         for (term, value), std_error in zip(model.terms(), std_errors.tolist(), strict=True)
@@ -178,12 +190,23 @@ def glm_summary(rows: DataFrame, moments: Moments) -> list[tuple[str, float, flo
 
 def _standardised(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the features that vary, their correlations, and their covariances with the label per unit spread."""
-    overflowed = [name for name, spread in zip(moments.columns, moments.spread, strict=True) if not np.isfinite(spread)]
-    if overflowed:
-        raise OverflowError(f"some values of {', '.join(overflowed)} are not finite, or too large to be squared")
-    varying = np.flatnonzero(moments.spread[:-1])
-    spread, covariance = moments.spread[varying], moments.scatter / max(moments.n, 1)
-    return varying, covariance[np.ix_(varying, varying)] / np.outer(spread, spread), covariance[varying, -1] / spread
+    spoilt = [name for name, spread in zip(moments.columns, moments.spread, strict=True) if not np.isfinite(spread)]
+    if spoilt:
+        raise ValueError(f"some values of {', '.join(spoilt)} are not finite")
+    varying, correlations = np.flatnonzero(moments.spread[:-1]), _correlations(moments)
+    return varying, correlations[np.ix_(varying, varying)], correlations[varying, -1] * moments.spread[-1]
+
+
+def _correlations(moments: Moments) -> np.ndarray:
+    """The correlations of all columns; 0 with a constant one."""
+    lengths = np.sqrt(np.diag(moments.scatter))
+    lengths[lengths == 0] = 1
+    return moments.scatter / np.outer(lengths, lengths)
+
+
+def _quality(moments: Moments, rmse: float) -> Quality:
+    label_spread = float(moments.spread[-1])
+    return Quality(moments.n, rmse, 1.0 - (rmse / label_spread) * (rmse / label_spread) if label_spread else None)
 
 
 def _coordinate_descent(curvature: np.ndarray, pull: np.ndarray, l1: float, max_iter: int) -> np.ndarray:

@@ -20,11 +20,16 @@ from kibblefit.operators.blocks import aggregate_blocks, aggregate_groups, finis
 from kibblefit.operators.sizing import measure
 
 _PART = "_part"
+# Values up to this power of two can be squared and summed over any table as they are.
+_SAFE_EXPONENT = 400
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Count, means, extremes and centred cross products of ``columns``: the features, then the label."""
+    """Count, means, extremes and centred cross products of ``columns``: the features, then the label.
+
+    ``scatter`` takes each column in its :attr:`units`, so that no finite value overflows it.
+    """
 
     columns: tuple[str, ...]
     n: int
@@ -36,10 +41,12 @@ class Moments:
     @classmethod
     def of_block(cls, columns: Sequence[str], block: np.ndarray) -> Moments:
         low, high = block.min(axis=0, initial=np.inf), block.max(axis=0, initial=-np.inf)
+        units = _units(low, high)
+        centred = block / units
         # A constant column keeps its exact value as its mean, and so a spread of exactly zero.
-        mean = np.where(low == high, low, block.sum(axis=0) / max(len(block), 1))
-        centred = block - mean
-        return cls(tuple(columns), len(block), mean, low, high, centred.T @ centred)
+        mean = np.where(low == high, low / units, centred.sum(axis=0) / max(len(block), 1))
+        centred -= mean
+        return cls(tuple(columns), len(block), mean * units, low, high, centred.T @ centred)
 
     @classmethod
     def unpack(cls, columns: Sequence[str], numbers: Sequence[float]) -> Moments:
@@ -60,15 +67,12 @@ class Moments:
         """The moments of both sets of rows together, by the pairwise update of Chan, Golub and LeVeque (1979)."""
         if not self.n or not other.n:
             return self if self.n else other
-        n, shift = self.n + other.n, other.mean - self.mean
-        return Moments(
-            self.columns,
-            n,
-            self.mean + shift * (other.n / n),
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-            self.scatter + other.scatter + np.outer(shift, shift) * (self.n * other.n / n),
-        )
+        n, low, high = self.n + other.n, np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        units = _units(low, high)
+        shift = other.mean / units - self.mean / units
+        scatter = sum(part.scatter * np.outer(part.units / units, part.units / units) for part in (self, other))
+        scatter += np.outer(shift, shift) * (self.n * other.n / n)
+        return Moments(self.columns, n, (self.mean / units + shift * (other.n / n)) * units, low, high, scatter)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -77,7 +81,12 @@ class Moments:
     @property
     def spread(self) -> np.ndarray:
         """Population standard deviation of every column."""
-        return np.sqrt(np.diag(self.scatter) / max(self.n, 1))
+        return np.sqrt(np.diag(self.scatter) / max(self.n, 1)) * self.units
+
+    @property
+    def units(self) -> np.ndarray:
+        """1 for every column, but a power of two for one with values too large to be squared."""
+        return _units(self.low, self.high)
 
     def only(self, features: Sequence[str]) -> Moments:
         """The moments of the same rows for some of the features and the label."""
@@ -156,6 +165,10 @@ def moments_by_group(tables: Sequence[DataFrame], key: str, columns: Sequence[st
     return GroupMoments(aggregate_groups(_numbered_union(tables, [key, *columns]), parts.summarise, parts.merge), parts)
 
 
+def _units(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.ldexp(1.0, np.maximum(np.frexp(np.maximum(np.maximum(-low, high), 0))[1] - _SAFE_EXPONENT, 0))
+
+
 def _numbered_union(tables: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     numbered = (table.selectExpr(*map(quoted, columns), f"{number} AS {_PART}") for number, table in enumerate(tables))
     return reduce(DataFrame.union, numbered)

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from kibblefit.models.huber import fit_huber
-from kibblefit.models.linear import LinearModel, fit_linear, has_dependent_features
-from kibblefit.models.moments import Moments
+from kibblefit.models.linear import LinearModel, fit_linear, has_dependent_features, qualities
+from kibblefit.models.moments import Moments, moments_of_each
 from kibblefit.sources import storage
 
 
@@ -65,40 +65,43 @@ def first_lowest(errors: Sequence[float | None], tolerance: float = 0.0) -> int
     return next((place for place, error in known.items() if error <= lowest + tolerance), None)
 
 
-def best_ridge(train: Moments, holdout: Moments, reg_params: Sequence[float]) -> tuple[float, float] | None:
-    """The ridge penalty with the lowest hold-out RMSE, the smallest of equals, and that RMSE.
-
-    No penalty at all is a candidate only if it has a single best fit.
-    """
+def ridge_candidates(train: Moments, reg_params: Sequence[float]) -> dict[float, LinearModel]:
+    """The ridge fit for each penalty, smallest first. No penalty at all counts only if it has a single best fit."""
     ambiguous = train.spread[-1] > 0 and has_dependent_features(train)
-    candidates = sorted(reg_param for reg_param in reg_params if reg_param or not ambiguous)
-    errors = [fit_linear(train, reg_param).quality(holdout).rmse for reg_param in candidates]
-    best = first_lowest(errors)
-    return None if best is None else (candidates[best], errors[best])
+    return {reg_param: fit_linear(train, reg_param) for reg_param in sorted(reg_params) if reg_param or not ambiguous}
 
 
 def resumable_search(
     spark: SparkSession,
     folder: str,
     penalties: Sequence[tuple[float, float]],
-    scan: Callable[[], Sequence[Moments]],
+    sides: Callable[[], Sequence[DataFrame]],
+    columns: Sequence[str],
 ) -> Iterator[dict]:
     """Yield the errors of each ``(reg_param, elastic_net)``, storing every result in ``folder`` as it is found.
 
-    ``scan`` returns the training and the hold-out moments. They are stored too: a search that is started
-    again on the same folder neither reads the data again nor refits a setting, and all its results
-    describe the same rows.
+    ``sides`` returns the training and the hold-out rows. Their moments over ``columns`` are stored too: a search
+    that is started again on the same folder refits no setting, and reads the data again only for the error of
+    a nearly perfect fit.
     """
-    sides = storage.stored_json(spark, f"{folder}/moments.json", lambda: [side.to_document() for side in scan()])
-    train, holdout = map(Moments.from_document, sides)
+
+    def scan() -> list[dict]:
+        return [moments.to_document() for moments in moments_of_each(sides(), columns)]
+
+    moments = [*map(Moments.from_document, storage.stored_json(spark, f"{folder}/moments.json", scan))]
+
+    def error(model: LinearModel, side: int) -> float | None:
+        if model.is_resolved_by(moments[side]):
+            return model.quality(moments[side]).rmse
+        return qualities([model], sides()[side], moments[side])[0].rmse
 
     def result(reg_param: float, elastic_net: float) -> dict:
-        model = fit_linear(train, reg_param, elastic_net)
+        model = fit_linear(moments[0], reg_param, elastic_net)
         return {
             "reg_param": reg_param,
             "elastic_net": elastic_net,
-            "train_rmse": model.quality(train).rmse,
-            "holdout_rmse": model.quality(holdout).rmse,
+            "train_rmse": error(model, 0),
+            "holdout_rmse": error(model, 1),
             "model": model.to_document(),
         }
 

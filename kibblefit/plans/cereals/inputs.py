@@ -40,6 +40,5 @@ def training_moments(spark: SparkSession, tables: str, features: Sequence[str])
     return moments_of(training_rows(spark, tables, features), [*features, RATING])
 
 
-def training_and_holdout_moments(spark: SparkSession, tables: str, features: Sequence[str]) -> list[Moments]:
-    sides = [training_rows(spark, tables, features), holdout_rows(spark, tables, features)]
-    return moments_of_each(sides, [*features, RATING])
+def training_and_holdout_rows(spark: SparkSession, tables: str, features: Sequence[str]) -> list[DataFrame]:
+    return [training_rows(spark, tables, features), holdout_rows(spark, tables, features)]

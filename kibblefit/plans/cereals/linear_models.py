@@ -17,16 +17,16 @@ from kibblefit.domain import (
     REG_PARAMS,
 )
 from kibblefit.functions.expressions import all_finite
+from kibblefit.models.group_errors import FITS, judged_fits, with_exact_errors
 from kibblefit.models.huber import fit_huber
 from kibblefit.models.linear import LinearModel, coefficient_table, fit_linear, glm_summary, penalised_error, qualities
-from kibblefit.models.moments import Moments, moments_by_group, moments_of
+from kibblefit.models.moments import Moments, moments_by_group, moments_of, moments_of_each
 from kibblefit.operators.frames import local_frame
 from kibblefit.operators.ranking import top_rows
 from kibblefit.plans.cereals.inputs import (
-    holdout_rows,
     once_each,
     submissions,
-    training_and_holdout_moments,
+    training_and_holdout_rows,
     training_moments,
     training_rows,
 )
@@ -48,10 +48,10 @@ def linear_holdout_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
     r2 is against each side's own mean rating. It may be negative, and is null if all ratings are equal.
     """
-    train, holdout = training_and_holdout_moments(spark, tables, NUTRITION_FEATURES)
+    cereals, recipes = training_and_holdout_rows(spark, tables, NUTRITION_FEATURES)
+    train, holdout = moments_of_each([cereals, recipes], [*NUTRITION_FEATURES, RATING])
     model = fit_linear(train)
-    (on_training,) = qualities([model], training_rows(spark, tables, NUTRITION_FEATURES), train)
-    (on_holdout,) = qualities([model], holdout_rows(spark, tables, NUTRITION_FEATURES), holdout)
+    (on_training,), (on_holdout,) = qualities([model], cereals, train), qualities([model], recipes, holdout)
     sides = [("train", *on_training), ("holdout", *on_holdout)]
     return local_frame(spark, sides, "side string, n_rows bigint, rmse double, r2 double")
 
@@ -155,15 +155,20 @@ def linear_fit_per_maker(spark: SparkSession, tables: str) -> DataFrame:
     A maker with fewer than thirty complete cereals has only the common model's error. A feature that is
     constant within a maker gets the coefficient 0.
     """
-    cereals = training_rows(spark, tables, NUTRITION_FEATURES)
-    makers = moments_by_group([cereals], "mfr", [*NUTRITION_FEATURES, RATING]).stored()
+    cereals, columns = training_rows(spark, tables, NUTRITION_FEATURES), [*NUTRITION_FEATURES, RATING]
+    makers = moments_by_group([cereals], "mfr", columns).stored()
     common = fit_linear(makers.total()[0])
 
     def compare(maker: str | None, own: Moments) -> tuple:
         model = fit_linear(own) if own.n >= MIN_MAKER_ROWS else LinearModel(own.features)
-        return maker, own.n, common.quality(own).rmse, model.quality(own).rmse, model.intercept, model.coefficients
-
-    return makers.to_rows(
-        compare,
-        "mfr string, n_train bigint, common_rmse double, own_rmse double, intercept double, coefficients array<double>",
+        return maker, own.n, judged_fits([common, model], own)
+
+    fitted = makers.to_rows(compare, f"mfr string, n_train bigint, {FITS}")
+    return with_exact_errors(fitted, cereals, "mfr", columns, spread_by=["cereal_id"]).selectExpr(
+        "mfr",
+        "n_train",
+        "errors[0] AS common_rmse",
+        "errors[1] AS own_rmse",
+        "fits[1].intercept AS intercept",
+        "fits[1].coefficients AS coefficients",
     )

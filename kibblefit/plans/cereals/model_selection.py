@@ -21,16 +21,17 @@ from kibblefit.domain import (
 )
 from kibblefit.functions.expressions import feature_array
 from kibblefit.models.comparison import REGRESSORS, compare_predictions, fit_regressors, predict_each
-from kibblefit.models.linear import Quality, fit_linear
-from kibblefit.models.moments import Moments, moments_by_group, moments_by_part
-from kibblefit.models.tuning import best_ridge, first_lowest, resumable_search
+from kibblefit.models.group_errors import FITS, judged_fits, with_exact_errors
+from kibblefit.models.linear import Quality, fit_linear, qualities
+from kibblefit.models.moments import Moments, moments_by_group, moments_by_part, moments_of_each
+from kibblefit.models.tuning import first_lowest, resumable_search, ridge_candidates
 from kibblefit.operators.frames import complete_rows, local_frame
 from kibblefit.operators.splits import assign_folds
 from kibblefit.plans.cereals.inputs import (
     holdout_rows,
     once_each,
     submissions,
-    training_and_holdout_moments,
+    training_and_holdout_rows,
     training_rows,
 )
 from kibblefit.report import Report
@@ -69,7 +70,8 @@ def penalty_search_resumable(spark: SparkSession, tables: str, state: str | None
         spark,
         state or storage.new_folder(spark, "penalty-search"),
         list(itertools.product(REG_PARAMS, ELASTIC_NETS)),
-        partial(training_and_holdout_moments, spark, tables, ALL_FEATURES),
+        partial(training_and_holdout_rows, spark, tables, ALL_FEATURES),
+        NUMERIC_COLUMNS,
     )
     results = list(map(itemgetter("reg_param", "elastic_net", "train_rmse", "holdout_rmse"), search))
     best = first_lowest([holdout_rmse for *_, holdout_rmse in results])
@@ -84,12 +86,21 @@ def best_penalty_per_maker(spark: SparkSession, tables: str) -> DataFrame:
     """For every maker with enough cereals and a rated new recipe, the ridge penalty that predicts those best."""
 
     def tune(maker: str, train: Moments, holdout: Moments) -> tuple | None:
-        best = best_ridge(train, holdout, REG_PARAMS) if train.n >= MIN_MAKER_ROWS else None
-        return None if best is None else (maker, train.n, holdout.n, *best)
-
-    sides = [rows(spark, tables, ALL_FEATURES).dropna(subset="mfr") for rows in (training_rows, holdout_rows)]
-    return moments_by_group(sides, "mfr", NUMERIC_COLUMNS).to_rows(
-        tune, "mfr string, n_train bigint, n_holdout bigint, reg_param double, holdout_rmse double"
+        if train.n < MIN_MAKER_ROWS or not holdout.n:
+            return None
+        candidates = ridge_candidates(train, REG_PARAMS)
+        return maker, train.n, holdout.n, list(candidates), judged_fits(list(candidates.values()), holdout)
+
+    sides = [rows.dropna(subset="mfr") for rows in training_and_holdout_rows(spark, tables, ALL_FEATURES)]
+    tuned = moments_by_group(sides, "mfr", NUMERIC_COLUMNS).to_rows(
+        tune, f"mfr string, n_train bigint, n_holdout bigint, reg_params array<double>, {FITS}"
+    )
+    return with_exact_errors(tuned, sides[1], "mfr", NUMERIC_COLUMNS, spread_by=["submission_id"]).selectExpr(
+        "mfr",
+        "n_train",
+        "n_holdout",
+        "reg_params[array_position(errors, array_min(errors)) - 1] AS reg_param",
+        "array_min(errors) AS holdout_rmse",
     )
 
 
@@ -103,8 +114,8 @@ def cross_validated_predictions(spark: SparkSession, tables: str, n_folds: int =
     folds = dict(enumerate(moments_by_part(cereals, [*NUTRITION_FEATURES, RATING], F.col("fold") - 1, n_folds), 1))
     models = {fold: fit_linear(reduce(add, (folds[other] for other in folds if other != fold))) for fold in folds}
     with Report(spark, "cross-validation") as report:
-        qualities = [(fold, *models[fold].quality(folds[fold])) for fold in folds]
-        report.table("Folds", ["fold", *Quality._fields], qualities)
+        tested = {fold: qualities([models[fold]], cereals.where(F.col("fold") == fold), folds[fold]) for fold in folds}
+        report.table("Folds", ["fold", *Quality._fields], [(fold, *map(repr, found)) for fold, (found,) in tested.items()])
     prediction = F.coalesce(*(F.when(F.col("fold") == fold, model.prediction()) for fold, model in models.items()))
     return cereals.select("cereal_id", RATING, "fold", prediction.alias("prediction"))
 
@@ -115,12 +126,11 @@ def feature_ablation(spark: SparkSession, tables: str) -> DataFrame:
     The rise in error is what that feature adds. All thirteen fits use the same rows; ``none`` leaves nothing
     out.
     """
-    train, holdout = training_and_holdout_moments(spark, tables, ALL_FEATURES)
-    errors = []
-    for left_out in ("none", *ALL_FEATURES):
-        model = fit_linear(train.only([name for name in ALL_FEATURES if name != left_out]))
-        errors.append((left_out, model.quality(train).rmse, model.quality(holdout).rmse))
-    return local_frame(spark, errors, "left_out string, train_rmse double, holdout_rmse double")
+    sides, left_out = training_and_holdout_rows(spark, tables, ALL_FEATURES), ("none", *ALL_FEATURES)
+    moments = moments_of_each(sides, NUMERIC_COLUMNS)
+    models = [fit_linear(moments[0].only([name for name in ALL_FEATURES if name != out])) for out in left_out]
+    errors = ([quality.rmse for quality in qualities(models, *side)] for side in zip(sides, moments, strict=True))
+    return local_frame(spark, zip(left_out, *errors), "left_out string, train_rmse double, holdout_rmse double")
 
 
 def missing_marker_effect(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,9 +143,11 @@ def missing_marker_effect(spark: SparkSession, tables: str) -> DataFrame:
     cereals = training_rows(spark, tables, NUTRITION_FEATURES).select(*columns, is_marked.cast("int").alias("part"))
     recipes = holdout_rows(spark, tables, NUTRITION_FEATURES).where(~is_marked).select(*columns, F.lit(2))
     clean, marked, holdout = moments_by_part(cereals.union(recipes), columns, F.col("part"), 3)
-    fits = []
-    for treatment, train in (("as_number", clean + marked), ("as_missing", clean)):
-        model = fit_linear(train)
-        fits.append((treatment, train.n, model.intercept, model.coefficients, model.quality(holdout).rmse))
+    treatments = {"as_number": clean + marked, "as_missing": clean}
+    models = [fit_linear(train) for train in treatments.values()]
+    fits = [
+        (treatment, train.n, model.intercept, model.coefficients, quality.rmse)
+        for (treatment, train), model, quality in zip(treatments.items(), models, qualities(models, recipes, holdout))
+    ]
     schema = "treatment string, n_train bigint, intercept double, coefficients array<double>, holdout_rmse double"
     return local_frame(spark, fits, schema)

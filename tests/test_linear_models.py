@@ -175,9 +175,22 @@ def test_a_large_offset_costs_no_precision(spark):
     assert fit_linear(moments_of(rows.repartition(7), names)).coefficients == approx([1.5, -2.0])
 
 
-def test_a_column_that_cannot_be_squared_is_named(spark):
-    rows, names = frame(spark, np.array([[1.0, 1e300], [2.0, 0.0], [4.0, 1.0]]), np.arange(3.0))
-    with pytest.raises(OverflowError, match="values of x1 are"):
+@pytest.mark.parametrize("huge", [1e200, -1.7e308])
+def test_a_value_too_large_to_be_squared_is_fitted(spark, huge):
+    x = np.random.default_rng(6).normal(size=(200, 2))
+    y = 3 * x[:, 0] + np.sin(np.arange(200))
+    x[150, 1] = huge
+    rows, names = frame(spark, x, y)
+    moments, (coefficients, intercept) = moments_of(rows, names), brute.least_squares(x / [1, huge], y)
+    model = fit_linear(moments)
+    assert [*np.multiply(model.coefficients, [1, huge]), model.intercept] == approx([*coefficients, intercept])
+    assert model.quality(moments).rmse == approx(brute.rmse(x / [1, huge] @ coefficients + intercept, y))
+    assert np.isfinite([term[1:] for term in glm_summary(rows, moments)]).all()
+
+
+def test_a_column_that_is_not_finite_is_named(spark):
+    rows, names = frame(spark, np.array([[1.0, np.inf], [2.0, 0.0], [4.0, 1.0]]), np.arange(3.0))
+    with pytest.raises(ValueError, match="values of x1 are"):
         fit_linear(moments_of(rows.coalesce(1), names))
 
 
