@@ -93,6 +93,12 @@ def stored_json(spark: SparkSession, path: str, make: Callable[[], Any]) -> Any:
     return read_json(spark, path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder, unless it is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kibblefit.sources import storage
+
 REASON = "reason"
 _STATUS = "status"
 _TEXT = "line_text"
@@ -29,6 +31,11 @@ def write_triage(rows: DataFrame, path: str) -> Triage:
     return read_triage(rows.sparkSession, path, rows.schema.toDDL())
 
 
+def publish_triage(rows: DataFrame, path: str) -> None:
+    """Store the rows as a new table, or a new partition of one, that readers see whole or not at all."""
+    storage.publish(rows.sparkSession, path, _with_status(rows).write.partitionBy(_STATUS).parquet)
+
+
 def triage_writer(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to such a table; Spark's file sink makes that exactly-once."""
     return _with_status(stream).writeStream.format("parquet").partitionBy(_STATUS).option("path", path)

@@ -17,8 +17,8 @@ from kibblefit.operators.sizing import measured_in_cache
 from kibblefit.sources import storage
 from kibblefit.sources.delimited import cast_cells, data_lines, split_cells
 from kibblefit.sources.schemas import CEREAL_FILES, ddl
-from kibblefit.sources.triage import REASON, Triage, read_triage, triage_writer
-from kibblefit.streaming.feeds import first_deliveries
+from kibblefit.sources.triage import REASON, Triage, publish_triage, read_triage, triage_writer
+from kibblefit.streaming.feeds import first_deliveries, with_header_check
 from kibblefit.streaming.job import StreamJob, once_per_batch
 from kibblefit.streaming.tables import KeyedTable
 
@@ -27,12 +27,15 @@ _MODEL_COLUMNS = (*NUTRITION_FEATURES, RATING)
 
 
 class CsvIngest(StreamJob):
-    """Cereal CSV lines, appended to ``<folder>/cereals`` if a model can use them and to its quarantine if not."""
+    """Cereal CSV lines, appended to ``<folder>/cereals`` if a model can use them and to its quarantine if not.
+
+    Cells are read by position, so a file with another header goes to the quarantine whole.
+    """
 
     _TYPES = {**CEREAL_FILES.types, **dict.fromkeys(NUMERIC_COLUMNS, "double")}
 
     def stored(self) -> Triage:
-        schema = f"file_name string, line_text string, {ddl(self._TYPES)}, {REASON} string"
+        schema = f"file_name string, line_text string, {ddl(self._TYPES)}, {REASON} string, batch bigint"
         return read_triage(self.spark, f"{self.folder}/cereals", schema)
 
     def result(self) -> DataFrame:
@@ -48,8 +51,17 @@ class CsvIngest(StreamJob):
         )
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        typed = cast_cells(split_cells(data_lines(feed), list(self._TYPES)), self._TYPES)
-        return triage_writer(typed.withColumn(REASON, gap_reason(NUMERIC_COLUMNS)), f"{self.folder}/cereals")
+        storage.make_folder(self.spark, f"{self.folder}/cereals")
+        return once_per_batch(feed, lambda batch: storage.exists(self.spark, self._path(batch)), self._store)
+
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        with with_header_check(lines) as checked:
+            typed = cast_cells(split_cells(data_lines(checked), list(self._TYPES)), self._TYPES)
+            reason = F.when(F.col("other_header"), "its file has another header").otherwise(gap_reason(NUMERIC_COLUMNS))
+            publish_triage(typed.withColumn(REASON, reason).drop("other_header"), self._path(batch))
+
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/cereals/batch={batch}"
 
 
 class FeatureSummary(StreamJob):

@@ -1,4 +1,8 @@
-"""The register with each owner's dog count on every row, kept current as batches of new dogs come in."""
+"""The register with each owner's dog count on every row, kept current as batches of new dogs come in.
+
+A dog's row is stored once and never rewritten. The counts are a table of their own, joined to the dogs on reading,
+so a shelter's new dog changes one number and not the rows of all its other dogs.
+"""
 
 from __future__ import annotations
 
@@ -8,45 +12,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibblefit.domain import DOG_COUNT, OWNER
-from kibblefit.operators.joins import attach_counts, count_by, lookup_join
-from kibblefit.operators.sizing import Measured, measured_in_cache
-from kibblefit.streaming.tables import GroupedTable
+from kibblefit.operators.joins import count_by, lookup_join
+from kibblefit.operators.sizing import Measured, measure, measured_in_cache
+from kibblefit.streaming.tables import AppendTable, SummedTable
 
 _DOG = ["origin", "origin_id"]
-_SCHEMA = f"origin string, origin_id bigint, {OWNER} bigint, rasse1 string, gj string, {DOG_COUNT} bigint"
+_DOGS = f"origin string, origin_id bigint, {OWNER} bigint, rasse1 string, gj string"
 
 
 class EnrichedRegister:
-    """One row per dog with an owner, known by its ``origin`` (``register`` or ``arrival``) and ``origin_id``."""
+    """One row per dog with an owner, known by its ``origin`` (``register`` or ``arrival``) and ``origin_id``.
+
+    Batch 0 is the register and each later one holds arrivals. A batch takes effect when its counts are published.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = GroupedTable(spark, path, _SCHEMA, [OWNER], _DOG)
+        self.dogs = AppendTable(spark, f"{path}/dogs", _DOGS)
+        self.counts = SummedTable(spark, f"{path}/counts", f"{OWNER} bigint, {DOG_COUNT} bigint", [OWNER])
 
     def start_from(self, register: DataFrame) -> None:
         """Write the starting table, unless it is there already."""
-        if not self.table.batches():
-            dogs = _owned_dogs(register, "register", "entry_id")
-            self.table.add(attach_counts(dogs, {DOG_COUNT: [OWNER]}, spread_by=_DOG), 0)
+        if not self.dogs.batches():
+            self.dogs.add(_owned_dogs(register, "register", "entry_id"), 0)
+        self._count_stored_dogs()
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Insert the arrivals that are not stored yet and rewrite only their owners' rows, in one atomic step.
+        """Insert the arrivals that are not stored yet and raise their owners' counts, without reading the register.
 
         Merging the same arrivals again, alone or among others, changes nothing.
         """
-        batches = self.table.batches()
+        batches = self.dogs.batches()
         if not batches:
             raise RuntimeError("there is no starting table to merge into")
-        stored = self.table.versions()
-        merged_before = stored.where(F.col("origin") == "arrival").select("origin_id")
         dogs = _owned_dogs(arrivals, "arrival", "arrival_id").distinct()
-        with measured_in_cache(dogs.join(merged_before, "origin_id", "left_anti")) as new:
-            if not new.n_rows:
-                return
-            with measured_in_cache(_owner_counts(stored, new)) as owners:
-                self.table.add(_recounted(stored, new.rows, owners), batches[-1] + 1)
+        with measured_in_cache(dogs, first=F.min("origin_id"), last=F.max("origin_id")) as delivered:
+            with measured_in_cache(_not_among(delivered, self.dogs.read_batches(batches[1:]))) as new:
+                if new.n_rows:
+                    self.dogs.add(new.rows, batches[-1] + 1)
+        self._count_stored_dogs()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The dogs with ``anzahl``, as of the last batch that has taken effect. Only counts above 1 are joined."""
+        live = self.counts.live_batches()
+        dogs = self.dogs.read_batches(range(live[-1] + 1) if live else [])
+        several = measure(self.counts.as_of(live).where(F.col(DOG_COUNT) > 1))
+        counted = lookup_join(dogs, several, [OWNER], spread_by=_DOG, how="left", key_counts=several.rows)
+        return counted.fillna(1, DOG_COUNT)
+
+    def _count_stored_dogs(self) -> None:
+        """Publish the counts of each batch of dogs that has none yet, also one that a crash has left so."""
+        counted = max(self.counts.batches(), default=-1)
+        for batch in self.dogs.batches()[counted + 1 :]:
+            self.counts.add(count_by(self.dogs.read_batches([batch]), [OWNER], DOG_COUNT), batch)
 
 
 def batches_by_time(feed: DataFrame, time: str, n_batches: int) -> list[DataFrame]:
@@ -70,24 +87,11 @@ def _owned_dogs(dogs: DataFrame, origin: str, id_column: str) -> DataFrame:
     )
 
 
-def _owner_counts(stored: DataFrame, new: Measured) -> DataFrame:
-    """The owners of the new dogs, with their counts ``_before`` and ``_after`` the batch.
-
-    ``stored`` may hold replaced rows too. Counts only grow, so an owner's highest is the current one.
-    """
-    added = new.bounding(count_by(new.rows, [OWNER], "_added"))
-    if added.fits_broadcast:
-        stored = stored.join(F.broadcast(added.rows), OWNER, "left_semi")
-    before = stored.groupBy(OWNER).agg(F.max(DOG_COUNT).alias("_before"))
-    owners = added.rows.join(before, OWNER, "left").fillna(0, "_before")
-    return owners.select(OWNER, "_before", (F.col("_before") + F.col("_added")).alias("_after"))
-
-
-def _recounted(stored: DataFrame, new: DataFrame, owners: Measured) -> DataFrame:
-    """The new dogs and the current rows of their owners, each with the owner's count after the batch."""
-    dogs = stored.unionByName(new, allowMissingColumns=True)
-    return (
-        lookup_join(dogs, owners, [OWNER], spread_by=_DOG, key_counts=owners.rows.select(OWNER, "_after"))
-        .where(F.col(DOG_COUNT).isNull() | (F.col(DOG_COUNT) == F.col("_before")))
-        .withColumn(DOG_COUNT, F.col("_after"))
-    )
+def _not_among(delivered: Measured, merged: DataFrame) -> DataFrame:
+    """The delivered dogs that were not ``merged`` before. Only stored ids within the batch's range are read."""
+    known = merged.select("origin_id")
+    known = known.where(F.col("origin_id").between(delivered.figures["first"], delivered.figures["last"]))
+    ids = delivered.bounding(delivered.rows.select("origin_id"))
+    if ids.fits_broadcast:
+        known = F.broadcast(known.join(F.broadcast(ids.rows), "origin_id", "left_semi"))
+    return delivered.rows.join(known, "origin_id", "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from kibblefit.operators.joins import lookup_join
+from kibblefit.operators.sizing import measured_in_cache
 from kibblefit.sources import storage
 from kibblefit.sources.lines import from_line_table, is_line_table
 from kibblefit.sources.schemas import LINES, TABLES, CsvLayout
@@ -30,7 +33,8 @@ def stream_lines(
 ) -> DataFrame:
     """A stream of lines from a ``.parquet`` table of received lines, or else from CSV files.
 
-    Streamed text has no line numbers, so there a header is known by spelling out the layout.
+    Streamed text has no line numbers, so there a header is known by spelling out the layout, and
+    :func:`with_header_check` finds the files that begin with anything else.
     """
     reader, watched = _reader(spark, files_per_batch), _watched(spark, path)
     if is_line_table(path):
@@ -39,9 +43,26 @@ def stream_lines(
         F.col("_metadata.file_name").alias("file_name"),
         (F.col("value") == ",".join(layout.header)).alias("is_header"),
         F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias("file_path"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
     )
 
 
+@contextmanager
+def with_header_check(lines: DataFrame) -> Iterator[DataFrame]:
+    """One batch of :func:`stream_lines`, with ``other_header`` true on every line of a file that lacks the header.
+
+    A batch holds whole files. A table of received lines may spread a file over batches, and vouches for its header.
+    """
+    if "file_path" not in lines.columns:
+        yield lines.withColumn("other_header", F.lit(False))
+        return
+    numbered = lines.where("in_first_block").withColumn("position", F.monotonically_increasing_id())
+    files = numbered.groupBy("file_path").agg((~F.min_by("is_header", "position")).alias("other_header"))
+    with measured_in_cache(files) as verdicts:
+        yield lookup_join(lines, verdicts, ["file_path"], spread_by=["line_text"]).drop("file_path", "in_first_block")
+
+
 def first_deliveries(feed: DataFrame, id_column: str) -> DataFrame:
     """Each message of a stream once, however late its copies come; a watermark would drop late messages.
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kibblefit.operators.frames import local_frame
-from kibblefit.operators.joins import lookup_join
-from kibblefit.operators.sizing import measure
 from kibblefit.sources import storage
 
 _BATCH = "batch"
@@ -39,7 +37,10 @@ class AppendTable:
         storage.publish_table(rows.select(*self.columns), self._partition(batch))
 
     def read(self) -> DataFrame:
-        return self._rows_of(self.batches()).drop(_BATCH)
+        return self.read_batches(self.batches())
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        return self._rows_of(batches).drop(_BATCH)
 
     def _rows_of(self, batches: Sequence[int]) -> DataFrame:
         schema = f"{self._schema}, {_BATCH} bigint"
@@ -67,19 +68,21 @@ class KeyedTable(AppendTable):
         versions = self._rows_of(live).unionByName(rows.select(*self.columns, F.lit(batch).alias(_BATCH)))
 
         def write(folder: str) -> None:
-            self._latest(versions, live[0]).write.parquet(folder)
+            self._current(versions).write.parquet(folder)
             storage.publish_text(self._spark, f"{folder}/{_FULL_COPY_MARK}", "")
 
         storage.publish(self._spark, self._partition(batch), write)
 
     def read(self) -> DataFrame:
-        live = self.live_batches()
-        versions = self._rows_of(live)
-        return self._latest(versions, live[0]) if len(live) > 1 else versions.drop(_BATCH)
+        return self.as_of(self.live_batches())
+
+    def as_of(self, live: Sequence[int]) -> DataFrame:
+        """The table as it was when these were its :meth:`live_batches`."""
+        return self._current(self._rows_of(live)) if len(live) > 1 else self.read_batches(live)
 
     def versions(self) -> DataFrame:
         """The current rows along with some that they replaced: cheaper than :meth:`read`."""
-        return self._rows_of(self.live_batches()).drop(_BATCH)
+        return self.read_batches(self.live_batches())
 
     def live_batches(self) -> list[int]:
         """The last full copy and the batches since. Earlier ones are never read again and may be archived."""
@@ -97,25 +100,16 @@ class KeyedTable(AppendTable):
         full_copy, *changes = (storage.size_of(self._spark, self._partition(batch)) for batch in live)
         return sum(changes) > full_copy
 
-    def _latest(self, versions: DataFrame, full_copy: int) -> DataFrame:
-        """The current rows among ``versions``, whose first batch is ``full_copy``."""
-        values = [F.max_by(name, _BATCH).alias(name) for name in self.columns if name not in self.key]
+    def _current(self, versions: DataFrame) -> DataFrame:
+        values = [self._combined(name).alias(name) for name in self.columns if name not in self.key]
         return versions.groupBy(*self.key).agg(*values).select(*self.columns)
 
+    def _combined(self, column: str) -> Column:
+        return F.max_by(column, _BATCH)
 
-class GroupedTable(KeyedTable):
-    """A keyed table with any number of rows per key: a batch replaces all the rows of each key that it holds.
-
-    The key is never null, and the columns ``row_id`` tell its rows apart.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], row_id: Sequence[str]):
-        super().__init__(spark, path, schema, key)
-        self._row_id = list(row_id)
+class SummedTable(KeyedTable):
+    """A keyed table of amounts. A batch stores what it adds to them, so it need not read what they were."""
 
-    def _latest(self, versions: DataFrame, full_copy: int) -> DataFrame:
-        """Only the keys of the later batches are grouped. While they are few, the bulk of the rows does not move."""
-        later = versions.where(F.col(_BATCH) > full_copy)
-        replaced = measure(later.groupBy(*self.key).agg(F.max(_BATCH).alias("_latest")))
-        marked = lookup_join(versions, replaced, self.key, spread_by=self._row_id, how="left")
-        return marked.where(F.col(_BATCH) == F.coalesce("_latest", _BATCH)).select(*self.columns)
+    def _combined(self, column: str) -> Column:
+        return F.sum(column)

@@ -1,6 +1,7 @@
 """Streams give the same answer however a feed is cut into batches and wherever a run is broken off."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from kibblefit.streaming.enriched_register import EnrichedRegister, batches_by_t
 from kibblefit.streaming.feeds import stream_lines, stream_table
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.sessions import settings
 from tests.support.tables import read_rows, write_csv_files, write_table
 
 
@@ -166,25 +168,65 @@ def test_real_csv_files_are_ingested_like_their_lines(spark, awkward_tables, tmp
     assert all(line.line_text and line.reason for line in job.stored().quarantined.collect())
 
 
-def test_a_merge_writes_only_the_rows_of_the_owners_it_touches(spark, tmp_path):
-    def dogs(id_column, owners, first_id=0):
-        schema = f"{id_column} bigint, halter_id bigint, rasse1 string, geburtsjahr_hund string"
-        return spark.createDataFrame([(*dog, None, None) for dog in enumerate(owners, first_id)], schema)
+def test_a_streamed_file_with_another_header_stores_no_row(spark, tmp_path):
+    # Made-up files. The second swaps calories and rating, and the third has the right header only further down.
+    header, line = ",".join(CEREAL_FILES.header), "Oats,K,C,40,2,1,200,1,14,8,60,25,2,1,0.75,90"
+    swapped = ",".join({"calories": "rating", "rating": "calories"}.get(name, name) for name in CEREAL_FILES.header)
+    for name, lines in {"a": [header, line], "b": [swapped, *[line] * 99], "c": [line, header, line]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    job = CsvIngest(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        result = job.catch_up(stream_lines(spark, str(tmp_path), CEREAL_FILES))
+    assert_same_rows(result.collect(), [("a.csv", 1, 0, 90.0), ("b.csv", 0, 100, None), ("c.csv", 0, 2, None)])
+    assert {line.reason for line in job.stored().quarantined.collect()} == {"its file has another header"}
+
+
+def dogs(spark, id_column, owners, first_id=0):
+    schema = f"{id_column} bigint, halter_id bigint, rasse1 string, geburtsjahr_hund string"
+    return spark.createDataFrame([(*dog, None, None) for dog in enumerate(owners, first_id)], schema)
+
+
+def counts(rows):
+    return sorted(map(tuple, rows.select("halter_id", "anzahl").collect()))
 
-    def counts(rows):
-        return sorted(map(tuple, rows.select("halter_id", "anzahl").collect()))
 
+def test_a_merge_writes_only_its_own_dogs_and_one_number_for_each_of_their_owners(spark, tmp_path):
     register = EnrichedRegister(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="no starting table"):
-        register.merge(dogs("arrival_id", [1]))
-    register.start_from(dogs("entry_id", [1, 1, 2, 3, None]))
-    register.merge(dogs("arrival_id", [1, 4, None]))
-    register.merge(dogs("arrival_id", [4, 2], first_id=10))
-    assert counts(spark.read.parquet(f"{tmp_path}/batch=1")) == [(1, 3)] * 3 + [(4, 1)]
-    assert counts(spark.read.parquet(f"{tmp_path}/batch=2")) == [(2, 2)] * 2 + [(4, 2)] * 2
+        register.merge(dogs(spark, "arrival_id", [1]))
+    register.start_from(dogs(spark, "entry_id", [1, 1, 2, 3, None]))
+    register.merge(dogs(spark, "arrival_id", [1, 4, None]))
+    register.merge(dogs(spark, "arrival_id", [4, 2], first_id=10))
+    assert [register.dogs.read_batches([batch]).count() for batch in register.dogs.batches()] == [4, 2, 2]
+    assert counts(register.counts.read_batches([1])) == [(1, 1), (4, 1)]
     assert counts(register.read()) == [(1, 3)] * 3 + [(2, 2)] * 2 + [(3, 1)] + [(4, 2)] * 2
 
 
+def test_a_merge_neither_scans_nor_shuffles_the_stored_register(spark, tmp_path, large_scale_plans):
+    register = EnrichedRegister(spark, str(tmp_path))
+    register.start_from(dogs(spark, "entry_id", [1, 1, 2]))
+    # The register's files are corrupted on purpose, so that any plan that reads them fails.
+    intact = {file: file.read_bytes() for file in tmp_path.glob("*/batch=0/*.parquet")}
+    for file in intact:
+        file.write_bytes(b"no longer Parquet")
+    register.merge(dogs(spark, "arrival_id", [1, 3]))
+    register.merge(dogs(spark, "arrival_id", [1, 3, 3]))
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert intact and counts(register.read()) == [(1, 3)] * 3 + [(2, 1)] + [(3, 2)] * 2
+
+
+def test_a_merge_that_breaks_off_is_unseen_until_the_next_completes_it(spark, tmp_path, monkeypatch):
+    register = EnrichedRegister(spark, str(tmp_path))
+    register.start_from(dogs(spark, "entry_id", [1]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(register.counts, "add", Mock(side_effect=OSError("made-up outage")))
+        register.merge(dogs(spark, "arrival_id", [1]))
+    assert counts(register.read()) == [(1, 1)]
+    register.merge(dogs(spark, "arrival_id", [1]))
+    assert counts(register.read()) == [(1, 2)] * 2
+
+
 def test_upsert_ignores_batch_boundaries_and_repeats(spark, awkward_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "FULL_COPY_EVERY", 2)
     register, arrivals = EnrichedRegister(spark, str(tmp_path)), read_table(spark, awkward_tables, "dog_arrivals")
@@ -192,9 +234,9 @@ def test_upsert_ignores_batch_boundaries_and_repeats(spark, awkward_tables, tmp_
     for overlapping in ("arrival_id < 120", "arrival_id > 200", "arrival_id BETWEEN 100 AND 250"):
         register.merge(arrivals.where(overlapping))
     register.merge(arrivals)
-    assert register.table.batches() == [0, 1, 2, 3]
+    assert register.dogs.batches() == [0, 1, 2, 3]
     assert_same_rows(register.read().collect(), stated_result(incremental.enriched_register_upsert, awkward_tables))
-    assert not any("batch=1" in file for file in register.read().inputFiles())
+    assert not any("batch=1" in file for file in register.counts.read().inputFiles())
 
 
 def test_a_table_sheds_replaced_rows_once_they_outweigh_the_rest(spark, tmp_path):
