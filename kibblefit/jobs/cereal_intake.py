@@ -52,13 +52,14 @@ def take_in(
     return triage.accepted.withColumns({name: F.col(name).cast(_number_type(types[name])) for name in features})
 
 
-def usable_lines(spark: SparkSession, source: str, features: Sequence[str]) -> DataFrame:
-    """The lines of :func:`take_in` straight from the text, for a caller that reads them once and stores nothing."""
+def usable_lines(spark: SparkSession, source: str, features: Sequence[str]) -> tuple[DataFrame, TypeInference]:
+    """The lines of :func:`take_in` straight from the text, for a caller that reads them once and stores nothing.
+
+    The types of the columns are inferred during that read; a double holds the numbers of any of them.
+    """
     numbers = (*features, RATING)
-    cells = read_by_header(read_lines(spark, source), CEREAL_FILES, numbers)
-    types = TypeInference(cells, CEREAL_FILES).types()
-    typed = cast_cells(cells, {**{name: _number_type(types[name]) for name in features}, RATING: "double"})
-    return complete_rows(typed, numbers)
+    inference = TypeInference(read_by_header(read_lines(spark, source), CEREAL_FILES, numbers), CEREAL_FILES)
+    return complete_rows(cast_cells(inference.observed_cells(), dict.fromkeys(numbers, "double")), numbers), inference
 
 
 def split_lines(cereals: DataFrame, seed: int, validation_share: float = 0.0) -> DataFrame:

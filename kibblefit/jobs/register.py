@@ -9,11 +9,12 @@ from kibblefit.domain import DOG_COUNT, OWNER, REPORTED_BREEDS
 from kibblefit.functions.breeds import BREED_COLUMNS, purebred_counts, purebred_shares
 from kibblefit.functions.expressions import quoted
 from kibblefit.operators.frames import rename_column
-from kibblefit.operators.joins import attach_counts, count_by
+from kibblefit.operators.joins import attach_counts, count_by, lookup_join
+from kibblefit.operators.sizing import Measured, measure
 from kibblefit.operators.summary import summarize_counts
 from kibblefit.report import Report
 from kibblefit.sources import storage
-from kibblefit.sources.delimited import LINE_COLUMNS, data_lines, read_by_header
+from kibblefit.sources.delimited import LINE_COLUMNS, columns_and_records, pick_cells, split_cells
 from kibblefit.sources.lines import read_lines
 from kibblefit.sources.schemas import DOG_FILES
 
@@ -25,14 +26,16 @@ _IMPOSSIBLE_MEAN = f"the mean of {DOG_COUNT} is below 1, though every owner has
 def run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write ``<output>/register`` and return its rows: the lines with an owner, as text, plus ``anzahl``."""
     with Report(spark, "register", output) as report:
-        lines = read_lines(spark, source)
-        dogs = read_register(lines)
-        n_records = data_lines(lines).count()
+        columns, records = columns_and_records(read_lines(spark, source), DOG_FILES, _REQUIRED)
+        dogs = split_cells(records, columns)
+        owners = measure(count_by(pick_cells(records, columns, [OWNER]), [OWNER], DOG_COUNT), total=F.sum(DOG_COUNT))
+        n_records = owners.figures["total"] or 0
         report.preview("Input", dogs.drop(*LINE_COLUMNS), _PREVIEW_ROWS)
         report.figures("Input", n_records=n_records)
         report.lap("Read the input")
 
-        enriched = storage.write_table(enrich(dogs, "line_id").drop(*LINE_COLUMNS), f"{report.folder}/register")
+        enriched = enrich(dogs, "line_id", owners).drop(*LINE_COLUMNS)
+        enriched = storage.write_table(enriched, f"{report.folder}/register")
         report.preview("Result", enriched, _PREVIEW_ROWS)
         report.lap("Added the dog counts and stored the register")
 
@@ -47,15 +50,22 @@ def run(spark: SparkSession, source: str, output: str | None = None) -> DataFram
     return enriched
 
 
-def read_register(lines: DataFrame) -> DataFrame:
-    """The register's data lines by header, every cell as text."""
-    return read_by_header(lines, DOG_FILES, _REQUIRED)
+def read_owners_and_breeds(lines: DataFrame) -> DataFrame:
+    """The cells of the register's data lines that :func:`register_figures` needs, by header and as text."""
+    columns, records = columns_and_records(lines, DOG_FILES, _REQUIRED)
+    return pick_cells(records, columns, [OWNER, *BREED_COLUMNS])
 
 
-def enrich(dogs: DataFrame, row_key: str) -> DataFrame:
-    """The dogs that have an owner: owner first, year of birth as ``gj``, and last the owner's dog count."""
+def enrich(dogs: DataFrame, row_key: str, owners: Measured | None = None) -> DataFrame:
+    """The dogs that have an owner: owner first, year of birth as ``gj``, and last the owner's dog count.
+
+    ``owners`` has each owner's count, if that is at hand.
+    """
     owned = rename_column(dogs, "geburtsjahr_hund", "gj").where(F.col(OWNER).isNotNull())
-    counted = attach_counts(owned, {DOG_COUNT: [OWNER]}, spread_by=[row_key])
+    if owners is None:
+        counted = attach_counts(owned, {DOG_COUNT: [OWNER]}, spread_by=[row_key])
+    else:
+        counted = lookup_join(owned, owners, [OWNER], spread_by=[row_key], key_counts=owners.rows)
     return counted.select(OWNER, *(quoted(name) for name in counted.columns if name != OWNER))
 
 

@@ -34,7 +34,8 @@ def dog_register_report(spark: SparkSession, tables: str) -> DataFrame:
     The mean is taken per dog, and the query fails if it is below 1. Purebred dogs count only if they have an
     owner, but their percentage is of all records.
     """
-    return register.register_figures(register.read_register(read_lines(spark, table_path(tables, "dog_csv_lines"))))
+    lines = read_lines(spark, table_path(tables, "dog_csv_lines"))
+    return register.register_figures(register.read_owners_and_breeds(lines))
 
 
 def rating_regression_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,8 +53,10 @@ def rating_regression_report(spark: SparkSession, tables: str) -> DataFrame:
     The what-if food is a steak, to show what the model makes of something far from any cereal.
     """
     with Report(spark, "rating-report") as report:
-        usable = cereal_intake.usable_lines(spark, table_path(tables, "cereal_csv_lines"), NUTRITION_FEATURES)
+        source = table_path(tables, "cereal_csv_lines")
+        usable, inference = cereal_intake.usable_lines(spark, source, NUTRITION_FEATURES)
         model, train, test = rating_regression.fit_and_judge(cereal_intake.split_lines(usable, DEFAULT_SEED), report)
+        report.table("Inferred types", ["column", "type"], inference.found()[0].items())
     sizes = (train.n_rows + test.n_rows, train.n_rows, test.n_rows)
     quality = (train.rmse, train.r2, test.rmse, test.r2)
     return local_frame(

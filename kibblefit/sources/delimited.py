@@ -47,28 +47,41 @@ def split_cells(records: DataFrame, columns: Sequence[str], missing_words: Seque
     Cells may be quoted and are not trimmed. Empty and absent cells and ``missing_words`` become null;
     surplus cells are dropped.
     """
-    if len({*columns, *LINE_COLUMNS}) < len(columns) + len(LINE_COLUMNS):
-        raise ValueError(f"column names must differ from each other and from {LINE_COLUMNS}: {list(columns)}")
-    # Spark's line parser takes U+FFFF for the end of the line and spills the rest into the next row.
-    # A line never holds a line feed, so that character stands in for it during parsing.
-    text = F.expr(r"replace(line_text, '\uFFFF', '\n')")
-    parsed = F.from_csv(text, ", ".join(f"{quoted(name)} string" for name in columns), {"escape": '"'})
-    cells = {name: F.expr(rf"replace({quoted(name)}, '\n', '\uFFFF')") for name in columns}
+    cells = {name: _restored(F.col(quoted(name))) for name in columns}
     if missing_words:
         words = literal_array(missing_words, "string")
         cells = {name: F.when(~F.array_contains(words, F.col(quoted(name))), cell) for name, cell in cells.items()}
-    return _with_fields(records, parsed, columns).withColumns(cells)
+    return _with_fields(records, _parsed(columns), columns).withColumns(cells)
 
 
-def read_by_header(
-    lines: DataFrame, layout: CsvLayout, required: Sequence[str] = (), missing_words: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`split_cells` under the files' own header, which may order or add columns as it likes."""
+def pick_cells(records: DataFrame, columns: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Only the ``wanted`` columns of :func:`split_cells`.
+
+    A line without a quote mark, as most are, is just cut at its commas, and no further than its last wanted cell.
+    """
+    places = {name: columns.index(name) for name in wanted}
+    leading, text = columns[: max(places.values()) + 1], F.col("line_text")
+    parsed = F.transform(F.array(_parsed(columns)), lambda line: F.array(*(_restored(line[name]) for name in leading)))
+    cut = F.when(text.contains('"'), parsed[0]).otherwise(F.split(text, ",", len(leading) + 1))
+    cells = {name: F.nullif(F.get("_cells", place), F.lit("")) for name, place in places.items()}
+    return _with_fields(records, F.struct(cut.alias("_cells")), ["_cells"]).withColumns(cells).drop("_cells")
+
+
+def columns_and_records(lines: DataFrame, layout: CsvLayout, required: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The column names under the files' own header, which may order or add columns as it likes, and the data lines."""
     header, records = header_and_records(lines, layout)
     columns = [column_name(name) for name in header]
     absent = [name for name in required if name not in columns]
     if absent:
         raise ValueError(f"the header lacks {', '.join(absent)}; it has {', '.join(columns)}")
+    return columns, records
+
+
+def read_by_header(
+    lines: DataFrame, layout: CsvLayout, required: Sequence[str] = (), missing_words: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`split_cells` under the files' own header."""
+    columns, records = columns_and_records(lines, layout, required)
     return split_cells(records, columns, missing_words)
 
 
@@ -167,6 +180,20 @@ def audit_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def _parsed(columns: Sequence[str]) -> Column:
+    """A line's cells as a struct of text fields, each still to be :func:`_restored`."""
+    if len({*columns, *LINE_COLUMNS}) < len(columns) + len(LINE_COLUMNS):
+        raise ValueError(f"column names must differ from each other and from {LINE_COLUMNS}: {list(columns)}")
+    # Spark's line parser takes U+FFFF for the end of the line and spills the rest into the next row.
+    # A line never holds a line feed, so that character stands in for it during parsing.
+    text = F.expr(r"replace(line_text, '\uFFFF', '\n')")
+    return F.from_csv(text, ", ".join(f"{quoted(name)} string" for name in columns), {"escape": '"'})
+
+
+def _restored(cell: Column) -> Column:
+    return F.replace(cell, F.lit("\n"), F.lit("\uffff"))
+
+
 def _with_fields(rows: DataFrame, struct: Column, fields: Sequence[str]) -> DataFrame:
     """Set the struct's ``fields`` as columns, computing it once per row.
 

@@ -1,6 +1,7 @@
 """Reading CSV files and writing to storage. The CSV text in this module is made up, some of it broken on purpose."""
 
 import gzip
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -39,6 +40,21 @@ def test_cells_are_read_as_sparks_file_reader_reads_them(spark, tmp_path):
     assert_same_rows(cells.select("k", "r1", "r2").collect(), expected)
 
 
+@pytest.mark.parametrize("wanted", [["halter_id"], ["rasse2", "rasse1"], ["bemerkung"]])
+def test_picked_cells_are_those_of_the_whole_line(spark, awkward_tables, wanted):
+    lines = read_lines(spark, table_path(awkward_tables, "dog_csv_lines"))
+    columns, records = delimited.columns_and_records(lines, DOG_FILES, wanted)
+    picked, split = delimited.pick_cells(records, columns, wanted), delimited.split_cells(records, columns)
+    assert_same_rows(picked.collect(), split.select(picked.columns).collect())
+
+
+def test_counting_owners_cuts_one_cell_off_a_line_without_quotes(spark, small_tables):
+    lines = read_lines(spark, table_path(small_tables, "dog_csv_lines"))
+    columns, records = delimited.columns_and_records(lines, DOG_FILES, ["halter_id"])
+    plan = plan_of(delimited.pick_cells(records, columns, ["halter_id"]).groupBy("halter_id").count())
+    assert re.search(r"WHEN Contains\(line_text#\d+, \"\) THEN .*from_csv.* ELSE split\(line_text#\d+, ,, 2\)", plan, re.S)
+
+
 def test_inferred_load_equals_sparks_inferring_reader(spark, small_tables, tmp_path):
     files = write_csv_files(tmp_path / "in", read_rows(small_tables, "cereal_csv_lines"))
     theirs = spark.read.csv(files, header=True, inferSchema=True)
