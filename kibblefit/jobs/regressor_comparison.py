@@ -27,14 +27,17 @@ def run(
     """Return one row per regressor. ``<output>/test_predictions`` gets the test lines with a column for each."""
     with Report(spark, "regressor-comparison", output) as report:
         cereals = split_lines(take_in(spark, source, ALL_FEATURES, report, skip_unknown), seed)
-        models = fit_regressors(cereals.where(F.col(SIDE) == TRAIN), ALL_FEATURES, RATING, "line_id", seed)
+        train_lines, test_lines = (cereals.where(F.col(SIDE) == side) for side in (TRAIN, TEST))
+        models = fit_regressors(train_lines, ALL_FEATURES, RATING, "line_id", seed)
         report.lap(f"Trained {len(models)} regressors")
 
-        predicted, features = predict_each(cereals, models), feature_array(ALL_FEATURES).alias("features")
-        test_lines = predicted.where(F.col(SIDE) == TEST).select("line_id", features, RATING, *REGRESSORS)
-        stored = storage.write_table(test_lines, f"{report.folder}/test_predictions")
+        features = feature_array(ALL_FEATURES).alias("features")
+        tested = predict_each(test_lines, models).select("line_id", features, RATING, *REGRESSORS)
+        stored = storage.write_table(tested, f"{report.folder}/test_predictions")
         report.preview("Test predictions", stored, _PREDICTIONS_SHOWN)
 
+        predicted = predict_each(train_lines, models).select(SIDE, RATING, *REGRESSORS)
+        predicted = predicted.union(stored.select(F.lit(TEST), RATING, *REGRESSORS))
         quality = defaultdict(lambda: Quality(0, None, None))
         for side, name, *figures in compare_predictions(predicted, REGRESSORS, RATING, by=[SIDE]).collect():
             quality[side, name] = Quality(*figures)

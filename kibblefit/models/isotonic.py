@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.functions.expressions import all_finite
 from kibblefit.operators.sizing import measure
+from kibblefit.session import BROADCAST_BYTES, sendable_bytes, sort_range_rows
 
 _INPUT = "_isotonic_input"
 
@@ -34,12 +38,37 @@ def fit_isotonic(rows: DataFrame, feature: str, label: str) -> IsotonicCurve:
     """Fit on the rows where both columns are finite.
 
     MLlib would sort all rows and hold those with one feature value in one task. It is given one weighted
-    point per value instead, which has the same best curve.
+    point per value instead, which has the same best curve. It finishes in one process, on the steps that are left
+    after pooling ranges of values. Where the values are many, those steps are counted first, and a curve with too
+    many of them to be sent to the tasks is refused.
     """
     usable = rows.where(all_finite(feature, label))
     points = measure(usable.groupBy(feature).agg(F.count("*").alias("n_rows"), F.avg(label).alias("mean_label")))
     if not points.n_rows:
         return IsotonicCurve(feature, points.rows, None)
+    weighted = points.rows.select(F.col(feature).cast("double"), F.col("n_rows").cast("double"), "mean_label")
+    weighted, limit = weighted.toDF(_INPUT, "n_rows", "mean_label"), sendable_bytes(rows.sparkSession)
+    if points.n_bytes > limit:
+        ranges = weighted.repartitionByRange(-(-points.n_rows // sort_range_rows(rows.sparkSession)), _INPUT)
+        steps = measure(ranges.sortWithinPartitions(_INPUT).mapInArrow(_pool_range, weighted.schema))
+        if steps.n_bytes > limit:
+            raise ValueError(f"the steps of the curve take more than {BROADCAST_BYTES}; round {feature} first")
+        weighted = steps.rows
     estimator = IsotonicRegression(featuresCol=_INPUT, labelCol="mean_label", weightCol="n_rows")
-    model = estimator.fit(points.rows.withColumn(_INPUT, F.col(feature).cast("double")))
-    return IsotonicCurve(feature, points.rows, model)
+    return IsotonicCurve(feature, points.rows, estimator.fit(weighted))
+
+
+def _pool_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool adjacent violators among sorted points. Each step is left as its two ends, which share its weight."""
+    steps: list[tuple[float, float, float, float]] = []
+    for batch in batches:
+        for value, weight, mean in zip(*batch.to_pydict().values(), strict=True):
+            first = value
+            while steps and steps[-1][-1] >= mean:
+                first, _, other_weight, other_mean = steps.pop()
+                weight += other_weight
+                mean += (other_mean - mean) * other_weight / weight
+            steps.append((first, value, weight, mean))
+    if steps:
+        first, last, weight, mean = np.array(steps).T
+        yield pa.record_batch([np.append(first, last), np.tile(weight / 2, 2), np.tile(mean, 2)], batch.schema.names)

@@ -85,10 +85,10 @@ def fit_trees(training: TrainingSet, kind: str, seed: int = DEFAULT_SEED, **sett
     return TreeModel(training.features, model)
 
 
-def staged_rmse(boosted: TreeModel, rows: DataFrame) -> list[float]:
+def staged_rmse(boosted: TreeModel, rows: DataFrame | TrainingSet) -> list[float]:
     """RMSE over complete, labelled ``rows`` of the first tree, the first two, and so on, from one pass."""
-    errors = boosted.model.evaluateEachIteration(_assemble(rows, boosted.features), "squared")
-    return [math.sqrt(error) for error in errors]
+    vectors = rows.vectors if isinstance(rows, TrainingSet) else _assemble(rows, boosted.features)
+    return [math.sqrt(error) for error in boosted.model.evaluateEachIteration(vectors, "squared")]
 
 
 def publish_tree(spark: SparkSession, tree: TreeModel, path: str) -> list[tuple]:

@@ -28,8 +28,8 @@ def spread_out(scan: DataFrame, key: str) -> DataFrame:
 
 
 def pinned_partitions(n_rows: int) -> int:
-    """A million rows per partition, but a handful of partitions even for a small table."""
-    few, many = min(math.ceil(n_rows / 10_000), 8), math.ceil(n_rows / 1_000_000)
+    """A hundred thousand rows per partition, but a handful of partitions even for a small table."""
+    few, many = min(math.ceil(n_rows / 10_000), 8), math.ceil(n_rows / 100_000)
     return min(max(few, many, 1), _MAX_PINNED_PARTITIONS)
 
 

@@ -72,7 +72,7 @@ def boosting_error_curve(spark: SparkSession, tables: str) -> DataFrame:
         if not training.n_rows:
             return local_frame(spark, [], schema)
         boosted = trees.fit_trees(training, trees.BOOSTED_TREES)
-    train_errors = trees.staged_rmse(boosted, training_rows(spark, tables, ALL_FEATURES))
+        train_errors = trees.staged_rmse(boosted, training)
     holdout = measure(holdout_rows(spark, tables, ALL_FEATURES).select(*NUMERIC_COLUMNS))
     holdout_errors = trees.staged_rmse(boosted, holdout.rows) if holdout.n_rows else [None] * len(train_errors)
     best = first_lowest(holdout_errors)

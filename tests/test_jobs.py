@@ -7,6 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 from pytest import approx
 
 from kibblefit.domain import AGE_CLASS, AGE_INPUTS, ALL_FEATURES, DEFAULT_SEED, NUTRITION_FEATURES, WHAT_IF_FOOD
@@ -105,7 +108,10 @@ def test_comparison_job(spark, medium_tables, tmp_path):
         assert (row.n_usable, row.n_test) == (len(y), len(test))
         assert [row.test_rmse, row.test_r2] == approx([f(test[row.regressor], ratings) for f in (brute.rmse, brute.r2)])
     errors = {row.regressor: row.train_rmse for row in rows}
-    assert len(errors) == 6 and errors["linear"] == errors["gaussian_glm"]
+    train = spark.read.parquet(f"{tmp_path}/lines/status=accepted").where(~F.col("line_id").isin(*test["line_id"]))
+    vectors = VectorAssembler(inputCols=list(ALL_FEATURES), outputCol="features").transform(train)
+    deviance = GeneralizedLinearRegression(labelCol="rating").fit(vectors).summary.deviance
+    assert len(errors) == 6 and errors["gaussian_glm"] == approx(math.sqrt(deviance / (len(y) - len(test))))
     assert errors["boosted_trees"] < errors["decision_tree"] < errors["isotonic"]
     assert errors["random_forest"] == approx(errors["decision_tree"], rel=0.15)
     assert errors["decision_tree"] == approx(brute.rmse(brute.greedy_tree(x, y, x), y), rel=0.15)
@@ -162,3 +168,6 @@ def test_owner_age_job(spark, tables, tmp_path):
     assert f"n_train={len(train)}, n_test={len(rows) - len(train)}" in report
     for part in ("Age classes", "log_loss=", "accuracy=", "mse=", "One test line", "predicted_class="):
         assert part in report
+    assert "Coded lines, first 5 rows" in report and "n_features=3" in report
+    n_passes = int(re.search(r"n_passes=(\d+)", report)[1])
+    assert len(report.split("Loss after each pass:\n")[1].split("\n\n")[0].splitlines()) == n_passes + 2

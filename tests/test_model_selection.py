@@ -12,7 +12,7 @@ from kibblefit.plans.cereals import linear_models, model_selection
 from kibblefit.plans.cereals.inputs import training_rows
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_tables
 
 
 def error_of(train, test, features, reg_param=0.0):
@@ -129,3 +129,22 @@ def test_the_best_regressor_is_no_worse_than_least_squares(spark, awkward_tables
     train, holdout = brute.training(awkward_tables, ALL_FEATURES), brute.holdout(awkward_tables, ALL_FEATURES)
     reached = brute.rmse([found[row["submission_id"]].prediction for row in holdout], brute.xy(holdout, [])[1])
     assert reached == approx(error_of(train, holdout, ALL_FEATURES))
+
+
+def stepped_cereals(id_column, n_rows):
+    """Made-up cereals whose rating jumps up and down with the sugars, which only a tree can follow."""
+    rows = [{**dict.fromkeys(ALL_FEATURES, 1), id_column: number, "sugars": number % 3} for number in range(n_rows)]
+    return [{**row, "rating": 90.0 if row["sugars"] == 1 else 20.0} for row in rows]
+
+
+def test_a_tree_wins_where_the_rating_is_a_step(spark, tmp_path):
+    recipes = stepped_cereals("submission_id", 9)
+    tables = write_tables(tmp_path, cereals=stepped_cereals("cereal_id", 90), cereal_submissions=recipes)
+    expected = [(recipe["submission_id"], "decision_tree", recipe["rating"]) for recipe in recipes]
+    assert_same_rows(model_selection.best_regressor_predictions(spark, tables).collect(), expected)
+
+
+def test_without_a_rated_recipe_no_regressor_wins(spark, tmp_path):
+    unrated = [{**recipe, "rating": None} for recipe in stepped_cereals("submission_id", 9)]
+    tables = write_tables(tmp_path, cereals=stepped_cereals("cereal_id", 90), cereal_submissions=unrated)
+    assert model_selection.best_regressor_predictions(spark, tables).collect() == []

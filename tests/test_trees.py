@@ -9,6 +9,7 @@ from pytest import approx
 from kibblefit.domain import ALL_FEATURES
 from kibblefit.models import trees
 from kibblefit.models.stumps import best_splits
+from kibblefit.operators.layout import pinned_partitions
 from kibblefit.plans.cereals import nonlinear_models
 from kibblefit.plans.cereals.inputs import training_rows
 from tests.support import brute_force as brute
@@ -76,6 +77,10 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark, small_tables
     assert predictions[0] == approx(predictions[1])
 
 
+def test_millions_of_rows_train_in_dozens_of_tasks():
+    assert [pinned_partitions(n_rows) for n_rows in (0, 60_000, 6_000_000)] == [1, 6, 60]
+
+
 @pytest.mark.parametrize("labels", [[0.1, 0.7, 0.7, 0.1], [0.1, 0.1, 0.1, 0.1]])
 def test_the_lowest_of_equally_good_thresholds_wins(spark, labels):
     rows = spark.createDataFrame([(x, 5, y) for x, y in enumerate(labels)] * 3, "x int, constant int, y double")
