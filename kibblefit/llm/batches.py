@@ -72,10 +72,6 @@ def as_lists(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(items))
 
 
-def rows_as_lists(matrix: np.ndarray) -> pa.Array:
-    return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from kibblefit.llm.batches import Batches, Columns, clean_text, map_batches, text_blocks
 from kibblefit.llm.corpus import doc_id, stored, text_key, uniform
-from kibblefit.llm.tokenizing import id_table, spaced_words
+from kibblefit.llm.tokenizing import id_table, per_worker, spaced_words
 from kibblefit.llm.topics import topic_of, vocabulary_sketches
 from kibblefit.operators.joins import lookup_join
 from kibblefit.operators.sizing import Measured, measure
+from kibblefit.session import sendable_bytes
 
 # Relative weights by category, or a power: each category's weight is then its tokens to that power.
 Target = Mapping[Any, float] | float
@@ -47,7 +48,7 @@ def mix_to_targets(
     tokens = F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("double").alias("tokens")
     cells = measure(keyed.groupBy(*margins).agg(tokens), total=F.sum("tokens"))
     budget = token_share * (cells.figures["total"] or 0)
-    rake = _rake_in_memory if cells.fits_broadcast else _rake_by_joins
+    rake = _rake_in_memory if cells.n_bytes <= sendable_bytes(rows.sparkSession) else _rake_by_joins
     weights = rake(cells, margins, budget, token_share, max_sweeps)
     mixed = lookup_join(keyed, weights, list(margins), spread_by=["doc_id"], match_nulls=True)
     probability = F.least("weight", F.lit(1.0))
@@ -60,12 +61,12 @@ def document_profiles(docs: DataFrame, tokenizer: str, n_topics: int = 8) -> Dat
 
     ``tokenizer`` is a JSON definition. A null or empty text has no tokens, and gets a topic all the same.
     """
+    table = per_worker(docs.sparkSession, id_table, tokenizer)
 
     def profile_task(batches: Batches) -> Iterator[Columns]:
-        table = None
         for block in text_blocks(batches):
-            table, words = table or id_table(tokenizer), spaced_words(block["text"])
-            yield *block.drop_columns("text").columns, np.diff(table.spell(words)[1]), vocabulary_sketches(words)
+            words = spaced_words(block["text"])
+            yield *block.drop_columns("text").columns, np.diff(table().spell(words)[1]), vocabulary_sketches(words)
 
     texts = docs.select(doc_id(), text_key(), "source", "lang", clean_text("text").alias("text"))
     schema = "doc_id long, text_key long, source string, lang string, n_tokens long, sketch binary"

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kibblefit.llm.batches import Batches, Columns, items_of, map_batches, owners_of, ranges, rows_as_lists
+from kibblefit.llm.batches import Batches, Columns, items_of, map_batches, owners_of, ranges
 from kibblefit.llm.corpus import lowest, uniform
 from kibblefit.llm.linking import (
     LINKS,
@@ -29,6 +29,7 @@ from kibblefit.llm.linking import (
     tile_sides,
     with_components,
 )
+from kibblefit.operators.blocks import rows_as_lists
 from kibblefit.operators.joins import count_by, lookup_join
 from kibblefit.operators.sizing import measure
 

@@ -16,18 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kibblefit.llm.batches import (
-    bytes_of,
-    items_of,
-    owners_of,
-    rows_as_lists,
-    run_heads,
-    split_words,
-    sums_by,
-    text_function,
-)
+from kibblefit.llm.batches import bytes_of, items_of, owners_of, run_heads, split_words, sums_by, text_function
 from kibblefit.llm.corpus import lowest, texts_of, uniform
 from kibblefit.llm.training import Parameters, adam, sigmoid
+from kibblefit.operators.blocks import rows_as_lists
 
 # Kinds of characters whose shares of a text are features. Lower-case and non-ASCII letters are what remains.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "|", "#$%&*^~", "<>{}[]\\/=_")
