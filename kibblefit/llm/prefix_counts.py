@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from kibblefit.llm.batches import Batches, Columns, as_lists, bytes_of, map_batches, sums_by, text_blocks
 from kibblefit.llm.corpus import texts_of
-from kibblefit.llm.tokenizing import WordTable, spaced_words
+from kibblefit.llm.tokenizing import WordTable, per_worker, spaced_words
 
 _MAX_REMEMBERED_PREFIXES = 600_000
 
@@ -41,12 +41,11 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     repeated rows pass through, and an empty table gives an empty result.
     """
     _require_byte_level_bpe(tokenizer)
+    table = per_worker(docs.sparkSession, lambda definition: WordTable(PrefixCounter(definition).steps), tokenizer)
 
     def count_task(batches: Batches) -> Iterator[Columns]:
-        table = None
         for block in text_blocks(batches):
-            table = table or WordTable(PrefixCounter(tokenizer).steps)
-            steps, offsets = table.spell(spaced_words(block["text"]))
+            steps, offsets = table().spell(spaced_words(block["text"]))
             back_to_zero = np.concatenate([[0], -sums_by(steps, offsets)[:-1]])
             counts = np.cumsum(np.insert(steps, offsets[:-1], back_to_zero), dtype=np.int32)
             n_bytes = np.diff(bytes_of(block["text"])[1])
