@@ -103,10 +103,9 @@ class PrefixCounter:
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Go on over ``text``, in the pieces that pre-tokenization would make of each of its prefixes."""
-        previous, before_previous = "", 0
+        previous, before_previous, before = "", 0, counts[-1]
         for piece, (start, end) in self._split(text):
-            before, first = counts[-1], len(counts)
-            by_byte = self._piece_counts(piece, before)
+            first, by_byte = len(counts), self._piece_counts(piece, before)
             if len(piece) == end - start:
                 counts += by_byte
             else:
@@ -116,7 +115,7 @@ class PrefixCounter:
             elif start and _TWO_SPACES.match(text, start - 1):
                 # A run of white space gives up its last character only once something else follows.
                 counts[first] = self._piece_counts(previous + piece[: len(text[start].encode())], before_previous)[-1]
-            previous, before_previous = piece, before
+            previous, before_previous, before = piece, before, by_byte[-1]
 
     def _piece_counts(self, piece: str, before: int) -> list[int]:
         """``before`` plus the tokens of each non-empty prefix of ``piece``, which has one character per byte."""
