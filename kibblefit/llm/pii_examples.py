@@ -65,8 +65,8 @@ def _phrases(chance: random.Random) -> Iterator[Piece]:
         value, label = _value(kind, chance), kind if cues is CUES else None
         cue = chance.choice(cues[kind]).format(_word(chance))
         yield chance.choice([cue, cue, cue.capitalize(), cue.lower()]), value, label
-        for _ in range(chance.choice([0, 0, 0, 1, 1, 1, 2, 2, 4, 12])):
-            yield "", chance.choice([value, *value.split()]) if kind == "name" else value, label
+        for _ in range(chance.choice([*[0, 0, 0, 1, 1, 1, 2, 2, 4] * 3, 40 if label else 3])):
+            yield f"{_word(chance)} ", chance.choice([value, *value.split()]) if kind == "name" else value, label
     if chance.random() < 0.3:
         yield chance.choice(CUES[chance.choice(kinds)]).strip(" =:") + " " + _word(chance), "", None
 

@@ -31,9 +31,12 @@ _N_CASES = 16
 _LENGTH_CLASS = np.array([0, 0, 1, 1, 2, 2, 2, 2, 2, 2, 2, 2, 2, 2, 3])
 _N_SHAPES = _N_CASES * 4 * 2
 
+# Word 0 is the blank beyond a text.
+_UNKNOWN, _N_SPECIAL_WORDS = 1, 2
+_NO_FEATURE = 0
 _CONTEXT = 3
+_WORDS_AFTER_CUE = 2
 _ROUNDS = 8
-_MIN_SKIP = 5
 _COMMONEST_WORDS, _MIN_CUE_COUNT, _MIN_CUE_SHARE = 40, 16, 0.5
 _EXAMPLES_PER_STEP, _RATE, _DECAY = 128, 0.2, 2e-3
 
@@ -49,7 +52,7 @@ class Tokens(NamedTuple):
 
 
 class Vocabulary(NamedTuple):
-    """Sorted word hashes, closed by a filler, and which of the words tend to come shortly before a span."""
+    """Sorted word hashes, closed by a filler, and which are words, not marks, that tend to come before a span."""
 
     words: np.ndarray
     is_cue: np.ndarray
@@ -151,24 +154,32 @@ class SkipChainTagger:
 
 
 def graph_of(tokens: Tokens, vocabulary: Vocabulary) -> Graph:
-    """A token's features are each nearby word with the token's case, and the shapes of both neighbours with its own."""
+    """A token's features are each nearby word with the token's case, and the shapes of both neighbours with its own.
+
+    A mention that has a skip edge and no cue of its own has only its case. What stands around it is noise, and over
+    many mentions that noise would outvote the cue.
+    """
     found = np.searchsorted(vocabulary.words[:-1], tokens.word)
     is_known = vocabulary.words[found] == tokens.word
-    word, case = np.where(is_known, found + 2, 1), tokens.shape % _N_CASES
+    word, case = np.where(is_known, found + _N_SPECIAL_WORDS, _UNKNOWN), tokens.shape % _N_CASES
+    cued = _following(tokens, np.flatnonzero(is_known & vocabulary.is_cue[found]))
+    skips = _skip_edges(tokens, ~is_known, cued)
     # Blank places between the texts keep a token's context within its own.
     place = np.arange(len(word)) + (tokens.text + 1) * _CONTEXT
-    words, shapes, after_cue = np.zeros((3, place.max(initial=0) + _CONTEXT + 1), np.int64)
+    words, shapes = np.zeros((2, place.max(initial=0) + _CONTEXT), np.int64)
     words[place], shapes[place] = word * _N_CASES, tokens.shape * _N_SHAPES
-    features, base = [], 0
+    features, base = [], _N_CASES
     for shift in range(-_CONTEXT, 2):
         features.append(words[place + shift] + case + base)
-        base += (len(vocabulary.words) + 2) * _N_CASES
+        base += (len(vocabulary.words) + _N_SPECIAL_WORDS) * _N_CASES
     for shift in (-1, 1):
         features.append(shapes[place + shift] + tokens.shape + base)
         base += _N_SHAPES**2
-    after_cue[place[is_known & vocabulary.is_cue[found], None] + np.arange(1, _CONTEXT + 1)] = 1
-    skips = _skip_edges(tokens, ~is_known, after_cue[place])
-    return Graph(features, np.flatnonzero(run_heads(tokens.text)), np.flatnonzero(after_cue[place]), skips)
+    bare = np.setdiff1d(skips, cued)
+    for feature in features:
+        feature[bare] = _NO_FEATURE
+    features[0][bare] = case[bare]
+    return Graph(features, np.flatnonzero(run_heads(tokens.text)), cued, skips)
 
 
 def propagate(parameters: Parameters, graph: Graph, n_rounds: int = _ROUNDS) -> Beliefs:
@@ -223,29 +234,36 @@ def likelihood_gradient(parameters: Parameters, graph: Graph, labels: np.ndarray
         "chain": pair_slopes("chain", [end[:, in_text] for end in beliefs.chain_ends], in_text, in_text + 1),
         "skip": skip + skip.T,
     }
+    slopes["features"][_NO_FEATURE] = 0
     return {name: slope + _DECAY * parameters[name] for name, slope in slopes.items()}
 
 
-def _skip_edges(tokens: Tokens, is_rare: np.ndarray, after_cue: np.ndarray) -> np.ndarray:
-    """Join the mentions, in one text, of each rare token that has a capital or a digit and is no mere stutter.
+def _following(tokens: Tokens, cues: np.ndarray) -> np.ndarray:
+    """The tokens after a cue, to the end of the second word from it or of its text."""
+    word_number = np.cumsum(tokens.shape // _N_CASES % 2 == 0) + tokens.text * _WORDS_AFTER_CUE
+    ends = np.searchsorted(word_number, word_number[cues] + _WORDS_AFTER_CUE, "right")
+    return np.unique(ranges(cues + 1, ends - cues - 1))
+
+
+def _skip_edges(tokens: Tokens, is_rare: np.ndarray, cued: np.ndarray) -> np.ndarray:
+    """Join the mentions, in one text, of each rare token that has a capital or a digit.
 
-    Mention ``r`` is joined to ``r`` without its lowest bit: one edge each, and a path of few edges to the first.
-    A token that never follows a cue gets no edges, since its mentions could only talk each other into a label.
+    Mention ``r`` is joined to ``r`` without its lowest bit: one edge each, and a path of few edges to the first,
+    which is a cued one. A token that never follows a cue gets no edges, since its mentions could only talk each
+    other into a label.
     """
-    is_distinctive = is_rare & (tokens.shape & (_UPPER | _DIGIT) > 0) & (tokens.end - tokens.start > 1)
-    mentions = np.flatnonzero(is_distinctive)
-    mentions = mentions[np.argsort(tokens.word[mentions], kind="stable")]
+    mentions = np.flatnonzero(is_rare & (tokens.shape & (_UPPER | _DIGIT) > 0) & (tokens.end - tokens.start > 1))
+    is_cued = np.isin(mentions, cued)
+    order = np.lexsort([~is_cued, tokens.text[mentions], tokens.word[mentions]])
+    mentions, is_cued = mentions[order], is_cued[order]
     is_first = run_heads(tokens.word[mentions]) | run_heads(tokens.text[mentions])
-    stands_apart = is_first | (np.diff(mentions, prepend=0) >= _MIN_SKIP)
-    mentions, is_first = mentions[stands_apart], is_first[stands_apart]
     first = np.maximum.accumulate(np.arange(len(mentions)) * is_first)
     rank = np.arange(len(mentions)) - first
-    is_introduced = np.bincount(first, after_cue[mentions])[first] > 0
-    return np.array([mentions[first + (rank & (rank - 1))], mentions])[:, is_introduced & ~is_first]
+    return np.array([mentions[first + (rank & (rank - 1))], mentions])[:, is_cued[first] & ~is_first]
 
 
 def _n_features(vocabulary: Vocabulary) -> int:
-    return (_CONTEXT + 2) * (len(vocabulary.words) + 2) * _N_CASES + 2 * _N_SHAPES**2
+    return _N_CASES + (_CONTEXT + 2) * (len(vocabulary.words) + _N_SPECIAL_WORDS) * _N_CASES + 2 * _N_SHAPES**2
 
 
 def _telling_words(tokens: Tokens, labels: np.ndarray) -> Vocabulary:
@@ -254,6 +272,7 @@ def _telling_words(tokens: Tokens, labels: np.ndarray) -> Vocabulary:
     precedes = (labels == 0) & np.any([np.roll(labels, -shift) for shift in range(1, _CONTEXT + 1)], axis=0)
     is_cue = np.bincount(codes, precedes) >= np.maximum(_MIN_CUE_COUNT, _MIN_CUE_SHARE * counts)
     telling = np.union1d(np.flatnonzero(is_cue), np.argsort(-counts, kind="stable")[:_COMMONEST_WORDS])
+    is_cue[codes[tokens.shape % _N_CASES == 0]] = False
     return Vocabulary(np.append(words[telling], np.uint64(0)), np.append(is_cue[telling], False))
 
 
