@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from kibblefit.sources.tables import table_path
 ROW_KEY = ("doc_id", "text_key")
 
 _FOLDS = 5
+_SMALL_BYTES = 64 * 1024**2
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -27,9 +30,11 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of documents that has fewer splits than there are cores. A larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "doc_id") if scan.rdd.getNumPartitions() < cores else scan
+    """Deal out a scan of a few small files of documents, which would leave cores idle. No other is shuffled."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(files) < cores and sum(storage.size_of(spark, unquote(file)) for file in files) < _SMALL_BYTES
+    return scan.repartition(cores, "doc_id") if is_small else scan
 
 
 def doc_id() -> Column:
@@ -55,6 +60,13 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def random_passage(n_chars: int, seed: int) -> Column:
+    """At most ``n_chars`` of a document's text, from a place that depends on its id."""
+    text = clean_text("text")
+    start = uniform(seed, "doc_id", F.lit("passage")) * F.greatest(F.length(text) - n_chars, F.lit(0))
+    return F.substr(text, start.cast("int") + 1, F.lit(n_chars)).alias("text")
+
+
 def lowest(rows: DataFrame, priority: Column, n_rows: int) -> DataFrame:
     """The rows of lowest ``priority``: ``n_rows`` at most, one for each value.
 

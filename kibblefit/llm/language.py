@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.llm.batches import bytes_of, ranges, text_function
-from kibblefit.llm.corpus import lowest, uniform
+from kibblefit.llm.corpus import lowest, random_passage, uniform
 from kibblefit.llm.gru import PAD, initial_parameters, label_probabilities, loss_and_gradient
 from kibblefit.llm.training import Parameters, adam
 from kibblefit.operators.joins import count_by, lookup_join
@@ -96,10 +96,9 @@ def _training_sample(docs: DataFrame, max_rows: int, seed: int) -> tuple[tuple[s
     labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
     counts = measure(count_by(labelled, ["lang"], "n_docs"))
     labelled = lookup_join(labelled, counts, ["lang"], spread_by=["doc_id"], key_counts=counts.rows)
-    spare_chars = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
-    excerpt = F.substr("text", (uniform(seed + 1, "doc_id") * spare_chars).cast("int") + 1, F.lit(_EXCERPT_CHARS))
     drawn = lowest(labelled, uniform(seed, "doc_id", "lang") * F.col("n_docs"), max_rows).where(_has_letter("text"))
-    table = drawn.select("lang", excerpt.alias("text")).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    table = drawn.select("lang", random_passage(_EXCERPT_CHARS, seed)).toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
     coded = table["lang"].combine_chunks().dictionary_encode()
     return tuple(coded.dictionary.to_pylist()), coded.indices.to_numpy(), table["text"].combine_chunks()
 

@@ -24,21 +24,22 @@ from kibblefit.session import sendable_bytes
 
 # Relative weights by category, or a power: each category's weight is then its tokens to that power.
 Target = Mapping[Any, float] | float
+Targets = Mapping[str, Target]
 
 _TOLERANCE = 1e-6
 _MAX_WEIGHT = 1e12
 
 
 def mix_to_targets(
-    rows: DataFrame, targets: Mapping[str, Target], token_share: float, *, seed: int = 0, max_sweeps: int = 200
+    rows: DataFrame, targets: Targets, token_share: float, *, seed: int = 0, max_sweeps: int = 200
 ) -> DataFrame:
     """``rows`` (doc_id, n_tokens and a column for each of ``targets``) with a ``probability`` and whether ``kept``.
 
     In expectation the kept rows hold ``token_share`` of all tokens, divided on each margin as its target says. Null
     is a category like any other. One that the weights do not name gets nothing, and one with too few tokens is kept
-    whole; no row is drawn twice. If the margins contradict each other, the last one is met. Rows without tokens are
-    drawn with their cell. The draw is a hash of doc_id, so retries and repeated rows draw alike. Columns with the
-    names of the added ones are replaced, and an empty table gives an empty result.
+    whole; no row is drawn twice. If the margins contradict each other, the last one comes closest. Rows without
+    tokens are drawn with their cell. The draw is a hash of doc_id, so retries and repeated rows draw alike. Columns
+    with the names of the added ones are replaced, and an empty table gives an empty result.
     """
     if not targets or not 0 <= token_share <= 1:
         raise ValueError("mixing needs a margin, and a share of the tokens between 0 and 1")
@@ -74,7 +75,7 @@ def document_profiles(docs: DataFrame, tokenizer: str, n_topics: int = 8) -> Dat
     return profiles.withColumn("topic", topic_of(profiles, n_topics)).drop("sketch")
 
 
-def _rake_in_memory(cells: Measured, margins: Mapping[str, Target], budget: float, start: float, sweeps: int) -> Measured:
+def _rake_in_memory(cells: Measured, margins: Targets, budget: float, start: float, sweeps: int) -> Measured:
     """The ``weight`` of each cell, for a table of cells that is measured to be small."""
     table = cells.rows.toArrow().sort_by([(margin, "ascending") for margin in margins])
     tokens, goals = table["tokens"].to_numpy(), []
@@ -98,7 +99,7 @@ def _rake_in_memory(cells: Measured, margins: Mapping[str, Target], budget: floa
     return cells.bounding(cells.rows.sparkSession.createDataFrame(table.append_column("weight", [weights])))
 
 
-def _rake_by_joins(cells: Measured, margins: Mapping[str, Target], budget: float, start: float, sweeps: int) -> Measured:
+def _rake_by_joins(cells: Measured, margins: Targets, budget: float, start: float, sweeps: int) -> Measured:
     """The same for any number of cells, such as one source per web host: each step is an aggregate and a join."""
     goals = {margin: _goals(cells.rows, margin, target, budget) for margin, target in margins.items()}
     probability = F.least("weight", F.lit(1.0))

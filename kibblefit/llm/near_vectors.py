@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.llm.batches import Batches, Columns, items_of, map_batches, owners_of, ranges
@@ -62,9 +62,7 @@ def near_vector_components(
     sample that grows with the table up to ``max_pivots`` vectors. ``part_rows`` cannot change the result.
     """
     embedding = F.col("embedding")
-    is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    is_usable = is_finite & F.exists(embedding, lambda x: x != 0)
-    digest = F.when(is_usable, F.concat_ws(" ", F.xxhash64(embedding), F.xxhash64(F.size(embedding), embedding)))
+    digest = F.when(_is_usable(), F.concat_ws(" ", F.xxhash64(embedding), F.xxhash64(F.size(embedding), embedding)))
     rows = embeddings.select(F.col("vec_id").cast("long"), embedding, digest.alias("digest"))
     classed = in_copy_classes(rows, "vec_id")
     vectors = members_of(classed).select(*MEMBER, embedding)
@@ -79,6 +77,24 @@ def near_vector_components(
     return with_components(classed, links).select("vec_id", "n_links", "component_id", kept)
 
 
+def link_recall(
+    embeddings: DataFrame, found: DataFrame, threshold: float = 0.95, *, every: int = 100, block_rows: int = 2048
+) -> float:
+    """The share of the true links that :func:`near_vector_components` has ``found``; 1 if there are none.
+
+    It is taken by brute force for the vectors whose vec_id is divisible by ``every``. They are sent to all rows in
+    blocks of about ``block_rows``, one scan for each block.
+    """
+    is_query, vectors = F.col("vec_id") % every == 0, embeddings.select("vec_id", "embedding").where(_is_usable())
+    n_queries = vectors.where(is_query).count()
+    n_blocks, n_links = -(-n_queries // block_rows), -n_queries
+    for block in range(n_blocks):
+        queries = vectors.where(is_query & (F.pmod(F.xxhash64("vec_id"), n_blocks) == block)).toArrow()["embedding"]
+        count_task = partial(_count_close, queries=queries.combine_chunks(), threshold=threshold)
+        n_links += map_batches(vectors, count_task, "n long").agg(F.sum("n")).first()[0] if len(queries) else 0
+    return found.where(is_query).agg(F.sum("n_links")).first()[0] / n_links if n_links else 1.0
+
+
 def choose_pivots(vectors: DataFrame, threshold: float, nearest: int, max_pivots: int, seed: int) -> np.ndarray:
     """Unit vectors drawn from the table, no two of them within twice the angle of ``threshold``.
 
@@ -101,13 +117,32 @@ def choose_pivots(vectors: DataFrame, threshold: float, nearest: int, max_pivots
     return pivots[:n_chosen]
 
 
+def _is_usable() -> Column:
+    is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return is_finite & F.exists("embedding", lambda x: x != 0)
+
+
+def _count_close(batches: Batches, queries: pa.Array, threshold: float) -> Iterator[Columns]:
+    lengths = queries.value_lengths().to_numpy()
+    wanted = _scaled_matrix(queries, lengths.max())
+    for block in _row_blocks(batches, _NUMBERS_AT_ONCE // max(wanted.shape) + 1):
+        vectors = _scaled_matrix(block["embedding"], lengths.max())
+        least = threshold * np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(wanted, axis=1))
+        same_length = block["embedding"].value_lengths().to_numpy()[:, None] == lengths
+        yield [[np.count_nonzero(same_length & (vectors @ wanted.T >= least))]]
+
+
+def _row_blocks(batches: Batches, n_rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[first : first + n_rows] for batch in batches for first in range(0, len(batch), n_rows))
+
+
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """Add each vector's ``permutation``: the numbers of its nearest pivots, nearest first."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
     dimension, n_rows = pivots.shape[1], _NUMBERS_AT_ONCE // max(pivots.shape) + 1
 
     def rank_task(batches: Batches) -> Iterator[Columns]:
-        for block in (batch[first : first + n_rows] for batch in batches for first in range(0, len(batch), n_rows)):
+        for block in _row_blocks(batches, n_rows):
             distances = -_scaled_matrix(block["embedding"], dimension).astype(np.float32) @ shared.value.T
             closest = np.argpartition(distances, nearest - 1, axis=1)[:, :nearest]
             order = np.argsort(np.take_along_axis(distances, closest, axis=1), axis=1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kibblefit.llm.batches import text_function
-from kibblefit.llm.corpus import lowest, texts_of, uniform
+from kibblefit.llm.corpus import lowest, random_passage, texts_of, uniform
 from kibblefit.llm.pii_examples import CUES, made_up_examples
 from kibblefit.llm.skip_chain import SkipChainTagger, Span
 
@@ -37,9 +37,8 @@ def fit_tagger(docs: DataFrame, *, n_examples: int = 3072, seed: int = 0) -> Ski
     Passages that hold a cue of their own are left out, since nobody has labelled what follows it. With labelled
     texts at hand, call :meth:`SkipChainTagger.fit` instead.
     """
-    spare_chars = F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(0))
-    passage = F.substr("text", (uniform(seed + 1, "doc_id") * spare_chars).cast("int") + 1, F.lit(_PASSAGE_CHARS))
-    drawn = lowest(texts_of(docs), uniform(seed, "doc_id"), n_examples).select(F.xxhash64("doc_id"), passage).collect()
+    drawn = lowest(texts_of(docs), uniform(seed, "doc_id"), n_examples)
+    drawn = drawn.select(F.xxhash64("doc_id"), random_passage(_PASSAGE_CHARS, seed)).collect()
     any_cue = "|".join(re.escape(cue.strip(" .,:=")) for cues in CUES.values() for cue in cues)
     has_cue = re.compile(rf"\b(?:{any_cue})\b", re.IGNORECASE).search
     passages = [text for _, text in sorted(drawn) if not has_cue(text)]

@@ -33,12 +33,9 @@ def mixture(docs: DataFrame) -> DataFrame:
     return mix_to_targets(profiles, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with the CRC-32 of its ids in the place of the ids."""
-    return pack_documents(
-        docs,
-        read_tokenizer(TRAINING_TOKENIZER),
-        capacity=SEQUENCE_TOKENS,
-        end_id=END_OF_DOCUMENT_ID,
-        payload=F.crc32("ids").alias("ids_crc32"),
-    )
+def packed(docs: DataFrame, *, with_ids: bool) -> DataFrame:
+    """The pieces of ``docs`` in their sequences, each with the CRC-32 of its token ids and, if asked, with the ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    settings = {"capacity": SEQUENCE_TOKENS, "end_id": END_OF_DOCUMENT_ID, "payload": None if with_ids else checksum}
+    pieces = pack_documents(docs, read_tokenizer(TRAINING_TOKENIZER), **settings)
+    return pieces.select("*", checksum) if with_ids else pieces

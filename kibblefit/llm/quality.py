@@ -48,7 +48,8 @@ class QualityModel:
         estimated unless given. Without a trusted document there is nothing to learn, and every text gets 0.5.
         """
         texts, priority = texts_of(docs), uniform(seed, "doc_id")
-        trusted_ids = lowest(texts.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi"), priority, max_rows)
+        present = texts.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi")
+        trusted_ids = lowest(present, priority, max_rows)
         good = _features_of(texts.join(F.broadcast(trusted_ids), "doc_id").groupBy("doc_id").agg(F.min("text")))
         if not len(good):
             return cls(np.zeros(_N_FEATURES), 0.0, 0.5)
@@ -67,7 +68,7 @@ class QualityModel:
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, higher for a text that is more likely good. It depends on the whole text and nothing else.
 
-        A text without words, or null, scores 0.
+        A text without words, or null, scores 0. Equal texts and repeated rows score alike.
         """
 
         def score_block(texts: pa.Array) -> pa.Array:

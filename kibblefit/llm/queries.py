@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the size of its group of identical texts and the one of them that stays."""
-    return find_exact_copies(read_documents(spark, tables)).drop("text_key")
+    return find_exact_copies(read_corpus_table(spark, tables, "documents")).drop("text_key")
 
 
 def repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,7 +87,7 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document, with its place in a training sequence and a checksum of its token ids."""
-    return production.packing_manifest(read_documents(spark, tables))
+    return production.packed(read_documents(spark, tables), with_ids=False)
 
 
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,6 +112,7 @@ def id_table(definition: str) -> WordTable:
 
     table = WordTable(encode)
     probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if table.spell(spaced_words(pa.array([probe])))[0].tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+    by_words, _ = table.spell(spaced_words(pa.array([probe])))
+    if by_words.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError("this tokenizer does not encode a text word by word")
     return table

@@ -12,7 +12,7 @@ CLASHING = ("row", "key", "kept", "member", "digest", "score", "start", "text_ke
 
 _EXTRA = dict.fromkeys(CLASHING, pa.string())
 _SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()},
+    "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
 }

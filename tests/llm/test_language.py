@@ -9,15 +9,17 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
 
 
-def untrained(n_labels=3):
-    return {name: value.astype(float) for name, value in gru.initial_parameters(4, n_labels, np.random.default_rng(0)).items()}
+def untrained():
+    parameters = gru.initial_parameters(n_hidden=4, n_labels=3, random=np.random.default_rng(0))
+    return {name: value.astype(float) for name, value in parameters.items()}
 
 
 def test_backpropagation_through_time_gives_the_slope_of_the_loss():
     chance, parameters = np.random.default_rng(1), untrained()
     symbols, labels = chance.choice([0, 97, 255, gru.PAD], (7, 5)), chance.integers(0, 3, 5)
     loss, gradient = gru.loss_and_gradient(parameters, symbols, labels)
-    assert loss == approx(-np.log(gru.label_probabilities(parameters, symbols)[labels, :, range(5)].T[symbols != gru.PAD]).mean())
+    of_own_label = gru.label_probabilities(parameters, symbols)[labels, :, range(5)].T
+    assert loss == approx(-np.log(of_own_label[symbols != gru.PAD]).mean())
     for name, value in parameters.items():
         nudge = chance.normal(0, 1e-6, value.shape)
         up, down = (gru.loss_and_gradient({**parameters, name: value + s}, symbols, labels)[0] for s in (nudge, -nudge))
@@ -58,4 +60,4 @@ def test_a_rare_language_is_learned_from_a_small_sample(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     identified = LanguageModel.fit(docs, max_rows=20, n_steps=40).identify("text")["lang"]
     texts = ["река", "river", "house " * 100 + "дом " * 400]
-    assert [row[1] for row in sorted(frame_of(spark, texts).select("doc_id", identified).collect())] == ["ru", "en", "ru"]
+    assert dict(frame_of(spark, texts).select("doc_id", identified).collect()) == {0: "ru", 1: "en", 2: "ru"}

@@ -3,7 +3,8 @@ import pyarrow as pa
 import pytest
 
 from kibblefit.llm import queries
-from kibblefit.llm.near_vectors import near_vector_components
+from kibblefit.llm.corpus import read_corpus_table
+from kibblefit.llm.near_vectors import link_recall, near_vector_components
 from tests.llm.support import components
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
@@ -40,7 +41,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, corpus):
 def test_nearly_all_links_just_above_the_threshold_are_found_and_none_just_below(spark):
     chance = np.random.default_rng(0)
     base = unit(chance.normal(size=(3000, 64)))
-    vectors = np.vstack([base, at_cosine(chance, base[:1000], 0.95 + 1e-9), at_cosine(chance, base[-500:], 0.95 - 1e-9)])
+    above, below = at_cosine(chance, base[:1000], 0.95 + 1e-9), at_cosine(chance, base[-500:], 0.95 - 1e-9)
+    vectors = np.vstack([base, above, below])
     found, exact = link_counts(spark, vectors), exact_link_counts(vectors)
     assert exact.sum() == 2000 and (found <= exact).all() and found.sum() >= 0.98 * exact.sum()
 
@@ -57,3 +59,10 @@ def test_a_group_of_a_third_of_the_rows_is_split_and_each_link_counted_once(spar
 def test_lengths_that_overflow_or_vanish_when_squared_do_not_matter(spark):
     vectors = np.array([[3.0, 4.0], [3e300, 4e300], [3e-300, 4e-300], [-3.0, -4.0]])
     assert link_counts(spark, vectors).tolist() == [2, 2, 2, 0]
+
+
+def test_recall_is_measured_against_brute_force(spark, awkward_corpus):
+    embeddings = read_corpus_table(spark, awkward_corpus, "embeddings")
+    found = near_vector_components(embeddings)
+    assert link_recall(embeddings, found, every=2, block_rows=20) == 1
+    assert link_recall(embeddings, found.withColumn("n_links", found.n_links / 4), every=2) == 0.25

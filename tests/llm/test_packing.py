@@ -66,5 +66,6 @@ def test_sequences_hold_their_pieces_and_are_padded_unless_at_a_power_of_two(spa
     texts = ["one two three four five", "a b c", "six"]
     six, four, two = ([*Tokenizer.from_str(word_tokenizer).encode(text).ids, 2] for text in texts)
     packed = pack_documents(frame_of(spark, [*texts, "a b c", "a b c"]), word_tokenizer, capacity=7, end_id=2)
-    found = [(row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in assemble_sequences(packed, capacity=7).collect()]
+    sequences = assemble_sequences(packed, capacity=7).collect()
+    found = [(row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in sequences]
     assert_same_rows(found, [([0], [*six, 0]), ([0, 4], [*four, *two, 0]), ([0], four), ([0], four)])

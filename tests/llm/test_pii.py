@@ -70,7 +70,7 @@ def test_counts_and_digest_are_of_the_patterns_and_their_spans_come_first(spark,
 
 
 def test_a_cue_reaches_distant_mentions_only_through_the_skip_edges(tagger):
-    text = "we met Dr. Quillfeather in Marrowby, and it rained. when Quillfeather left, all of Marrowby missed Quillfeather."
+    text = "we met Dr. Quillfeather in Marrowby, and later, when Quillfeather left, Marrowby missed Quillfeather."
     without_skips = replace(tagger, parameters={**tagger.parameters, "skip": 0 * tagger.parameters["skip"]})
     assert tagged(tagger, text) == [("name", "Quillfeather")] * 3
     assert tagged(without_skips, text) == [("name", "Quillfeather")]

@@ -12,7 +12,8 @@ from kibblefit.llm.tokenizing import WordTable, id_table, spaced_words
 from tests.llm.support import frame_of, read_texts
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*"ae sT1'.,!<|\n\r\t\x0b\x1c\x85\xa0    　​́éΣİ語\N{DOG}", "'re", "'ll", "'s"]
+FRAGMENTS = [*"ae sT1'.,!<|\n\r\t\x0b\x1c\x85\xa0éΣİ語\N{DOG}", "'re", "'ll", "'s"]
+FRAGMENTS += map(chr, [0x301, 0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x202F, 0x205F, 0x3000])
 FRAGMENTS += ["  ", "\n\n", " the", "ing", "....", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
@@ -62,7 +63,8 @@ def test_truncation_and_budgets_are_answered_from_the_stored_counts(spark, byte_
     prefix_token_counts(frame_of(spark, texts), byte_tokenizer).write.parquet(f"{tmp_path}/counts")
     asked = spark.read.parquet(f"{tmp_path}/counts").withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(50))))
     counts, n = F.col("prefix_tokens"), F.col("n")
-    for doc_id, n, *found in asked.select("doc_id", n, tokens_in_prefix(counts, n), longest_prefix_within(counts, n)).collect():
+    answered = asked.select("doc_id", n, tokens_in_prefix(counts, n), longest_prefix_within(counts, n))
+    for doc_id, n, *found in answered.collect():
         text = texts[doc_id] or ""
         longest = max(end for end in range(len(text) + 1) if len(ids_of(library, text[:end])) <= n)
         assert found == [len(ids_of(library, text[:n])), longest]

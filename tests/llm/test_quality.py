@@ -31,7 +31,7 @@ def test_unseen_good_documents_are_kept_and_bad_ones_caught_without_a_bad_exampl
 
     # Neither the bad labels, the held-out ones, the language nor the source may have had any part in that.
     docs = [{**doc, "lang": None, "source": None} for doc in read_rows(medium_tables, "documents")]
-    trusted = [{"doc_id": doc_id, "quality": 1} for doc_id, good in labels.items() if (good == 1) != is_held_out(doc_id)]
+    trusted = [{"doc_id": doc_id, "quality": 1} for doc_id, good in labels.items() if good != is_held_out(doc_id)]
     assert_same_rows(queries.quality_scores(spark, write_corpus(tmp_path, docs[::-1], trusted)).collect(), rows)
 
 
