@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, each with its place in a training sequence."""
-    return production.packing_manifest(over_all_cores(docs))
+    """The pieces of the documents, each with its token ids and its place in a training sequence."""
+    return production.packed(over_all_cores(docs), with_ids=True)
 
 
 STAGES = [
