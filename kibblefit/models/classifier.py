@@ -122,7 +122,7 @@ class Classifier:
         return coded.withColumn("loss", F.abs(F.log(F.get("probabilities", "actual_code"))))
 
     def evaluate(self, judged: DataFrame) -> dict[str, float | None]:
-        """``n_used``, ``log_loss``, ``accuracy``, ``mse`` and ``n_without_loss`` of the labelled rows from :meth:`judge`.
+        """``n_used``, ``log_loss``, ``accuracy``, ``mse`` and ``n_without_loss`` of the judged, labelled rows.
 
         A row of a class that training never saw, or one that is not scored, is a miss. It has no loss, so it is
         left out of ``log_loss`` and ``mse`` only.

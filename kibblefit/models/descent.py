@@ -87,4 +87,4 @@ def has_settled(objectives: Sequence[float], tolerance: float, patience: int) ->
     best = min(objectives)
     if best <= _NO_LOSS:
         return True
-    return len(objectives) > patience and best < objectives[0] and min(objectives[:-patience]) - best <= tolerance * best
+    return best < objectives[0] and min(objectives[:-patience], default=np.inf) - best <= tolerance * best

@@ -7,7 +7,7 @@ arithmetic is that of :func:`~kibblefit.models.network.train_network`, and so is
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -58,7 +58,8 @@ def train_wide_network(
     shape = Shape((n_units, *settings.hidden, n_classes), None, np.zeros(n_units), np.ones(n_units))
 
     def passes() -> Iterator[Pass]:
-        head, table = shape.untrained(totals[:n_classes], settings.seed), _untrained(cases.sparkSession, sizes, settings)
+        head = shape.untrained(totals[:n_classes], settings.seed)
+        table = _untrained(cases.sparkSession, sizes, settings)
         # The head's first weights only hand on the sums, so they are never moved.
         is_free, decay, rprop = np.ones(len(head)), shape.decay(pull), Rprop(len(head))
         shape.layers(head)[0][:-1], shape.layers(is_free)[0][:-1] = np.eye(n_units), 0
@@ -74,8 +75,9 @@ def train_wide_network(
             table = _moved(table.rows, errors, n_units, float(n_rows), float(pull))
             head = head + is_free * rprop.move(gradient + decay * head)
 
-    (table, head), losses = settings.run(passes())
-    return WideNetwork(table.select("indicator", "weights"), Network(shape.layers(head), [*sizes], False, int(n_rows), losses))
+    (first_layer, parameters), losses = settings.run(passes())
+    trained_head = Network(shape.layers(parameters), list(sizes), False, int(n_rows), losses)
+    return WideNetwork(first_layer.select("indicator", "weights"), trained_head)
 
 
 def _units(n_units: int) -> list[str]:
@@ -88,7 +90,12 @@ def _indicators(codes: Sequence[str], sizes: Sequence[int]) -> Column:
 
 
 def _with_sums(
-    rows: DataFrame, codes: Sequence[str], sizes: Sequence[int], table: DataFrame, n_units: int, spread_by: Sequence[str]
+    rows: DataFrame,
+    codes: Sequence[str],
+    sizes: Sequence[int],
+    table: DataFrame,
+    n_units: int,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """Add a column per unit of the first layer: the sum of its weights over the row's indicators."""
     weights = table.selectExpr("indicator AS _indicator", "weights AS _weights")
@@ -102,7 +109,7 @@ def _with_sums(
     return summed
 
 
-def _errors(shape: Shape, head: np.ndarray):
+def _errors(shape: Shape, head: np.ndarray) -> Callable[..., Column]:
     @F.arrow_udf("array<double>")
     def first_layer_errors(*columns: pa.Array) -> pa.Array:
         return rows_as_lists(shape.backpropagate(head, np.column_stack(columns)).errors[0])

@@ -115,7 +115,8 @@ def cross_validated_predictions(spark: SparkSession, tables: str, n_folds: int =
     models = {fold: fit_linear(reduce(add, (folds[other] for other in folds if other != fold))) for fold in folds}
     with Report(spark, "cross-validation") as report:
         tested = {fold: qualities([models[fold]], cereals.where(F.col("fold") == fold), folds[fold]) for fold in folds}
-        report.table("Folds", ["fold", *Quality._fields], [(fold, *map(repr, found)) for fold, (found,) in tested.items()])
+        in_full = [(fold, *map(repr, quality)) for fold, (quality,) in tested.items()]
+        report.table("Folds", ["fold", *Quality._fields], in_full)
     prediction = F.coalesce(*(F.when(F.col("fold") == fold, model.prediction()) for fold, model in models.items()))
     return cereals.select("cereal_id", RATING, "fold", prediction.alias("prediction"))
 

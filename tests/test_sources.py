@@ -52,7 +52,7 @@ def test_counting_owners_cuts_one_cell_off_a_line_without_quotes(spark, small_ta
     lines = read_lines(spark, table_path(small_tables, "dog_csv_lines"))
     columns, records = delimited.columns_and_records(lines, DOG_FILES, ["halter_id"])
     plan = plan_of(delimited.pick_cells(records, columns, ["halter_id"]).groupBy("halter_id").count())
-    assert re.search(r"WHEN Contains\(line_text#\d+, \"\) THEN .*from_csv.* ELSE split\(line_text#\d+, ,, 2\)", plan, re.S)
+    assert re.search(r"Contains\(line_text#\d+, \"\) THEN .*from_csv.* ELSE split\(line_text#\d+, ,, 2\)", plan, re.S)
 
 
 def test_inferred_load_equals_sparks_inferring_reader(spark, small_tables, tmp_path):

@@ -49,7 +49,7 @@ def test_softmax_argmax_and_cross_entropy(spark, logits, probabilities, place, l
 
 
 def test_only_filled_finite_scores_are_usable(spark):
-    rows = spark.createDataFrame([([1.0],), ([],), (None,), ([None],), ([math.nan],), ([-math.inf],)], "s array<double>")
+    rows = spark.createDataFrame(zip([[1.0], [], None, [None], [math.nan], [-math.inf]]), "s array<double>")
     assert [row[0] for row in rows.select(scores.usable_scores(rows.s)).collect()] == [True] + [False] * 5
 
 
@@ -71,7 +71,8 @@ def test_a_curve_over_many_values_is_pooled_in_ranges_first(spark):
 
 
 def test_quartiles_are_values_that_occur(spark):
-    rows = spark.createDataFrame([(v, None) for v in (2.0, 4.0, 4.0, 4.0, 5.0, 5.0, 7.0, 9.0, math.nan)], "x double, y int")
+    values = [2.0, 4.0, 4.0, 4.0, 5.0, 5.0, 7.0, 9.0, math.nan]
+    rows = spark.createDataFrame([(value, None) for value in values], "x double, y int")
     x, y = sorted(summarize_columns(rows, ["x", "y"]).collect())
     assert x[1:] == approx((8, 5.0, math.sqrt(32 / 7), 2.0, 4.0, 4.0, 5.0, 9.0))
     assert y[1:] == (0, *[None] * 7)
