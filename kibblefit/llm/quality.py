@@ -124,12 +124,17 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 def non_negative_risk(
     model: Parameters, good: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> tuple[float, Parameters]:
-    """The risk under the sigmoid loss, and the slope to descend: while the bad-class term is negative, back up it."""
-    on_good, on_unlabelled = sigmoid(_margins(model, good)), sigmoid(_margins(model, unlabelled))
-    good_risk, bad_risk = prior * (1 - on_good.mean()), on_unlabelled.mean() - prior * on_good.mean()
-    good_factor, unlabelled_factor = (-2 * prior, 1) if bad_risk >= 0 else (prior, -1)
-    slopes = good_factor * on_good * (1 - on_good), unlabelled_factor * on_unlabelled * (1 - on_unlabelled)
-    return good_risk + max(bad_risk, 0), _gradient(model, good, unlabelled, *slopes)
+    """The risk and its gradient.
+
+    Accepting a bad document costs the sigmoid loss, which is bounded, so an error in the prior does little harm.
+    Rejecting a good one costs the logistic loss, which is not, so no kind of trusted document is ever given up on.
+    """
+    margins = _margins(model, good)
+    on_good, on_unlabelled = sigmoid(margins), sigmoid(_margins(model, unlabelled))
+    good_risk, bad_risk = prior * np.logaddexp(0, -margins).mean(), on_unlabelled.mean() - prior * on_good.mean()
+    counts = bad_risk > 0
+    slopes = prior * (on_good - 1) * (1 + counts * on_good), counts * on_unlabelled * (1 - on_unlabelled)
+    return good_risk + counts * bad_risk, _gradient(model, good, unlabelled, *slopes)
 
 
 def _tell_apart(good: np.ndarray, unlabelled: np.ndarray) -> Parameters:

@@ -45,14 +45,25 @@ def test_the_prior_and_the_boundary_are_recovered_from_a_mixture(prior):
     assert np.mean((unlabelled @ model.weights + model.bias > 0) == is_good) > 0.96
 
 
-def test_the_risk_is_descended_while_its_bad_class_term_is_positive_and_that_term_is_held_at_zero():
+@pytest.mark.parametrize("prior, bad_class_term_counts", [(0.3, True), (0.9, False)])
+def test_the_risk_has_its_gradient_and_its_bad_class_term_is_held_at_zero(prior, bad_class_term_counts):
     good, unlabelled = np.array([[2.0], [1.0]]), np.array([[1.5], [-2.0]])
 
-    def risk(weight, prior):
+    def risk(weight):
         return non_negative_risk({"weights": np.array([weight]), "bias": 0.0}, good, unlabelled, prior)
 
-    assert risk(1, 0.3)[1]["weights"] == approx((risk(1.001, 0.3)[0] - risk(0.999, 0.3)[0]) / 0.002, abs=1e-4)
-    assert risk(1, 0.9)[0] == approx(0.9 * np.mean(1 / (1 + np.exp(good)))) and risk(1, 0.9)[1]["weights"] > 0
+    assert risk(1)[1]["weights"] == approx((risk(1.001)[0] - risk(0.999)[0]) / 0.002, abs=1e-4)
+    assert (risk(1)[0] != approx(prior * np.log1p(np.exp(-good)).mean())) == bad_class_term_counts
+
+
+@pytest.mark.parametrize("error", [-0.04, 0.03])
+def test_a_small_kind_of_good_document_near_the_bad_ones_survives_a_wrong_prior(error):
+    chance = np.random.default_rng(0)
+    places, shares = np.array([0, 3, 6]), np.array([0.85, 0.03, 0.12])
+    good = chance.normal(chance.choice(places[:2], (3000, 1), p=shares[:2] / 0.88), 0.2)
+    unlabelled = chance.normal(chance.choice(places, (6000, 1), p=shares), 0.2)
+    model = QualityModel.from_features(good, unlabelled, prior=0.88 + error)
+    assert (places * model.weights + model.bias > 0).tolist() == [True, True, False]
 
 
 def test_features_see_the_whole_text_and_nothing_beside_it():
