@@ -38,7 +38,7 @@ from kibblefit.operators.sizing import measure
 _MERGED_BYTES = 384 * 1024
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, max_group: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, max_group: int = 1024) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, ``removed`` (maximal byte ranges) and the ``kept`` bytes.
 
     A byte of a text's UTF-8 goes if it is covered by a string of ``length`` bytes that also starts anywhere else,
@@ -73,11 +73,14 @@ def _repeated_spans(stretches: DataFrame, length: int, widths: Sequence[int], ma
     n_segments = F.col("n_segments")
     shared = measure(count_by(marks, ["anchor"], "n_segments").where(n_segments > 1), most=F.max(n_segments))
     wanted = lookup_join(marks, shared, ["anchor"], spread_by=["key"], key_counts=shared.rows)
-    spans = _merge_transforms(_segments(stretches, wanted.where(n_segments <= max_group), length, width), length)
+    with_anchors = stretches.join(_by_document(wanted.where(n_segments <= max_group)), "key")
+    spans = _merge_transforms(_segments(with_anchors, length, width), length)
     if (shared.figures["most"] or 0) <= max_group:
         return spans
 
-    crowded = stored(_segments(stretches, wanted.where(n_segments > max_group), length, width), "crowded")
+    crowding = measure(_by_document(wanted.where(n_segments > max_group)))
+    with_anchors = lookup_join(stretches, crowding, ["key"], spread_by=["start"])
+    crowded = stored(_segments(with_anchors, length, width), "crowded")
     first = F.min(F.struct("key", "doc_id", "start", "anchor")).alias("first")
     variants = stored(crowded.groupBy("text").agg(first, F.count("*").alias("copies")), "variants")
     copied = measure(variants.where(F.col("copies") > 1).select("text", "copies"))
@@ -100,8 +103,12 @@ def _anchor_marks(stretches: DataFrame, length: int, width: int) -> DataFrame:
     return map_batches(stretches.select("key", "text"), mark_task, "anchor long, key long")
 
 
-def _segments(stretches: DataFrame, wanted: DataFrame, length: int, width: int) -> DataFrame:
-    """The segments, with their bytes, that bear the ``wanted`` marks."""
+def _by_document(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+
+
+def _segments(stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """The segments, with their bytes, that bear one of the stretches' ``anchors``."""
 
     def cut_task(batches: Batches) -> Iterator[Columns]:
         for block in text_blocks(batches):
@@ -114,9 +121,8 @@ def _segments(stretches: DataFrame, wanted: DataFrame, length: int, width: int)
                 start_in_doc = block["start"].to_numpy()[row] + start - offsets[row]
                 yield anchor, block["key"].take(row), block["doc_id"].take(row), start_in_doc, cut
 
-    anchors = wanted.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     schema = "anchor long, key long, doc_id long, start int, text binary"
-    return map_batches(stretches.join(anchors, "key"), cut_task, schema)
+    return map_batches(stretches, cut_task, schema)
 
 
 def _merge_transforms(segments: DataFrame, length: int) -> DataFrame:
