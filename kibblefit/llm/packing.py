@@ -26,6 +26,7 @@ from kibblefit.operators.sizing import measure
 from kibblefit.session import broadcast_bytes, sort_range_rows
 
 _ID_BYTES = 4
+_LOTS_PER_TASK = 4
 
 
 class Placement(NamedTuple):
@@ -167,7 +168,8 @@ def _place(pieces: DataFrame, histogram: Mapping[int, int], placements: list[Pla
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is dealt into lots that are numbered apart."""
-    lot_rows = sort_range_rows(pieces.sparkSession)
+    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot_rows = min(sort_range_rows(pieces.sparkSession), sum(histogram.values()) // (_LOTS_PER_TASK * n_tasks) + 1)
     n_lots = [histogram.get(length, 0) // lot_rows + 1 for length in range(max(histogram, default=0) + 1)]
     lot = F.pmod(F.xxhash64("doc_id", "start"), F.get(literal_array(n_lots, "long"), F.col("length").cast("int")))
     dealt, keys = pieces.withColumn("lot", lot), ["length", "lot"]
