@@ -67,7 +67,7 @@ _SHINGLES_PER_PART = 500_000
 
 
 def jaccard_components(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, *, count_links: bool = True, part_rows: int = 512
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, *, count_links: bool = True, part_rows: int = 256
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, n_links, kept, text_key.
 
