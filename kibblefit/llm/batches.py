@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(kibblefit)
 
 BLOCK_BYTES = 2 * 1024**2
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
@@ -138,6 +140,7 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBat
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that yields its columns as lists, NumPy arrays or Arrow arrays."""
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -154,6 +157,7 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = BLOCK_BYTES) -> Callable:
     """A column function that applies ``compute`` to blocks of about ``limit`` bytes of texts; null is empty."""
+    _prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_blocks(texts: pa.Array) -> pa.Array:
@@ -167,6 +171,15 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python about a block at a time, unless the session has chosen a size itself.
+
+    Texts fill Spark's default of 64 MB, and every task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES * 9 // 10)
+
+
 def _key_heads(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.logical_or.reduce([run_heads(batch[key].to_numpy()) for key in keys])
 

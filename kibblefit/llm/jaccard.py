@@ -161,8 +161,10 @@ def _frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.nda
     """
 
     def repeated_in(sets: list[np.ndarray]) -> Columns:
-        shingles, counts = np.unique(np.concatenate([np.empty(0, np.int64), *sets]), return_counts=True)
-        return shingles[counts >= _MIN_FREQUENT], counts[counts >= _MIN_FREQUENT]
+        ordered, lag = np.concatenate([np.empty(0, np.int64), *sets]), _MIN_FREQUENT - 1
+        ordered.sort()
+        shingles, counts = np.unique(ordered[lag:][ordered[lag:] == ordered[:-lag]], return_counts=True)
+        return shingles, counts + lag
 
     def count_task(batches: Batches) -> Iterator[Columns]:
         held: list[np.ndarray] = []

@@ -8,13 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from kibblefit.llm.batches import Words, bytes_of
 
-_CACHED_BYTES = 128 * 1024**2
-_BYTES_PER_ENTRY = 160
+_CACHED_BYTES = 32 * 1024**2
+_ENTRIES = pa.schema({"word": pa.large_string(), "entry": pa.large_binary()})
 
 # The second-to-last UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -53,27 +54,26 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 class WordTable:
-    """Remembers the 32-bit integers that ``work_out`` gives for each of a list of words.
+    """Remembers the 32-bit integers that ``work_out`` gives for each of a list of words, in Arrow columns.
 
-    When its memory is full it forgets the words that it met last, since the frequent ones turn up early.
+    Once it holds ``max_bytes`` it takes no more words; the frequent ones turn up early.
     """
 
     def __init__(self, work_out: Callable[[list[str]], Iterable[bytes]], max_bytes: int = _CACHED_BYTES):
         self._work_out, self._max_bytes = work_out, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._known = _ENTRIES.empty_table()
 
     def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all the words end to end, and the offsets of the texts in them."""
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        entries = list(map(self._known.get, distinct))
-        missing = [index for index, entry in enumerate(entries) if entry is None]
-        for index, entry in zip(missing, self._work_out([distinct[index] for index in missing]), strict=True):
-            entries[index] = self._known[distinct[index]] = entry
-            self._n_bytes += _BYTES_PER_ENTRY + len(distinct[index]) + len(entry)
-        while self._n_bytes > self._max_bytes:
-            self._n_bytes -= _BYTES_PER_ENTRY + sum(map(len, self._known.popitem()))
-        data, offsets = bytes_of(pa.array(entries, pa.large_binary()).take(words.codes))
+        code_of_known = pc.index_in(self._known["word"], value_set=words.distinct)
+        found = code_of_known.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words.distinct)), found)
+        new_words = words.distinct.take(missing)
+        new_entries = pa.array(self._work_out(new_words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        entries = pa.concat_arrays([*self._known["entry"].filter(code_of_known.is_valid()).chunks, new_entries])
+        if len(missing) and self._known.nbytes < self._max_bytes:
+            self._known = pa.concat_tables([self._known, pa.table([new_words, new_entries], schema=_ENTRIES)])
+        data, offsets = bytes_of(entries.take(np.argsort(np.append(found, missing))[words.codes]))
         return data.view(np.int32), offsets[words.offsets] // 4
 
 
