@@ -43,6 +43,7 @@ from kibblefit.llm.linking import (
     MEMBER,
     TILE,
     TileLinks,
+    connecting_links,
     in_copy_classes,
     into_tiles,
     map_tiles,
@@ -78,8 +79,9 @@ def jaccard_components(
     repeated rows link with each other; a null id never names a component that has another. An empty table gives an
     empty result.
 
-    Without ``count_links``, sets that are already connected are not intersected, and ``n_links`` is left out.
-    ``part_rows`` bounds the side of a tile and cannot change the result.
+    Counting the links of a group of near copies takes time in the square of its size. Without ``count_links``,
+    sets that are already connected are not compared, and ``n_links`` is left out. ``part_rows`` bounds the side of
+    a tile and cannot change the result.
     """
     similarity = Fraction(str(threshold)).limit_denominator(10**6)
     if words < 1 or not 0 < similarity <= 1:
@@ -87,15 +89,12 @@ def jaccard_components(
     texts = docs.select(doc_id(), text_key(), clean_text("text").alias("text"))
     classed = in_copy_classes(_sketches(texts, words, similarity), "doc_id")
     load = F.greatest(F.lit(1 / part_rows), F.least(F.col("n_shingles") / _SHINGLES_PER_PART, F.lit(1)))
-    tiles = into_tiles(_in_bands(_with_blocks(members_of(classed)), similarity), _BAND, load)
-    schema = ", ".join(f"{name} long" for name in _CANDIDATE) + ", place int, partners binary"
-    candidates = measure(map_tiles(tiles, _BAND, partial(_bound_overlaps, similarity=similarity), schema)).rows
-
-    wanted = measure(candidates.select(*ROW_KEY).distinct())
-    wanted_texts = lookup_join(texts, wanted, ROW_KEY, spread_by=ROW_KEY, match_nulls=True).distinct()
-    candidates = lookup_join(candidates, wanted_texts, ROW_KEY, spread_by=[*_BAND, *TILE], match_nulls=True)
-    intersect = partial(_intersect, words=words, similarity=similarity, count_links=count_links)
-    linked = with_components(classed, map_tiles(candidates, _BAND, intersect, LINKS))
+    banded = _in_bands(_with_blocks(members_of(classed)), similarity)
+    links_in = partial(_links_in, texts=texts, words=words, similarity=similarity, count_links=count_links)
+    if count_links:
+        linked = with_components(classed, links_in(into_tiles(banded, _BAND, load)))
+    else:
+        linked = with_components(classed, connecting_links(banded, _BAND, load, links_in))
     return linked.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links, "kept", "text_key")
 
 
@@ -201,6 +200,17 @@ def _in_bands(sets: DataFrame, similarity: Fraction) -> DataFrame:
     return filed.withColumns(added).drop("blocks", "n_earlier")
 
 
+def _links_in(tiles: DataFrame, texts: DataFrame, words: int, similarity: Fraction, count_links: bool) -> DataFrame:
+    """Bound the overlaps in each tile, fetch the texts of the pairs that are left, and intersect their sets."""
+    schema = ", ".join(f"{name} long" for name in _CANDIDATE) + ", place int, partners binary"
+    candidates = measure(map_tiles(tiles, _BAND, partial(_bound_overlaps, similarity=similarity), schema)).rows
+    wanted = measure(candidates.select(*ROW_KEY).distinct())
+    wanted_texts = lookup_join(texts, wanted, ROW_KEY, spread_by=ROW_KEY, match_nulls=True).distinct()
+    candidates = lookup_join(candidates, wanted_texts, ROW_KEY, spread_by=[*_BAND, *TILE], match_nulls=True)
+    intersect = partial(_intersect, words=words, similarity=similarity, count_links=count_links)
+    return map_tiles(candidates, _BAND, intersect, LINKS)
+
+
 def _is_similar(overlap: np.ndarray, both_sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
     return overlap * similarity.denominator >= (both_sizes - overlap) * similarity.numerator
 

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from kibblefit.llm.batches import Batches, Columns, key_groups, map_batches
 from kibblefit.llm.corpus import stored
-from kibblefit.operators.joins import lookup_join
-from kibblefit.operators.sizing import measure
+from kibblefit.operators.joins import count_by, lookup_join
+from kibblefit.operators.sizing import Measured, measure
 
 TILE = ("low_part", "high_part")
 MEMBER = ("member", "first_id", "copies")
 LINKS = "member long, first_id long, root long, n_links long"
 
+_FEW_PARTS = 16
+
 
 def in_copy_classes(rows: DataFrame, id_column: str) -> DataFrame:
     """Store and number the rows (``row``), and class those with the same non-null ``digest`` together.
@@ -50,17 +52,35 @@ def into_tiles(members: DataFrame, groups: Sequence[str], load: Column) -> DataF
     A group is dealt into as many parts as its ``load`` adds up to, and there is a tile for each part with itself
     and for each two parts. ``in_high_part`` tells the sides of such a tile apart.
     """
-    sizes = members.groupBy(*groups).agg(F.ceil(F.sum(load)).alias("n_parts"), F.count("*").alias("n_rows"))
-    large = measure(sizes.where(F.col("n_parts") > 1))
-    dealt = lookup_join(members, large, groups, spread_by=["member"], how="left", key_counts=large.rows)
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    part, other = F.pmod(F.xxhash64("member"), n_parts), F.col("other_part")
-    return dealt.withColumn("other_part", F.explode(F.sequence(F.lit(0), n_parts - 1))).select(
-        *members.columns,
-        F.least(part, other).alias("low_part"),
-        F.greatest(part, other).alias("high_part"),
-        (part > other).alias("in_high_part"),
-    )
+    members = members.withColumn("settled", F.lit(False))
+    return _tiles(members, groups, _parts(members, groups, load))
+
+
+def connecting_links(
+    members: DataFrame, groups: Sequence[str], load: Column, links_in: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Links that connect just what ``links_in(into_tiles(...))`` would, for work in proportion to a dense group.
+
+    A group of many parts is first dealt twice over into single parts, whose links join up most of it. Its largest
+    component is then settled, and only the other members still have to meet everyone.
+    """
+    unsettled = members.withColumn("settled", F.lit(False))
+    parts = _parts(unsettled, groups, load)
+    if (parts.figures["most"] or 0) <= _FEW_PARTS:
+        return links_in(_tiles(unsettled, groups, parts))
+    crowded = parts.bounding(parts.rows.where(F.col("n_parts") > _FEW_PARTS))
+    deals = F.array(*(2 * F.pmod(F.xxhash64("member", F.lit(deal)), "n_parts") + deal for deal in (0, 1)))
+    dealt = lookup_join(members, crowded, groups, spread_by=["member"], key_counts=crowded.rows)
+    dealt = dealt.select(*members.columns, F.explode(deals).alias("low_part"))
+    first_links = measure(links_in(dealt.withColumns({"high_part": "low_part", "in_high_part": F.lit(False)}))).rows
+
+    rooted = members.join(connected_components(first_links.select("member", "root")), "member", "left")
+    sizes = count_by(rooted.dropna(subset="root"), [*groups, "root"], "size")
+    largest = measure(sizes.groupBy(*groups).agg(F.max(F.struct("size", "root"))["root"].alias("largest")))
+    marked = lookup_join(rooted, largest, groups, spread_by=["member"], how="left", key_counts=parts.rows)
+    settled = F.coalesce(F.col("root") == F.col("largest"), F.lit(False))
+    marked = marked.select(*members.columns, settled.alias("settled"))
+    return first_links.union(links_in(_tiles(marked, groups, _parts(marked, groups, load))))
 
 
 def map_tiles(
@@ -158,6 +178,31 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         ends = [moved, F.coalesce("root_parent", "root")]
 
 
+def _parts(members: DataFrame, groups: Sequence[str], load: Column) -> Measured:
+    """The groups that need more than one part: ``n_open`` for their unsettled rows, and ``n_parts`` in all."""
+    n_settled, n_open = (F.ceil(F.sum(F.when(F.col("settled") == side, load).otherwise(0))) for side in (True, False))
+    n_open = F.greatest(n_open, F.lit(1))
+    sizes = members.groupBy(*groups).agg(
+        n_open.alias("n_open"), (n_open + n_settled).alias("n_parts"), F.count("*").alias("n_rows")
+    )
+    return measure(sizes.where(F.col("n_parts") > 1), most=F.max("n_parts"))
+
+
+def _tiles(members: DataFrame, groups: Sequence[str], parts: Measured) -> DataFrame:
+    """The tiles of every two parts that are not both settled."""
+    dealt = lookup_join(members, parts, groups, spread_by=["member"], how="left", key_counts=parts.rows)
+    n_open, n_parts = (F.coalesce(name, F.lit(1)) for name in ("n_open", "n_parts"))
+    settled, draw, other = F.col("settled"), F.xxhash64("member"), F.col("other_part")
+    part = F.when(settled, n_open + F.pmod(draw, n_parts - n_open)).otherwise(F.pmod(draw, n_open))
+    others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_parts) - 1)
+    return dealt.withColumn("other_part", F.explode(others)).select(
+        *members.drop("settled").columns,
+        F.least(part, other).alias("low_part"),
+        F.greatest(part, other).alias("high_part"),
+        (part > other).alias("in_high_part"),
+    )
+
+
 def _first_by(id_column: str, member: str) -> Column:
     """The ``id`` and ``member`` of the row with the smallest id; null ids come last."""
     return F.min(F.struct(F.isnull(id_column), F.col(id_column).alias("id"), F.col(member).alias("member")))

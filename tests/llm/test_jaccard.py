@@ -56,6 +56,12 @@ def test_the_first_of_each_group_stays_also_without_broadcasts(spark, around_the
     assert_same_rows(kept, [(doc_id, around_the_threshold[doc_id]) for doc_id in expected])
 
 
+def test_settling_the_bulk_of_a_crowded_group_first_loses_no_connection(spark, around_the_threshold):
+    found = jaccard_components(frame_of(spark, around_the_threshold), count_links=False, part_rows=3)
+    expected = expected_components(list(enumerate(around_the_threshold)), 5, 0.8)
+    assert_same_rows(found.drop("kept", "text_key").collect(), [row[:3] for row in expected])
+
+
 def test_a_tie_links_and_only_ascii_has_case_and_spaces(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (20, 17, 19, 16))]
     texts += ["É X", "é x", "É\x0b\x0cx", "É\xa0x"]

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from kibblefit.llm.linking import connected_components, into_tiles
+from kibblefit.llm.linking import connected_components, connecting_links, into_tiles
 from tests.llm.support import components
 
 
@@ -28,3 +28,15 @@ def test_any_two_rows_of_a_group_meet_in_exactly_one_small_tile(spark):
         pairs = itertools.combinations(sorted(tile), 2)
         met.update((a.member, b.member) for a, b in pairs if low == high or a.in_high_part != b.in_high_part)
     assert max(map(len, tiles.values())) < 40 and set(met.values()) == {1} and len(met) == 100 * 99 // 2 + 10 * 10
+
+
+def test_a_dense_group_is_connected_in_few_tiles_and_a_lone_link_into_it_is_still_found(spark):
+    def links_in(tiles):
+        n_tiled.append(tiles.count())
+        pairs = tiles.join(tiles.selectExpr("low_part", "high_part", "member AS root"), ["low_part", "high_part"])
+        return pairs.where("root < member AND member < 2000 OR member = 2005 AND root = 777").select("member", "root")
+
+    n_tiled, rows = [], spark.range(2010).selectExpr("id AS member", "0L AS group")
+    roots = dict(connected_components(connecting_links(rows, ["group"], F.lit(1 / 20), links_in)).collect())
+    assert roots == dict.fromkeys([*range(1, 2000), 2005], 0)
+    assert sum(n_tiled) < 5 * 2010 < into_tiles(rows, ["group"], F.lit(1 / 20)).count() / 20
