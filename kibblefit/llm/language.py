@@ -6,6 +6,7 @@ network side by side, so a very long document costs no more memory than many sho
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kibblefit.llm.batches import bytes_of, ranges, text_function
+from kibblefit.llm.batches import as_lists, bytes_of, ranges, text_function
 from kibblefit.llm.corpus import lowest, random_passage, uniform
 from kibblefit.llm.gru import PAD, initial_parameters, label_probabilities, loss_and_gradient
 from kibblefit.llm.training import Parameters, adam
@@ -75,20 +76,32 @@ class LanguageModel:
         identified = text_function(identify_block, "struct<lang: string, score: double>")(text)
         return F.when(_has_letter(text), identified).otherwise(undetermined)
 
+    def label_bytes(self, text: Column | str) -> Column:
+        """For each byte of the text's UTF-8, the place in ``languages`` of its likeliest one; null without any."""
+
+        def label_block(texts: pa.Array) -> pa.Array:
+            labels = [chances.argmax(axis=0).T[chances.any(axis=0).T] for _, chances in self._by_window(texts)]
+            return as_lists(np.concatenate([[], *labels]).astype(np.int16), bytes_of(texts)[1])
+
+        return text_function(label_block, "array<smallint>")(text) if self.languages else F.lit(None)
+
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the mean over the text's bytes; zeros for an empty text."""
+        sums = np.zeros((len(texts), len(self.languages)))
+        for owners, probabilities in self._by_window(texts):
+            np.add.at(sums, owners, probabilities.sum(axis=1).T)
+        return sums / np.maximum(np.diff(bytes_of(texts)[1]), 1)[:, None]
+
+    def _by_window(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some windows at a time, their texts and their (language, time, lane) probabilities; 0 on padding."""
         data, offsets = bytes_of(texts)
         n_windows = -(-np.diff(offsets) // _WINDOW)
         owner = np.repeat(np.arange(len(texts)), n_windows)
         starts = offsets[owner] + ranges(0, n_windows) * _WINDOW
         lengths = offsets[owner + 1] - starts
-        sums = np.zeros((len(texts), len(self.languages)))
         for lanes in (slice(first, first + _LANES) for first in range(0, len(owner), _LANES)):
             symbols = _windows(data, starts[lanes], lengths[lanes], _WINDOW)
-            probabilities = label_probabilities(self.parameters, symbols)
-            probabilities *= symbols != PAD
-            np.add.at(sums, owner[lanes], probabilities.sum(axis=1).T)
-        return sums / np.maximum(np.diff(offsets), 1)[:, None]
+            yield owner[lanes], label_probabilities(self.parameters, symbols) * (symbols != PAD)
 
 
 def _training_sample(docs: DataFrame, max_rows: int, seed: int) -> tuple[tuple[str, ...], np.ndarray, pa.Array]:

@@ -27,6 +27,7 @@ from kibblefit.session import broadcast_bytes, sort_range_rows
 
 _ID_BYTES = 4
 _LOTS_PER_TASK = 4
+_MAX_HALVINGS = 5
 
 
 class Placement(NamedTuple):
@@ -54,7 +55,7 @@ def pack_documents(
     A document is its token ids followed by ``end_id``; ``ids`` holds a piece's share as little-endian 32-bit
     integers. The pieces of a sequence lie end to end from offset 0 and hold ``capacity`` tokens at most. A document
     is cut only if it is longer than a sequence, unless that would take more than ``max_waste`` above the fewest
-    possible sequences; then the longest piece is halved until it does not. ``payload``, an expression over ``ids``,
+    possible sequences; then the longest piece is halved, up to five times. ``payload``, an expression over ``ids``,
     is carried in the place of the ids if they are not wanted.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a null id, and
@@ -137,7 +138,7 @@ def _longest_piece(histogram: Mapping[int, int], capacity: int, max_waste: float
     """The first of ``capacity``, its half, its quarter, ... at which the plan wastes little enough."""
     fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
     longest = capacity
-    while longest % 2 == 0:
+    while longest % 2 == 0 and longest > capacity >> _MAX_HALVINGS:
         opened = sum(step.n_sequences for step in plan_packs(histogram, capacity) if step.first_offset == 0)
         if opened <= fewest * (1 + max_waste):
             break

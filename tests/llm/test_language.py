@@ -58,6 +58,9 @@ def test_held_out_documents_are_identified_though_their_labels_are_false(spark,
 def test_a_rare_language_is_learned_from_a_small_sample(spark):
     rows = [(n, *(("ключ дом река " * 9, "ru") if n < 3 else ("key house river " * 9, "en"))) for n in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    identified = LanguageModel.fit(docs, max_rows=20, n_steps=40).identify("text")["lang"]
+    model = LanguageModel.fit(docs, max_rows=20, n_steps=40)
+    identified = model.identify("text")["lang"]
     texts = ["река", "river", "house " * 100 + "дом " * 400]
     assert dict(frame_of(spark, texts).select("doc_id", identified).collect()) == {0: "ru", 1: "en", 2: "ru"}
+    by_byte = dict(frame_of(spark, [*texts, None]).select("doc_id", model.label_bytes("text")).collect())
+    assert by_byte[0] == [1] * 8 and by_byte[3] == [] and by_byte[2][:500] + by_byte[2][700:] == [0] * 500 + [1] * 2700
