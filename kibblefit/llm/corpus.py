@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from kibblefit.sources.tables import table_path
 ROW_KEY = ("doc_id", "text_key")
 
 _FOLDS = 5
+_LEVELS_PER_DOUBLING = 64
 _SMALL_BYTES = 64 * 1024**2
 
 
@@ -68,13 +70,16 @@ def random_passage(n_chars: int, seed: int) -> Column:
 
 
 def lowest(rows: DataFrame, priority: Column, n_rows: int) -> DataFrame:
-    """The rows of lowest ``priority``: ``n_rows`` at most, one for each value.
+    """The rows of lowest, non-negative ``priority``: one for each value, and nearly but never more than ``n_rows``.
 
-    The cut-off is found from the priority's own columns, so texts are read once and only the chosen ones move.
+    The cut-off is read from a histogram of the priority's logarithm, which needs only the priority's own columns.
+    So nothing is sorted, texts are read once, and only the chosen ones move.
     """
-    firsts = rows.select(priority.alias("priority")).orderBy("priority").limit(n_rows)
-    cut_off = firsts.agg(F.max("priority")).first()[0]
-    chosen = rows.where(priority <= F.lit(cut_off)).select(priority.alias("priority"), F.struct("*").alias("row"))
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(priority + 2.0**-64))
+    histogram = sorted(rows.groupBy(level).count().collect())
+    totals = accumulate(count for _, count in histogram)
+    last_level = max((found for (found, _), total in zip(histogram, totals) if total <= n_rows), default=None)
+    chosen = rows.where(level <= F.lit(last_level)).select(priority.alias("priority"), F.struct("*").alias("row"))
     return chosen.groupBy("priority").agg(F.min("row").alias("row")).select("row.*")
 
 
