@@ -168,10 +168,12 @@ def _place(pieces: DataFrame, histogram: Mapping[int, int], placements: list[Pla
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is dealt into lots that are numbered apart."""
-    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lot_rows = min(sort_range_rows(pieces.sparkSession), sum(histogram.values()) // (_LOTS_PER_TASK * n_tasks) + 1)
-    n_lots = [histogram.get(length, 0) // lot_rows + 1 for length in range(max(histogram, default=0) + 1)]
+    """Number the pieces of each length from 0. A length with many rows or tokens is numbered in separate lots."""
+    spark = pieces.sparkSession
+    counts = np.bincount([0, *histogram], [0, *histogram.values()])
+    share = np.maximum(*(amounts / max(amounts.sum(), 1) for amounts in (counts, counts * np.arange(len(counts)))))
+    all_lots = _LOTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_lots = (np.maximum(share * all_lots, counts / sort_range_rows(spark)).astype(int) + 1).tolist()
     lot = F.pmod(F.xxhash64("doc_id", "start"), F.get(literal_array(n_lots, "long"), F.col("length").cast("int")))
     dealt, keys = pieces.withColumn("lot", lot), ["length", "lot"]
     before = F.sum("n_pieces").over(Window.partitionBy("length").orderBy("lot")) - F.col("n_pieces")
