@@ -39,15 +39,15 @@ class NetworkSettings:
 
     Training ends once ``patience`` passes together have lowered the best loss by no more than the share
     ``tolerance``. ``one_hot_decay`` pulls a one-hot network's weights to zero, against the summed loss of all
-    rows, so that a rare value cannot be learnt by heart.
+    rows, so that a rare value cannot be learnt by heart however long training goes on.
     """
 
     hidden: tuple[int, ...] = (10, 8)
     one_hot: bool = False
     max_passes: int = 1000
-    tolerance: float = 2e-5
+    tolerance: float = 1e-4
     patience: int = 20
-    one_hot_decay: float = 20.0
+    one_hot_decay: float = 80.0
     seed: int = DEFAULT_SEED
 
     def widths(self, sizes: Sequence[int], n_classes: int) -> tuple[int, ...]:
