@@ -36,6 +36,9 @@ HARMLESS_CUES = {
 
 _NUMBER_FORMS = ("###-##-####", "###-###-####", "(###) ###-####", "#########", "#### ######", "##.##.####", "###-####")
 
+# How often a value is mentioned again. Personal ones recur more, so that a further mention never counts against one.
+_PERSONAL_REPEATS, _HARMLESS_REPEATS = (0, 0, 1, 1, 2, 3, 4, 7), (0, 0, 0, 1, 1, 2, 3)
+
 Piece = tuple[str, str, str | None]
 
 
@@ -65,8 +68,9 @@ def _phrases(chance: random.Random) -> Iterator[Piece]:
         value, label = _value(kind, chance), kind if cues is CUES else None
         cue = chance.choice(cues[kind]).format(_word(chance))
         yield chance.choice([cue, cue, cue.capitalize(), cue.lower()]), value, label
-        for _ in range(chance.choice([*[0, 0, 0, 1, 1, 1, 2, 2, 4] * 3, 40 if label else 3])):
-            yield f"{_word(chance)} ", chance.choice([value, *value.split()]) if kind == "name" else value, label
+        for _ in range(chance.choice(_PERSONAL_REPEATS if label else _HARMLESS_REPEATS)):
+            mention = chance.choice([value, value.upper(), *value.split() * 2]) if kind == "name" else value
+            yield f"{_word(chance)} ", mention, label
     if chance.random() < 0.3:
         yield chance.choice(CUES[chance.choice(kinds)]).strip(" =:") + " " + _word(chance), "", None
 

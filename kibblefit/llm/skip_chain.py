@@ -246,13 +246,16 @@ def _following(tokens: Tokens, cues: np.ndarray) -> np.ndarray:
 
 
 def _skip_edges(tokens: Tokens, is_rare: np.ndarray, cued: np.ndarray) -> np.ndarray:
-    """Join the mentions, in one text, of each rare token that has a capital or a digit.
+    """Join the mentions, in one text, of each rare token that has a capital or a digit and is no mere stutter.
 
     Mention ``r`` is joined to ``r`` without its lowest bit: one edge each, and a path of few edges to the first,
     which is a cued one. A token that never follows a cue gets no edges, since its mentions could only talk each
     other into a label.
     """
-    mentions = np.flatnonzero(is_rare & (tokens.shape & (_UPPER | _DIGIT) > 0) & (tokens.end - tokens.start > 1))
+    words = np.flatnonzero(tokens.shape % _N_CASES)
+    unrepeated = words[run_heads(tokens.word[words]) | run_heads(tokens.text[words])]
+    is_distinctive = is_rare & (tokens.shape & (_UPPER | _DIGIT) > 0) & (tokens.end - tokens.start > 1)
+    mentions = unrepeated[is_distinctive[unrepeated]]
     is_cued = np.isin(mentions, cued)
     order = np.lexsort([~is_cued, tokens.text[mentions], tokens.word[mentions]])
     mentions, is_cued = mentions[order], is_cued[order]

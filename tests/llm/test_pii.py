@@ -75,6 +75,7 @@ def test_a_cue_reaches_distant_mentions_only_through_the_skip_edges(tagger):
     assert tagged(tagger, text) == [("name", "Quillfeather")] * 3
     assert tagged(without_skips, text) == [("name", "Quillfeather")]
     assert len(tagged(tagger, "Dear Tamsin, " + "we hope that Tamsin is well and " * 40)) == 41
+    assert tagged(tagger, "ask Mrs. Oakhurst, whose door says OAKHURST in brass")[1:] == [("name", "OAKHURST")]
     assert tagger.spans(["we met Dr. Quillfeather", "when Quillfeather left", ""])[1:] == [[], []]
 
 
