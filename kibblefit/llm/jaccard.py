@@ -92,7 +92,9 @@ def jaccard_components(
     banded = _in_bands(_with_blocks(members_of(classed)), similarity)
     links_in = partial(_links_in, texts=texts, words=words, similarity=similarity, count_links=count_links)
     if count_links:
-        linked = with_components(classed, links_in(into_tiles(banded, _BAND, load)))
+        # Guests meet each other in their own band, and sets with the same first block meet there.
+        met_in = F.coalesce(F.get("earlier_blocks", 0), F.when(~F.col("at_home"), -1))
+        linked = with_components(classed, links_in(into_tiles(banded, _BAND, load, met_in)))
     else:
         linked = with_components(classed, connecting_links(banded, _BAND, load, links_in))
     return linked.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links, "kept", "text_key")

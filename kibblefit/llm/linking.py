@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kibblefit.llm.batches import Batches, Columns, key_groups, map_batches
 from kibblefit.llm.corpus import stored
-from kibblefit.operators.joins import count_by, lookup_join
+from kibblefit.operators.joins import lookup_join
 from kibblefit.operators.sizing import Measured, measure
 
 TILE = ("low_part", "high_part")
@@ -46,13 +46,16 @@ def members_of(classed: DataFrame) -> DataFrame:
     return classed.where(F.col("digest").isNotNull() & (F.col("row") == F.col("member")))
 
 
-def into_tiles(members: DataFrame, groups: Sequence[str], load: Column) -> DataFrame:
+def into_tiles(members: DataFrame, groups: Sequence[str], load: Column, met_in: Column | None = None) -> DataFrame:
     """Repeat the rows of each group into tiles (``groups`` and :data:`TILE`) such that any two meet in exactly one.
 
     A group is dealt into as many parts as its ``load`` adds up to, and there is a tile for each part with itself
     and for each two parts. ``in_high_part`` tells the sides of such a tile apart.
+
+    Rows with the same non-null ``met_in`` need not meet. A group's largest such circle is settled: it gets parts of
+    its own, which are paired only with the other parts. So near copies that fill many groups are tiled in full once.
     """
-    members = members.withColumn("settled", F.lit(False))
+    members = members.withColumn("met_in", F.lit(met_in).cast("long"))
     return _tiles(members, groups, _parts(members, groups, load))
 
 
@@ -64,23 +67,17 @@ def connecting_links(
     A group of many parts is first dealt twice over into single parts, whose links join up most of it. Its largest
     component is then settled, and only the other members still have to meet everyone.
     """
-    unsettled = members.withColumn("settled", F.lit(False))
-    parts = _parts(unsettled, groups, load)
+    strangers = members.withColumn("met_in", F.lit(None).cast("long"))
+    parts = _parts(strangers, groups, load)
     if (parts.figures["most"] or 0) <= _FEW_PARTS:
-        return links_in(_tiles(unsettled, groups, parts))
+        return links_in(_tiles(strangers, groups, parts))
     crowded = parts.bounding(parts.rows.where(F.col("n_parts") > _FEW_PARTS))
     deals = F.array(*(2 * F.pmod(F.xxhash64("member", F.lit(deal)), "n_parts") + deal for deal in (0, 1)))
     dealt = lookup_join(members, crowded, groups, spread_by=["member"], key_counts=crowded.rows)
     dealt = dealt.select(*members.columns, F.explode(deals).alias("low_part"))
     first_links = measure(links_in(dealt.withColumns({"high_part": "low_part", "in_high_part": F.lit(False)}))).rows
-
     rooted = members.join(connected_components(first_links.select("member", "root")), "member", "left")
-    sizes = count_by(rooted.dropna(subset="root"), [*groups, "root"], "size")
-    largest = measure(sizes.groupBy(*groups).agg(F.max(F.struct("size", "root"))["root"].alias("largest")))
-    marked = lookup_join(rooted, largest, groups, spread_by=["member"], how="left", key_counts=parts.rows)
-    settled = F.coalesce(F.col("root") == F.col("largest"), F.lit(False))
-    marked = marked.select(*members.columns, settled.alias("settled"))
-    return first_links.union(links_in(_tiles(marked, groups, _parts(marked, groups, load))))
+    return first_links.union(links_in(into_tiles(rooted, groups, load, F.col("root")).drop("root")))
 
 
 def map_tiles(
@@ -179,24 +176,28 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 
 def _parts(members: DataFrame, groups: Sequence[str], load: Column) -> Measured:
-    """The groups that need more than one part: ``n_open`` for their unsettled rows, and ``n_parts`` in all."""
-    n_settled, n_open = (F.ceil(F.sum(F.when(F.col("settled") == side, load).otherwise(0))) for side in (True, False))
-    n_open = F.greatest(n_open, F.lit(1))
-    sizes = members.groupBy(*groups).agg(
-        n_open.alias("n_open"), (n_open + n_settled).alias("n_parts"), F.count("*").alias("n_rows")
+    """The groups of more than one part: the ``settled`` circle, ``n_open`` parts for the rest, ``n_parts`` in all."""
+    circles = members.groupBy(*groups, "met_in").agg(F.sum(load).alias("load"), F.count("*").alias("n_rows"))
+    largest = F.max(F.when(F.col("met_in").isNotNull() & (F.col("load") > 1), F.struct("load", "met_in")))
+    settled_load = F.coalesce(largest["load"], F.lit(0))
+    n_open = F.greatest(F.ceil(F.sum("load") - settled_load), F.lit(1))
+    sizes = circles.groupBy(*groups).agg(
+        largest["met_in"].alias("settled"),
+        n_open.alias("n_open"),
+        (n_open + F.ceil(settled_load)).alias("n_parts"),
+        F.sum("n_rows").alias("n_rows"),
     )
     return measure(sizes.where(F.col("n_parts") > 1), most=F.max("n_parts"))
 
 
 def _tiles(members: DataFrame, groups: Sequence[str], parts: Measured) -> DataFrame:
-    """The tiles of every two parts that are not both settled."""
     dealt = lookup_join(members, parts, groups, spread_by=["member"], how="left", key_counts=parts.rows)
     n_open, n_parts = (F.coalesce(name, F.lit(1)) for name in ("n_open", "n_parts"))
-    settled, draw, other = F.col("settled"), F.xxhash64("member"), F.col("other_part")
-    part = F.when(settled, n_open + F.pmod(draw, n_parts - n_open)).otherwise(F.pmod(draw, n_open))
-    others = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_parts) - 1)
+    is_settled, draw, other = F.col("met_in") == F.col("settled"), F.xxhash64("member"), F.col("other_part")
+    part = F.when(is_settled, n_open + F.pmod(draw, n_parts - n_open)).otherwise(F.pmod(draw, n_open))
+    others = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_parts) - 1)
     return dealt.withColumn("other_part", F.explode(others)).select(
-        *members.drop("settled").columns,
+        *members.drop("met_in").columns,
         F.least(part, other).alias("low_part"),
         F.greatest(part, other).alias("high_part"),
         (part > other).alias("in_high_part"),

@@ -71,7 +71,9 @@ def near_vector_components(
     nearest = min(nearest, len(pivots))
     min_shared = min(_MIN_SHARED, nearest)
     postings = _inverted_lists(measure(_with_permutations(vectors, pivots, nearest)).rows, min_shared, part_rows)
-    tiles = into_tiles(postings, _LIST, F.lit(1 / part_rows))
+    lowest_other = F.array_min(F.array_remove("permutation", F.col("pivot")))
+    earlier_list = F.when(lowest_other < F.greatest("pivot", "second_pivot"), lowest_other)
+    tiles = into_tiles(postings, _LIST, F.lit(1 / part_rows), earlier_list)
     links = map_tiles(tiles, _LIST, partial(_verify, threshold=threshold, min_shared=min_shared), LINKS)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     return with_components(classed, links).select("vec_id", "n_links", "component_id", kept)

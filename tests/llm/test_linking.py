@@ -40,3 +40,11 @@ def test_a_dense_group_is_connected_in_few_tiles_and_a_lone_link_into_it_is_stil
     roots = dict(connected_components(connecting_links(rows, ["group"], F.lit(1 / 20), links_in)).collect())
     assert roots == dict.fromkeys([*range(1, 2000), 2005], 0)
     assert sum(n_tiled) < 5 * 2010 < into_tiles(rows, ["group"], F.lit(1 / 20)).count() / 20
+
+
+def test_a_circle_that_has_met_elsewhere_is_tiled_only_with_the_others(spark):
+    rows = spark.range(210).selectExpr("id AS member", "0 AS group")
+    tiled = into_tiles(rows, ["group"], F.lit(1 / 8), met_in=F.when(rows.member < 200, 7))
+    met = tiled.join(tiled.selectExpr("low_part", "high_part", "member AS other"), ["low_part", "high_part"])
+    assert met.where("other >= 200").select("member", "other").distinct().count() == 210 * 10
+    assert tiled.count() == 200 * 2 + 10 * 27
