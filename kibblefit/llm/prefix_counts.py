@@ -13,6 +13,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 
@@ -25,7 +26,8 @@ from kibblefit.llm.batches import Batches, Columns, as_lists, bytes_of, map_batc
 from kibblefit.llm.corpus import texts_of
 from kibblefit.llm.tokenizing import WordTable, per_worker, spaced_words
 
-_MAX_REMEMBERED_PREFIXES = 600_000
+# The most prefixes, and the most pairs of tokens, that a worker keeps in mind.
+_MAX_REMEMBERED = 170_000
 
 # Endings that byte-level pre-tokenization keeps in one piece only when they are complete.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -79,10 +81,12 @@ class PrefixCounter:
         tokenizer = Tokenizer.from_str(definition)
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
-        self._tokens = frozenset(tokenizer.get_vocab(with_added_tokens=False))
+        # Looking a token up yields the one stored copy of it, which all states then share.
+        self._tokens = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
         special = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self._forget()
+        self._states: dict[int, tuple[int, int, str]] = {}
+        self._may_follow = lru_cache(_MAX_REMEMBERED)(self._is_encoded_as)
 
     def steps(self, words: list[str]) -> Iterator[bytes]:
         """For each word, by how much each of its characters changes the count."""
@@ -119,8 +123,8 @@ class PrefixCounter:
 
     def _piece_counts(self, piece: str, before: int) -> list[int]:
         """``before`` plus the tokens of each non-empty prefix of ``piece``, which has one character per byte."""
-        if len(self._states) > _MAX_REMEMBERED_PREFIXES:
-            self._forget()
+        if len(self._states) > _MAX_REMEMBERED:
+            self._states.clear()
         states, state = self._states, (0, 0, "")
         path = [state]
         for byte in piece:
@@ -135,25 +139,17 @@ class PrefixCounter:
     def _last_token(self, piece: str, path: list[tuple[int, int, str]]) -> str:
         """The token that ends ``piece[:len(path)]``, given (trie node, count, last token) of the shorter prefixes."""
         end = len(path)
-        grown = path[-1][2] + piece[end - 1]
-        if grown in self._tokens and self._may_follow(path[-len(grown)][2], grown):
+        grown = self._tokens.get(path[-1][2] + piece[end - 1])
+        if grown and self._may_follow(path[-len(grown)][2], grown):
             return grown
         for start in range(end - 1, -1, -1):
-            token = piece[start:end]
-            if token in self._tokens and self._may_follow(path[start][2], token):
+            token = self._tokens.get(piece[start:end])
+            if token and self._may_follow(path[start][2], token):
                 return token
         raise ValueError(f"the vocabulary cannot spell {piece[:end]!r}")
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        verdict = self._pairs.get((left, right))
-        if verdict is None:
-            merged = [token.value for token in self._merge(left + right)]
-            verdict = self._pairs[left, right] = merged == ([left, right] if left else [right])
-        return verdict
-
-    def _forget(self) -> None:
-        self._states: dict[int, tuple[int, int, str]] = {}
-        self._pairs: dict[tuple[str, str], bool] = {}
+    def _is_encoded_as(self, left: str, right: str) -> bool:
+        return [token.value for token in self._merge(left + right)] == ([left, right] if left else [right])
 
 
 def _require_byte_level_bpe(definition: str) -> None:
