@@ -13,7 +13,6 @@ from kibblefit.operators.joins import lookup_join
 from kibblefit.operators.layout import spread_out
 from kibblefit.operators.running import running_totals
 from kibblefit.operators.sizing import measure
-from kibblefit.sources import storage
 from kibblefit.sources.schemas import LINES
 
 
@@ -41,9 +40,9 @@ def from_line_table(table: DataFrame) -> DataFrame:
 def _receive_files(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of text files from 1, in order of path, however Spark cuts the files into blocks.
 
-    The lines are landed in shared storage first: a second scan of the files might cut them
-    differently, for instance after executors were lost. Each block's offset is then looked up by the hash
-    of its name, which keeps that table small enough to broadcast for a million blocks.
+    The lines are landed in a checkpoint first, which Spark's cleaner can drop after the job: a second scan of the
+    files might cut them differently, for instance after executors were lost. Each block's offset is then looked up
+    by the hash of its name, which keeps that table small enough to broadcast for a million blocks.
     """
     scan = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -52,7 +51,7 @@ def _receive_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    landed = storage.write_table(scan, storage.new_folder(spark, "received-lines"))
+    landed = measure(scan).rows
     blocks = measure(landed.groupBy("block").agg(F.min("position").alias("start"), F.count("*").alias("lines")))
     block_hash = F.xxhash64("block").alias("block_hash")
     offsets = running_totals(blocks, [], "block", ["lines"]).select(block_hash, "start", "lines_before")
