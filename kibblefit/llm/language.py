@@ -40,7 +40,8 @@ class LanguageModel:
         """Learn from the ``text`` and non-null ``lang`` of at most ``max_rows`` documents.
 
         They are drawn by a hash of doc_id, evenly over the languages, and each gives a passage from a random place.
-        Texts without a letter teach nothing. Many languages call for more units and steps than the defaults.
+        Repeated rows count once, texts without a letter teach nothing, and an empty table gives no language. Many
+        languages call for more units and steps than the defaults.
         """
         languages, labels, excerpts = _training_sample(docs, max_rows, seed)
         random = np.random.default_rng(seed)
@@ -62,7 +63,7 @@ class LanguageModel:
         """A struct of the likeliest ``lang`` and its ``score``, the mean of its probability over all of the bytes.
 
         Ties go to the first language in sorted order. A text that is null or has no letter gets ``und`` and 0, as
-        does any text if no language was learned.
+        does any text if no language was learned. No other column is read, so repeated rows get the same result.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if not self.languages:

@@ -34,8 +34,9 @@ _PASSAGE_CHARS = 200
 def fit_tagger(docs: DataFrame, *, n_examples: int = 3072, seed: int = 0) -> SkipChainTagger:
     """Train the tagger for names, passwords and personal numbers on passages of at most ``n_examples`` documents.
 
-    Passages that hold a cue of their own are left out, since nobody has labelled what follows it. With labelled
-    texts at hand, call :meth:`SkipChainTagger.fit` instead.
+    Documents are drawn by a hash of doc_id, and an id, null too, counts once. Passages that hold a cue of their own
+    are left out, since nobody has labelled what follows it. Without any passage, as for an empty table, made-up
+    words stand in. With labelled texts at hand, call :meth:`SkipChainTagger.fit` instead.
     """
     drawn = lowest(texts_of(docs), uniform(seed, "doc_id"), n_examples)
     drawn = drawn.select(F.xxhash64("doc_id"), random_passage(_PASSAGE_CHARS, seed)).collect()
@@ -48,8 +49,8 @@ def fit_tagger(docs: DataFrame, *, n_examples: int = 3072, seed: int = 0) -> Ski
 def personal_data(text: Column | str, tagger: SkipChainTagger) -> Column:
     """An array of (kind, start, end) in code points: the :func:`pattern_spans`, then the tagger's by kind and start.
 
-    A tagged span that overlaps a pattern's is dropped. The whole text is read, however long, and nothing else, so
-    equal texts get equal spans. A null or empty text has none.
+    A tagged span that overlaps a pattern's is dropped. The whole text is read, however long, and no other
+    column, so equal texts and repeated rows get equal spans. A null or empty text has none.
     """
 
     def find_in_block(block: pa.Array) -> pa.Array:

@@ -44,8 +44,9 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from ``docs`` as unlabelled text, and from those whose doc_id is in ``trusted`` as good ones.
 
-        At most ``max_rows`` of either kind are drawn, by a hash of doc_id, and an id counts once. The ``prior`` is
-        estimated unless given. Without a trusted document there is nothing to learn, and every text gets 0.5.
+        At most ``max_rows`` of either kind are drawn, by a hash of doc_id. An id counts once, and a null one is
+        never trusted. The ``prior`` is estimated unless given. Without a trusted document, as for an empty table,
+        there is nothing to learn, and every text with words gets 0.5.
         """
         texts, priority = texts_of(docs), uniform(seed, "doc_id")
         present = texts.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi")

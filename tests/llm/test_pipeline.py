@@ -39,6 +39,15 @@ def test_odd_tables_pass_through(spark, request, tables, tokenizer_folder):
     assert bool(sequence_lengths(pieces)) == (tables == "awkward_corpus")
 
 
+@pytest.mark.parametrize(
+    "name, ids",
+    [("quality_filter", []), ("exact_dedup", [1]), ("near_dedup", [None, None, 1]), ("packing", [None, None, 1])],
+)
+def test_a_stage_takes_null_texts_as_empty_ones(spark, blank_corpus, tokenizer_folder, name, ids):
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_documents(spark, blank_corpus), blank_corpus)
+    assert_same_rows(result.select("doc_id").collect(), zip(ids))
+
+
 def cut_repeats(spark, docs, tables):
     return remove_repeats(docs)
 
