@@ -89,14 +89,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def retain(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``verdicts`` keeps. Of repeated rows, one at most stays.
+    """The rows of ``docs``, with all their columns, that ``verdicts`` keeps.
 
-    ``verdicts`` has :data:`ROW_KEY` and ``kept`` for each row of ``docs``. Only the exceptions are joined to the
-    documents, so no text is shuffled while those are few.
+    ``verdicts`` has :data:`ROW_KEY` and ``kept`` for each row of ``docs``; of repeated rows it keeps none, one or
+    all. Only the keys that lose a row are joined to the documents, so no text is shuffled while those are few.
     """
-    per_key = verdicts.groupBy(*ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    exceptions = per_key.where(~F.col("kept") | (F.col("n_rows") > 1)).drop("n_rows")
-    exceptions = measure(exceptions, n_repeated=F.count_if("kept"))
+    per_key = verdicts.groupBy(*ROW_KEY).agg(F.max("kept").alias("kept"), F.min("kept").alias("all_kept"))
+    exceptions = measure(per_key.where(~F.col("all_kept")).drop("all_kept"), n_repeated=F.count_if("kept"))
     keyed = docs.select(doc_id(), text_key(), F.struct("*").alias("row"))
     marked = lookup_join(keyed, exceptions, ROW_KEY, spread_by=ROW_KEY, how="left", match_nulls=True)
     kept = marked.where(F.col("kept").isNull())
