@@ -20,7 +20,7 @@ import kibblefit
 # Task code travels with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(kibblefit)
 
-BLOCK_BYTES = 2 * 1024**2
+BLOCK_BYTES = 1024**2
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -151,6 +151,7 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
         for columns in task(batches):
             if len(columns[0]):
                 yield pa.record_batch(list(map(typed, columns, arrow_schema)), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(lambda batches: _joined(run(batches)), fields)
 
@@ -171,6 +172,12 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many stages, and would keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Send Python about a block at a time, unless the session has chosen a size itself.
 

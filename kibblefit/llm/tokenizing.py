@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from kibblefit.llm.batches import Words, bytes_of
+from kibblefit.llm.batches import Words, bytes_of, release_memory
 
 _CACHED_BYTES = 32 * 1024**2
 _ENTRIES = pa.schema({"word": pa.large_string(), "entry": pa.large_binary()})
@@ -87,6 +88,9 @@ def per_worker(spark: SparkSession, make: Callable[[str], WordTable], definition
 
     def table() -> WordTable:
         if "table" not in shared.value:
+            # An earlier job's table may linger in a reference cycle.
+            gc.collect()
+            release_memory()
             shared.value["table"] = make(shared.value["definition"])
         return shared.value["table"]
 
