Keep chance phrases from forming blocks in near_copy_groups

Symptom: near_copy_groups shuffled 106 MB for 0.10 GB of text and 675 MB for 0.51 GB, a growth power of 1.14.
Evidence: One shingle shared by chance sent a text's bitmap into a block, so the tile shuffle grew from 28 to 269 MB; the broadcast table of shared shingles grew from 17 to 67 MB.
Fix: A text is filed under a few spare shingles and spends them on its weakest blocks, which loses no link; rare shingles get their block within their one shuffle, and only the bounded list of frequent ones is looked up.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 917 -> 829 s, shuffle 1.54 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.16 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 202 -> 106 MB; at 6 GB of input CPU 4961 -> 3754 s, shuffle 21.14 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 23.20 -> 21.74 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 780 -> 226 MB; with hot keys, at 0.6 GB of input CPU 714 -> 826 s, shuffle 0.34 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 84 -> 103 MB.

@@ -2,8 +2,9 @@
 
 Every filter is lossless:
 
-1. Similar sets share a shingle among the rarest few of each. The sets that have such a shingle join the block of
-   the first of them, so near copies meet in a few blocks and not once for each shingle.
+1. Similar sets share several shingles among the rarest few of each. The sets that have such a shingle join the
+   block of the first of them, so near copies meet in a few blocks and not once for each shingle. One shingle is
+   enough to meet, so a set has some to spare and stays out of the blocks that it touches only by chance.
 2. Similar sets have similar sizes, so a block is cut into tiles of two neighbouring size bands.
 3. Each shingle flips one hashed bit of its set's bitmap. Two sets differ in at least as many shingles as their
    bitmaps differ in bits, which bounds their overlap from above (Sandes et al., "Bitmap filter", 2020).
@@ -21,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -51,7 +52,7 @@ from kibblefit.llm.linking import (
     tile_sides,
     with_components,
 )
-from kibblefit.operators.joins import lookup_join
+from kibblefit.operators.joins import count_by, lookup_join
 from kibblefit.operators.sizing import measure
 
 _BAND = ("block", "band")
@@ -65,6 +66,7 @@ _MAX_FREQUENT_SHINGLES = 500_000
 _SHINGLES_COUNTED_AT_ONCE = 3_000_000
 _MIN_FREQUENT = 3
 _SHINGLES_PER_PART = 500_000
+_SHINGLES_PER_SPARE = 100
 
 
 def jaccard_components(
@@ -134,24 +136,41 @@ def bitmap_of(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(shingles & (n_bits - 1), minlength=n_bits).astype(np.uint8) & 1).view(np.int64)
 
 
+def prefix_sizes(n_shingles: int, similarity: Fraction) -> tuple[int, int]:
+    """How many of its rarest shingles a set is filed under, and how many of those it can spare, whichever they are.
+
+    With one more than a similar set could lack, two similar sets are filed under a common shingle. With two further
+    ones for each spare, they have more in common than both together can spare.
+    """
+    least_shared = -(-n_shingles * similarity.numerator // similarity.denominator)
+    n_spare = min(1 + least_shared // _SHINGLES_PER_SPARE, max(least_shared - 1, 0) // 2)
+    return n_shingles - least_shared + 1 + 2 * n_spare, n_spare
+
+
 def _sketches(texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """Each set's size, digest, bitmap and ``rarest`` shingles: one more than a similar set could lack."""
+    """Each set's size, digest, bitmap, ``n_spare`` and rarest shingles, parted into ``rare`` and ``frequent`` ones."""
     ranking = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, words))
 
-    def rarest_of(shingles: np.ndarray) -> np.ndarray:
+    def prefix_of(shingles: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         frequent, levels = ranking.value
-        n_rarest = len(shingles) * (similarity.denominator - similarity.numerator) // similarity.denominator + 1
+        n_rarest, n_spare = prefix_sizes(len(shingles), similarity)
         found = np.searchsorted(frequent[:-1], shingles)
-        return shingles[np.argsort(levels[found] * (frequent[found] == shingles), kind="stable")[:n_rarest]]
+        own_levels = levels[found] * (frequent[found] == shingles)
+        rarest = shingles[np.argsort(own_levels, kind="stable")[:n_rarest]]
+        n_rare = len(shingles) - np.count_nonzero(own_levels)
+        return n_spare, rarest[:n_rare], rarest[n_rare:]
 
     def sketch_task(batches: Batches) -> Iterator[Columns]:
         for block in text_blocks(batches):
             sets = shingle_sets(block["text"], words)
             digests = [xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
-            per_set = ([*map(sketch, sets)] for sketch in (len, bitmap_of, rarest_of))
-            yield block["doc_id"], block["text_key"], digests, *per_set
+            per_set = ([*map(sketch, sets)] for sketch in (len, bitmap_of))
+            yield block["doc_id"], block["text_key"], digests, *per_set, *zip(*map(prefix_of, sets))
 
-    schema = "doc_id long, text_key long, digest binary, n_shingles long, bitmap array<long>, rarest array<long>"
+    schema = (
+        "doc_id long, text_key long, digest binary, n_shingles long, bitmap array<long>, "
+        "n_spare long, rare array<long>, frequent array<long>"
+    )
     return map_batches(texts, sketch_task, schema)
 
 
@@ -184,15 +203,38 @@ def _frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.nda
 
 
 def _with_blocks(sets: DataFrame) -> DataFrame:
-    """The sets that share one of their rarest shingles, each with the sorted list of the ``blocks`` that it is in."""
-    postings = sets.select("member", F.explode("rarest").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.min("member").alias("block"), F.count("*").alias("n_sets"))
-    shared = measure(lists.where(F.col("n_sets") > 1))
-    joined = lookup_join(postings, shared, ["shingle"], spread_by=["member"], key_counts=shared.rows)
-    blocks = joined.groupBy("member").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    """The sets that share more of their rarest shingles than they can spare, each with its sorted ``blocks``.
+
+    A set spends its spares on the blocks that it shares least with. Those are mostly phrases that other texts have
+    by chance, of which it finds the more the larger the corpus is.
+    """
+    shares = count_by(_shared_postings(sets), ["member", "block"], "n_shared")
+    # The spares open each set's running total as a negative share.
+    spares = sets.select("member", F.lit(None).alias("block"), F.negate("n_spare").alias("n_shared"))
+    beyond_spares = F.sum("n_shared").over(Window.partitionBy("member").orderBy("n_shared", "block")) > 0
+    needed = shares.unionByName(spares).withColumn("is_needed", beyond_spares).where("is_needed")
+    blocks = needed.groupBy("member").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
     return stored(sets.select(*MEMBER, *ROW_KEY, "n_shingles", "bitmap").join(blocks, "member"), "blocks")
 
 
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """(member, block) for each of a set's rarest shingles that is among the rarest of another set too.
+
+    Few sets have any one rare shingle, so they meet in a single shuffle. A frequent shingle may be in every set,
+    but there are only so many of them, so their blocks are looked up.
+    """
+    rare, frequent = (sets.select("member", F.explode(kind).alias("shingle")) for kind in ("rare", "frequent"))
+    # Not coalesced by their bytes, because rows this narrow take several times their size to sort.
+    rare = rare.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shingle")
+    holders = Window.partitionBy("shingle")
+    rare = rare.withColumns({"block": F.min("member").over(holders), "n_sets": F.count("*").over(holders)})
+
+    lists = frequent.groupBy("shingle").agg(F.min("member").alias("block"), F.count("*").alias("n_sets"))
+    shared = measure(lists.where(F.col("n_sets") > 1))
+    frequent = lookup_join(frequent, shared, ["shingle"], spread_by=["member"], key_counts=shared.rows)
+    return rare.where(F.col("n_sets") > 1).unionByName(frequent).select("member", "block")
+
+
 def _in_bands(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Each set in each of its blocks, ``at_home`` in its own size band and as a guest in the band below."""
     own_band = F.floor(F.log("n_shingles") / (1e-3 - math.log(similarity)))

@@ -1,4 +1,7 @@
+import itertools
+import math
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -6,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kibblefit.llm import queries
+from kibblefit.llm import jaccard, queries
 from kibblefit.llm.jaccard import bitmap_of, drop_near_copies, jaccard_components
 from tests.llm.support import components, edited, frame_of, prose, read_texts
 from tests.support.compare import assert_same_rows
+from tests.support.sessions import plan_of
 
 
 def expected_components(rows, size, threshold):
@@ -38,6 +42,19 @@ def around_the_threshold():
     return texts
 
 
+@pytest.fixture
+def blocked_sets(monkeypatch):
+    """The tables of sets with their blocks that the test's joins make, as they are before they are stored."""
+    tables, stored = [], jaccard.stored
+
+    def recorded(rows, purpose):
+        tables.append(rows)
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(jaccard, "stored", recorded)
+    return tables
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, corpus):
     found = queries.near_copy_groups(spark, corpus).collect()
     assert_same_rows(found, expected_components(read_texts(corpus), 4, 0.85))
@@ -69,6 +86,50 @@ def test_a_tie_links_and_only_ascii_has_case_and_spaces(spark):
     assert [row.component_id for row in found] == [0, 0, 2, 3, 4, 5, 4, 7]
 
 
+def test_texts_that_share_a_phrase_by_chance_join_no_block(spark, blocked_sets):
+    # Made-up texts in pairs that have one word in common. It is their longest, and so counts as their rarest.
+    texts = [" ".join([f"a-long-common-word-{doc // 2}", *(f"w{doc}.{n}" for n in range(40))]) for doc in range(60)]
+    texts += [" ".join(f"copy{n}" for n in range(size)) for size in (40, 39)]
+    found = jaccard_components(frame_of(spark, texts), words=1).drop("kept", "text_key").collect()
+    assert_same_rows(found, expected_components(list(enumerate(texts)), 1, 0.8))
+    assert sorted(row.doc_id for row in blocked_sets[0].collect()) == [60, 61]
+
+
+def test_rare_shingles_are_unpacked_once_also_without_broadcasts(spark, blocked_sets, large_scale_plans):
+    jaccard_components(frame_of(spark, ["a b c d e f", "a b c d e g"]), words=1)
+    assert len(re.findall(r"explode\(rare", plan_of(blocked_sets[0]))) == 1
+
+
+def test_a_tie_links_when_all_that_its_sets_share_is_scattered_over_blocks(spark):
+    # Made-up pairs whose own words are the rarest, and whose common words each come first in a text of their own.
+    decoys, pairs = [], []
+    for pair, (n_common, *n_own) in enumerate([(4, 1, 0), (8, 1, 1), (96, 24, 0), (100, 25, 0), (200, 20, 30)]):
+        common = [f"c{pair}.{n}" for n in range(n_common)]
+        decoys += common
+        pairs += [" ".join(common + [f"own-{pair}.{side}.{n}" for n in range(n_own[side])]) for side in (0, 1)]
+    found = sorted(jaccard_components(frame_of(spark, decoys + pairs), words=1, threshold=0.8).collect())
+    assert [row.n_links for row in found] == [0] * len(decoys) + [1] * len(pairs)
+
+
+def test_null_empty_short_and_repeated_rows_link_like_any_others(spark):
+    texts = [None, "", " ", "a", "a b", "a b c", "a b c d", "a b c d e", "b c d e"]
+    rows = [*enumerate(texts), (7, texts[7]), (7, "x y z"), (None, "x y"), (None, None)]
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), words=1, threshold=0.5)
+    expected = expected_components([(doc_id, text or "") for doc_id, text in rows], 1, 0.5)
+    assert_same_rows(found.drop("kept", "text_key").collect(), expected)
+
+
+@pytest.mark.parametrize("threshold", ["0.1", "0.5", "0.8", "0.85", "1"])
+def test_similar_sets_of_any_sizes_are_filed_under_more_common_shingles_than_they_can_spare(threshold):
+    similarity = Fraction(threshold)
+    for sizes in itertools.combinations_with_replacement([*range(1, 260), 999, 1000, 1250, 2001], 2):
+        overlap = math.ceil(sum(sizes) * similarity / (1 + similarity))
+        if overlap <= min(sizes):
+            n_filed, n_spare = zip(*(jaccard.prefix_sizes(size, similarity) for size in sizes))
+            n_left_out = [size - n for size, n in zip(sizes, n_filed)]
+            assert min(n_left_out) >= 0 and overlap - max(n_left_out) > sum(n_spare)
+
+
 @given(*[st.sets(st.integers(0, 2000), min_size=1, max_size=300)] * 2)
 @settings(deadline=None, database=None)
 def test_bitmaps_of_any_widths_differ_in_no_more_bits_than_their_sets_in_members(one, other):
