Count nested groups together in group_counts_attached

Symptom: group_counts_attached shuffled 2635 MB for a register of 0.33 GB (40 million dogs), and 76 MB for 0.04 GB.
Evidence: Owner and owner-with-breed were counted and joined back separately: at 0.33 GB, 523 MB went to counting pairs that are mostly unique, and all rows moved twice (811 and 1051 MB).
Fix: attach_counts counts a finer group within its coarser one. While the coarse counts are small it skips rows that are alone; otherwise the rows move once and windows give both counts, with hot keys looked up so that they stay spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 585 -> 518 s, shuffle 2.67 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.02 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2293 -> 1636 s, shuffle 16.34 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 6.17 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 574 -> 498 s, shuffle 2.60 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.01 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kibblefit.functions.expressions import quoted
 from kibblefit.operators.concurrency import side_by_side
 from kibblefit.operators.sizing import Measured, measure
 from kibblefit.session import hot_key_rows
@@ -21,6 +22,8 @@ from kibblefit.session import hot_key_rows
 _MAX_HOT_KEYS = 10_000
 _MAX_PIECES = 100_000
 
+Groups = Mapping[str, Sequence[str]]
+
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The key columns and, last, the number of rows with that key. Null is a key of its own."""
@@ -71,30 +74,84 @@ def lookup_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values(), *helpers)
 
 
-def attach_counts(rows: DataFrame, groups: Mapping[str, Sequence[str]], *, spread_by: Sequence[str]) -> DataFrame:
+def attach_counts(rows: DataFrame, groups: Groups, *, spread_by: Sequence[str]) -> DataFrame:
     """For each name in ``groups``, add the number of rows with the same values in its columns. Null equals null.
 
     Only the keys that occur more than once are joined back, and any other row gets 1. Where most keys
-    are rare, as owners are, that leaves a fraction of the counts to move.
+    are rare, as owners are, that leaves a fraction of the counts to move. A group that has all the
+    columns of another is counted within that one, so the rows move at most once for both.
+    """
+    subgroups = _subgroups(groups)
+    counting = {name: partial(_repeated_keys, count_by(rows, groups[name], name)) for name in subgroups}
+    counted = rows
+    for name, counts in side_by_side(rows.sparkSession, counting).items():
+        if not subgroups[name]:
+            counted = _join_counts(counted, counts, spread_by)
+        elif counts.fits_broadcast:
+            # A row that is alone in its group is alone in every subgroup.
+            not_alone = _join_counts(rows, counts, spread_by, how="inner")
+            counted = _join_subgroups(_join_counts(counted, counts, spread_by), not_alone, subgroups[name], spread_by)
+        else:
+            counted = _count_in_one_shuffle(counted, rows, counts, subgroups[name], spread_by)
+    return counted.select(*map(quoted, rows.columns), *groups).fillna(1, list(groups))
+
+
+def _subgroups(groups: Groups) -> dict[str, Groups]:
+    """The names of the coarsest groups, each with the groups that divide it further."""
+    coarsest: dict[str, dict[str, Sequence[str]]] = {}
+    for name, keys in sorted(groups.items(), key=lambda group: len(group[1])):
+        within = next((other for other in coarsest if set(groups[other]) <= set(keys)), None)
+        if within is None:
+            coarsest[name] = {}
+        else:
+            coarsest[within][name] = keys
+    return coarsest
+
+
+def _repeated_keys(counts: DataFrame) -> Measured:
+    """The rows of a :func:`count_by` whose key occurs more than once."""
+    *keys, name = counts.columns
+    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    return measure(counts.where(F.col(name) > 1), with_null=F.count_if(has_null))
+
+
+def _join_counts(rows: DataFrame, counts: Measured, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    keys, has_null = counts.rows.columns[:-1], counts.figures["with_null"] > 0
+    return lookup_join(rows, counts, keys, spread_by=spread_by, how=how, match_nulls=has_null, key_counts=counts.rows)
+
+
+def _join_subgroups(rows: DataFrame, among: DataFrame, subgroups: Groups, spread_by: Sequence[str]) -> DataFrame:
+    """``rows`` with the count of each subgroup that is repeated ``among`` the given rows."""
+    for name, keys in subgroups.items():
+        rows = _join_counts(rows, _repeated_keys(count_by(among, keys, name)), spread_by)
+    return rows
+
+
+def _count_in_one_shuffle(
+    rows: DataFrame, source: DataFrame, counts: Measured, subgroups: Groups, spread_by: Sequence[str]
+) -> DataFrame:
+    """Bring the rows of each key of ``counts`` together, and count them and their subgroups there.
+
+    A hot key would fill one task, so its rows look their counts up instead. Those are taken from ``source``, which
+    is ``rows`` before anything was joined to them.
     """
+    *keys, name = counts.rows.columns
+    hot = measure(_hot_keys(counts.rows, keys))
+    if not hot.n_rows:
+        return _count_over_windows(rows, keys, name, subgroups)
+    hot_rows, others = _hot_and_others(rows, hot.rows, keys)
+    hot_counts, hot_source = (_hot_and_others(side, hot.rows, keys)[0] for side in (counts.rows, source))
+    looked_up = _join_counts(hot_rows, _repeated_keys(hot_counts), spread_by)
+    looked_up = _join_subgroups(looked_up, hot_source, subgroups, spread_by)
+    return looked_up.unionByName(_count_over_windows(others, keys, name, subgroups))
 
-    def repeated_keys(name: str) -> Measured:
-        has_null = F.array_contains(F.array(*map(F.isnull, groups[name])), True)
-        return measure(count_by(rows, groups[name], name).where(F.col(name) > 1), with_null=F.count_if(has_null))
 
-    repeated = side_by_side(rows.sparkSession, {name: partial(repeated_keys, name) for name in groups})
-    counted = rows
-    for name, counts in repeated.items():
-        counted = lookup_join(
-            counted,
-            counts,
-            groups[name],
-            spread_by=spread_by,
-            how="left",
-            match_nulls=counts.figures["with_null"] > 0,
-            key_counts=counts.rows,
-        )
-    return counted.fillna(1, list(groups))
+def _count_over_windows(rows: DataFrame, keys: Sequence[str], name: str, subgroups: Groups) -> DataFrame:
+    """A subgroup is the rows of a key that tie in its columns. The whole group shares the sort of the first one."""
+    ties = Window.partitionBy(*keys).rangeBetween(Window.currentRow, Window.currentRow)
+    windows = {subgroup: ties.orderBy(*columns) for subgroup, columns in subgroups.items()}
+    windows[name] = next(iter(windows.values())).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({column: F.count("*").over(window) for column, window in windows.items()})
 
 
 def _rows_of(side: DataFrame | Measured) -> DataFrame:
@@ -118,3 +175,8 @@ def _with_pieces(side: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFr
     """``side`` with the number of pieces of each row's key in ``_piece``."""
     marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
     return marked.drop("_key_hash").withColumn("_piece", F.coalesce("_piece", F.lit(1)))
+
+
+def _hot_and_others(side: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    marked, is_hot = _with_pieces(side, hot, keys), F.col("_piece") > 1
+    return marked.where(is_hot).drop("_piece"), marked.where(~is_hot).drop("_piece")

@@ -7,14 +7,14 @@ from pytest import approx
 from kibblefit.operators import blocks, joins, sizing
 from kibblefit.operators.encoding import CodeLists, encode_key
 from kibblefit.operators.frames import rename_column
-from kibblefit.operators.joins import attach_counts, lookup_join
+from kibblefit.operators.joins import attach_counts, count_by, lookup_join
 from kibblefit.operators.profile import profile_columns
 from kibblefit.operators.ranking import frequent_keys
 from kibblefit.operators.running import number_in_order, running_totals
 from kibblefit.operators.sizing import measure, measured_in_cache
 from kibblefit.plans.cereals.preparation import rating_quartiles_by_maker
 from kibblefit.plans.dogs.register import distinct_owners_by_breed
-from kibblefit.session import AUTO_BROADCAST, BROADCAST_BYTES, broadcast_bytes
+from kibblefit.session import AUTO_BROADCAST, BROADCAST_BYTES, HOT_KEY_ROWS, broadcast_bytes
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import plan_of, settings
@@ -134,6 +134,47 @@ def test_null_is_a_group_however_few_rows_have_it(spark, n_null):
     assert_same_rows(counted.collect(), [(*key, letters[key[0]], keys.count(key)) for key in keys])
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {BROADCAST_BYTES: "1k"},
+        {BROADCAST_BYTES: "1k", HOT_KEY_ROWS: "10"},
+        {AUTO_BROADCAST: "-1", HOT_KEY_ROWS: "10"},
+    ],
+)
+def test_groups_within_groups_count_nulls_odd_texts_and_repeated_rows_under_every_plan(spark, limits):
+    owners, texts = [*range(300), *range(100), *range(0, 100, 5), *[-1, None] * 31], ["a", "A", "a ", "", None]
+    values = [(n, owner, texts[n % 5], n % 3) for n, owner in enumerate(owners)] + [(7, -1, "b", None)]
+    values += values[::50]
+    rows = spark.createDataFrame(values, "`row.id` int, owner long, text string, kind int")
+    groups = {"n_both": ["text", "owner"], "n_text": ["text"], "n_owner": ["owner"], "n_kind": ["owner", "kind"]}
+    keys = [[[row[rows.columns.index(key)] for key in group] for row in values] for group in groups.values()]
+    with settings(spark, limits):
+        counted, empty = (attach_counts(some, groups, spread_by=["`row.id`"]) for some in (rows, rows.limit(0)))
+        assert counted.columns == empty.columns == [*rows.columns, *groups] and not empty.collect()
+        assert_same_rows(counted.collect(), [(*row, *(k.count(k[n]) for k in keys)) for n, row in enumerate(values)])
+
+
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_a_hot_key_with_subgroups_is_spread_over_all_tasks(spark, large_scale_plans, hot_key):
+    rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key", "0 AS kind")
+    with settings(spark, FIXED_PARTITIONS):
+        counted = attach_counts(rows, {"n": ["key"], "n_kind": ["key", "kind"]}, spread_by=["id"])
+        assert largest_partition_share(counted) < 0.08
+
+
+def test_rows_that_are_alone_in_their_group_are_not_counted_again(spark, monkeypatch):
+    def recorded(rows, keys, name):
+        n_counted[name] = rows.count()
+        return count_by(rows, keys, name)
+
+    n_counted, rows = {}, spark.range(100).selectExpr("id", "greatest(id, 9) AS key", "id % 2 AS kind")
+    monkeypatch.setattr(joins, "count_by", recorded)
+    attach_counts(rows, {"n": ["key"], "n_kind": ["key", "kind"]}, spread_by=["id"])
+    assert n_counted == {"n": 100, "n_kind": 10}
+
+
 def test_a_profile_is_the_same_with_and_without_a_declared_key(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, ""), (None, None)], "id int, letter string")
     expected = [(1, "id", "int", 4, 1, 3), (2, "letter", "string", 4, 1, 2)]
