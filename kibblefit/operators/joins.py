@@ -7,9 +7,11 @@ aggregate on the same key, which is the shape of every "count per key, joined ba
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibblefit.functions.expressions import quoted
@@ -22,6 +24,11 @@ from kibblefit.session import hot_key_rows
 _MAX_HOT_KEYS = 10_000
 _MAX_PIECES = 100_000
 
+# Of counts that are too many to broadcast, at most so many of the largest still are: a few MB for any table.
+# That takes a second scan, so they must cover this share of the rows whose key is repeated.
+_MAX_COMMON_KEYS = 100_000
+_MIN_COMMON_SHARE = 0.2
+
 Groups = Mapping[str, Sequence[str]]
 
 
@@ -85,14 +92,14 @@ def attach_counts(rows: DataFrame, groups: Groups, *, spread_by: Sequence[str])
     counting = {name: partial(_repeated_keys, count_by(rows, groups[name], name)) for name in subgroups}
     counted = rows
     for name, counts in side_by_side(rows.sparkSession, counting).items():
-        if not subgroups[name]:
-            counted = _join_counts(counted, counts, spread_by)
-        elif counts.fits_broadcast:
+        if counts.fits_broadcast:
             # A row that is alone in its group is alone in every subgroup.
             not_alone = _join_counts(rows, counts, spread_by, how="inner")
             counted = _join_subgroups(_join_counts(counted, counts, spread_by), not_alone, subgroups[name], spread_by)
-        else:
+        elif subgroups[name]:
             counted = _count_in_one_shuffle(counted, rows, counts, subgroups[name], spread_by)
+        else:
+            counted = _join_common_keys_in_place(counted, counts, spread_by)
     return counted.select(*map(quoted, rows.columns), *groups).fillna(1, list(groups))
 
 
@@ -112,7 +119,7 @@ def _repeated_keys(counts: DataFrame) -> Measured:
     """The rows of a :func:`count_by` whose key occurs more than once."""
     *keys, name = counts.columns
     has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    return measure(counts.where(F.col(name) > 1), with_null=F.count_if(has_null))
+    return measure(counts.where(F.col(name) > 1), with_null=F.count_if(has_null), total=F.sum(name))
 
 
 def _join_counts(rows: DataFrame, counts: Measured, spread_by: Sequence[str], how: str = "left") -> DataFrame:
@@ -120,6 +127,26 @@ def _join_counts(rows: DataFrame, counts: Measured, spread_by: Sequence[str], ho
     return lookup_join(rows, counts, keys, spread_by=spread_by, how=how, match_nulls=has_null, key_counts=counts.rows)
 
 
+def _join_common_keys_in_place(rows: DataFrame, counts: Measured, spread_by: Sequence[str]) -> DataFrame:
+    """Like :func:`_join_counts`, but the rows of the commonest keys get their counts without being shuffled."""
+    name, is_common = counts.rows.columns[-1], _is_common(counts.rows)
+    common = _repeated_keys(counts.rows.where(is_common))
+    is_worthwhile = common.n_rows and common.figures["total"] >= _MIN_COMMON_SHARE * counts.figures["total"]
+    if not (is_worthwhile and common.fits_broadcast):
+        return _join_counts(rows, counts, spread_by)
+    marked = _join_counts(rows, common, spread_by)
+    others, other_counts = marked.where(F.isnull(name)).drop(name), replace(counts, rows=counts.rows.where(~is_common))
+    return marked.where(F.isnotnull(name)).unionByName(_join_counts(others, other_counts, spread_by))
+
+
+def _is_common(counts: DataFrame) -> Column:
+    """True for the largest of ``counts``. They are cut off at a power of two, so that nothing has to be sorted."""
+    level = F.floor(F.log2(counts.columns[-1]))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    n_keys = accumulate(n for _, n in histogram)
+    return level.isin([found for (found, _), n in zip(histogram, n_keys) if n <= _MAX_COMMON_KEYS])
+
+
 def _join_subgroups(rows: DataFrame, among: DataFrame, subgroups: Groups, spread_by: Sequence[str]) -> DataFrame:
     """``rows`` with the count of each subgroup that is repeated ``among`` the given rows."""
     for name, keys in subgroups.items():

@@ -12,13 +12,14 @@ from kibblefit.operators.profile import profile_columns
 from kibblefit.operators.ranking import frequent_keys
 from kibblefit.operators.running import number_in_order, running_totals
 from kibblefit.operators.sizing import measure, measured_in_cache
+from kibblefit.plans import equivalent_sql
 from kibblefit.plans.cereals.preparation import rating_quartiles_by_maker
-from kibblefit.plans.dogs.register import distinct_owners_by_breed
+from kibblefit.plans.dogs.register import distinct_owners_by_breed, owner_count_joinback
 from kibblefit.session import AUTO_BROADCAST, BROADCAST_BYTES, HOT_KEY_ROWS, broadcast_bytes
 from tests.support import brute_force as brute
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.sessions import plan_of, settings
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_tables
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -64,6 +65,39 @@ def test_a_table_too_large_for_the_tasks_memory_is_merge_joined(spark, large_sca
     assert sorted(hashed.collect()) == sorted(merged.collect())
 
 
+@pytest.mark.parametrize("common_key", ["-1", "NULL"])
+def test_the_rows_of_a_common_key_stay_in_place_when_the_counts_are_too_many_to_send(spark, monkeypatch, common_key):
+    monkeypatch.setattr(joins, "_MAX_COMMON_KEYS", 10)
+    rows = spark.range(0, 3000, numPartitions=3).selectExpr("id", f"if(id < 999, {common_key}, id DIV 2) AS key")
+    with settings(spark, {**FIXED_PARTITIONS, BROADCAST_BYTES: "1k", HOT_KEY_ROWS: "10"}):
+        counted = attach_counts(rows, {"n": ["key"]}, spread_by=["id"])
+        found = counted.withColumn("partition", F.spark_partition_id()).collect()
+    assert Counter(row.n for row in found) == {999: 999, 2: 2000, 1: 1}
+    assert len({row.partition for row in found if row.n == 999}) == 1
+
+
+@pytest.mark.parametrize("n_common", [0, 20])
+def test_rows_are_not_read_twice_for_the_sake_of_a_few(spark, monkeypatch, n_common):
+    monkeypatch.setattr(joins, "_MAX_COMMON_KEYS", 10)
+    rows = spark.range(3000).selectExpr("id", f"if(id < {n_common}, -1, id DIV 2) AS key")
+    with settings(spark, {BROADCAST_BYTES: "1k"}):
+        counted = attach_counts(rows, {"n": ["key"]}, spread_by=["id"])
+    assert "Union" not in plan_of(counted)
+    assert Counter(row.n for row in counted.collect()) == Counter({n_common: n_common, 2: 3000 - n_common})
+
+
+def test_owner_counts_drop_null_owners_and_keep_repeated_rows_on_either_side_of_the_cut(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "_MAX_COMMON_KEYS", 10)
+    owners = [*range(200), *range(100), *[-1, None] * 90, 5, 5, 6]
+    dogs = [{"entry_id": n, "halter_id": owner, "rasse1": ["a", "", None][n % 3]} for n, owner in enumerate(owners)]
+    tables = write_tables(tmp_path, dog_register=dogs + dogs[::40])
+    with settings(spark, {BROADCAST_BYTES: "1k"}):
+        counted = owner_count_joinback(spark, tables)
+    columns, expected = run_sql(equivalent_sql(owner_count_joinback), tables)
+    assert "Union" in plan_of(counted) and counted.columns == columns
+    assert_same_rows(counted.collect(), expected)
+
+
 def test_nothing_is_broadcast_in_a_session_that_forbids_it(spark):
     with settings(spark, {AUTO_BROADCAST: "-1"}):
         assert not measure(spark.range(0)).fits_broadcast
